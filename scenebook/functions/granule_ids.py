@@ -73,11 +73,10 @@ def acquisition_time(granule_id: Column | str) -> Column:
 
 def stamp(time: Column | str) -> Column:
     """An instant as YYYYDDDTHHMMSS, in UTC."""
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(time), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.format_string(
-        "%04d%03dT%02d%02d%02d",
-        *(part(wall_clock) for part in (F.year, F.dayofyear, F.hour, F.minute, F.second)),
-    )
+    day, second = utc.day(time), F.pmod(F.unix_seconds(time), F.lit(86_400))
+    year_day = F.year(day) * 1000 + F.dayofyear(day)
+    clock = F.floor(second / 3600) * 10_000 + F.floor(second / 60) % 60 * 100 + second % 60
+    return F.concat(F.lpad(year_day.cast("string"), 7, "0"), F.lit("T"), F.lpad(clock.cast("string"), 6, "0"))
 
 
 def compose(product: Column, platform: Column, tile: Column, time: Column, version: Column) -> Column:

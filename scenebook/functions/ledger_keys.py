@@ -70,12 +70,12 @@ def slot(key: Column) -> dict[str, Column]:
 def loose_fields(key: Column) -> dict[str, Column]:
     """Whatever fields can be found anywhere in a key of any shape. An older layout calls the state `outcome`."""
 
-    def first_match(name: str, label: str | None = None) -> Column:
-        return F.regexp_substr(key, F.lit(f"(?<={label or name + '='}){LEVELS[name]}"))
+    def first_match(level: str, label: str | None = None) -> Column:
+        return F.nullif(F.regexp_extract(key, f"{label or level}=({LEVELS[level]})", 1), F.lit(""))
 
     date = F.regexp_extract(first_match("acquisition_date"), "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$", 0)
     return {
-        "outcome": first_match("state", "outcome=|state="),
+        "outcome": first_match("state", "(?:outcome|state)"),
         "platform": first_match("platform"),
         "acquisition_date": utc.midnight(date.try_cast("date")),
         "granule_id": first_match("granule_id"),

@@ -19,10 +19,11 @@ def with_parsed(rows: DataFrame, name: str, source: Column) -> DataFrame:
     """
     rows.sparkSession.conf.set(LAST_NAME_WINS, "true")
     # The parser ignores what follows the first value. Parsing [text, checksum] shows that nothing does.
-    checksum = F.xxhash64(source).cast("string")
-    framed = compute_once(rows, _framed=F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), checksum, F.lit("]"))))
-    whole = F.try_variant_get("_framed", "$[1]", "string") == checksum
-    return compute_once(framed, **{name: F.when(whole, member(F.col("_framed"), "$[0]"))}).drop("_framed")
+    checksum = F.xxhash64("_text")
+    framed = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), checksum.cast("string"), F.lit("]")))
+    parsed = compute_once(compute_once(rows, _text=source), _framed=framed)
+    whole = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
+    return compute_once(parsed, **{name: F.when(whole, member(F.col("_framed"), "$[0]"))}).drop("_text", "_framed")
 
 
 def member(document: Column, path: str) -> Column:
@@ -62,3 +63,13 @@ def names(document: Column, path: str = "$") -> Column:
 
 def is_object(document: Column, path: str = "$") -> Column:
     return F.try_variant_get(document, path, "struct<>").isNotNull()
+
+
+def fragment(source: Column, document: Column, name: str) -> Column:
+    """The JSON text of one name of the object that `document` was parsed from; null if missing or a JSON null.
+
+    An object is cut from `source`, which keeps the order of its names and is much faster than printing a VARIANT.
+    """
+    path = f"$.{name}"
+    printed = F.when(kind(document, path) != "VOID", F.to_json(member(document, path)))
+    return F.when(is_object(document, path), F.from_json(source, f"`{name}` string")[name]).otherwise(printed)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenebook.session import materialize
+from scenebook.session import materialize_as_table
 
 # Paths followed between two checkpoints. Each step multiplies the distance covered by one more than this.
 JUMPS_PER_STEP = 3
@@ -17,14 +17,14 @@ def trace_to_roots(edges: DataFrame) -> DataFrame:
     This is pointer jumping: every path is extended by the path already known from its end. Paths that have reached
     their root drop out. Both sides of each join are plain shuffles, so Spark splits an ancestor with many children.
     """
-    paths = materialize(edges.withColumns({"root": F.col("parent"), "depth": F.lit(1), "done": F.lit(False)}))
+    paths = materialize_as_table(edges.withColumns({"root": F.col("parent"), "depth": F.lit(1), "done": F.lit(False)}))
     finished = []
     while not (pending := paths.where(~F.col("done"))).isEmpty():
         known = reduce(DataFrame.unionByName, finished, paths)
         finished.append(paths.where("done"))
         for _ in range(JUMPS_PER_STEP):
             pending = _extend(pending, known)
-        paths = materialize(pending)
+        paths = materialize_as_table(pending)
     return reduce(DataFrame.unionByName, finished, paths).drop("done")
 
 
@@ -60,7 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _proper(links: DataFrame) -> DataFrame:
     distinct_ends = links.where(F.col("a") != F.col("b"))
-    return materialize(distinct_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialize_as_table(distinct_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _flatten(forest: DataFrame) -> DataFrame:

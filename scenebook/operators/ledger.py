@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.functions.columns import place_in
+from scenebook.operators import bloom
 from scenebook.operators.puts import PUT_ORDER
 from scenebook.operators.skew import first_per
 from scenebook.operators.timeline import Timeline, nearest
+from scenebook.session import materialize
 from scenebook.states import (
     AWAITING,
     FAILURE_NONRETRYABLE,
@@ -105,15 +107,19 @@ def merge_changes(records: DataFrame, puts: DataFrame) -> DataFrame:
     """The `slot_changes` by which valid puts, all newer than the ledger, change its `records`.
 
     Only the touched pairs' records outside SUCCESS are read, since an upsert is all that can happen to the others.
+    They enter the timeline ahead of all puts, and clean nothing themselves.
     """
-    open_records = records.where(F.col("path_state") != SUCCESS).join(puts, list(PAIR), "left_semi")
+    open_records = materialize(bloom.prefilter(records.where(F.col("path_state") != SUCCESS), puts, PAIR))
     known = open_records.withColumnRenamed("path_state", "state").withColumn("known", F.lit(True))
-    new = puts.withColumns({"logged_state": F.col("state"), "known": F.lit(False), "_applied_at": F.col("put_at")})
-    entries = known.unionByName(new, allowMissingColumns=True)
-    order = ("_applied_at", "put_id", "_attempt")
-    entries = entries.withColumn("_attempt", F.col("attempt"))
-    cleaned = with_cleaners(entries, Timeline(entries, PAIR, order), cleans=~F.col("known"))
-    return slot_changes(cleaned, order).select(*records.columns, "deleted")
+    new = puts.withColumns({"logged_state": F.col("state"), "known": F.lit(False)})
+    order = {
+        "_applied_at": F.when(~F.col("known"), F.col("put_at")),
+        "_turn": F.when(~F.col("known"), F.col("put_id")).otherwise(F.col("attempt")),
+    }
+    entries = known.unionByName(new, allowMissingColumns=True).withColumns(order)
+    timeline = Timeline(entries, PAIR, list(order))
+    cleaned = with_cleaners(entries, timeline, cleans=~F.col("known"))
+    return slot_changes(cleaned, timeline.order).select(*records.columns, "deleted")
 
 
 def cleaned_records(puts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, job_details, strict_json, utc
 from scenebook.functions.columns import place_in, value_at
+from scenebook.operators.granules import with_scene
 from scenebook.operators.timeline import Timeline, total
 from scenebook.states import AWAITING, FAILURES, OUTCOMES, PAIR, SLOT, STATES, SUBMITTED, SUCCESS
 
@@ -14,11 +15,6 @@ from scenebook.states import AWAITING, FAILURES, OUTCOMES, PAIR, SLOT, STATES, S
 STATUS_GROUPS = {"succeeded": (SUCCESS,), "failed": FAILURES, "awaiting": (AWAITING,), "submitted": (SUBMITTED,)}
 
 
-def _with_scene(rows: DataFrame) -> DataFrame:
-    fields = (granule_ids.platform, granule_ids.tile, granule_ids.acquisition_date)
-    return rows.withColumns({field.__name__: field("granule_id") for field in fields})
-
-
 def _first_in_lookup_order(state: Column) -> Column:
     return value_at(STATES, F.min(place_in(STATES, state)))
 
@@ -33,7 +29,7 @@ def pair_summary(current: DataFrame) -> DataFrame:
         F.min(F.when(F.col("path_state") == AWAITING, F.col("put_at"))).alias("waiting_since"),
         F.bool_or(F.col("path_state") != AWAITING).alias("ever_submitted"),
     )
-    return _with_scene(summary)
+    return with_scene(summary)
 
 
 def pair_status(puts: DataFrame) -> DataFrame:
@@ -44,13 +40,13 @@ def pair_status(puts: DataFrame) -> DataFrame:
     state = F.col("state")
     outcome = _first_in_lookup_order(F.when(state.isin(*OUTCOMES), state))
     status = F.coalesce(outcome, F.max_by(state, F.struct("put_at", "put_id")))
-    return _with_scene(puts.groupBy(*PAIR).agg(status.alias("status"), F.min("put_at").alias("first_put_at")))
+    return with_scene(puts.groupBy(*PAIR).agg(status.alias("status"), F.min("put_at").alias("first_put_at")))
 
 
 def open_failures(current: DataFrame) -> DataFrame:
     """The failures that no success has absorbed, with the job, exit code and reason that were logged."""
     failures = strict_json.with_parsed(current.where(F.col("path_state").isin(*FAILURES)), "_job", F.col("job_info"))
-    described = _with_scene(failures).withColumns(job_details.logged_summary(F.col("_job")))
+    described = with_scene(failures).withColumns(job_details.logged_summary(F.col("_job")))
     return described.select(*SLOT, "put_at", "platform", "acquisition_date", "job_id", "exit_code", "status_reason")
 
 
@@ -75,7 +71,7 @@ def by_period(statuses: DataFrame) -> DataFrame:
     )
     # A granule has one platform and day, so the subtotals can add up the days' counts of granules.
     days = (
-        _with_scene(granules)
+        with_scene(granules)
         .groupBy("platform", F.trunc("acquisition_date", "month").alias("month"), "acquisition_date")
         .agg(F.count("*").alias("granules"), *(F.sum(name).alias(name) for name in counts))
     )

@@ -41,7 +41,7 @@ def parse_keys(objects: DataFrame, prefix: str) -> DataFrame:
 
 def read_bodies(objects: DataFrame) -> DataFrame:
     """Add `readable` to objects with parsed keys. A readable body also gives `logged_state`, `job_id`, `job_info` as
-    JSON text, and `ids_agree`: whether it names the same attempt as its key."""
+    JSON text and parsed, and `ids_agree`: whether it names the same attempt as its key."""
     body = F.col("_body")
     claims = compute_once(
         strict_json.with_parsed(objects, "_body", F.col("body")),
@@ -55,7 +55,8 @@ def read_bodies(objects: DataFrame) -> DataFrame:
     content = {
         "logged_state": state,
         "job_id": strict_json.text(body, "$.job_info.jobId"),
-        "job_info": F.nullif(F.to_json(strict_json.member(body, "$.job_info")), F.lit("null")),
+        "job_info": strict_json.fragment(F.col("body"), body, "job_info"),
+        "parsed_job_info": strict_json.member(body, "$.job_info"),
         "ids_agree": (granule_id == F.col("granule_id"))
         & (source_id == F.col("source_granule_id"))
         & strict_json.integer(body, "$.attempt").eqNullSafe(F.col("attempt")),
@@ -86,8 +87,8 @@ def attempts_by_state(objects: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def _first_in_lookup_order(objects: DataFrame, prefix: str) -> DataFrame:
-    return first_per(records(objects, prefix).where("in_place"), ATTEMPT, [place_in(STATES, F.col("path_state"))])
+def _first_in_lookup_order(stored: DataFrame) -> DataFrame:
+    return first_per(stored.where("in_place"), ATTEMPT, [place_in(STATES, F.col("path_state"))])
 
 
 def look_up(requests: DataFrame, objects: DataFrame, prefix: str, *, must_exist: bool = False) -> DataFrame:
@@ -97,19 +98,19 @@ def look_up(requests: DataFrame, objects: DataFrame, prefix: str, *, must_exist:
     """
     absent = F.raise_error(F.format_string("No record for request %d", "request_id")) if must_exist else "missing"
     answer = F.when(F.col("readable"), "found").when(~F.col("readable"), "unreadable").otherwise(absent)
-    answered = lookup_join(requests, _first_in_lookup_order(objects, prefix), ATTEMPT, spread_by="request_id")
+    answered = lookup_join(requests, _first_in_lookup_order(records(objects, prefix)), ATTEMPT, spread_by="request_id")
     return answered.select("request_id", answer.alias("answer"), "key", "path_state", "logged_state", "job_id")
 
 
 def look_up_details(requests: DataFrame, objects: DataFrame, prefix: str) -> DataFrame:
     """The logged job for each request that `look_up` finds. Each record is parsed once, however often it is asked for."""
-    found = _first_in_lookup_order(objects, prefix).where("readable")
     job = F.col("_job")
     has_details = F.coalesce(F.array_size(strict_json.names(job)) > 0, F.lit(False))
     fields = job_details.logged_summary(job)
-    fields["job_state"] = job_details.outcome(fields["exit_code"], fields["status_reason"])
-    details = strict_json.with_parsed(found, "_job", F.col("job_info")).select(
-        *ATTEMPT, has_details.alias("has_details"), *(F.when(has_details, value).alias(name) for name, value in fields.items())
+    described = compute_once(compute_once(records(objects, prefix), _job=F.col("parsed_job_info")).drop("job_id"), has_details=has_details, **fields)
+    fields = {**{name: F.col(name) for name in fields}, "job_state": job_details.outcome(F.col("exit_code"), F.col("status_reason"))}
+    details = _first_in_lookup_order(described).where("readable").select(
+        *ATTEMPT, "has_details", *(F.when(F.col("has_details"), value).alias(name) for name, value in fields.items())
     )
     answered = lookup_join(requests, details, ATTEMPT, spread_by="request_id")
     return answered.where(F.col("has_details").isNotNull()).select("request_id", "has_details", *fields)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenebook.functions import utc
-from scenebook.operators import sketches
+from scenebook.operators import bloom, sketches
 from scenebook.plans.inputs import Inputs
 from scenebook.settings import DEFAULTS, Settings
 from scenebook.sinks.folders import output_folder
@@ -44,6 +44,6 @@ def approx_already_processed(
     """Store a Bloom filter of the pairs that succeeded before `as_of`, and screen later landings against it."""
     inputs, cutoff = Inputs(spark, data_dir, settings), utc.instant(as_of)
     done = inputs.valid_puts().where((F.col("state") == SUCCESS) & (F.col("put_at") < cutoff))
-    stored = SnapshotTable(output_folder(spark, out_dir) / "done_filter").replace(sketches.bloom_filter(done, PAIR))
+    stored = SnapshotTable(output_folder(spark, out_dir) / "done_filter").replace(bloom.build(done, PAIR))
     landed = inputs.landed_granules().where(F.col("sent_at") >= cutoff).select(*PAIR).distinct()
-    return sketches.might_contain(stored, landed, PAIR, "maybe_done")
+    return bloom.might_contain(stored, landed, PAIR, "maybe_done")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, utc
-from scenebook.operators import admission, ancillary, landings, progress
+from scenebook.operators import admission, ancillary, granules, landings, progress
 from scenebook.plans.inputs import Inputs
 from scenebook.settings import DEFAULTS, LAST_REPORT_DAY, REPORT_TIME, Settings
 from scenebook.sinks import outputs
@@ -66,33 +66,15 @@ def first_record_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.skipped_by_delivery(read_table(spark, data_dir, "landing_messages"))
 
 
-def _granule_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_puts").select("granule_id").dropna().distinct()
-
-
 def granule_id_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every granule id in the put log, split it into its fields and put it together again."""
-    valid, time = granule_ids.is_valid("granule_id"), granule_ids.acquisition_time("granule_id")
-    product, platform, tile, version = (
-        field("granule_id") for field in (granule_ids.product, granule_ids.platform, granule_ids.tile, granule_ids.version)
-    )
-    fields = F.struct(
-        product.alias("product"),
-        platform.alias("platform"),
-        tile.alias("tile"),
-        time.alias("begin_datetime"),
-        granule_ids.stamp(time).alias("stamp"),
-        version.alias("version"),
-        granule_ids.compose(product, platform, tile, time, version).alias("formatted"),
-    )
-    parsed = _granule_ids(spark, data_dir).withColumns({"valid": valid, "fields": F.when(valid, F.array(fields))})
-    return parsed.select("granule_id", "valid", F.inline_outer("fields"))
+    return granules.parse(granules.distinct_ids(read_table(spark, data_dir, "ledger_puts")))
 
 
 def aux_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each granule in the put log whether the ancillary data of its acquisition day has arrived."""
-    granules = _granule_ids(spark, data_dir).where(granule_ids.is_valid("granule_id"))
-    checked = ancillary.with_availability(granules, read_table(spark, data_dir, "aux_objects"))
+    ids = granules.distinct_ids(read_table(spark, data_dir, "ledger_puts")).where(granule_ids.is_valid("granule_id"))
+    checked = ancillary.with_availability(ids, read_table(spark, data_dir, "aux_objects"))
     return checked.select("granule_id", "acquisition_date", *ancillary.PRODUCTS, "available", "available_since")
 
 

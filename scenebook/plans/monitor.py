@@ -8,7 +8,7 @@ from scenebook.operators import monitoring
 from scenebook.operators.skew import one_copy
 from scenebook.settings import DEFAULTS, Settings
 from scenebook.sinks import outputs
-from scenebook.sinks.folders import WorkFolder, output_folder
+from scenebook.sinks.folders import Folder, WorkFolder, output_folder
 from scenebook.sinks.journal import Journal
 from scenebook.sinks.tables import SnapshotTable
 from scenebook.sources import event_feed
@@ -21,6 +21,13 @@ def _commit_outcomes(journal: Journal, examined: DataFrame) -> DataFrame:
     return monitoring.kept(journal.log.read())
 
 
+def _read_feed(feed_dir: str, out: Folder) -> DataFrame:
+    """Parse the feed once into the table `parsed_feed`, quarantine its bad lines, and give its events."""
+    examined = SnapshotTable(out / "parsed_feed").replace(event_feed.examine(out.spark.read.text(feed_dir)))
+    SnapshotTable(out / "quarantined_lines").replace(event_feed.rejected(examined))
+    return event_feed.events(examined)
+
+
 def job_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -34,11 +41,10 @@ def job_monitor(
     Events come from the table, or from the JSON files in `feed_dir`. Those that name no granule are quarantined. A
     later run into the same folder handles only new events. Gives all outcomes so far.
     """
-    events = event_feed.events(spark.read.text(feed_dir)) if feed_dir else read_table(spark, data_dir, "job_events")
-    journal = outputs.monitor_journal(output_folder(spark, out_dir))
-    return _commit_outcomes(journal, monitoring.examine(events, settings)).select(
-        "event_id", "event_time", "job_id", *monitoring.OUTCOME
-    )
+    out = output_folder(spark, out_dir)
+    events = _read_feed(feed_dir, out) if feed_dir else read_table(spark, data_dir, "job_events")
+    outcomes = _commit_outcomes(outputs.monitor_journal(out), monitoring.examine(events, settings))
+    return outcomes.select("event_id", "event_time", "job_id", *monitoring.OUTCOME)
 
 
 def route_failures(
@@ -78,11 +84,8 @@ def job_events_read(
     if feed_dir is None:
         feed_dir = WorkFolder(out, "feed").path
         event_feed.write(read_table(spark, data_dir, "job_events"), feed_dir)
-    lines = spark.read.text(feed_dir)
-    SnapshotTable(out / "quarantined_lines").replace(event_feed.rejected(lines))
-
     return (
-        event_feed.events(lines)
+        _read_feed(feed_dir, out)
         .withColumns(job_details.summary(F.col("detail")))
         .select(
             "event_id",

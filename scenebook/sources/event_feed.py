@@ -21,21 +21,28 @@ def write(events: DataFrame, path: str) -> None:
     events.withColumnsRenamed(FEED_NAMES).write.options(**utc.JSON_OPTIONS).json(path)
 
 
-def _examine(lines: DataFrame, schema: str) -> DataFrame:
-    parsed = strict_json.with_parsed(lines.where(F.col("value").rlike(r"\S")), "_line", F.col("value"))
-    typed = compute_once(parsed, event=F.try_variant_get("_line", "$", schema))
+def examine(lines: DataFrame) -> DataFrame:
+    """Read lines of text, from files or a stream. Blank lines are passed over.
+
+    An event gets the columns of the event table, and `detail_json` with the fields that the schema lacks too. Any
+    other `line` is kept, with a `reason`.
+    """
+    text, line = F.col("value"), F.col("_line")
+    parsed = strict_json.with_parsed(lines.where(text.rlike(r"\S")), "_line", text)
     incomplete = F.col("event.id").isNull() | F.col("event.time").isNull()
-    return typed.withColumn("reason", F.when(F.col("_line").isNull(), "not_json").when(incomplete, "not_an_event"))
+    reason = F.when(line.isNull(), "not_json").when(incomplete, "not_an_event")
+    typed = compute_once(parsed, event=F.try_variant_get(line, "$", FEED_SCHEMA)).select(
+        "event.*",
+        strict_json.fragment(text, line, "detail").alias("detail_json"),
+        F.when(incomplete, text).alias("line"),
+        reason.alias("reason"),
+    )
+    return typed.withColumnsRenamed({feed_name: name for name, feed_name in FEED_NAMES.items()})
 
 
-def events(lines: DataFrame) -> DataFrame:
-    """The events in lines of text, from a file or a stream. `detail_json` keeps the fields that the schema lacks."""
-    detail_json = F.nullif(F.to_json(strict_json.member(F.col("_line"), "$.detail")), F.lit("null"))
-    typed = _examine(lines, FEED_SCHEMA).where(F.col("reason").isNull()).select("event.*", detail_json.alias("detail_json"))
-    return typed.withColumnsRenamed({feed_name: name for name, feed_name in FEED_NAMES.items()})
+def events(examined: DataFrame) -> DataFrame:
+    return examined.where(F.col("reason").isNull()).drop("line", "reason")
 
 
-def rejected(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor an event, with the reason."""
-    examined = _examine(lines, "struct<id: string, time: timestamp>")
-    return examined.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"), "reason")
+def rejected(examined: DataFrame) -> DataFrame:
+    return examined.where(F.col("reason").isNotNull()).select("line", "reason")

@@ -41,3 +41,15 @@ def any_slices(request):
     """Run a test both with and without the handling of hot keys."""
     if request.param == "sliced keys":
         request.getfixturevalue("small_slices")
+
+
+@pytest.fixture
+def data(spark, tmp_path) -> Path:
+    """An empty folder for input tables."""
+    return tmp_path / "data"
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    """An empty folder for outputs."""
+    return str(tmp_path / "out")

@@ -1,17 +1,22 @@
 """Writing input tables, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scenebook.plans import sql
+from scenebook.sinks.folders import Folder
 from scenebook.sources.tables import SCHEMAS
 
 
@@ -25,13 +30,28 @@ def session_option(spark, name, value):
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+@contextmanager
+def stop_before_writing(table: str, after: int = 0):
+    """Expect the job run within to die when it comes to write to `table`, once `after` such writes have gone through."""
+    publish, writes = Folder.publish, count()
+
+    def publish_or_stop(folder, *arguments):
+        if f"/{table}/" in f"{folder.path}/" and next(writes) >= after:
+            raise RuntimeError("stopped by the test")
+        publish(folder, *arguments)
+
+    with patch.object(Folder, "publish", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Add one file with the given rows to each named table in `folder`."""
     for name, table_rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(table_rows, schema), table / f"part-{len(list(table.iterdir()))}.parquet")
+        pq.write_table(pa.Table.from_pylist(table_rows, schema), table / "_draft")
+        (table / "_draft").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 
@@ -39,9 +59,16 @@ def rows(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def values(result: DataFrame, *columns: str) -> Counter:
-    """How often each combination of the columns' values occurs."""
-    return Counter(tuple(map(_comparable, row.values())) for row in rows(result.select(*columns)))
+def values(result: DataFrame, *columns: str) -> list:
+    """The values of one column, or tuples of several, sorted with nulls first."""
+    found = [tuple(row.values()) for row in rows(result.select(*columns).orderBy(*range(1, len(columns) + 1)))]
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def query(data_dir: str | Path, statement: str) -> list[dict]:
