@@ -4,11 +4,12 @@ A *series* is one metric within one scope: the whole service, a zone, or a job d
 aggregation a series has one row per hour, so the windows here are bounded by the calendar.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, utc
 from scenebook.session import materialize
+from scenebook.states import SUCCESS
 
 SERIES = ("metric", "scope", "value")
 
@@ -19,34 +20,40 @@ HOUR_PRIOR = 10
 NOISE_LIMIT = 3.0
 
 
+def _cell(time: str) -> list[Column]:
+    return [granule_ids.zone("granule_id").alias("zone"), utc.period_number(utc.HOUR, time).alias("hour")]
+
+
 def _per_scope(counts: DataFrame, metric: str, scopes: list[str]) -> DataFrame:
-    scoped = counts.withColumn("all", F.lit("all")).unpivot(["hour_start", "observed", "jobs"], ["all", *scopes], "scope", "value")
-    return scoped.groupBy(F.lit(metric).alias("metric"), "scope", "value", "hour_start").agg(
+    whole_service = counts.withColumn("all", F.lit("all"))
+    scoped = whole_service.unpivot(["hour", "jobs", "observed"], ["all", *scopes], "scope", "value")
+    hour_start = F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start")
+    return scoped.groupBy(F.lit(metric).alias("metric"), "scope", "value", hour_start).agg(
         F.sum("jobs").alias("jobs"), F.sum("observed").alias("observed")
     )
 
 
+def _hours_in_service(counts: DataFrame) -> Column:
+    """A list of all hours from the first count to the last, but for whole days without any."""
+    days = F.collect_set(F.floor(F.col("hour") / 24))
+    hours = F.flatten(F.transform(days, lambda day: F.sequence(day * 24, day * 24 + 23)))
+    period = counts.agg(hours.alias("hours"), F.min("hour").alias("first"), F.max("hour").alias("last"))
+    return period.select(F.filter("hours", lambda hour: hour.between(F.col("first"), F.col("last")))).scalar()
+
+
 def hourly_landings(granules: DataFrame) -> DataFrame:
-    """Landed objects per hour and series. On any day with landings, silent hours have a row too."""
+    """Landed objects per hour and series. Silent hours have a row too, so that an outage shows."""
     landings = granules.select("message_id", "source_granule_id", "granule_id", "sent_at").distinct()
-    counts = materialize(
-        landings.groupBy(granule_ids.zone("granule_id").alias("zone"), utc.period_start(utc.HOUR, "sent_at").alias("hour_start"))
-        .agg(F.count("*").alias("observed"))
+    counts = materialize(landings.groupBy(_cell("sent_at")).agg(F.count("*").alias("observed")))
+    zeros = counts.select("zone").distinct().select("zone", F.explode(_hours_in_service(counts)), F.lit(0))
+    return _per_scope(counts.union(zeros).withColumn("jobs", F.lit(None).cast("bigint")), "landings", ["zone"])
+
+
+def hourly_failures(jobs: DataFrame) -> DataFrame:
+    """Finished jobs, and the failed ones among them, per hour and series."""
+    counts = jobs.groupBy(*_cell("event_time"), "job_definition").agg(
+        F.count("*").alias("jobs"), F.count_if(F.col("state") != SUCCESS).alias("observed")
     )
-    hour_numbers = F.flatten(F.transform(F.collect_set(utc.period_number(utc.DAY, "hour_start")), lambda day: F.sequence(day * 24, day * 24 + 23)))
-    hour = utc.period_number(utc.HOUR, "hour_start")
-    period = counts.agg(hour_numbers.alias("hours"), F.min(hour).alias("first"), F.max(hour).alias("last"))
-    hours = period.select(F.filter("hours", lambda number: number.between(F.col("first"), F.col("last")))).scalar()
-    silence = counts.select("zone").distinct().select("zone", F.explode(hours).alias("number"))
-    filled = counts.union(silence.select("zone", F.timestamp_seconds(F.col("number") * 3600), F.lit(0)))
-    return _per_scope(filled.withColumn("jobs", F.lit(None).cast("bigint")), "landings", ["zone"])
-
-
-def hourly_failures(jobs: DataFrame, failed: Column) -> DataFrame:
-    """Finished jobs, and the `failed` ones among them, per hour and series."""
-    counts = jobs.groupBy(
-        granule_ids.zone("granule_id").alias("zone"), "job_definition", utc.period_start(utc.HOUR, "event_time").alias("hour_start")
-    ).agg(F.count_if(failed).alias("observed"), F.count("*").alias("jobs"))
     return _per_scope(counts, "failures", ["zone", "job_definition"])
 
 
@@ -66,7 +73,7 @@ def score(counts: DataFrame, threshold: float) -> DataFrame:
     observed, jobs, expected = F.col("observed"), F.col("jobs"), F.col("expected")
     exposure = F.coalesce(jobs, F.lit(1))
 
-    def others(value: Column, window) -> Column:
+    def others(value: Column, window: WindowSpec) -> Column:
         return F.sum(value).over(window) - value
 
     level = (others(observed, series) + 0.5) / (others(exposure, series) + 1)

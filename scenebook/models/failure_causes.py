@@ -4,7 +4,7 @@ The number of causes is not known beforehand, so clusters grow by similarity: tw
 share most of their words, directly or through others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.functions.columns import compute_once
@@ -22,19 +22,23 @@ def _with_wording(failures: DataFrame) -> DataFrame:
     A reason without words has only its exit code to go by.
     """
     masked = F.lower(runs.masked(F.col("status_reason")))
-    split = compute_once(failures, _words=F.sort_array(F.array_distinct(F.regexp_extract_all(masked, F.lit(r"\p{L}+"), 0))))
+    split = compute_once(
+        failures, _words=F.sort_array(F.array_distinct(F.regexp_extract_all(masked, F.lit(r"\p{L}+"), 0)))
+    )
     is_silent = F.array_size("_words") == 0
     silence = F.format_string("(no reason, exit code %s)", "exit_code")
     first_line = F.regexp_extract("status_reason", r"\S[^\n]*", 0)
     words = F.when(is_silent, F.array(silence)).otherwise(F.col("_words"))
     label = F.when(is_silent, silence).otherwise(F.lower(runs.masked(first_line)))
-    return split.withColumns({"words": words, "wording": F.md5(F.array_join(words, " ")), "label": label}).drop("_words")
+    return split.withColumns(
+        {"words": words, "wording": F.md5(F.array_join(words, " ")), "label": label}
+    ).drop("_words")
 
 
 def _similar(wordings: DataFrame, min_similarity: float) -> DataFrame:
     """Links between wordings. Each is compared only with the most common wording in each of its buckets."""
 
-    def min_hash(number: int):
+    def min_hash(number: int) -> Column:
         return F.array_min(F.transform("words", lambda word: F.xxhash64("band", F.lit(number), word)))
 
     bucketed = wordings.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS)))).select(
@@ -43,7 +47,9 @@ def _similar(wordings: DataFrame, min_similarity: float) -> DataFrame:
     leaders = first_per(bucketed, ["bucket"], [F.desc("jobs"), "wording"]).select(
         "bucket", F.col("wording").alias("leader"), F.col("words").alias("leader_words")
     )
-    shared = F.array_size(F.array_intersect("words", "leader_words")) / F.array_size(F.array_union("words", "leader_words"))
+    shared = F.array_size(
+        F.array_intersect("words", "leader_words")
+    ) / F.array_size(F.array_union("words", "leader_words"))
     return bucketed.join(leaders, "bucket").where(shared >= min_similarity).select("wording", "leader").toDF("a", "b")
 
 

@@ -19,7 +19,9 @@ def fit(jobs: DataFrame) -> PipelineModel:
     features = risk_features()
     counts = jobs.withColumns(features).groupBy(*features, "failed").agg(F.count("*").alias("weight"))
     # A prior of one job of each kind keeps the fit defined when the history has no failures, or is empty.
-    prior = jobs.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("failed"), F.lit(1).alias("weight"))
+    prior = jobs.sparkSession.range(2, numPartitions=1).select(
+        (F.col("id") == 1).alias("failed"), F.lit(1).alias("weight")
+    )
     examples = counts.unionByName(prior, allowMissingColumns=True).withColumn("label", F.col("failed").cast("double"))
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 13),
@@ -36,7 +38,9 @@ def score(model: PipelineModel, jobs: DataFrame) -> DataFrame:
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row: the jobs, the share that failed, their mean risk, and the exact area under the ROC curve."""
-    levels = scored.groupBy("risk").agg(F.count_if("failed").alias("failed"), F.count_if(~F.col("failed")).alias("passed"))
+    levels = scored.groupBy("risk").agg(
+        F.count_if("failed").alias("failed"), F.count_if(~F.col("failed")).alias("passed")
+    )
     # There is one level per combination of features. A failed job beats the passed jobs below it and half of its own.
     beaten = F.sum("passed").over(Window.orderBy("risk")) - F.col("passed") / 2
     jobs = F.col("failed") + F.col("passed")
@@ -44,5 +48,7 @@ def quality(scored: DataFrame) -> DataFrame:
         F.coalesce(F.sum(jobs), F.lit(0)).alias("jobs"),
         F.try_divide(F.sum("failed"), F.sum(jobs)).alias("failed_share"),
         F.try_divide(F.sum(F.col("risk") * jobs), F.sum(jobs)).alias("mean_risk"),
-        F.try_divide(F.sum(F.col("failed") * F.col("beaten")), F.sum("failed").cast("double") * F.sum("passed")).alias("auc"),
+        F.try_divide(
+            F.sum(F.col("failed") * F.col("beaten")), F.sum("failed").cast("double") * F.sum("passed")
+        ).alias("auc"),
     )

@@ -22,7 +22,9 @@ def fit(jobs: DataFrame) -> PipelineModel:
     """
     features = runtime_features()
     history = jobs.withColumns(features).select(*features, "run_ms", F.lit(1.0).alias("weight"))
-    prior = jobs.sparkSession.range(1, numPartitions=1).select(F.lit(PRIOR_MS).alias("run_ms"), F.lit(1e-6).alias("weight"))
+    prior = jobs.sparkSession.range(1, numPartitions=1).select(
+        F.lit(PRIOR_MS).alias("run_ms"), F.lit(1e-6).alias("weight")
+    )
     examples = history.unionByName(prior, allowMissingColumns=True).withColumn("label", F.log1p("run_ms"))
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 8),
@@ -34,7 +36,9 @@ def fit(jobs: DataFrame) -> PipelineModel:
 def score(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     """Add `predicted_ms`, which is finite and not negative for any input."""
     log_ms = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(LONGEST_MS)))
-    return model.transform(jobs.withColumns(runtime_features())).select(*jobs.columns, F.expm1(log_ms).alias("predicted_ms"))
+    return model.transform(jobs.withColumns(runtime_features())).select(
+        *jobs.columns, F.expm1(log_ms).alias("predicted_ms")
+    )
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -2,17 +2,15 @@
 
 from pyspark.ml import PipelineModel
 
-from scenebook.sinks.folders import Folder, draft_name
-from scenebook.sinks.tables import SnapshotTable
+from scenebook.sinks.folders import Folder
 
 
 def save(model: PipelineModel, folder: Folder) -> None:
     """Publish the model as the next version in `folder`."""
-    draft = draft_name()
-    model.save(f"{folder.path}/{draft}")
-    folder.reveal(draft, SnapshotTable.name(SnapshotTable(folder).version() + 1))
+    with folder.drafting_next_version() as draft:
+        model.save(draft.path)
 
 
 def load(folder: Folder) -> PipelineModel:
     """The newest version."""
-    return PipelineModel.load(f"{folder.path}/{SnapshotTable.name(SnapshotTable(folder).version())}")
+    return PipelineModel.load(f"{folder.path}/{folder.version_name(folder.latest_version())}")

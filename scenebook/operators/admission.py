@@ -17,7 +17,7 @@ def _is_active() -> Column:
 
 
 def queue_capacity(jobs: DataFrame, own_queue: str, thresholds: Sequence[int]) -> DataFrame:
-    """For each queue in the listing and each threshold, the active jobs and the room left. `own_queue` always appears."""
+    """The active jobs and the room left, for each listed queue and each threshold. `own_queue` always appears."""
     always = jobs.sparkSession.range(1, numPartitions=1).select(F.lit(own_queue).alias("job_queue"))
     listed = jobs.select("job_queue", "status").dropna(subset="job_queue").unionByName(always, allowMissingColumns=True)
     counts = listed.groupBy("job_queue").agg(F.count_if(_is_active()).alias("active_jobs"))

@@ -60,7 +60,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _proper(links: DataFrame) -> DataFrame:
     distinct_ends = links.where(F.col("a") != F.col("b"))
-    return materialize_as_table(distinct_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialize_as_table(
+        distinct_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    )
 
 
 def _flatten(forest: DataFrame) -> DataFrame:

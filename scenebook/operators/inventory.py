@@ -126,7 +126,9 @@ def outcome_trend(inventory: DataFrame) -> DataFrame:
 
 def differences(events: DataFrame, objects: DataFrame) -> DataFrame:
     """The keys on which `processing_events` and the stored objects disagree."""
-    listed = events.groupBy("key").agg(F.max("last_modified_date").alias("listed_modified"), F.lit(True).alias("listed"))
+    listed = events.groupBy("key").agg(
+        F.max("last_modified_date").alias("listed_modified"), F.lit(True).alias("listed")
+    )
     stored = objects.select("key", F.col("last_modified").alias("stored_modified"), F.lit(True).alias("stored"))
     difference = (
         F.when(F.col("listed").isNull(), "not_listed")

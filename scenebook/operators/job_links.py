@@ -16,11 +16,16 @@ def duplicates(jobs: DataFrame) -> DataFrame:
     One sweep over creations and stops counts the active jobs, so no pairs of jobs are formed.
     """
     attempt = (*PAIR, "attempt")
-    steps = runs.starts_and_stops(materialize(runs.with_lifetime(jobs).select("job_id", *attempt, "created_at", "stopped_at")))
+    steps = runs.starts_and_stops(
+        materialize(runs.with_lifetime(jobs).select("job_id", *attempt, "created_at", "stopped_at"))
+    )
     is_start = F.col("step") == 1
     swept = Timeline(steps, attempt, ["at", "step", "job_id"]).scan(
         steps,
-        before={"overlapping": total(F.col("step")), "last_to_stop": greatest(F.when(is_start, F.struct("stopped_at", "job_id")))},
+        before={
+            "overlapping": total(F.col("step")),
+            "last_to_stop": greatest(F.when(is_start, F.struct("stopped_at", "job_id"))),
+        },
     )
     return swept.where(is_start & (F.col("overlapping") > 0)).select(
         "job_id", *attempt, "created_at", "overlapping", F.col("last_to_stop.job_id").alias("duplicate_of")
@@ -67,7 +72,9 @@ def incidents(job_tries: DataFrame) -> DataFrame:
     """
     interrupted = job_tries.where((F.col("try_state") == FAILURE_RETRYABLE) & F.col("host").isNotNull())
     # A job's hosts all come from one event, which bounds the set.
-    jobs = materialize(interrupted.groupBy("job_id").agg(F.min("host").alias("node"), F.collect_set("host").alias("hosts")))
+    jobs = materialize(
+        interrupted.groupBy("job_id").agg(F.min("host").alias("node"), F.collect_set("host").alias("hosts"))
+    )
     components = graphs.connected_components(jobs.select(F.col("node").alias("a"), F.explode("hosts").alias("b")))
     members = materialize(
         jobs.join(components, "node", "left").select("job_id", F.coalesce("component", "node").alias("component"))

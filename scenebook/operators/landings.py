@@ -100,7 +100,9 @@ def first_of_each_delivery(messages: DataFrame) -> DataFrame:
 
 def skipped_by_delivery(messages: DataFrame) -> DataFrame:
     """Per delivery, what `first_of_each_delivery` handles and what it skips."""
-    counted = _with_records(messages).withColumn("objects", F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint"))
+    counted = _with_records(messages).withColumn(
+        "objects", F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint")
+    )
     deliveries = counted.groupBy("delivery_id").agg(
         F.min(F.struct("delivery_pos", "receipt_id", "message_id", "objects")).alias("first"),
         F.count("*").alias("messages"),

@@ -48,7 +48,9 @@ def examine(events: DataFrame, settings: Settings) -> DataFrame:
     )
     state = job_details.outcome(F.col("exit_code"), F.col("status_reason"))
     out_of_tries = F.col("tries") == F.col("max_tries")
-    destination = F.when(state == FAILURE_NONRETRYABLE, DEAD_LETTER).when((state == FAILURE_RETRYABLE) & out_of_tries, RETRY)
+    destination = F.when(state == FAILURE_NONRETRYABLE, DEAD_LETTER).when(
+        (state == FAILURE_RETRYABLE) & out_of_tries, RETRY
+    )
     return fields.withColumns(
         {"attempt": attempt.try_cast("int"), "state": state, "destination": destination, "reason": reason}
     )

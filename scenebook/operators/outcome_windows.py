@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, utc
@@ -13,8 +13,8 @@ from scenebook.states import FAILURE_NONRETRYABLE, FAILURE_RETRYABLE
 
 def failure_rates(outcomes: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Outcomes and failures in sliding windows. This aggregation runs on a stream as well as on a table."""
-    state = F.col("state")
-    counts = outcomes.groupBy(F.window("event_time", length, slide), granule_ids.platform("granule_id").alias("platform")).agg(
+    state, platform = F.col("state"), granule_ids.platform("granule_id").alias("platform")
+    counts = outcomes.groupBy(F.window("event_time", length, slide), platform).agg(
         F.count("*").alias("outcomes"),
         F.count_if(state == FAILURE_RETRYABLE).alias("retryable"),
         F.count_if(state == FAILURE_NONRETRYABLE).alias("nonretryable"),
@@ -23,7 +23,7 @@ def failure_rates(outcomes: DataFrame, length: str = "1 hour", slide: str = "15
     return counts.select(F.col("window.start").alias("window_start"), *counts.columns[1:], rate)
 
 
-def bursts(interruptions: DataFrame, gap: timedelta) -> DataFrame:
+def bursts(interruptions: DataFrame, gap: timedelta, *more_totals: Column) -> DataFrame:
     """Group each platform's events into bursts, which end after a silence of more than `gap`.
 
     A session window would sort all of a platform's events in one task. Instead time is cut into cells as long as
@@ -49,5 +49,6 @@ def bursts(interruptions: DataFrame, gap: timedelta) -> DataFrame:
             F.count("*").alias("events"),
             F.count_distinct("granule_id").alias("granules"),
             F.count_if(F.col("destination") == RETRY).alias("requeued"),
+            *more_totals,
         )
     )

@@ -19,7 +19,8 @@ def transitions(puts: DataFrame) -> DataFrame:
     """Count the moves from each put to the pair's next. A move is foreseen if it opens a history or cleans up."""
     moves = Timeline(puts, PAIR, PUT_ORDER).scan(puts, before={"previous": nearest(F.struct("state", "put_at"))})
     micros = F.unix_micros("put_at") - F.unix_micros("previous.put_at")
-    counts = moves.groupBy(F.coalesce("previous.state", F.lit(START)).alias("from_state"), F.col("state").alias("to_state")).agg(
+    from_state = F.coalesce("previous.state", F.lit(START))
+    counts = moves.groupBy(from_state.alias("from_state"), F.col("state").alias("to_state")).agg(
         F.count("*").alias("moves"),
         F.count_distinct(*PAIR).alias("pairs"),
         (F.avg(micros) / 1e6).alias("mean_seconds"),
@@ -49,7 +50,9 @@ def daily_backlog(puts: DataFrame, first_day: date, last_day: date) -> DataFrame
         )
     )
     steps = spans.where(utc.day("at") <= last_day).withColumn("day", F.greatest(utc.day("at"), F.lit(first_day)))
-    grid = calendars.days(puts.sparkSession, first_day, last_day).withColumn("path_state", F.explode(F.lit(list(STATES))))
+    grid = calendars.days(puts.sparkSession, first_day, last_day).withColumn(
+        "path_state", F.explode(F.lit(list(STATES)))
+    )
     daily = (
         steps.unionByName(grid, allowMissingColumns=True)
         .groupBy("day", "path_state")
@@ -90,13 +93,19 @@ def yield_by_attempt(puts: DataFrame) -> DataFrame:
     """The share of successes per platform and attempt number, by the result of the attempt before."""
     # Each outcome is sent to its own attempt and to the next, which saves joining the results to themselves.
     offered = puts.where(F.col("state").isin(*OUTCOMES)).withColumn("ahead", F.explode(F.lit([0, 1])))
-    result, previous = (F.max(F.when(F.col("ahead") == ahead, F.struct(*PUT_ORDER, "state")))["state"] for ahead in (0, 1))
+    result, previous = (
+        F.max(F.when(F.col("ahead") == ahead, F.struct(*PUT_ORDER, "state")))["state"] for ahead in (0, 1)
+    )
     attempts = offered.groupBy(*PAIR, (F.col("attempt").cast("bigint") + F.col("ahead")).alias("attempt")).agg(
         result.alias("result"), F.coalesce(previous, F.lit("NONE")).alias("previous_result")
     )
     return (
         attempts.where(F.col("result").isNotNull())
-        .groupBy(granule_ids.platform("granule_id").alias("platform"), F.col("attempt").cast("int").alias("attempt"), "previous_result")
+        .groupBy(
+            granule_ids.platform("granule_id").alias("platform"),
+            F.col("attempt").cast("int").alias("attempt"),
+            "previous_result",
+        )
         .agg(F.count("*").alias("pairs"), F.count_if(F.col("result") == SUCCESS).alias("succeeded"))
         .withColumn("success_share", F.col("succeeded") / F.col("pairs"))
     )

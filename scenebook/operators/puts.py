@@ -35,8 +35,12 @@ def invalid(puts: DataFrame) -> DataFrame:
 def log_entries(
     rows: DataFrame, origin: str, *, origin_id: Column, put_at: Column, attempt: Column, state: Column, job_info: Column
 ) -> DataFrame:
-    """Rows with a pair as entries of the put log. `origin` names the job, and `origin_id` what made it write."""
+    """Rows with a pair as entries of the put log. `origin` names the job, and `origin_id` what made it write.
+
+    `put_id` is a hash, so it needs no counter and is the same on every run.
+    """
     return rows.select(
+        F.xxhash64(F.lit(origin), origin_id, put_at, *PAIR).alias("put_id"),
         F.lit(origin).alias("origin"),
         origin_id.alias("origin_id"),
         put_at.alias("put_at"),

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.functions import strict_json, utc
+from scenebook.functions.columns import compute_once
+from scenebook.operators import bloom
 from scenebook.operators.monitoring import DEAD_LETTER, RETRY
 from scenebook.operators.quantiles import duration_summary
 from scenebook.operators.timeline import asof_join
 from scenebook.session import materialize
-from scenebook.states import OUTCOMES, PAIR, SUCCESS
+from scenebook.states import ATTEMPT, OUTCOMES, PAIR, SUCCESS
 
-ATTEMPT = (*PAIR, "attempt")
+OUTCOME = ("job_id", *ATTEMPT, "state")
 
 
 def lost_granules(granules: DataFrame, puts: DataFrame) -> DataFrame:
@@ -32,7 +34,9 @@ def lost_granules(granules: DataFrame, puts: DataFrame) -> DataFrame:
 def _with_next_success(pairs: DataFrame, puts: DataFrame, since: str, *, inclusive: bool) -> DataFrame:
     successes = puts.where(F.col("state") == SUCCESS).select(*PAIR, "put_at")
     matched = asof_join(
-        materialize(pairs), successes, PAIR, at=F.col(since), candidate_at="put_at", direction="after", inclusive=inclusive
+        materialize(
+            pairs
+        ), successes, PAIR, at=F.col(since), candidate_at="put_at", direction="after", inclusive=inclusive
     )
     return matched.select(*pairs.columns, F.col("match.put_at").alias("success_at"))
 
@@ -61,7 +65,9 @@ def dead_letter_backlog(letters: DataFrame, puts: DataFrame) -> DataFrame:
             F.max("attempt").alias("max_attempt"),
         )
     )
-    return _with_next_success(backlog, puts, "last_sent_at", inclusive=False).withColumnRenamed("success_at", "settled_at")
+    return _with_next_success(
+        backlog, puts, "last_sent_at", inclusive=False
+    ).withColumnRenamed("success_at", "settled_at")
 
 
 def requeue_delays(requests: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -78,14 +84,11 @@ def requeue_delays(requests: DataFrame, jobs: DataFrame) -> DataFrame:
     return matched.select("message_id", *ATTEMPT, "sent_at", "match.job_id", "match.state", delay)
 
 
-def unhandled_outcomes(
-    jobs: DataFrame, puts: DataFrame, retries: DataFrame, letters: DataFrame, tolerance: timedelta
-) -> DataFrame:
-    """The jobs whose outcome has no put, or no message within `tolerance` in the queue it should have gone to."""
-    outcome = ["job_id", *ATTEMPT, "state"]
-    sent = retries.withColumn("destination", F.lit(RETRY)).unionByName(letters.withColumn("destination", F.lit(DEAD_LETTER)))
-    with_message = asof_join(
-        materialize(jobs.select(*outcome, "destination", "event_time")),
+def _with_routed(jobs: DataFrame, sent: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Add `routed`, which is null for a job that has no destination."""
+    needs_message = F.col("destination").isNotNull()
+    matched = asof_join(
+        jobs.where(needs_message),
         materialize(sent.select(*ATTEMPT, "destination", "sent_at")),
         [*ATTEMPT, "destination"],
         at=utc.shifted("event_time", -tolerance),
@@ -93,9 +96,25 @@ def unhandled_outcomes(
         direction="after",
     )
     in_time = (F.col("match.sent_at") <= utc.shifted("event_time", tolerance)).eqNullSafe(True)
-    routed = with_message.select(*outcome, "destination", F.when(F.col("destination").isNotNull(), in_time).alias("routed"))
+    checked = matched.select(*jobs.columns, in_time.alias("routed"))
+    return checked.unionByName(jobs.where(~needs_message), allowMissingColumns=True)
+
 
-    detailed = strict_json.with_parsed(puts.where(F.col("state").isin(*OUTCOMES)), "_job", F.col("job_info"))
-    logs = detailed.withColumn("job_id", strict_json.text(F.col("_job"), "$.jobId")).select(*outcome).distinct()
-    checked = routed.join(logs.withColumn("logged", F.lit(True)), outcome, "left").fillna(False, ["logged"])
-    return checked.where(~F.col("logged") | ~F.col("routed")).select(*outcome, "destination", "logged", "routed")
+def _with_logged(jobs: DataFrame, puts: DataFrame) -> DataFrame:
+    """Add `logged`: whether a put has the job's attempt and state, and names the job in its details."""
+    detailed = strict_json.with_parsed(puts, "_job", F.col("job_info"))
+    logs = compute_once(detailed, job_id=strict_json.text(F.col("_job"), "$.jobId")).select(*OUTCOME).distinct()
+    return jobs.join(logs.withColumn("logged", F.lit(True)), list(OUTCOME), "left").fillna(False, ["logged"])
+
+
+def unhandled_outcomes(
+    jobs: DataFrame, puts: DataFrame, retries: DataFrame, letters: DataFrame, tolerance: timedelta
+) -> DataFrame:
+    """The jobs whose outcome has no put, or no message within `tolerance` in the queue it should have gone to."""
+    jobs = materialize(jobs.select(*OUTCOME, "destination", "event_time"))
+    retries = retries.withColumn("destination", F.lit(RETRY))
+    letters = letters.withColumn("destination", F.lit(DEAD_LETTER))
+    # The put log reaches further back than the events, so most of its details need no parsing.
+    candidates = bloom.prefilter(puts.where(F.col("state").isin(*OUTCOMES)), jobs, ATTEMPT)
+    checked = _with_logged(_with_routed(jobs, retries.unionByName(letters), tolerance), candidates)
+    return checked.where(~F.col("logged") | ~F.col("routed")).select(*OUTCOME, "destination", "logged", "routed")

@@ -66,7 +66,10 @@ def processor_hours(job_tries: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("tries"),
             F.count_distinct("job_id").alias("jobs"),
-            *((sum_where(F.col("try_state") == state, processor_ms) / 3_600_000).alias(name) for name, state in kinds.items()),
+            *(
+                (sum_where(F.col("try_state") == state, processor_ms) / 3_600_000).alias(name)
+                for name, state in kinds.items()
+            ),
         )
     )
     lost = F.col("interrupted_hours") + F.col("failed_hours")
@@ -125,7 +128,11 @@ def status_durations(changes: DataFrame) -> DataFrame:
     stays = (
         timeline.scan(distinct, after={"left_at": nearest(F.col("event_time"))})
         .where(F.col("status").isin(*ACTIVE_STATUSES) & F.col("left_at").isNotNull())
-        .select(utc.day("event_time").alias("day"), "status", utc.elapsed(utc.SECOND, "event_time", "left_at").alias("seconds"))
+        .select(
+            utc.day("event_time").alias("day"),
+            "status",
+            utc.elapsed(utc.SECOND, "event_time", "left_at").alias("seconds"),
+        )
     )
     return duration_summary(stays, ["day", "status"], {"median_seconds": 50}).select(
         "day", "status", F.col("rows").alias("stays"), "total_seconds", "median_seconds", "max_seconds"

@@ -66,22 +66,19 @@ def heavy_writers(puts: DataFrame, share: float) -> DataFrame:
         "tile": granule_ids.tile("granule_id"),
         "acquisition_date": granule_ids.acquisition_date("granule_id").cast("string"),
     }
-    threshold = 0.9 * share
     tracked, most = F.lit(math.ceil(TRACKED_PER_SHARE / share)), F.lit(math.ceil(2 / share))
-    partial = (
-        puts.withColumn("task", F.spark_partition_id() % MERGE_TASKS)
-        .groupBy("task")
+    sketches = (F.call_function("approx_top_k_accumulate", item, tracked).alias(by) for by, item in dimensions.items())
+    partial = puts.groupBy(
+        (F.spark_partition_id() % MERGE_TASKS).alias("task")
+    ).agg(F.count("*").alias("puts"), *sketches)
+    merged = (
+        partial.unpivot("puts", list(dimensions), "dimension", "sketch")
+        .groupBy("dimension")
         .agg(
-            F.count("*").alias("total_puts"),
-            *(F.call_function("approx_top_k_accumulate", value, tracked).alias(name) for name, value in dimensions.items()),
+            F.sum("puts").alias("total_puts"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         )
     )
-    merged = partial.agg(
-        F.sum("total_puts").alias("total_puts"),
-        *(F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in dimensions),
-    )
-    tops = merged.withColumns({name: F.call_function("approx_top_k_estimate", F.col(name), most) for name in dimensions})
-    items = tops.unpivot("total_puts", list(dimensions), "dimension", "top").select(
-        "dimension", F.inline("top").alias("value", "estimated_puts"), "total_puts"
-    )
-    return items.where(F.col("estimated_puts") >= threshold * F.col("total_puts"))
+    top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)).alias("value", "estimated_puts")
+    is_heavy = F.col("estimated_puts") >= 0.9 * share * F.col("total_puts")
+    return merged.select("dimension", top, "total_puts").where(is_heavy)

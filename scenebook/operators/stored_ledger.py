@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from scenebook.functions import granule_ids, job_details, ledger_keys, strict_json
 from scenebook.functions.columns import compute_once, place_in
 from scenebook.operators.skew import first_per, lookup_join
-from scenebook.states import FAILURES, PAIR, SLOT, STATES, SUBMITTED, SUCCESS
-
-ATTEMPT = (*PAIR, "attempt")
+from scenebook.states import ATTEMPT, FAILURES, PAIR, SLOT, STATES, SUBMITTED, SUCCESS
 
 
 def narrow(
@@ -33,7 +31,9 @@ def parse_keys(objects: DataFrame, prefix: str) -> DataFrame:
     proper_key = ledger_keys.build(prefix, F.col("path_state"), *map(F.col, ATTEMPT))
     return slotted.withColumns(
         {
-            "verdict": F.when(is_record, "record").when(ledger_keys.is_attempt_file(key), "bad_path").otherwise("ignored"),
+            "verdict": F.when(is_record, "record").when(
+                ledger_keys.is_attempt_file(key), "bad_path"
+            ).otherwise("ignored"),
             "in_place": F.when(is_record, granule_ids.is_valid("granule_id") & (key == proper_key)),
         }
     ).drop("_is_record")
@@ -51,7 +51,9 @@ def read_bodies(objects: DataFrame) -> DataFrame:
         _state=strict_json.text(body, "$.state"),
     )
     granule_id, source_id, state = F.col("_granule_id"), F.col("_source_id"), F.col("_state")
-    readable = granule_id.isNotNull() & source_id.isNotNull() & F.col("_has_attempt") & state.isin(*STATES).eqNullSafe(True)
+    readable = granule_id.isNotNull() & source_id.isNotNull() & F.col(
+        "_has_attempt"
+    ) & state.isin(*STATES).eqNullSafe(True)
     content = {
         "logged_state": state,
         "job_id": strict_json.text(body, "$.job_info.jobId"),
@@ -73,6 +75,22 @@ def records(objects: DataFrame, prefix: str) -> DataFrame:
     return read_bodies(parse_keys(objects, prefix).where(F.col("verdict") == "record"))
 
 
+def as_table(objects: DataFrame, prefix: str) -> DataFrame:
+    """The records that are in place, as rows of a ledger table. They have no put, but keep their `stored_key`."""
+    return (
+        records(objects, prefix)
+        .where("in_place")
+        .select(
+            *SLOT,
+            "logged_state",
+            F.lit(None).cast("bigint").alias("put_id"),
+            F.col("key").alias("stored_key"),
+            F.col("last_modified").alias("put_at"),
+            "job_info",
+        )
+    )
+
+
 def attempts_by_state(objects: DataFrame, prefix: str) -> DataFrame:
     """The attempt numbers stored for each pair and state, from the keys alone."""
     return (
@@ -103,17 +121,16 @@ def look_up(requests: DataFrame, objects: DataFrame, prefix: str, *, must_exist:
 
 
 def look_up_details(requests: DataFrame, objects: DataFrame, prefix: str) -> DataFrame:
-    """The logged job for each request that `look_up` finds. Each record is parsed once, however often it is asked for."""
+    """The logged job for each request that `look_up` finds. A record is parsed once, however often it is asked for."""
     job = F.col("_job")
-    has_details = F.coalesce(F.array_size(strict_json.names(job)) > 0, F.lit(False))
-    fields = job_details.logged_summary(job)
-    described = compute_once(compute_once(records(objects, prefix), _job=F.col("parsed_job_info")).drop("job_id"), has_details=has_details, **fields)
-    fields = {**{name: F.col(name) for name in fields}, "job_state": job_details.outcome(F.col("exit_code"), F.col("status_reason"))}
-    details = _first_in_lookup_order(described).where("readable").select(
-        *ATTEMPT, "has_details", *(F.when(F.col("has_details"), value).alias(name) for name, value in fields.items())
-    )
-    answered = lookup_join(requests, details, ATTEMPT, spread_by="request_id")
-    return answered.where(F.col("has_details").isNotNull()).select("request_id", "has_details", *fields)
+    stored = compute_once(records(objects, prefix).drop("job_id"), _job=F.col("parsed_job_info"))
+    summary = job_details.logged_summary(job)
+    described = compute_once(stored, has_details=(F.array_size(strict_json.names(job)) > 0).eqNullSafe(True), **summary)
+    judged = described.withColumn("job_state", job_details.outcome(F.col("exit_code"), F.col("status_reason")))
+
+    answered = lookup_join(requests, _first_in_lookup_order(judged), ATTEMPT, spread_by="request_id")
+    details = (F.when(F.col("has_details"), F.col(name)).alias(name) for name in (*summary, "job_state"))
+    return answered.where("readable").select("request_id", "has_details", *details)
 
 
 def audit(objects: DataFrame, prefix: str) -> DataFrame:
@@ -135,9 +152,13 @@ def audit(objects: DataFrame, prefix: str) -> DataFrame:
 
 def _leftovers(placed: DataFrame) -> DataFrame:
     """The records that a later success should have cleaned."""
-    successes = placed.where(F.col("path_state") == SUCCESS).groupBy(*PAIR).agg(F.max("last_modified").alias("success_at"))
+    successes = placed.where(F.col("path_state") == SUCCESS).groupBy(*PAIR).agg(
+        F.max("last_modified").alias("success_at")
+    )
     cleanable = placed.where(F.col("path_state").isin(SUBMITTED, *FAILURES))
-    overtaken = lookup_join(cleanable, successes, PAIR, spread_by="key").where(F.col("success_at") > F.col("last_modified"))
+    overtaken = lookup_join(cleanable, successes, PAIR, spread_by="key").where(
+        F.col("success_at") > F.col("last_modified")
+    )
     return overtaken.select("key", F.lit("leftover").alias("finding"), "last_modified")
 
 
@@ -148,6 +169,10 @@ def fits_a_key() -> Column:
     return platform & granule & source
 
 
+def unfit(rows: DataFrame) -> DataFrame:
+    return rows.where(~fits_a_key()).withColumn("reason", F.lit("ids_unfit_for_key"))
+
+
 def as_objects(current: DataFrame, prefix: str) -> DataFrame:
     """Add the `key` and `body` under which each ledger record is stored. A `job_info` object goes in verbatim."""
     parsed = strict_json.with_parsed(current, "_job", F.col("job_info"))
@@ -160,3 +185,14 @@ def as_objects(current: DataFrame, prefix: str) -> DataFrame:
             "body": F.concat(F.rtrim(head, F.lit("}")), F.lit(',"job_info":'), job_info, F.lit("}")),
         }
     ).drop("_job")
+
+
+def store_requests(changes: DataFrame, prefix: str) -> DataFrame:
+    """The requests that apply `ledger.merge_changes` to the store: put a `body`, copy `from_key`, or delete."""
+    action = F.when(F.col("deleted"), "delete").when(F.col("stored_key").isNotNull(), "copy").otherwise("put")
+    return as_objects(changes, prefix).select(
+        "key",
+        action.alias("action"),
+        F.when(action == "copy", F.col("stored_key")).alias("from_key"),
+        F.when(action == "put", F.col("body")).alias("body"),
+    )

@@ -11,13 +11,13 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self._spark = spark
         self._data_dir = data_dir
-        self._settings = settings
+        self.settings = settings
 
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
     def landed_granules(self) -> DataFrame:
-        return landings.landed(landings.examine(self.table("landing_messages"), self._settings.product))
+        return landings.landed(landings.examine(self.table("landing_messages"), self.settings.product))
 
     def valid_puts(self) -> DataFrame:
         return puts.valid(self.table("ledger_puts"))
@@ -26,7 +26,7 @@ class Inputs:
         return ledger.current_records(self.valid_puts())
 
     def finished_jobs(self) -> DataFrame:
-        return runs.finished_jobs(self.table("job_events"), self._settings)
+        return runs.finished_jobs(self.table("job_events"), self.settings)
 
     def readable_messages(self, queue: str) -> DataFrame:
         return queues.readable(queues.examine(self.table(queue)))

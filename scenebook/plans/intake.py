@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, utc
-from scenebook.operators import admission, ancillary, granules, landings, progress
+from scenebook.operators import admission, ancillary, granules, landings, progress, reconciliation
 from scenebook.plans.inputs import Inputs
 from scenebook.settings import DEFAULTS, LAST_REPORT_DAY, REPORT_TIME, Settings
 from scenebook.sinks import outputs
 from scenebook.sinks.folders import output_folder
+from scenebook.sinks.journal import Journal
 from scenebook.sinks.tables import SnapshotTable
 from scenebook.sources.tables import read_table
 from scenebook.states import AWAITING, PAIR, SUBMITTED
@@ -94,6 +95,23 @@ def active_jobs_below_threshold(
     return admission.queue_capacity(read_table(spark, data_dir, "queue_jobs"), settings.job_queue, thresholds)
 
 
+def _catch_up(journal: Journal, waiting: DataFrame, inputs: Inputs, now: datetime) -> DataFrame:
+    """Decide on pairs in the order of their `waiting_since`, and submit those that get a slot."""
+    order, number = ("waiting_since", *PAIR), journal.resume()
+    slots = admission.free_slots(inputs.table("queue_jobs"), inputs.settings)
+    if number:
+        # If the input still shows pairs as waiting that were submitted, its listing lacks their jobs too.
+        slots = max(0, slots - journal.decided(waiting, order).count())
+    decisions = admission.decide(journal.undecided(waiting, order), inputs.table("aux_objects"), order, slots)
+
+    has_slot = F.col("decision") == SUBMITTED
+    submitted = decisions.where(has_slot).withColumn("submitted_at", F.greatest("waiting_since", utc.instant(now)))
+    if number:
+        decisions = decisions.unionByName(journal.decided(waiting, order), allowMissingColumns=True)
+    journal.commit(number, submitted)
+    return decisions.select(*PAIR, "waiting_since", "decision", "job_name")
+
+
 def awaiting_promotion(
     spark: SparkSession,
     data_dir: str,
@@ -107,18 +125,24 @@ def awaiting_promotion(
     Without this job a granule that once had to wait would wait for ever.
     """
     inputs = Inputs(spark, data_dir, settings)
-    journal = outputs.promotion_journal(output_folder(spark, out_dir), settings)
-    number = journal.resume()
+    waiting = progress.pair_summary(inputs.current_ledger()).where(F.col("status") == AWAITING)
+    journal = outputs.catch_up_journal(output_folder(spark, out_dir), "promotion", settings)
+    return _catch_up(journal, waiting.select(*PAIR, "waiting_since"), inputs, now)
 
-    summary = progress.pair_summary(inputs.current_ledger())
-    waiting = summary.where(F.col("status") == AWAITING).select(*PAIR, "waiting_since")
-    columns = (*waiting.columns, "decision", "job_name")
-    # A pair that was promoted but still waits in the input shows that the input, with its listing, is from before.
-    promoted = journal.log.read().join(waiting, list(PAIR), "left_semi").select(*columns) if number else None
-    slots = admission.free_slots(inputs.table("queue_jobs"), settings) - (promoted.count() if promoted else 0)
-    undecided = journal.undecided(waiting, PAIR)
-    decided = admission.decide(undecided, inputs.table("aux_objects"), ["waiting_since", *PAIR], max(0, slots))
-
-    submitted = decided.where(F.col("decision") == SUBMITTED)
-    journal.commit(number, submitted.withColumn("promoted_at", F.greatest("waiting_since", utc.instant(now))))
-    return decided.select(*columns).union(promoted) if promoted else decided.select(*columns)
+
+def lost_granule_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+    now: datetime = REPORT_TIME,
+) -> DataFrame:
+    """Submit the pairs that landed but never reached the ledger, longest waiting first, within the cap.
+
+    This is how the granules that intake deferred get their turn once the queue has room.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    lost = reconciliation.lost_granules(inputs.landed_granules(), inputs.valid_puts())
+    journal = outputs.catch_up_journal(output_folder(spark, out_dir), "recovery", settings)
+    return _catch_up(journal, lost.select(*PAIR, F.col("last_sent_at").alias("waiting_since")), inputs, now)

@@ -58,7 +58,9 @@ def runtime_model(
     """Predict how long a successful job runs from the size of its scene and of the job, for capacity planning."""
     inputs, folder = Inputs(spark, data_dir, settings), output_folder(spark, out_dir) / "runtime"
     timed = inputs.finished_jobs().where((F.col("state") == SUCCESS) & F.col("run_ms").isNotNull())
-    return _learn_and_score(runtime, timed.select(*_SUBMISSION, "run_ms"), inputs.landed_granules(), learn_until, folder)
+    return _learn_and_score(
+        runtime, timed.select(*_SUBMISSION, "run_ms"), inputs.landed_granules(), learn_until, folder
+    )
 
 
 def failure_reason_clusters(
@@ -74,5 +76,5 @@ def failure_anomalies(
 ) -> DataFrame:
     """Learn the usual landings and failure rate per zone, job definition and hour, and flag departures from them."""
     inputs = Inputs(spark, data_dir, settings)
-    failures = anomalies.hourly_failures(inputs.finished_jobs(), F.col("state") != SUCCESS)
+    failures = anomalies.hourly_failures(inputs.finished_jobs())
     return anomalies.score(anomalies.hourly_landings(inputs.landed_granules()).unionByName(failures), threshold)

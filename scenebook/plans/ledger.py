@@ -1,7 +1,7 @@
 """Building the ledger from puts."""
 
 import math
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import batched
 
@@ -14,13 +14,15 @@ from scenebook.plans.inputs import Inputs
 from scenebook.plans.intake import job_intake
 from scenebook.plans.monitor import job_monitor
 from scenebook.session import run_together
-from scenebook.settings import DEFAULTS, Settings
+from scenebook.settings import DEFAULTS, REPORT_TIME, Settings
 from scenebook.sinks import outputs
 from scenebook.sinks.folders import Folder, output_folder
 from scenebook.sinks.tables import BatchLog, KeyedTable, SnapshotTable
 from scenebook.sources import ledger_files
 from scenebook.states import SLOT
 
+A_MONTH_AGO = REPORT_TIME - timedelta(days=31)
+
 
 def _ledger_table(out: Folder) -> SnapshotTable:
     # Most searches are for failures, so the state comes first in the layout.
@@ -51,14 +53,12 @@ def ledger_merge(
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     table = KeyedTable(out / "merged_ledger", SLOT, partition_by=["path_state"])
     valid = inputs.valid_puts()
-
-    def load() -> None:
-        stored = stored_ledger.records(inputs.table("ledger_objects"), settings.log_prefix).where("in_place")
-        origin = (F.lit(None).cast("bigint").alias("put_id"), F.col("key").alias("stored_key"))
-        table.apply(0, stored.select(*SLOT, "logged_state", *origin, F.col("last_modified").alias("put_at"), "job_info"))
-
-    quarantine = partial(SnapshotTable(out / "merged_ledger_quarantine").replace, puts.invalid(inputs.table("ledger_puts")))
-    put_days, *_ = run_together(spark, [valid.select(utc.day("put_at")).distinct().collect, load, quarantine])
+    preparations = [
+        valid.select(utc.day("put_at")).distinct().collect,
+        partial(table.apply, 0, stored_ledger.as_table(inputs.table("ledger_objects"), settings.log_prefix)),
+        partial(SnapshotTable(out / "merged_ledger_quarantine").replace, puts.invalid(inputs.table("ledger_puts"))),
+    ]
+    put_days, *_ = run_together(spark, preparations)
 
     merged_through = table.version()
     days = sorted(day for (day,) in put_days if merged_through < day.toordinal() and day <= last_day)
@@ -76,7 +76,7 @@ def landing_to_ledger(
     out = output_folder(spark, out_dir)
     job_intake(spark, data_dir, out.path, settings=settings)
     job_monitor(spark, data_dir, out.path, settings=settings)
-    put_log = BatchLog(out / outputs.PUT_LOG, "ledger").read().drop("batch")
+    put_log = BatchLog(out / outputs.PUT_LOG, "ledger").read().drop("batch", "put_id")
     records = _ledger_table(out).replace(ledger.current_records(put_log, puts.LOG_ORDER))
     return records.drop("job_info")
 
@@ -94,18 +94,42 @@ def ledger_export_json(
     With `as_files`, each body is also written as a file at its key. Every export is a new version, so none holds a
     key of an earlier one. Records whose ids cannot stand in a key are quarantined.
     """
-    out, current, fits = output_folder(spark, out_dir), Inputs(spark, data_dir).current_ledger(), stored_ledger.fits_a_key()
-    objects = stored_ledger.as_objects(current.where(fits), settings.log_prefix)
+    out, current = output_folder(spark, out_dir), Inputs(spark, data_dir).current_ledger()
+    objects = stored_ledger.as_objects(current.where(stored_ledger.fits_a_key()), settings.log_prefix)
     exported = outputs.replace_with_quarantine(
         SnapshotTable(out / "export"),
         objects.select("key", "put_id", "logged_state", "body"),
-        current.where(~fits).withColumn("reason", F.lit("ids_unfit_for_key")),
+        stored_ledger.unfit(current),
     )
     if as_files:
         ledger_files.publish(exported, out / "export_files")
     return exported
 
 
+def ledger_store_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the requests that bring the stored ledger up to date with the puts, at most one per key.
+
+    This serves readers that still use the object store. Records that come and go between two runs cost no request.
+    Carry out the copies first, since their sources are overwritten or deleted. Puts that are invalid, or whose ids
+    cannot stand in a key, are quarantined.
+    """
+    inputs, fits = Inputs(spark, data_dir), stored_ledger.fits_a_key()
+    stored = stored_ledger.as_table(inputs.table("ledger_objects"), settings.log_prefix)
+    changes = ledger.merge_changes(stored, inputs.valid_puts().where(fits))
+    return outputs.replace_with_quarantine(
+        SnapshotTable(output_folder(spark, out_dir) / "store_requests", partition_by=["action"]),
+        stored_ledger.store_requests(changes, settings.log_prefix),
+        puts.invalid(inputs.table("ledger_puts")).union(stored_ledger.unfit(inputs.valid_puts())),
+    )
+
+
+def ledger_as_of(spark: SparkSession, data_dir: str, *, time: datetime = A_MONTH_AGO) -> DataFrame:
+    """Give the ledger as it stood once all puts up to `time` were applied, to see what a reader saw back then."""
+    return ledger.current_records(Inputs(spark, data_dir).valid_puts().where(F.col("put_at") <= utc.instant(time)))
+
+
 def ledger_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that the ledger's cleanup removed or moved, and the put that did it."""
     return ledger.cleaned_records(Inputs(spark, data_dir).valid_puts())

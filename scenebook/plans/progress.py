@@ -16,7 +16,9 @@ from scenebook.states import PAIR
 def granule_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the ledger to one status per granule and source."""
     summary = progress.pair_summary(Inputs(spark, data_dir).current_ledger())
-    return summary.select(*PAIR, "platform", "tile", "acquisition_date", "status", "records", "failed_records", "max_attempt")
+    return summary.select(
+        *PAIR, "platform", "tile", "acquisition_date", "status", "records", "failed_records", "max_attempt"
+    )
 
 
 def open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_submitted(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME, hours: int = 24) -> DataFrame:
-    """Find SUBMITTED records older than `hours`: the job never reported, or the record was written after its outcome."""
+    """Find SUBMITTED records older than `hours`: the job never reported, or they were written after its outcome."""
     return progress.stale_submissions(Inputs(spark, data_dir).current_ledger(), now, timedelta(hours=hours))
 
 

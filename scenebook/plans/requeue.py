@@ -49,7 +49,9 @@ def dead_letter_redrive(
 ) -> DataFrame:
     """Resubmit the dead letters that have not expired. By default the jobs write to the debug bucket."""
     journal = outputs.redrive_journal(output_folder(spark, out_dir), settings)
-    return _resubmit(journal, read_table(spark, data_dir, "dead_letters").where(~queues.has_expired(now, retention_days)))
+    return _resubmit(
+        journal, read_table(spark, data_dir, "dead_letters").where(~queues.has_expired(now, retention_days))
+    )
 
 
 def requeue_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ WITH found AS (
 ), details AS (
     SELECT request_id,
            if(json_type(job, '$.jobId') = 'VARCHAR', job ->> '$.jobId', NULL) AS job_id,
-           TRY_CAST(if(json_type(job, '$.container.exitCode') LIKE '%BIGINT', job ->> '$.container.exitCode', NULL) AS INT)
-               AS exit_code,
+           TRY_CAST(if(json_type(job, '$.container.exitCode') LIKE '%BIGINT',
+                       job ->> '$.container.exitCode', NULL) AS INT) AS exit_code,
            if(json_type(job, '$.statusReason') = 'VARCHAR', job ->> '$.statusReason', '') AS status_reason,
            coalesce(json_array_length(job, '$.attempts'), 0)::INT AS tries,
            if(json_type(job, '$.retryStrategy.attempts') LIKE '%BIGINT', job ->> '$.retryStrategy.attempts', '1')::INT

@@ -6,7 +6,8 @@ WITH failed AS (
     WHERE state <> 'SUCCESS'
 )
 SELECT state, exit_code,
-       translate(coalesce(array_to_string(words, ' '), ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS pattern,
+       translate(coalesce(array_to_string(words, ' '), ''),
+                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS pattern,
        count(*) AS jobs, count(DISTINCT granule_id) AS granules, min(event_time) AS first_seen,
        max(event_time) AS last_seen, last(job_id ORDER BY event_time, job_id) AS example_job_id
 FROM failed

@@ -1,5 +1,6 @@
 WITH ids AS (
-    SELECT DISTINCT granule_id, string_split(granule_id, '.') AS fields, try_strptime(fields[4], '%Y%jT%H%M%S') AS begins
+    SELECT DISTINCT granule_id, string_split(granule_id, '.') AS fields,
+           try_strptime(fields[4], '%Y%jT%H%M%S') AS begins
     FROM ledger_puts
     WHERE granule_id IS NOT NULL
 ), parsed AS (

@@ -4,5 +4,6 @@ SELECT dt, count(*) AS listed, count(*) FILTER (is_latest AND NOT is_delete_mark
 FROM ledger_inventory
 WHERE dt IN (
     SELECT strftime(hour, '%Y-%m-%d-%H-%M')
-    FROM generate_series(TIMESTAMP '2025-01-18 01:00:00', TIMESTAMP '2025-02-01 01:00:00', INTERVAL 1 HOUR) AS period(hour))
+    FROM generate_series(TIMESTAMP '2025-01-18 01:00:00', TIMESTAMP '2025-02-01 01:00:00',
+                         INTERVAL 1 HOUR) AS period(hour))
 GROUP BY dt

@@ -2,7 +2,9 @@
 WITH arrivals AS (
     SELECT *, (acquired_at AT TIME ZONE 'UTC')::DATE IN (SELECT acquisition_date FROM aux_days) AS ready
     FROM landed_granules
-    QUALIFY row_number() OVER (PARTITION BY message_id, source_granule_id ORDER BY received_at, receipt_id, record_pos) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY message_id, source_granule_id ORDER BY received_at, receipt_id, record_pos
+    ) = 1
 ), queued AS (
     SELECT *, row_number() OVER (PARTITION BY ready ORDER BY received_at, receipt_id, record_pos)
               <= (SELECT slots FROM free_slots) AS has_slot

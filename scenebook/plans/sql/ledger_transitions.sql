@@ -8,7 +8,8 @@ WITH steps AS (
 SELECT from_state, to_state, count(*) AS moves, count(DISTINCT (granule_id, source_granule_id)) AS pairs,
        avg(seconds) AS mean_seconds,
        from_state || '>' || to_state IN (
-           'START>AWAITING', 'START>SUBMITTED', 'AWAITING>SUBMITTED', 'SUBMITTED>SUCCESS', 'SUBMITTED>FAILURE_RETRYABLE',
-           'SUBMITTED>FAILURE_NONRETRYABLE', 'FAILURE_RETRYABLE>SUCCESS', 'FAILURE_NONRETRYABLE>SUCCESS') AS foreseen
+           'START>AWAITING', 'START>SUBMITTED', 'AWAITING>SUBMITTED', 'SUBMITTED>SUCCESS',
+           'SUBMITTED>FAILURE_RETRYABLE', 'SUBMITTED>FAILURE_NONRETRYABLE',
+           'FAILURE_RETRYABLE>SUCCESS', 'FAILURE_NONRETRYABLE>SUCCESS') AS foreseen
 FROM steps
 GROUP BY from_state, to_state

@@ -1,10 +1,14 @@
 -- Every write that replaying `entries` makes, with the turns at which it is made, cleaned and overwritten.
 WITH fates AS (
-    SELECT *, CASE WHEN state = 'AWAITING' THEN min(turn) FILTER (cleans AND state = 'SUBMITTED') OVER later
-                   WHEN state = 'SUBMITTED' THEN min(turn) FILTER (cleans AND state NOT IN ('AWAITING', 'SUBMITTED')) OVER later
-                   WHEN state LIKE 'FAILURE%' THEN min(turn) FILTER (cleans AND state = 'SUCCESS') OVER later END AS cleaned_in
+    SELECT *, CASE WHEN state = 'AWAITING'
+                       THEN min(turn) FILTER (cleans AND state = 'SUBMITTED') OVER later
+                   WHEN state = 'SUBMITTED'
+                       THEN min(turn) FILTER (cleans AND state NOT IN ('AWAITING', 'SUBMITTED')) OVER later
+                   WHEN state LIKE 'FAILURE%'
+                       THEN min(turn) FILTER (cleans AND state = 'SUCCESS') OVER later END AS cleaned_in
     FROM entries
-    WINDOW later AS (PARTITION BY granule_id, source_granule_id ORDER BY turn ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+    WINDOW later AS (PARTITION BY granule_id, source_granule_id ORDER BY turn
+                     ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
 ), writes AS (
     SELECT *, state AS path_state, turn AS written_in FROM fates
     UNION ALL

@@ -1,6 +1,7 @@
 -- uses: valid_puts
 WITH outcomes AS (
-    SELECT *, count(*) FILTER (state = 'SUCCESS') OVER (PARTITION BY granule_id, source_granule_id ORDER BY turn DESC) AS streak
+    SELECT *, count(*) FILTER (state = 'SUCCESS')
+              OVER (PARTITION BY granule_id, source_granule_id ORDER BY turn DESC) AS streak
     FROM valid_puts
     WHERE is_outcome
 )

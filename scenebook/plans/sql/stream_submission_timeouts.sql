@@ -1,7 +1,8 @@
 -- uses: valid_puts
 WITH answered AS (
     SELECT *, put_at + INTERVAL 3 HOUR AS deadline,
-           min(put_at) FILTER (is_outcome) OVER (PARTITION BY granule_id, source_granule_id ORDER BY turn DESC) AS answered_at
+           min(put_at) FILTER (is_outcome)
+               OVER (PARTITION BY granule_id, source_granule_id ORDER BY turn DESC) AS answered_at
     FROM valid_puts
 )
 SELECT put_id, granule_id, source_granule_id, attempt, deadline, answered_at

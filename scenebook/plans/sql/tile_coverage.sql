@@ -12,7 +12,8 @@ WITH tile_days AS (
     GROUP BY platform, tile, island
     QUALIFY row_number() OVER (PARTITION BY platform, tile ORDER BY hole DESC, hole_start) = 1
 )
-SELECT platform, tile, count(*) AS days, count(*) FILTER (done) AS days_done, min(day) AS first_day, max(day) AS last_day,
+SELECT platform, tile, count(*) AS days, count(*) FILTER (done) AS days_done,
+       min(day) AS first_day, max(day) AS last_day,
        coalesce(hole, 0) AS longest_hole, hole_start
 FROM tile_days LEFT JOIN worst USING (platform, tile)
 GROUP BY ALL

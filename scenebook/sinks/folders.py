@@ -6,7 +6,8 @@ relies on an atomic rename.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,7 @@ class Folder:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._location = self._hadoop.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: list[str] = []
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -70,7 +72,7 @@ class Folder:
 
     def replace_text(self, name: str, text: str) -> None:
         """Give a file new content in one step."""
-        draft = draft_name()
+        draft = _draft_name()
         self.write_text(draft, text)
         rename = self._hadoop.Options.Rename
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
@@ -78,17 +80,36 @@ class Folder:
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(self._child(draft), self._child(name), options)
 
-    def reveal(self, draft: str, name: str) -> None:
-        """Give a finished draft its name. Fails if another writer has taken the name."""
+    @contextmanager
+    def drafting(self, name: str) -> Iterator["Folder"]:
+        """Give a hidden folder to fill, which then becomes `name`. Fails if another writer has taken the name."""
+        draft = _draft_name()
+        yield self / draft
         if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"Cannot publish {self.path}/{name}; is another run writing to this folder?")
+        self._own.append(name)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write `rows` as the Parquet folder `name`, which appears whole or not at all."""
-        draft = draft_name()
-        write_parquet(rows, f"{self.path}/{draft}", partition_by)
-        self.write_text(f"{draft}/{SCHEMA_FILE}", rows.schema.json())
-        self.reveal(draft, name)
+        with self.drafting(name) as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft.path)
+            draft.write_text(SCHEMA_FILE, rows.schema.json())
+
+    def withdraw_own(self, keep: int) -> None:
+        """Delete all but the last `keep` of the folders that this very object has published."""
+        while len(self._own) > keep:
+            self._files.delete(self._child(self._own.pop(0)), True)
+
+    @staticmethod
+    def version_name(version: int) -> str:
+        return f"v{version:010d}"
+
+    def latest_version(self) -> int:
+        """The highest version published here; -1 before the first."""
+        return max(map(int, self.names("v")), default=-1)
+
+    def drafting_next_version(self) -> AbstractContextManager["Folder"]:
+        return self.drafting(self.version_name(self.latest_version() + 1))
 
     def schema(self, name: str) -> StructType:
         """The columns of a published folder, which are known even if it has no rows."""
@@ -100,7 +121,7 @@ class Folder:
 
 
 class WorkFolder(Folder):
-    """A new folder that belongs to this run, and so the only kind from which anything is deleted."""
+    """A folder under a new, random name. All that it holds comes from this run, which may therefore delete it."""
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
@@ -115,12 +136,6 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     return Folder(spark, out_dir) if out_dir else WorkFolder(Folder(spark, shared_folder(spark)), "scenebook")
 
 
-def draft_name() -> str:
+def _draft_name() -> str:
     """A name that Spark's readers pass over."""
     return f"_draft-{uuid.uuid4().hex}"
-
-
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder. Timestamps become microseconds, since Spark's default has no statistics to skip files by."""
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows.write.partitionBy(*partition_by).parquet(path)

@@ -53,6 +53,10 @@ class Journal:
         """The rows whose key is in no batch yet."""
         return rows.join(self.log.read(), list(keys), "left_anti") if self.log.numbers() else rows
 
+    def decided(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The decisions so far on the other rows."""
+        return self.log.read().join(rows, list(keys), "left_semi")
+
     def commit_new(self, decisions: DataFrame, keys: Sequence[str]) -> None:
         """Commit the decisions that no earlier run has made."""
         self.commit(self.resume(), self.undecided(decisions, keys))

@@ -1,6 +1,7 @@
 """The tables that the service's jobs write, the same for a job's batch and streaming form.
 
-Jobs that are given the same output folder append to the same put log, submissions and queues.
+Jobs that are given the same output folder append to the same put log, submissions and queues. The put log and the
+queues have the names and columns of input tables, so one job's output folder can be another's data folder.
 """
 
 from functools import partial
@@ -16,10 +17,10 @@ from scenebook.sinks.journal import Journal, Outputs
 from scenebook.sinks.tables import SnapshotTable
 from scenebook.states import AWAITING, DEFERRED, PAIR, SUBMITTED
 
-PUT_LOG = "ledger_puts"
+PUT_LOG = "ledger_puts.parquet"
 SUBMISSIONS = "submissions"
-RETRY_QUEUE = "retry_messages"
-DEAD_LETTERS = "dead_letters"
+RETRY_QUEUE = "retry_messages.parquet"
+DEAD_LETTERS = "dead_letters.parquet"
 LEDGER = "ledger"
 
 
@@ -46,14 +47,14 @@ def intake_journal(out: Folder, settings: Settings) -> Journal:
     return Journal(out, "intake", [outputs])
 
 
-def promotion_journal(out: Folder, settings: Settings) -> Journal:
-    """For waiting pairs that were decided to be SUBMITTED, with the time `promoted_at`."""
-    no_message = F.lit(None).cast("string")
-    outputs = {
-        SUBMISSIONS: lambda pairs: admission.first_submissions(pairs.withColumn("message_id", no_message), settings),
-        PUT_LOG: partial(_decision_puts, "promotion", "job_name", "promoted_at"),
-    }
-    return Journal(out, "promotion", [outputs])
+def catch_up_journal(out: Folder, job: str, settings: Settings) -> Journal:
+    """For pairs that a `job` submits some time after they landed, at `submitted_at`."""
+
+    def submissions(pairs: DataFrame) -> DataFrame:
+        return admission.first_submissions(pairs.withColumn("message_id", F.lit(None).cast("string")), settings)
+
+    outputs = {SUBMISSIONS: submissions, PUT_LOG: partial(_decision_puts, job, "job_name", "submitted_at")}
+    return Journal(out, job, [outputs])
 
 
 def _outcome_puts(examined: DataFrame) -> DataFrame:

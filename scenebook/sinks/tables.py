@@ -1,6 +1,6 @@
 """The three ways in which jobs write a table: append to it, replace it, or change rows by key.
 
-Each table takes one writer at a time for each batch name. Nothing here deletes files.
+A table takes one writer at a time, or for appends one per writer name.
 """
 
 from collections.abc import Sequence
@@ -29,12 +29,9 @@ class BatchLog:
         """This writer's batches, oldest first."""
         return [int(number) for number in self.folder.names(f"batch={self.writer}-")]
 
-    def has(self, number: int) -> bool:
-        return self.folder.has(self._name(number))
-
     def append(self, number: int, rows: DataFrame) -> None:
         """Add a batch, unless it is there already."""
-        if not self.has(number):
+        if not self.folder.has(self._name(number)):
             self.folder.publish(self._name(number), rows, self.partition_by)
 
     def read_batch(self, number: int) -> DataFrame:
@@ -42,50 +39,50 @@ class BatchLog:
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """Some of this writer's batches, or all batches of all writers, with their name in the column `batch`."""
-        names = [self._name(number) for number in numbers] if numbers else self.folder.names()
+        names = self.folder.names() if numbers is None else [self._name(number) for number in numbers]
         if not names:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        paths = [f"{self.folder.path}/{name}" for name in names] if numbers else [self.folder.path]
         schema = self.folder.schema(names[0]).add("batch", "string")
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in names)).select(*schema.names)
 
     def read_own(self) -> DataFrame:
         """What this writer has appended."""
-        return self.read().where(F.col("batch").startswith(f"{self.writer}-")).drop("batch")
+        return self.read(self.numbers()).drop("batch")
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole. Each version has a folder `v<number>`, and the highest is current."""
+    """A table that is replaced as a whole. Each version has a folder `v<number>`, and the highest is current.
+
+    A writer deletes its own old versions but for the one before the current, which readers may still be using.
+    """
 
     def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.partition_by = partition_by
 
-    @staticmethod
-    def name(version: int) -> str:
-        return f"v{version:010d}"
-
     def version(self) -> int:
-        """The current version; -1 before the first."""
-        return max(map(int, self.folder.names("v")), default=-1)
+        return self.folder.latest_version()
 
     def put(self, version: int, rows: DataFrame) -> None:
         """Publish a given version, unless the table has come that far already."""
         if version > self.version():
-            self.folder.publish(self.name(version), rows, self.partition_by)
+            self._publish(version, rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the next version and read them back."""
-        name = self.name(self.version() + 1)
-        self.folder.publish(name, rows, self.partition_by)
-        return self.folder.read(name)
+        self._publish(self.version() + 1, rows)
+        return self.read()
 
-    def read(self) -> DataFrame:
-        version = self.version()
+    def _publish(self, version: int, rows: DataFrame) -> None:
+        self.folder.publish(Folder.version_name(version), rows, self.partition_by)
+        self.folder.withdraw_own(keep=2)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        version = self.version() if version is None else version
         if version < 0:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        return self.folder.read(self.name(version))
+        return self.folder.read(Folder.version_name(version))
 
 
 class KeyedTable:
@@ -105,9 +102,8 @@ class KeyedTable:
         """The number of the last batch applied; -1 before the first."""
         return max([self._snapshots.version(), *self._changes.numbers()])
 
-    def _unfolded(self) -> list[int]:
-        folded = self._snapshots.version()
-        return [number for number in self._changes.numbers() if number > folded]
+    def _changes_after(self, version: int) -> list[int]:
+        return [number for number in self._changes.numbers() if number > version]
 
     def apply(self, number: int, changes: DataFrame) -> None:
         """Upsert one row per key, or remove the key where a column `deleted` says so. Old numbers are ignored."""
@@ -120,12 +116,14 @@ class KeyedTable:
             self._snapshots.put(number, changes.where(~F.col(DELETED)).drop(DELETED))
             return
         self._changes.append(number, changes)
-        if len(self._unfolded()) >= self.snapshot_every:
+        unfolded = self._changes_after(self._snapshots.version())
+        if len(unfolded) >= self.snapshot_every:
             self._snapshots.put(number, self.read())
+            self._changes.folder.withdraw_own(keep=len(unfolded))
 
     def read(self) -> DataFrame:
-        unfolded = self._unfolded()
-        snapshot = self._snapshots.read()
+        folded = self._snapshots.version()
+        snapshot, unfolded = self._snapshots.read(folded), self._changes_after(folded)
         if not unfolded:
             return snapshot
         changes = self._changes.read(unfolded)

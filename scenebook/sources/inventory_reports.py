@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scenebook.functions import utc
 from scenebook.operators.inventory import REPORT_TIME_FORMAT
-from scenebook.sinks.folders import Folder, WorkFolder, write_parquet
+from scenebook.sinks.folders import Folder, WorkFolder
 from scenebook.sources.tables import INVENTORY_FILE, SCHEMAS
 
 MANIFEST = "symlink.txt"
@@ -33,13 +33,13 @@ class ReportStore:
     def publish(self, dt: str, rows: DataFrame) -> None:
         """Publish one report, in place of any earlier one with this `dt`."""
         files = WorkFolder(self.folder / "data", dt)
-        write_parquet(rows, files.path)
+        rows.write.parquet(files.path)
         self._write_manifest(dt, files)
 
     def publish_all(self, inventory: DataFrame) -> None:
         """Publish each `dt` of a table as a report, in one pass over the table."""
         files = WorkFolder(self.folder / "data", "reports")
-        write_parquet(inventory, files.path, ["dt"])
+        inventory.write.partitionBy("dt").parquet(files.path)
         for dt in files.names("dt="):
             self._write_manifest(dt, files / f"dt={dt}")
 
@@ -76,7 +76,7 @@ class InventoryCopy:
 
     def __init__(self, inventory: DataFrame, parent: Folder):
         self.folder = WorkFolder(parent, "inventory")
-        write_parquet(inventory, self.folder.path, ["dt"])
+        inventory.write.partitionBy("dt").parquet(self.folder.path)
 
     def sweep(self, cutoff: str) -> None:
         """Delete the reports whose `dt` sorts before `cutoff`. The files of the others are not touched."""

@@ -51,5 +51,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<name>.parquet`, which is one file or a folder of them, partitioned or not."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read `<name>.parquet`, which is one file or a folder of them, partitioned or not.
+
+    The tables that jobs append to are partitioned by `batch`, which is not one of the table's columns.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).drop("batch")

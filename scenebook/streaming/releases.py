@@ -10,7 +10,7 @@ from scenebook.session import materialize
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import KeyedTable
 from scenebook.states import PAIR
-from scenebook.streaming.runner import Pace, for_each_batch
+from scenebook.streaming.runner import Runner
 
 DAY = "acquisition_date"
 
@@ -19,13 +19,13 @@ def releases(out: Folder) -> KeyedTable:
     return KeyedTable(out / "releases", PAIR)
 
 
-def start_releases(granules: DataFrame, aux_files: DataFrame, out: Folder, pace: Pace) -> StreamingQuery:
+def start_releases(runner: Runner, granules: DataFrame, aux_files: DataFrame) -> StreamingQuery:
     """Keep, for each landed pair, when its day's first ancillary file came and when the pair was thus released.
 
     A stream-stream join on the day would keep all of a busy day's granules in one task and pair each with every
     file. Here Spark's state keeps only the earliest time per pair and per day, and the days are broadcast.
     """
-    table, days = releases(out), KeyedTable(out / "releases_days", [DAY])
+    table, days = releases(runner.out), KeyedTable(runner.out / "releases_days", [DAY])
     landings = granules.select(utc.day("acquired_at").alias(DAY), *PAIR, F.col("received_at").alias("at"))
     files = ancillary.usable_files(aux_files).select(DAY, F.col("last_modified").alias("at"))
     earliest = landings.unionByName(files, allowMissingColumns=True).groupBy(DAY, *PAIR).agg(F.min("at").alias("at"))
@@ -45,4 +45,4 @@ def start_releases(granules: DataFrame, aux_files: DataFrame, out: Folder, pace:
         times = {"released_at": released_at, "wait_seconds": utc.elapsed(utc.SECOND, "landed_at", released_at)}
         table.apply(number, pairs.join(F.broadcast(days.read()), DAY, "left").withColumns(times))
 
-    return for_each_batch(earliest, release, "releases", out, pace)
+    return runner.for_each_batch("releases", earliest, release)

@@ -1,4 +1,4 @@
-"""Reading a table as a stream, and starting a query on it."""
+"""Reading tables as streams, and starting queries on them."""
 
 import math
 from collections.abc import Callable
@@ -7,16 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scenebook.session import materialize
-from scenebook.sinks.folders import Folder, draft_name
+from scenebook.session import materialize, with_options
+from scenebook.sinks.folders import Folder
 from scenebook.sources.tables import SCHEMAS, read_table, table_path
 
-STATE_STORE = "spark.sql.streaming.stateStore"
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 ROCKSDB = {
-    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark does not merge the small partitions of a stream, so a replay takes no more than its batches can fill.
+MIN_ROWS_PER_PARTITION = 10_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,66 +43,71 @@ class Pace:
 REPLAY = Pace()
 
 
-def read_folder(folder: Folder, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that appear anywhere under `folder`, with the schema of `table`."""
-    reader = folder.spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder.path)
-
-
-def read_stream(data_dir: str, table: str, out: Folder, pace: Pace) -> DataFrame:
-    """An input table as a stream. A batch is a set of files, so a table with too few is first cut up under `out`."""
-    spark = out.spark
-    folder = Folder(spark, table_path(data_dir, table))
-    if pace.watch or pace.continuous:
-        return read_folder(folder, table, pace.files_per_batch)
-
-    rows = read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files < max(pace.replay_batches, 2):
-        copies = out / "replay"
-        if not copies.has(table):
-            draft = draft_name()
-            rows_per_file = math.ceil(rows.count() / pace.replay_batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{copies.path}/{draft}")
-            copies.reveal(draft, table)
-        folder = copies / table
-        files = len(folder.names())
-    return read_folder(folder, table, math.ceil(files / pace.replay_batches))
-
-
-def start(writer: DataStreamWriter, name: str, out: Folder, pace: Pace) -> StreamingQuery:
-    """Start a query whose checkpoint lies with its outputs, so that the two are kept or lost together.
-
-    No job here drops late rows, so state has no watermark to bound it. It is kept in RocksDB, off the heap, unless
-    the session names another store.
-    """
-    for option, value in ROCKSDB.items():
-        if out.spark.conf.get(option, None) is None:
-            out.spark.conf.set(option, value)
-    trigger = {"processingTime": pace.interval} if pace.continuous else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{out.path}/checkpoints/{name}").trigger(**trigger).start()
-
-
-def for_each_batch(
-    rows: DataFrame, handle: Callable[[int, DataFrame], None], name: str, out: Folder, pace: Pace
-) -> StreamingQuery:
-    """Call `handle` with each batch's number and its new or changed rows. After a stop, one batch may come again."""
-    may_repeat = out.has(f"checkpoints/{name}")
-
-    def on_batch(batch: DataFrame, number: int) -> None:
-        nonlocal may_repeat
-        # A handler skips what it has written before, but Spark commits its state only when the batch is computed.
-        handle(number, materialize(batch) if may_repeat else batch)
-        may_repeat = False
-
-    return start(rows.writeStream.outputMode("update").foreachBatch(on_batch), name, out, pace)
+class Runner:
+    """Runs queries whose checkpoints lie with their outputs in `out`, so that the two are kept or lost together."""
+
+    def __init__(self, out: Folder, pace: Pace = REPLAY):
+        self.spark = out.spark
+        self.out = out
+        self.pace = pace
+        self._replayed_rows_per_batch = 0
+
+    def read_table(self, data_dir: str, table: str) -> DataFrame:
+        """An input table as a stream. A batch is a set of files, so a table with too few is first cut up."""
+        folder, batches = Folder(self.spark, table_path(data_dir, table)), self.pace.replay_batches
+        if self.pace.watch or self.pace.continuous:
+            return self.read_folder(folder, table)
+
+        rows = read_table(self.spark, data_dir, table)
+        files, rows_per_batch = len(rows.inputFiles()), max(1, math.ceil(rows.count() / batches))
+        self._replayed_rows_per_batch += rows_per_batch
+        copies = self.out / "replay"
+        if files < max(batches, 2) and not copies.has(table):
+            with copies.drafting(table) as draft:
+                rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(draft.path)
+        if copies.has(table):
+            folder = copies / table
+            files = len(folder.names())
+        return self.read_folder(folder, table, math.ceil(files / batches))
+
+    def read_folder(self, folder: Folder, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """The Parquet files that appear anywhere under `folder`, with the schema of `table`."""
+        options = {"maxFilesPerTrigger": files_per_batch or self.pace.files_per_batch, "recursiveFileLookup": True}
+        return self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder.path)
+
+    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        """Start or resume the query `name`.
+
+        No job here drops late rows, so there is no watermark to bound the state. It is kept in RocksDB, off the heap,
+        unless the session names another store.
+        """
+        options = {option: self.spark.conf.get(option, value) for option, value in ROCKSDB.items()}
+        if self._replayed_rows_per_batch:
+            filled = math.ceil(self._replayed_rows_per_batch / MIN_ROWS_PER_PARTITION)
+            options[PARTITIONS] = str(min(filled, int(self.spark.conf.get(PARTITIONS))))
+        trigger = {"processingTime": self.pace.interval} if self.pace.continuous else {"availableNow": True}
+        with with_options(self.spark, options):
+            return writer.option("checkpointLocation", f"{self.out.path}/checkpoints/{name}").trigger(**trigger).start()
+
+    def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[int, DataFrame], None]) -> StreamingQuery:
+        """Call `handle` with each batch's number and its new or changed rows. After a stop, one may come again."""
+        may_repeat = self.out.has(f"checkpoints/{name}")
+
+        def on_batch(batch: DataFrame, number: int) -> None:
+            nonlocal may_repeat
+            # A handler skips what it has written before, but Spark commits its state only if the batch is computed.
+            handle(number, materialize(batch) if may_repeat else batch)
+            may_repeat = False
+
+        return self.start(name, rows.writeStream.outputMode("update").foreachBatch(on_batch))
 
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

@@ -3,6 +3,8 @@
 Spark's state drops repeated deliveries, however late they come, and a journal writes each batch's outputs once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,42 +12,48 @@ from scenebook.functions import utc
 from scenebook.operators import admission, landings, monitoring, queues
 from scenebook.settings import Settings
 from scenebook.sinks import outputs
-from scenebook.sinks.folders import Folder
-from scenebook.streaming.runner import Pace, for_each_batch, start
+from scenebook.streaming.runner import Runner
 
 EVENT_ARCHIVE = "event_archive"
 
 
 def start_intake(
-    messages: DataFrame, aux_listing: DataFrame, queue_listing: DataFrame, out: Folder, settings: Settings, pace: Pace
+    runner: Runner, messages: DataFrame, list_aux_files: Callable[[], DataFrame], slots: int, settings: Settings
 ) -> StreamingQuery:
-    """Decide on landed granules as they come. Every submission uses up one of the listing's free slots for good."""
-    journal = outputs.intake_journal(out, settings)
+    """Decide on landed granules as they come, each batch against a fresh listing of the ancillary files.
+
+    All runs of the query together submit no more than `slots` jobs.
+    """
+    journal = outputs.intake_journal(runner.out, settings)
     submissions = journal.output(outputs.SUBMISSIONS)
-    slots = admission.free_slots(queue_listing, settings)
+    used = None
 
     def admit(number: int, items: DataFrame) -> None:
-        used = submissions.read_own().count() if number else 0
-        journal.commit(number, admission.decide(items, aux_listing, landings.ARRIVAL_ORDER, max(0, slots - used)))
+        nonlocal used
+        if used is None:
+            used = submissions.read(range(number)).count() if number else 0
+        journal.commit(number, admission.decide(items, list_aux_files(), landings.ARRIVAL_ORDER, max(0, slots - used)))
+        if used < slots:
+            used += submissions.read_batch(number).count()
 
     items = landings.work_items(landings.examine(messages, settings.product))
-    return for_each_batch(items.dropDuplicates(list(landings.ITEM_KEY)), admit, "intake", out, pace)
+    return runner.for_each_batch("intake", items.dropDuplicates(list(landings.ITEM_KEY)), admit)
 
 
-def start_monitor(events: DataFrame, out: Folder, settings: Settings, pace: Pace) -> StreamingQuery:
+def start_monitor(runner: Runner, events: DataFrame, settings: Settings) -> StreamingQuery:
     """Log each job outcome, and then route it."""
     examined = monitoring.examine(events, settings).dropDuplicates(["event_id"])
-    return for_each_batch(examined, outputs.monitor_journal(out).commit, "monitor", out, pace)
+    return runner.for_each_batch("monitor", examined, outputs.monitor_journal(runner.out).commit)
 
 
-def start_requeue(messages: DataFrame, out: Folder, settings: Settings, pace: Pace) -> StreamingQuery:
+def start_requeue(runner: Runner, messages: DataFrame, settings: Settings) -> StreamingQuery:
     """Submit the next attempt for each retry message."""
     examined = queues.examine(messages.dropDuplicates(["message_id"]))
-    return for_each_batch(examined, outputs.requeue_journal(out, settings).commit, "requeue", out, pace)
+    return runner.for_each_batch("requeue", examined, outputs.requeue_journal(runner.out, settings).commit)
 
 
-def start_archive(events: DataFrame, out: Folder, pace: Pace) -> StreamingQuery:
+def start_archive(runner: Runner, events: DataFrame) -> StreamingQuery:
     """Append the first delivery of each event to an archive that is partitioned by day."""
     dated = events.dropDuplicates(["event_id"]).withColumn("event_day", utc.day("event_time"))
-    writer = dated.writeStream.format("parquet").partitionBy("event_day").option("path", (out / EVENT_ARCHIVE).path)
-    return start(writer, "archive", out, pace)
+    path = (runner.out / EVENT_ARCHIVE).path
+    return runner.start("archive", dated.writeStream.format("parquet").partitionBy("event_day").option("path", path))

@@ -27,7 +27,9 @@ def source(tile: str = "T18TYN", day: int = 10) -> str:
 def notification(*records: str | dict | None) -> str:
     """A landing message's body. A text stands for a sound record with that key."""
     listed = [
-        {"s3": {"bucket": {"name": "inbox"}, "object": {"key": record, "size": 5}}} if isinstance(record, str) else record
+        {
+            "s3": {"bucket": {"name": "inbox"}, "object": {"key": record, "size": 5}}
+        } if isinstance(record, str) else record
         for record in records
     ]
     return json.dumps({"Type": "Notification", "Message": json.dumps({"Records": listed})})
@@ -54,10 +56,14 @@ def aux_file(day: int, minute: float = -1000, product: str = "VJ104ANC") -> dict
 
 
 def listed_jobs(count: int, status: str | None = "RUNNING", queue: str | None = "scene-main") -> list[dict]:
-    return [{"job_id": f"q{number}", "job_name": "job", "job_queue": queue, "status": status} for number in range(count)]
+    return [
+        {"job_id": f"q{number}", "job_name": "job", "job_queue": queue, "status": status} for number in range(count)
+    ]
 
 
-def environment(granule_id: str | None = granule(), source_id: str | None = source(), attempt: object = 0) -> list[dict]:
+def environment(
+    granule_id: str | None = granule(), source_id: str | None = source(), attempt: object = 0
+) -> list[dict]:
     variables = {"GRANULE_ID": granule_id, "SOURCE_GRANULE_ID": source_id, "ATTEMPT": str(attempt)}
     return [{"name": name, "value": value} for name, value in variables.items()]
 
@@ -120,7 +126,11 @@ def ledger_key(state: str, attempt: object = 0, tile: str = "T18TYN") -> str:
 
 def stored(path_state: str, attempt: int = 0, tile: str = "T18TYN", minute: float = -1000, **content) -> dict:
     body = {"granule_id": granule(tile), "source_granule_id": source(tile), "attempt": attempt, "state": path_state}
-    return {"key": ledger_key(path_state, attempt, tile), "last_modified": at(minute), "body": json.dumps(body | content)}
+    return {
+        "key": ledger_key(path_state, attempt, tile),
+        "last_modified": at(minute),
+        "body": json.dumps(body | content),
+    }
 
 
 def listed(dt: str, key: str, **changes) -> dict:

@@ -5,7 +5,7 @@ import pytest
 
 from scenebook import build_session
 from scenebook.operators.skew import SLICE_ROWS
-from tests.support import session_option
+from scenebook.session import with_options
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,7 @@ def test_data() -> Path:
 @pytest.fixture
 def small_slices(spark):
     """Make every key with more than a few rows count as hot."""
-    with session_option(spark, SLICE_ROWS, "8"):
+    with with_options(spark, {SLICE_ROWS: "8"}):
         yield
 
 

@@ -23,7 +23,15 @@ JOB_INFOS = [
     '{"jobId": "j2", "container": {"exitCode": 1.0}, "retryStrategy": {"attempts": 3}}',
     '{"jobId": "j3", "container": {"exitCode": 0}} ',
 ]
-REPORTS = ["2025-01-17-01-00", "2025-01-18-01-00", "2025-01-19-01-30", "2025-01-32-01-00", "2025-02-01-01-00", "1 a/b%", ""]
+REPORTS = [
+    "2025-01-17-01-00",
+    "2025-01-18-01-00",
+    "2025-01-19-01-30",
+    "2025-01-32-01-00",
+    "2025-02-01-01-00",
+    "1 a/b%",
+    "",
+]
 
 
 class OddTables:
@@ -91,10 +99,14 @@ class OddTables:
         def job_try():
             host = self.mostly(f"node-{self.random.randrange(300)}", None, "j1")
             exit_code, reason = self.random.choice([None, None, 0, 1]), self.mostly(make.HOST_LOST, None)
-            return self.mostly(make.job_try(host, exit_code, reason, self.mostly(self.minute(), None), self.minute()), None)
+            return self.mostly(
+                make.job_try(host, exit_code, reason, self.mostly(self.minute(), None), self.minute()), None
+            )
 
         def event(number: int) -> dict:
-            variables = make.environment(*self.pair(), self.mostly(self.random.randrange(4), " 1", "-1", "007", "1" * 10))
+            variables = make.environment(
+                *self.pair(), self.mostly(self.random.randrange(4), " 1", "-1", "007", "1" * 10)
+            )
             unset = {"name": "ATTEMPT", "value": None}
             row = make.event(
                 f"e{number}",
@@ -107,7 +119,10 @@ class OddTables:
                 statusReason=self.random.choice([make.HOST_LOST] * 8 + REASONS),
                 attempts=self.mostly([job_try() for _ in range(self.random.randrange(4))], None),
                 retryStrategy=self.mostly({"attempts": 2}, None, {"attempts": None}),
-                **{name: make.millis(self.mostly(self.minute(), None, -20_000)) for name in ("createdAt", "startedAt", "stoppedAt")},
+                **{
+                    name: make.millis(self.mostly(self.minute(), None, -20_000))
+                    for name in ("createdAt", "startedAt", "stoppedAt")
+                },
             )
             return self.mostly(row, row, row | {"detail": None}, row | {"source": "other"})
 
@@ -119,7 +134,15 @@ class OddTables:
             body = {"granule_id": granule_id, "source_granule_id": source_id, "attempt": self.random.randrange(4)}
             changes = [{"attempt": value} for value in (None, "1", 1.5, True, -7, 10**9, 10**9 - 1)]
             changes += [{"debug_bucket": value} for value in (None, "", "sandbox", 3)] + [{"Attempt": 1}]
-            odd = [None, "", "[]", "null", json.dumps(body) + "x", {"granule_id": "g"}, *(body | change for change in changes)]
+            odd = [
+                None,
+                "",
+                "[]",
+                "null",
+                json.dumps(body) + "x",
+                {"granule_id": "g"},
+                *(body | change for change in changes),
+            ]
             return make.message(f"r{number}", self.random.choice([body] * 50 + odd), self.minute())
 
         return self.with_repeats([message(number) for number in range(300)])
@@ -148,9 +171,24 @@ class OddTables:
             state, tile = self.random.choice(STATES), self.random.choice(TILES)
             row = make.stored(state, self.random.randrange(12), tile, self.minute(), job_info=job_info, **content)
             key, body = row["key"], row["body"]
-            changes = [("attempt=", "attempt=0"), ("S30/", "L30/"), ("01-10", "02-30"), ("state=", "outcome="), ("logs", "Logs")]
-            odd_keys = [key + "\n", key.replace("attempt=", "attempt=9999999999"), *(key.replace(*pair) for pair in changes)]
-            odd_bodies = [None, body[:-1], body.replace('"attempt": ', '"attempt": 1'), body.replace('"attempt"', '"Attempt"')]
+            changes = [
+                ("attempt=", "attempt=0"),
+                ("S30/", "L30/"),
+                ("01-10", "02-30"),
+                ("state=", "outcome="),
+                ("logs", "Logs"),
+            ]
+            odd_keys = [
+                key + "\n",
+                key.replace("attempt=", "attempt=9999999999"),
+                *(key.replace(*pair) for pair in changes),
+            ]
+            odd_bodies = [
+                None,
+                body[:-1],
+                body.replace('"attempt": ', '"attempt": 1'),
+                body.replace('"attempt"', '"Attempt"'),
+            ]
             return row | {"key": self.mostly(key, *odd_keys), "body": self.mostly(body, *odd_bodies)}
 
         return list({row["key"]: row for row in (stored() for _ in range(250))}.values())
@@ -165,7 +203,9 @@ class OddTables:
                 is_delete_marker=self.mostly(False, True, None),
                 last_modified_date=self.mostly(row["last_modified"], None, make.T0),
             )
-            for row in self.random.choices([*objects, {"key": "gone/source_granule_id=x", "last_modified": None}], k=900)
+            for row in self.random.choices(
+                [*objects, {"key": "gone/source_granule_id=x", "last_modified": None}], k=900
+            )
         ]
         requests = [
             {"request_id": number, "granule_id": granule_id, "source_granule_id": source_id, "attempt": attempt}

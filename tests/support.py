@@ -20,19 +20,9 @@ from scenebook.sinks.folders import Folder
 from scenebook.sources.tables import SCHEMAS
 
 
-@contextmanager
-def session_option(spark, name, value):
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 @contextmanager
 def stop_before_writing(table: str, after: int = 0):
-    """Expect the job run within to die when it comes to write to `table`, once `after` such writes have gone through."""
+    """Let the job run within die when it comes to write to `table`, once `after` such writes have gone through."""
     publish, writes = Folder.publish, count()
 
     def publish_or_stop(folder, *arguments):

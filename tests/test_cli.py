@@ -17,7 +17,9 @@ def test_every_job_is_a_command_with_the_same_defaults():
 
 
 def test_flags_become_typed_arguments():
-    given = arguments("dead_letter_redrive", "tables", "--now", "2025-05-01T00:00Z", "--debug-bucket", "x", "--max-active-jobs", "3")
+    given = arguments(
+        "dead_letter_redrive", "tables", "--now", "2025-05-01T00:00Z", "--debug-bucket", "x", "--max-active-jobs", "3"
+    )
     assert given["now"] == datetime(2025, 5, 1, tzinfo=UTC)
     assert given["settings"] == Settings(debug_bucket="x", max_active_jobs=3)
 

@@ -22,13 +22,22 @@ def data_dir(request, test_data, data):
 
 
 def test_distinct_granules(spark, data_dir, out):
-    seen = [(put["put_at"].astimezone(UTC).date(), put["state"], put["granule_id"]) for put in stated(data_dir, "valid_puts")]
+    seen = [
+        (put["put_at"].astimezone(UTC).date(), put["state"], put["granule_id"])
+        for put in stated(data_dir, "valid_puts")
+    ]
     result = rows(estimates.approx_distinct_granules(spark, data_dir, out))
     assert {(row["day"], row["state"]): row["puts"] for row in result} == Counter(entry[:2] for entry in seen)
 
     for row in result:
         for column, days in (("granules_day", 1), ("granules_week", 7), ("granules_to_date", 9999)):
-            exact = len({name for day, state, name in seen if state == row["state"] and 0 <= (row["day"] - day) / timedelta(1) < days})
+            exact = len(
+                {
+                    name
+                    for day, state, name in seen
+                    if state == row["state"] and 0 <= (row["day"] - day) / timedelta(1) < days
+                }
+            )
             assert row[column] == pytest.approx(exact, rel=0.05, abs=2)
 
     stored = SnapshotTable(Folder(spark, out) / "granule_sketches").read()
@@ -79,6 +88,10 @@ def test_heavy_writers_among_far_more_values_than_a_sketch_tracks(spark):
     assert_heavy_writers(sketches.heavy_writers(puts, 0.005), counts, total)
 
 
+def test_no_puts_have_no_heavy_writers(spark, data):
+    assert not rows(estimates.approx_heavy_writers(spark, write_tables(data, ledger_puts=[])))
+
+
 def test_already_processed(spark, data_dir):
     def pairs(name, keep):
         return {(row["granule_id"], row["source_granule_id"]) for row in stated(data_dir, name) if keep(row)}

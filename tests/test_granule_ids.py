@@ -15,7 +15,9 @@ def apply(spark, function, texts):
 def test_a_day_is_valid_exactly_if_its_year_has_it(spark):
     days = [(year, day) for year in (0, 1, 4, 100, 400, 1900, 2000, 2023, 2024, 9999) for day in range(1000)]
     days += [(year, 366) for year in range(10_000)]
-    expected = {f"P.S30.T.{year:04d}{day:03d}T000000.v2.0": year > 0 and 1 <= day <= 365 + isleap(year) for year, day in days}
+    expected = {
+        f"P.S30.T.{year:04d}{day:03d}T000000.v2.0": year > 0 and 1 <= day <= 365 + isleap(year) for year, day in days
+    }
     assert apply(spark, granule_ids.is_valid, expected) == expected
 
 

@@ -6,8 +6,12 @@ from tests.support import values
 
 def test_trace_to_roots_follows_long_chains_and_wide_fans(spark):
     random = Random(1)
-    parents = {node: node - 1 for node in range(1, 400)} | {node: random.choice([5, 399, 1000]) for node in range(400, 600)}
-    edges = spark.createDataFrame([(node, parent, node) for node, parent in parents.items()], "node int, parent int, weight bigint")
+    parents = {node: node - 1 for node in range(1, 400)} | {
+        node: random.choice([5, 399, 1000]) for node in range(400, 600)
+    }
+    edges = spark.createDataFrame(
+        [(node, parent, node) for node, parent in parents.items()], "node int, parent int, weight bigint"
+    )
 
     def walk(node):
         root, depth, weight = node, 0, 0
@@ -26,7 +30,9 @@ def test_connected_components_match_merging_sets(spark):
     for a, b in links:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
 
-    named = dict(values(graphs.connected_components(spark.createDataFrame(links, "a string, b string")), "node", "component"))
+    named = dict(
+        values(graphs.connected_components(spark.createDataFrame(links, "a string, b string")), "node", "component")
+    )
     found = {}
     for node in groups:
         found.setdefault(named.get(node, node), set()).add(node)

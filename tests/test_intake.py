@@ -35,9 +35,17 @@ def assert_outputs(spark, out):
         return spark.read.parquet(f"{out}/{name}")
 
     assert values(read("submissions"), "message_id", "attempt") == [("m2", 0), ("m5", 0)]
-    assert values(read("ledger_puts"), "origin_id", "state") == [("m2", "SUBMITTED"), ("m4", "AWAITING"), ("m5", "SUBMITTED")]
+    assert values(read("ledger_puts.parquet"), "origin_id", "state") == [
+        ("m2", "SUBMITTED"),
+        ("m4", "AWAITING"),
+        ("m5", "SUBMITTED"),
+    ]
     assert values(read("deferred"), "message_id") == ["m1"]
-    assert values(read("intake_quarantine"), "receipt_id", "reason") == [(5, "bad_key"), (5, "bad_record"), (6, "bad_body")]
+    assert values(read("intake_quarantine"), "receipt_id", "reason") == [
+        (5, "bad_key"),
+        (5, "bad_record"),
+        (6, "bad_body"),
+    ]
 
 
 def test_ready_granules_take_the_free_slots_in_order_of_arrival(spark, tables, out):
@@ -57,7 +65,9 @@ def test_a_queue_over_its_cap_gets_nothing(spark, tables):
 
 
 def test_settings_reach_the_submission(spark, tables, out):
-    settings = Settings("other", "mask-2", max_active_jobs=5, output_bucket="results", debug_bucket="unused", product="ABC")
+    settings = Settings(
+        "other", "mask-2", max_active_jobs=5, output_bucket="results", debug_bucket="unused", product="ABC"
+    )
     job_intake(spark, tables, out, settings=settings)
     [submission] = rows(spark.read.parquet(f"{out}/submissions"))
     assert (submission["job_queue"], submission["job_definition"]) == ("other", "mask-2")
@@ -70,7 +80,7 @@ def test_settings_reach_the_submission(spark, tables, out):
 
 
 def test_a_rerun_finishes_with_the_first_decisions_although_the_listings_changed(spark, data, tables, out):
-    with stop_before_writing("ledger_puts"):
+    with stop_before_writing("ledger_puts.parquet"):
         job_intake(spark, tables, out, settings=TWO_SLOTS)
     write_tables(data, aux_objects=[make.aux_file(11)], queue_jobs=make.listed_jobs(2))
     for _ in range(2):
@@ -95,7 +105,9 @@ def test_the_stream_keeps_the_cap_across_batches_and_restarts(spark, data, table
         return stream_intake(spark, tables, out, settings=Settings(max_active_jobs=7), pace=Pace(watch=True))
 
     run()
-    write_tables(data, landing_messages=[make.landing(8, "TA", message_id="m2"), make.landing(9, "TD"), make.landing(10, "TE")])
+    write_tables(
+        data, landing_messages=[make.landing(8, "TA", message_id="m2"), make.landing(9, "TD"), make.landing(10, "TE")]
+    )
     with stop_before_writing("deferred"):
         run()
     assert values(run().where("decision = 'DEFERRED'"), "message_id") == ["m10"]
@@ -115,29 +127,40 @@ def test_the_stream_decides_like_the_batch_job_but_for_who_gets_a_slot(spark, te
     assert all(row["ready"] == (row["decision"] != "AWAITING") for row in streamed)
 
 
-@pytest.mark.parametrize("table", ["submissions", "dead_letters", "ledger"])
+@pytest.mark.parametrize("table", ["submissions", "dead_letters.parquet", "ledger"])
 def test_the_whole_service_restarts_after_any_stage(spark, data, tables, out, table):
-    failure = make.event("e1", exit_code=1, minute=30, variables=make.environment(make.granule("TA"), make.source("TA")))
+    failure = make.event(
+        "e1", exit_code=1, minute=30, variables=make.environment(make.granule("TA"), make.source("TA"))
+    )
     write_tables(data, job_events=[failure])
     with stop_before_writing(table):
         landing_to_ledger(spark, tables, out)
     assert_same_rows(landing_to_ledger(spark, tables, out), stated(tables, "landing_to_ledger"))
-    assert values(spark.read.parquet(f"{out}/ledger_puts"), "origin_id") == ["e1", "m1", "m2", "m4", "m5"]
+    assert values(spark.read.parquet(f"{out}/ledger_puts.parquet"), "origin_id") == ["e1", "m1", "m2", "m4", "m5"]
     assert values(spark.read.parquet(f"{out}/submissions"), "message_id") == ["m1", "m2", "m5"]
-    assert values(spark.read.parquet(f"{out}/dead_letters"), "message_id") == ["e1"]
+    assert values(spark.read.parquet(f"{out}/dead_letters.parquet"), "message_id") == ["e1"]
 
 
 def waiting(count):
-    return [make.put(n, "AWAITING", minute=-n, granule_id=make.granule(f"T{n:02d}", day=10 + n % 2)) for n in range(count)]
+    return [
+        make.put(n, "AWAITING", minute=-n, granule_id=make.granule(f"T{n:02d}", day=10 + n % 2)) for n in range(count)
+    ]
 
 
 def test_promotion_submits_the_longest_waiting_once(spark, data, tables, out):
     write_tables(data, ledger_puts=waiting(6))
     for _ in range(2):
-        decisions = [decision for _, decision in values(awaiting_promotion(spark, tables, out, settings=TWO_SLOTS), "granule_id", "decision")]
+        decisions = [
+            decision
+            for _, decision in values(
+                awaiting_promotion(spark, tables, out, settings=TWO_SLOTS), "granule_id", "decision"
+            )
+        ]
         assert decisions == ["DEFERRED", "AWAITING", "SUBMITTED", "AWAITING", "SUBMITTED", "AWAITING"]
-        for table in ("submissions", "ledger_puts"):
-            assert values(spark.read.parquet(f"{out}/{table}"), "granule_id") == [make.granule("T02"), make.granule("T04")]
+        for table in ("submissions", "ledger_puts.parquet"):
+            assert values(
+                spark.read.parquet(f"{out}/{table}"), "granule_id"
+            ) == [make.granule("T02"), make.granule("T04")]
 
 
 def test_a_backfill_wave_can_be_read_alone(spark, data, tables, small_slices):

@@ -101,11 +101,18 @@ def test_random_histories(spark, data, any_slices):
     periods = sorted((*place, *period) for place, period in store.periods.items())
     assert values(history, "put_id", "path_state", "valid_from", "valid_to", "ended_by") == periods
     noon = make.at(2160)
-    assert values(ledger.as_of(history, utc.instant(noon)), *RECORD) == Store(p for p in puts if p["put_at"] <= noon).records()
+    assert values(
+        ledger.as_of(history, utc.instant(noon)), *RECORD
+    ) == Store(p for p in puts if p["put_at"] <= noon).records()
 
 
 def test_invalid_puts_are_quarantined_and_a_stopped_rerun_leaves_the_old_table(spark, data, out):
-    invalid = [make.put(2, "success"), make.put(3, SUCCESS, -1), make.put(4, SUCCESS, source_granule_id=None), make.put(5, None, granule_id=None)]
+    invalid = [
+        make.put(2, "success"),
+        make.put(3, SUCCESS, -1),
+        make.put(4, SUCCESS, source_granule_id=None),
+        make.put(5, None, granule_id=None),
+    ]
     tables = write_tables(data, ledger_puts=[make.put(1, SUBMITTED), *invalid])
     table = SnapshotTable(Folder(spark, out) / "ledger")
 
@@ -126,7 +133,9 @@ def test_invalid_puts_are_quarantined_and_a_stopped_rerun_leaves_the_old_table(s
 def test_merge_into_stored_records_resumes_after_a_stop(spark, data, out, batches):
     random, puts = Random(3), random_puts(seed=2, count=200)
     slots = {(f"T{random.randrange(70)}", random.choice(STATES), random.randrange(3)) for _ in range(200)}
-    objects = [make.stored(state, attempt, tile, minute=9000, job_info={"jobId": "old"}) for tile, state, attempt in slots]
+    objects = [
+        make.stored(state, attempt, tile, minute=9000, job_info={"jobId": "old"}) for tile, state, attempt in slots
+    ]
     tables = write_tables(data, ledger_puts=puts, ledger_objects=objects)
     expected = Store(puts, [(make.granule(tile), state, attempt) for tile, state, attempt in slots]).records()
 
@@ -144,7 +153,11 @@ def test_merge_into_stored_records_resumes_after_a_stop(spark, data, out, batche
 @pytest.mark.parametrize("lateness_minutes", [600, 100_000])
 def test_the_live_ledger_reflects_all_puts_seen_however_late(spark, data, out, lateness_minutes):
     random = Random(4)
-    arriving = sorted(random_puts(seed=5), key=lambda put: put["put_at"].timestamp() + 60 * random.uniform(0, lateness_minutes))
+    arriving = sorted(
+        random_puts(seed=5), key=lambda put: put["put_at"].timestamp() + 60 * random.uniform(0, lateness_minutes)
+    )
     for start, end in [(0, 300), (300, 520), (520, 590), (590, 600)]:
         tables = write_tables(data, ledger_puts=arriving[start:end])
-        assert values(stream_ledger(spark, tables, out, pace=Pace(watch=True)), *RECORD) == Store(arriving[:end]).records()
+        assert values(
+            stream_ledger(spark, tables, out, pace=Pace(watch=True)), *RECORD
+        ) == Store(arriving[:end]).records()

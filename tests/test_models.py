@@ -66,25 +66,39 @@ def test_odd_jobs_get_predictions_that_ignore_their_own_outcome(spark, tmp_path,
 
 @pytest.mark.parametrize(("model", "column", "limit"), MODELS)
 def test_a_prediction_needs_no_history(spark, data, model, column, limit):
-    tables = write_tables(data, job_events=[make.event("new", minute=20_000, startedAt=0, stoppedAt=9)], landing_messages=[])
+    tables = write_tables(
+        data, job_events=[make.event("new", minute=20_000, startedAt=0, stoppedAt=9)], landing_messages=[]
+    )
     [prediction] = values(model(spark, tables), column)
     assert 0 < prediction < limit
 
 
 def test_clusters_are_the_planted_causes(spark, data):
     causes = {
-        "upload": [f"Upload of {layer} layer was refused after {n} tries" for n, layer in enumerate(["mask", "angle", "雲"])],
+        "upload": [
+            f"Upload of {layer} layer was refused after {n} tries" for n, layer in enumerate(["mask", "angle", "雲"])
+        ],
         "disk": ["Scratch disk full, 5 kB left", "SCRATCH  DISK FULL, 77 KB LEFT "],
         "trace": ["Fault\n" + "\tat step 1\n" * lines + "in the shadow pass" for lines in (1, 3000)],
         "other trace": ["Fault\n" + "\tat step 1\n" * 3000 + "while reading corrupt angle grids"],
         "silent": [None, "", "404"],
     }
-    events = [make.event(f"{cause}/{n}", 1, statusReason=reason) for cause, reasons in causes.items() for n, reason in enumerate(reasons)]
-    clustered = rows(learning.failure_reason_clusters(spark, write_tables(data, job_events=[*events, make.event("fine")])))
+    events = [
+        make.event(f"{cause}/{n}", 1, statusReason=reason)
+        for cause, reasons in causes.items()
+        for n, reason in enumerate(reasons)
+    ]
+    clustered = rows(
+        learning.failure_reason_clusters(spark, write_tables(data, job_events=[*events, make.event("fine")]))
+    )
 
-    found = {(job["job_id"].removeprefix("job-").split("/")[0], job["cause_id"], job["cause_jobs"]) for job in clustered}
+    found = {
+        (job["job_id"].removeprefix("job-").split("/")[0], job["cause_id"], job["cause_jobs"]) for job in clustered
+    }
     assert len(clustered) == len(events)
-    assert sorted((cause, jobs) for cause, _, jobs in found) == sorted((cause, len(texts)) for cause, texts in causes.items())
+    assert sorted((cause, jobs) for cause, _, jobs in found) == sorted(
+        (cause, len(texts)) for cause, texts in causes.items()
+    )
     assert len({cause_id for _, cause_id, _ in found}) == len(causes)
 
 

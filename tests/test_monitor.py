@@ -5,6 +5,8 @@ import pytest
 
 from scenebook import Settings
 from scenebook.plans.monitor import job_events_read, job_monitor, route_failures
+from scenebook.plans.progress import granule_status
+from scenebook.plans.requeue import job_requeue
 from scenebook.plans.streams import stream_monitor
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import SnapshotTable
@@ -31,7 +33,7 @@ def tables(data):
 
 
 def assert_routed(spark, out):
-    retries, letters = (spark.read.parquet(f"{out}/{name}") for name in ("retry_messages", "dead_letters"))
+    retries, letters = (spark.read.parquet(f"{out}/{name}.parquet") for name in ("retry_messages", "dead_letters"))
     assert values(retries, "message_id", "failure_type") == [("lost", "RETRYABLE")]
     assert values(letters, "message_id", "failure_type") == [("cancelled", "NONRETRYABLE"), ("crashed", "NONRETRYABLE")]
     event = {"granule_id": make.granule(), "source_granule_id": make.source(), "attempt": 0, "debug_bucket": None}
@@ -49,12 +51,18 @@ def test_outcomes_are_classified_logged_and_routed(spark, tables, out):
     ]
     assert_routed(spark, out)
 
-    [job_info] = values(spark.read.parquet(f"{out}/ledger_puts").where("origin_id = 'done'"), "job_info")
+    [job_info] = values(spark.read.parquet(f"{out}/ledger_puts.parquet").where("origin_id = 'done'"), "job_info")
     assert json.loads(job_info)["container"] == EVENTS[2]["detail"]["container"]
     [rejected] = rows(spark.read.parquet(f"{out}/monitor_quarantine"))
     assert (rejected["reason"], rejected["detail"]["jobId"]) == ("missing_variable", "job-nameless")
 
 
+def test_other_jobs_can_read_the_output_folder_as_their_data(spark, tables, out):
+    job_monitor(spark, tables, out)
+    assert values(job_requeue(spark, out, out), "message_id", "attempt") == [("lost", 1)]
+    assert values(granule_status(spark, out), "status") == ["SUCCESS"]
+
+
 def test_the_queue_to_watch_is_a_setting(spark, tables):
     assert values(job_monitor(spark, tables, settings=Settings(job_queue="other")), "event_id") == ["foreign"]
 
@@ -67,20 +75,26 @@ def test_routing_alone_writes_both_queues_once(spark, tables, out):
 
 @pytest.mark.parametrize("monitor", [job_monitor, stream_monitor])
 def test_no_message_precedes_its_put_and_a_restart_completes_the_routing(spark, tables, out, monitor):
-    with stop_before_writing("ledger_puts"):
+    with stop_before_writing("ledger_puts.parquet"):
         monitor(spark, tables, out)
-    assert not [*Path(out).glob("retry_messages/batch=*"), *Path(out).glob("dead_letters/batch=*")]
+    assert not [*Path(out).glob("retry_messages*/batch=*"), *Path(out).glob("dead_letters*/batch=*")]
 
-    with stop_before_writing("dead_letters"):
+    with stop_before_writing("dead_letters.parquet"):
         monitor(spark, tables, out)
     assert monitor(spark, tables, out).count() == 6
-    assert spark.read.parquet(f"{out}/ledger_puts").count() == 6
+    assert spark.read.parquet(f"{out}/ledger_puts.parquet").count() == 6
     assert_routed(spark, out)
 
 
 def test_a_json_feed_keeps_unknown_fields_and_quarantines_bad_lines(spark, tmp_path, out):
     detail = make.event("e1")["detail"] | {"tags": {"team": "masks"}}
-    event = {"id": "e1", "time": "2025-03-20T00:00:00Z", "source": "aws.batch", "detail-type": "Changed", "detail": detail}
+    event = {
+        "id": "e1",
+        "time": "2025-03-20T00:00:00Z",
+        "source": "aws.batch",
+        "detail-type": "Changed",
+        "detail": detail,
+    }
     feed = tmp_path / "feed.json"
     # The bad lines are made up for the test.
     feed.write_text("\n".join([json.dumps(event), "", '{"id": "cut', "[1]"]))
@@ -91,4 +105,6 @@ def test_a_json_feed_keeps_unknown_fields_and_quarantines_bad_lines(spark, tmp_p
     assert values(quarantine, "line", "reason") == [("[1]", "not_an_event"), ('{"id": "cut', "not_json")]
 
     job_monitor(spark, "unused", out, feed_dir=str(feed))
-    assert [json.loads(text) for text in values(spark.read.parquet(f"{out}/ledger_puts"), "job_info")] == [detail]
+    assert [
+        json.loads(text) for text in values(spark.read.parquet(f"{out}/ledger_puts.parquet"), "job_info")
+    ] == [detail]

@@ -27,7 +27,9 @@ def test_a_write_that_fails_half_way_is_never_seen(spark, folder):
     log, snapshots = BatchLog(folder / "log", "job"), SnapshotTable(folder / "table")
     log.append(0, spark.range(1))
     snapshots.replace(spark.range(1))
-    failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("broken")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(8).select(
+        F.when(F.col("id") == 7, F.raise_error("broken")).otherwise(F.col("id")).alias("id")
+    )
     for write in (lambda: log.append(1, failing), lambda: snapshots.replace(failing)):
         with pytest.raises(Exception, match="broken"):
             write()
@@ -58,6 +60,14 @@ def test_keyed_changes_give_the_same_rows_before_and_after_they_are_folded(spark
     assert len(list(Path(folder.path).glob("snapshots/v*"))) == 2
 
 
+def test_a_writer_deletes_only_old_versions_of_its_own(spark, out):
+    SnapshotTable(Folder(spark, out)).replace(spark.range(1))
+    table = SnapshotTable(Folder(spark, out))
+    for _ in range(4):
+        table.replace(spark.range(1))
+    assert [int(version) for version in table.folder.names("v")] == [0, 3, 4]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scenebook.operators import bloom, skew
 from scenebook.operators.timeline import Timeline, asof_join, greatest, nearest, total
-from tests.support import physical_plan, rows, session_option, values
+from scenebook.session import with_options
+from tests.support import physical_plan, rows, values
 
 
 def skewed(spark, count):
@@ -17,11 +18,13 @@ def skewed(spark, count):
 
 
 def test_a_hot_key_is_cut_into_even_consecutive_slices_even_if_its_times_tie(spark):
-    with session_option(spark, skew.SLICE_ROWS, "2000"):
+    with with_options(spark, {skew.SLICE_ROWS: "2000"}):
         frame = skewed(spark, 300_000)
         hot = skew.HotKeys(frame, ["key"], ["time", "id"])
     slices = frame.where(hot.is_hot()).groupBy(hot.slice_number().alias("slice"))
-    found = rows(slices.agg(F.count("*").alias("size"), F.min("id").alias("low"), F.max("id").alias("high")).orderBy("slice"))
+    found = rows(
+        slices.agg(F.count("*").alias("size"), F.min("id").alias("low"), F.max("id").alias("high")).orderBy("slice")
+    )
 
     assert sum(piece["size"] for piece in found) == 100_000
     assert max(piece["size"] for piece in found) < 4 * 2000
@@ -35,11 +38,22 @@ def test_the_number_of_slices_is_bounded(spark, small_slices, monkeypatch):
 
 def test_scan_matches_a_walk_through_each_history(spark, any_slices):
     random = Random(1)
-    data = [(random.choice(["hot"] * 5 + ["a", "b", None]), random.randrange(20), turn, random.choice([None, None, turn % 17])) for turn in range(300)]
+    data = [
+        (
+            random.choice(["hot"] * 5 + ["a", "b", None]),
+            random.randrange(20),
+            turn,
+            random.choice([None, None, turn % 17]),
+        )
+        for turn in range(300)
+    ]
     frame = spark.createDataFrame(data, "key string, time int, turn int, value int")
     value = F.col("value")
     scanned = Timeline(frame, ["key"], ["time", "turn"]).scan(
-        frame, before={"previous": nearest(value), "sum": total(value)}, after={"next": nearest(value), "max": greatest(value)}
+        frame, before={
+            "previous": nearest(value),
+            "sum": total(value),
+        }, after={"next": nearest(value), "max": greatest(value)}
     )
 
     found = rows(scanned)
@@ -56,7 +70,10 @@ def test_scan_matches_a_walk_through_each_history(spark, any_slices):
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_asof_join_matches_a_search_through_all_candidates(spark, small_slices, direction, inclusive):
     random = Random(2)
-    asked, offered = ([(random.choice(["hot", "hot", "a", None]), random.choice([None, *range(30)]), n) for n in range(100)] for _ in "ab")
+    asked, offered = (
+        [(random.choice(["hot", "hot", "a", None]), random.choice([None, *range(30)]), n) for n in range(100)]
+        for _ in "ab"
+    )
     matched = asof_join(
         spark.createDataFrame(asked, "key string, time int, number int"),
         spark.createDataFrame(offered, "key string, time int, offer int"),
@@ -93,7 +110,9 @@ def test_first_per_thins_out_each_key_before_the_shuffle(spark):
 
 def test_a_large_table_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
-    small, large = (physical_plan(spark.range(100).join(skew.broadcast_if_small(spark.range(size)), "id")) for size in (10, 11))
+    small, large = (
+        physical_plan(spark.range(100).join(skew.broadcast_if_small(spark.range(size)), "id")) for size in (10, 11)
+    )
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large
 

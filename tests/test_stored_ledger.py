@@ -5,11 +5,13 @@ import pytest
 
 from scenebook import Settings
 from scenebook.plans.inventory import ledger_report
-from scenebook.plans.ledger import ledger_export_json
+from scenebook.plans.ledger import ledger_export_json, ledger_merge, ledger_store_sync
 from scenebook.plans.stored_ledger import event_log_lookup, ledger_scan, list_events_by_state
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import SnapshotTable
+from scenebook.states import SLOT
 from tests import builders as make
+from tests.odd_tables import OddTables
 from tests.support import assert_same_rows, physical_plan, rows, values, write_tables
 
 OBJECTS = [
@@ -48,7 +50,9 @@ def test_a_folder_of_files_reads_like_the_table(spark, tables, store_dir, narrow
 
 
 def test_an_inventory_can_be_taken_of_a_folder(spark, store_dir):
-    assert values(ledger_report(spark, "unused", store_dir=store_dir), "outcome", "objects") == [("submitted", 4), ("success", 3)]
+    assert values(
+        ledger_report(spark, "unused", store_dir=store_dir), "outcome", "objects"
+    ) == [("submitted", 4), ("success", 3)]
 
 
 def test_asking_for_one_state_filters_in_the_scan(spark, tables):
@@ -71,7 +75,9 @@ def test_a_lookup_stops_at_the_first_state_that_holds_the_attempt(spark, data, t
 
 def test_an_export_reads_back_in_place_and_leaves_no_earlier_key(spark, data, out):
     settings, job_info = Settings(log_prefix="v1.0/logs"), {"jobId": "j1", "text": "é}\n", "n": [1.5, None]}
-    ledger_export_json(spark, write_tables(data, ledger_puts=[make.put(1, "SUBMITTED")]), out, settings=settings, as_files=True)
+    ledger_export_json(
+        spark, write_tables(data, ledger_puts=[make.put(1, "SUBMITTED")]), out, settings=settings, as_files=True
+    )
     later = [
         make.put(2, "FAILURE_RETRYABLE", job_info=json.dumps(job_info)),
         make.put(3, "SUCCESS", 1, job_info="no object"),
@@ -87,3 +93,20 @@ def test_an_export_reads_back_in_place_and_leaves_no_earlier_key(spark, data, ou
     ]
     assert [text and json.loads(text) for text in values(records, "job_info")] == [None, job_info]
     assert values(SnapshotTable(Folder(spark, out) / "export_quarantine").read(), "put_id") == [4]
+
+
+def test_carrying_out_the_sync_requests_gives_the_merged_ledger(spark, tmp_path, out):
+    before = OddTables(seed=5).tables()
+    data_dir = write_tables(tmp_path / "before", **before)
+    store = {stored["key"]: stored["body"] for stored in before["ledger_objects"]}
+    for request in rows(ledger_store_sync(spark, data_dir, out).orderBy("action")):
+        if request["action"] == "delete":
+            del store[request["key"]]
+        else:
+            store[request["key"]] = request["body"] or store[request["from_key"]]
+
+    objects = [{"key": key, "last_modified": make.T0, "body": body} for key, body in store.items()]
+    after = ledger_scan(spark, write_tables(tmp_path / "after", ledger_objects=objects)).where("in_place")
+    quarantined = SnapshotTable(Folder(spark, out) / "store_requests_quarantine").read()
+    storable = ledger_merge(spark, data_dir).join(quarantined, "put_id", "left_anti")
+    assert values(after, *SLOT, "logged_state") == values(storable, *SLOT, "logged_state")

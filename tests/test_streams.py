@@ -9,7 +9,7 @@ from scenebook import Settings
 from scenebook.plans import streams
 from scenebook.sinks.folders import Folder
 from scenebook.streaming import service
-from scenebook.streaming.runner import Pace, read_stream
+from scenebook.streaming.runner import Pace, Runner
 from tests import builders as make
 from tests.odd_tables import OddTables
 from tests.support import assert_same_rows, stated, stop_before_writing, values, write_tables
@@ -27,7 +27,7 @@ YEAR = 365 * 1440
         (streams.stream_failure_rate, "failure_rates"),
         (streams.stream_interruption_bursts, "interruption_bursts"),
         (streams.stream_aux_release, "releases"),
-        (streams.stream_monitor_to_requeue, "retry_messages"),
+        (streams.stream_monitor_to_requeue, "retry_messages.parquet"),
     ],
 )
 def test_a_stop_within_the_second_batch_changes_nothing(spark, data, out, job, table):
@@ -71,7 +71,9 @@ def test_a_waiting_granule_is_released_by_the_batch_that_brings_its_file(spark,
 
     assert waits_after(landing_messages=[make.landing(1, "TA")], aux_objects=[make.aux_file(11)]) == [None]
     assert waits_after(aux_objects=[make.aux_file(10, minute=5)]) == [300]
-    assert waits_after(landing_messages=[make.landing(2, "TA", minute=-1)], aux_objects=[make.aux_file(10, 2, "VNP04ANC")]) == [180]
+    assert waits_after(
+        landing_messages=[make.landing(2, "TA", minute=-1)], aux_objects=[make.aux_file(10, 2, "VNP04ANC")]
+    ) == [180]
 
 
 def test_the_requeuer_resumes_alone(spark, data, out):
@@ -82,9 +84,9 @@ def test_the_requeuer_resumes_alone(spark, data, out):
 
 
 def test_a_continuous_job_takes_files_as_they_arrive(spark, data, out):
-    pace, folder = Pace(continuous=True, interval="200 milliseconds"), Folder(spark, out)
+    runner = Runner(Folder(spark, out), Pace(continuous=True, interval="200 milliseconds"))
     tables = write_tables(data, retry_messages=[make.message("a", attempt=0)])
-    query = service.start_requeue(read_stream(tables, "retry_messages", folder, pace), folder, Settings(), pace)
+    query = service.start_requeue(runner, runner.read_table(tables, "retry_messages"), Settings())
     try:
         query.processAllAvailable()
         write_tables(data, retry_messages=[make.message("a", attempt=0), make.message("b", attempt=0)])

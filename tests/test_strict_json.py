@@ -9,13 +9,30 @@ from tests.support import rows
 
 
 def apply(spark, function, texts):
-    parsed = strict_json.with_parsed(spark.createDataFrame([(text,) for text in texts], "text string"), "doc", F.col("text"))
+    parsed = strict_json.with_parsed(
+        spark.createDataFrame([(text,) for text in texts], "text string"), "doc", F.col("text")
+    )
     return {row["text"]: row["result"] for row in rows(parsed.select("text", function(F.col("doc")).alias("result")))}
 
 
 def test_only_a_whole_json_object_is_an_object(spark):
     objects = ["{}", ' {"a": [1]}\n', '{"a": 1, "a": 2}']
-    others = [None, "", "null", "[{}]", '"{}"', "{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a"', "{} x", "{}{}", "{},{}", "{}]", "{},0]"]
+    others = [
+        None,
+        "",
+        "null",
+        "[{}]",
+        '"{}"',
+        "{'a': 1}",
+        '{"a": 1,}',
+        '{"a": NaN}',
+        '{"a"',
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{},0]",
+    ]
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     assert apply(spark, strict_json.is_object, expected) == expected
 
@@ -33,13 +50,19 @@ def test_text_is_never_made_from_another_type(spark):
 
 
 def test_an_integer_is_never_made_from_another_type(spark):
-    expected = {'{"a": -3}': -3} | dict.fromkeys(f'{{"a": {text}}}' for text in ('"3"', "3.0", "3e0", "true", "3000000000"))
+    expected = {'{"a": -3}': -3} | dict.fromkeys(
+        f'{{"a": {text}}}' for text in ('"3"', "3.0", "3e0", "true", "3000000000")
+    )
     assert apply(spark, lambda doc: strict_json.integer(doc, "$.a"), expected) == expected
 
 
 def test_a_fragment_is_the_json_text_of_its_value(spark):
     contents = [{"z": 1.5, "a": {"é": [None]}}, "text", [1], 7]
-    fragments = apply(spark, lambda doc: strict_json.fragment(F.col("text"), doc, "a"), [json.dumps({"a": value}) for value in contents])
+    fragments = apply(
+        spark,
+        lambda doc: strict_json.fragment(F.col("text"), doc, "a"),
+        [json.dumps({"a": value}) for value in contents],
+    )
     assert [json.loads(fragment) for fragment in fragments.values()] == contents
 
 
