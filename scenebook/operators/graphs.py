@@ -43,8 +43,8 @@ def _extend(paths: DataFrame, known: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links (a, b), give (node, component) for every node but the one that names its component.
 
-    Each round hangs every node under its least neighbour, if that is less than itself, and contracts the resulting
-    trees. The nodes at least halve every two rounds. Comparing them by hash keeps the trees shallow even when their
+    Each pass hangs every node under its least neighbour, if that is less than itself, and contracts the resulting
+    trees. The nodes at least halve every two passes. Comparing them by hash keeps the trees shallow even when their
     names form a chain.
     """
     merges = []

@@ -7,7 +7,7 @@ from scenebook.operators import graphs, runs
 from scenebook.operators.skew import lookup_join
 from scenebook.operators.timeline import Timeline, asof_join, greatest, total
 from scenebook.session import materialize
-from scenebook.states import FAILURE_RETRYABLE, PAIR, SUCCESS
+from scenebook.states import ATTEMPT, FAILURE_RETRYABLE, PAIR, SUCCESS
 
 
 def duplicates(jobs: DataFrame) -> DataFrame:
@@ -15,12 +15,10 @@ def duplicates(jobs: DataFrame) -> DataFrame:
 
     One sweep over creations and stops counts the active jobs, so no pairs of jobs are formed.
     """
-    attempt = (*PAIR, "attempt")
-    steps = runs.starts_and_stops(
-        materialize(runs.with_lifetime(jobs).select("job_id", *attempt, "created_at", "stopped_at"))
-    )
+    lifetimes = materialize(runs.with_lifetime(jobs).select("job_id", *ATTEMPT, "created_at", "stopped_at"))
+    steps = runs.starts_and_stops(lifetimes)
     is_start = F.col("step") == 1
-    swept = Timeline(steps, attempt, ["at", "step", "job_id"]).scan(
+    swept = Timeline(steps, ATTEMPT, ["at", "step", "job_id"]).scan(
         steps,
         before={
             "overlapping": total(F.col("step")),
@@ -28,7 +26,7 @@ def duplicates(jobs: DataFrame) -> DataFrame:
         },
     )
     return swept.where(is_start & (F.col("overlapping") > 0)).select(
-        "job_id", *attempt, "created_at", "overlapping", F.col("last_to_stop.job_id").alias("duplicate_of")
+        "job_id", *ATTEMPT, "created_at", "overlapping", F.col("last_to_stop.job_id").alias("duplicate_of")
     )
 
 
@@ -38,14 +36,14 @@ def lineage(jobs: DataFrame) -> DataFrame:
     A job's parent is the failed job of the attempt before that stopped last by the time the job was created.
     """
     run_ms = F.coalesce("run_ms", F.lit(0)).alias("run_ms")
-    jobs = materialize(jobs.select("job_id", *PAIR, "attempt", "state", "created_at", "stopped_at", run_ms))
+    jobs = materialize(jobs.select("job_id", *ATTEMPT, "state", "created_at", "stopped_at", run_ms))
     failures = jobs.where(F.col("state") != SUCCESS).select(
         *PAIR, (F.col("attempt") + 1).alias("attempt"), "stopped_at", "job_id", "run_ms"
     )
     retries = asof_join(
-        jobs.where(F.col("attempt") > 0).select("job_id", *PAIR, "attempt", "created_at"),
+        jobs.where(F.col("attempt") > 0).select("job_id", *ATTEMPT, "created_at"),
         failures,
-        [*PAIR, "attempt"],
+        ATTEMPT,
         at=F.col("created_at"),
         candidate_at="stopped_at",
         direction="before",
@@ -76,9 +74,8 @@ def incidents(job_tries: DataFrame) -> DataFrame:
         interrupted.groupBy("job_id").agg(F.min("host").alias("node"), F.collect_set("host").alias("hosts"))
     )
     components = graphs.connected_components(jobs.select(F.col("node").alias("a"), F.explode("hosts").alias("b")))
-    members = materialize(
-        jobs.join(components, "node", "left").select("job_id", F.coalesce("component", "node").alias("component"))
-    )
+    located = lookup_join(jobs, components, ["node"], spread_by="job_id")
+    members = materialize(located.select("job_id", F.coalesce("component", "node").alias("component")))
     # The host that names a component has no row in it, hence one more.
     sizes = (
         members.unionByName(components, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, utc
@@ -50,9 +50,8 @@ def daily_backlog(puts: DataFrame, first_day: date, last_day: date) -> DataFrame
         )
     )
     steps = spans.where(utc.day("at") <= last_day).withColumn("day", F.greatest(utc.day("at"), F.lit(first_day)))
-    grid = calendars.days(puts.sparkSession, first_day, last_day).withColumn(
-        "path_state", F.explode(F.lit(list(STATES)))
-    )
+    days = calendars.days(puts.sparkSession, first_day, last_day)
+    grid = days.withColumn("path_state", F.explode(F.lit(list(STATES))))
     daily = (
         steps.unionByName(grid, allowMissingColumns=True)
         .groupBy("day", "path_state")
@@ -93,11 +92,12 @@ def yield_by_attempt(puts: DataFrame) -> DataFrame:
     """The share of successes per platform and attempt number, by the result of the attempt before."""
     # Each outcome is sent to its own attempt and to the next, which saves joining the results to themselves.
     offered = puts.where(F.col("state").isin(*OUTCOMES)).withColumn("ahead", F.explode(F.lit([0, 1])))
-    result, previous = (
-        F.max(F.when(F.col("ahead") == ahead, F.struct(*PUT_ORDER, "state")))["state"] for ahead in (0, 1)
-    )
+
+    def last_state(ahead: int) -> Column:
+        return F.max(F.when(F.col("ahead") == ahead, F.struct(*PUT_ORDER, "state")))["state"]
+
     attempts = offered.groupBy(*PAIR, (F.col("attempt").cast("bigint") + F.col("ahead")).alias("attempt")).agg(
-        result.alias("result"), F.coalesce(previous, F.lit("NONE")).alias("previous_result")
+        last_state(0).alias("result"), F.coalesce(last_state(1), F.lit("NONE")).alias("previous_result")
     )
     return (
         attempts.where(F.col("result").isNotNull())

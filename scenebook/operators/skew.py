@@ -61,10 +61,14 @@ class HotKeys:
         cuts = F.from_json(F.lit(self._cuts_json), self._cuts_type, utc.JSON_OPTIONS)
         strides = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= self._position, passed + stride).otherwise(passed)
+        def bisect(position: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
 
-        return F.when(self.is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # Going through a list of one computes the position once instead of at every stride.
+        return F.when(self.is_hot(), F.array_max(F.transform(F.array(self._position), bisect))).otherwise(0)
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

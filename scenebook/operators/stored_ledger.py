@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, job_details, ledger_keys, strict_json
 from scenebook.functions.columns import compute_once, place_in
+from scenebook.functions.granule_events import MAX_ATTEMPT
 from scenebook.operators.skew import first_per, lookup_join
 from scenebook.states import ATTEMPT, FAILURES, PAIR, SLOT, STATES, SUBMITTED, SUCCESS
 
@@ -170,7 +171,9 @@ def fits_a_key() -> Column:
 
 
 def unfit(rows: DataFrame) -> DataFrame:
-    return rows.where(~fits_a_key()).withColumn("reason", F.lit("ids_unfit_for_key"))
+    """The puts or records whose key no reader would take for a record, with the reason."""
+    reason = F.when(~fits_a_key(), "ids_unfit_for_key").when(F.col("attempt") > MAX_ATTEMPT, "attempt_unfit_for_key")
+    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def as_objects(current: DataFrame, prefix: str) -> DataFrame:
@@ -190,7 +193,7 @@ def as_objects(current: DataFrame, prefix: str) -> DataFrame:
 def store_requests(changes: DataFrame, prefix: str) -> DataFrame:
     """The requests that apply `ledger.merge_changes` to the store: put a `body`, copy `from_key`, or delete."""
     action = F.when(F.col("deleted"), "delete").when(F.col("stored_key").isNotNull(), "copy").otherwise("put")
-    return as_objects(changes, prefix).select(
+    return as_objects(changes.where(F.col("attempt") <= MAX_ATTEMPT), prefix).select(
         "key",
         action.alias("action"),
         F.when(action == "copy", F.col("stored_key")).alias("from_key"),

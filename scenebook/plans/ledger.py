@@ -95,11 +95,12 @@ def ledger_export_json(
     key of an earlier one. Records whose ids cannot stand in a key are quarantined.
     """
     out, current = output_folder(spark, out_dir), Inputs(spark, data_dir).current_ledger()
-    objects = stored_ledger.as_objects(current.where(stored_ledger.fits_a_key()), settings.log_prefix)
+    fits = stored_ledger.fits_a_key()
+    objects = stored_ledger.as_objects(current.where(fits), settings.log_prefix)
     exported = outputs.replace_with_quarantine(
         SnapshotTable(out / "export"),
         objects.select("key", "put_id", "logged_state", "body"),
-        stored_ledger.unfit(current),
+        stored_ledger.unfit(current.where(~fits)),
     )
     if as_files:
         ledger_files.publish(exported, out / "export_files")
@@ -112,8 +113,8 @@ def ledger_store_sync(
     """Write the requests that bring the stored ledger up to date with the puts, at most one per key.
 
     This serves readers that still use the object store. Records that come and go between two runs cost no request.
-    Carry out the copies first, since their sources are overwritten or deleted. Puts that are invalid, or whose ids
-    cannot stand in a key, are quarantined.
+    Carry out the copies first, since their sources are overwritten or deleted. Puts that are invalid, or whose ids or
+    attempt cannot stand in a key, are quarantined.
     """
     inputs, fits = Inputs(spark, data_dir), stored_ledger.fits_a_key()
     stored = stored_ledger.as_table(inputs.table("ledger_objects"), settings.log_prefix)

@@ -14,6 +14,7 @@ WITH wanted AS (
                   if(json_type(TRY_CAST(job_info AS JSON)) = 'OBJECT', job_info, 'null'))
     FROM ledger_merge JOIN valid_puts USING (put_id, granule_id, source_granule_id, attempt)
     WHERE regexp_full_match(granule_id || '/' || source_granule_id, '[\w.]+/[\w.]+') AND platform <> ''
+      AND attempt < 1000000000
 )
 FROM wanted WHERE from_key IS DISTINCT FROM key
 UNION ALL

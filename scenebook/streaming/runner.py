@@ -3,8 +3,10 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scenebook.session import materialize, with_options
@@ -23,6 +25,9 @@ ROCKSDB = {
 # Spark does not merge the small partitions of a stream, so a replay takes no more than its batches can fill.
 MIN_ROWS_PER_PARTITION = 10_000
 
+# A query copies the session's options as it starts, so queries start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -86,7 +91,7 @@ class Runner:
             filled = math.ceil(self._replayed_rows_per_batch / MIN_ROWS_PER_PARTITION)
             options[PARTITIONS] = str(min(filled, int(self.spark.conf.get(PARTITIONS))))
         trigger = {"processingTime": self.pace.interval} if self.pace.continuous else {"availableNow": True}
-        with with_options(self.spark, options):
+        with _STARTING, with_options(self.spark, options):
             return writer.option("checkpointLocation", f"{self.out.path}/checkpoints/{name}").trigger(**trigger).start()
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[int, DataFrame], None]) -> StreamingQuery:
@@ -102,6 +107,12 @@ class Runner:
         return self.start(name, rows.writeStream.outputMode("update").foreachBatch(on_batch))
 
 
+def fetch_time(rows: DataFrame, aggregate: Column) -> Column | None:
+    """Compute one time from `rows` now, as a literal by which later scans can skip files. None if it is null."""
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
