@@ -21,18 +21,15 @@ def _with_wording(failures: DataFrame) -> DataFrame:
 
     A reason without words has only its exit code to go by.
     """
-    masked = F.lower(runs.masked(F.col("status_reason")))
-    split = compute_once(
-        failures, _words=F.sort_array(F.array_distinct(F.regexp_extract_all(masked, F.lit(r"\p{L}+"), 0)))
-    )
+    all_words = F.regexp_extract_all(F.lower(runs.masked(F.col("status_reason"))), F.lit(r"\p{L}+"), 0)
+    split = compute_once(failures, _words=F.sort_array(F.array_distinct(all_words)))
     is_silent = F.array_size("_words") == 0
     silence = F.format_string("(no reason, exit code %s)", "exit_code")
     first_line = F.regexp_extract("status_reason", r"\S[^\n]*", 0)
     words = F.when(is_silent, F.array(silence)).otherwise(F.col("_words"))
     label = F.when(is_silent, silence).otherwise(F.lower(runs.masked(first_line)))
-    return split.withColumns(
-        {"words": words, "wording": F.md5(F.array_join(words, " ")), "label": label}
-    ).drop("_words")
+    wording = F.md5(F.array_join(words, " "))
+    return split.withColumns({"words": words, "wording": wording, "label": label}).drop("_words")
 
 
 def _similar(wordings: DataFrame, min_similarity: float) -> DataFrame:
@@ -47,10 +44,9 @@ def _similar(wordings: DataFrame, min_similarity: float) -> DataFrame:
     leaders = first_per(bucketed, ["bucket"], [F.desc("jobs"), "wording"]).select(
         "bucket", F.col("wording").alias("leader"), F.col("words").alias("leader_words")
     )
-    shared = F.array_size(
-        F.array_intersect("words", "leader_words")
-    ) / F.array_size(F.array_union("words", "leader_words"))
-    return bucketed.join(leaders, "bucket").where(shared >= min_similarity).select("wording", "leader").toDF("a", "b")
+    shared, either = F.array_intersect("words", "leader_words"), F.array_union("words", "leader_words")
+    similar = bucketed.join(leaders, "bucket").where(F.array_size(shared) / F.array_size(either) >= min_similarity)
+    return similar.select("wording", "leader").toDF("a", "b")
 
 
 def cluster(failures: DataFrame, min_similarity: float) -> DataFrame:

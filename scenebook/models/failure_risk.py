@@ -31,9 +31,9 @@ def fit(jobs: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, jobs: DataFrame) -> DataFrame:
-    """Add `risk`. Hashed features give missing and unseen values a score too."""
+    """Add `risk`, to six decimals. Hashed features give missing and unseen values a score too."""
     predicted = model.transform(jobs.withColumns(risk_features()))
-    return predicted.select(*jobs.columns, vector_to_array("probability")[1].alias("risk"))
+    return predicted.select(*jobs.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -41,14 +41,12 @@ def quality(scored: DataFrame) -> DataFrame:
     levels = scored.groupBy("risk").agg(
         F.count_if("failed").alias("failed"), F.count_if(~F.col("failed")).alias("passed")
     )
-    # There is one level per combination of features. A failed job beats the passed jobs below it and half of its own.
+    # The decimals of a risk bound the levels. A failed job beats the passed jobs below it and half of its equals.
     beaten = F.sum("passed").over(Window.orderBy("risk")) - F.col("passed") / 2
-    jobs = F.col("failed") + F.col("passed")
+    jobs, contests = F.col("failed") + F.col("passed"), F.sum("failed").cast("double") * F.sum("passed")
     return levels.withColumn("beaten", beaten).agg(
         F.coalesce(F.sum(jobs), F.lit(0)).alias("jobs"),
         F.try_divide(F.sum("failed"), F.sum(jobs)).alias("failed_share"),
         F.try_divide(F.sum(F.col("risk") * jobs), F.sum(jobs)).alias("mean_risk"),
-        F.try_divide(
-            F.sum(F.col("failed") * F.col("beaten")), F.sum("failed").cast("double") * F.sum("passed")
-        ).alias("auc"),
+        F.try_divide(F.sum(F.col("failed") * F.col("beaten")), contests).alias("auc"),
     )

@@ -36,9 +36,8 @@ def fit(jobs: DataFrame) -> PipelineModel:
 def score(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     """Add `predicted_ms`, which is finite and not negative for any input."""
     log_ms = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(LONGEST_MS)))
-    return model.transform(jobs.withColumns(runtime_features())).select(
-        *jobs.columns, F.expm1(log_ms).alias("predicted_ms")
-    )
+    predicted = model.transform(jobs.withColumns(runtime_features()))
+    return predicted.select(*jobs.columns, F.rint(F.expm1(log_ms)).alias("predicted_ms"))
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -22,9 +22,8 @@ def queue_capacity(jobs: DataFrame, own_queue: str, thresholds: Sequence[int]) -
     listed = jobs.select("job_queue", "status").dropna(subset="job_queue").unionByName(always, allowMissingColumns=True)
     counts = listed.groupBy("job_queue").agg(F.count_if(_is_active()).alias("active_jobs"))
     room = F.col("threshold") - F.col("active_jobs")
-    return counts.select("job_queue", F.explode(F.lit(list(thresholds))).alias("threshold"), "active_jobs").withColumns(
-        {"below": room > 0, "free_slots": F.greatest(room, F.lit(0))}
-    )
+    limits = counts.select("job_queue", F.explode(F.lit(list(thresholds))).alias("threshold"), "active_jobs")
+    return limits.withColumns({"below": room > 0, "free_slots": F.greatest(room, F.lit(0))})
 
 
 def free_slots(jobs: DataFrame, settings: Settings) -> int:
@@ -34,10 +33,11 @@ def free_slots(jobs: DataFrame, settings: Settings) -> int:
 
 
 def decide(granules: DataFrame, aux_listing: DataFrame, order: Sequence[str], slots: int) -> DataFrame:
-    """Add `decision` and `job_name`. Of the rows whose ancillary data is `available`, the first `slots` by `order`
-    are SUBMITTED and the others DEFERRED. The rest are AWAITING, unless they name no granule. `order` must be unique.
+    """Add `available`, `decision` and `job_name`.
 
-    Nothing is ranked: a top-k finds the last row that gets a slot, and each row compares itself with that one.
+    Of the rows whose ancillary data is available, the first `slots` by the unique `order` are SUBMITTED and the
+    others DEFERRED. The rest are AWAITING, and rows that name no granule get no decision. Nothing is ranked: a top-k
+    finds the last row that gets a slot, and each row compares itself with that one.
     """
     candidates = materialize(ancillary.with_availability(granules, aux_listing).select(*granules.columns, "available"))
     place = F.struct(*order)

@@ -15,22 +15,16 @@ def parse(ids: DataFrame) -> DataFrame:
     """Add `valid`, and for a valid id its fields and the id `formatted` from them again."""
     checked = compute_once(ids, valid=granule_ids.is_valid("granule_id"))
     valid_id = F.when(F.col("valid"), F.col("granule_id"))
-    product, platform, tile, version = (
-        field(valid_id).alias(field.__name__)
-        for field in (granule_ids.product, granule_ids.platform, granule_ids.tile, granule_ids.version)
-    )
-    time = F.col("begin_datetime")
-    formatted = F.when(F.col("valid"), granule_ids.compose(product, platform, tile, time, version))
-    return compute_once(checked, begin_datetime=granule_ids.acquisition_time(valid_id)).select(
-        *checked.columns,
-        product,
-        platform,
-        tile,
-        time,
-        granule_ids.stamp(time).alias("stamp"),
-        version,
-        formatted.alias("formatted"),
+    split = compute_once(
+        checked,
+        product=granule_ids.product(valid_id),
+        platform=granule_ids.platform(valid_id),
+        tile=granule_ids.tile(valid_id),
+        begin_datetime=granule_ids.acquisition_time(valid_id),
     )
+    fields = split.withColumns({"stamp": granule_ids.stamp("begin_datetime"), "version": granule_ids.version(valid_id)})
+    formatted = granule_ids.compose(*map(F.col, ("product", "platform", "tile", "begin_datetime", "version")))
+    return fields.withColumn("formatted", F.when(F.col("valid"), formatted))
 
 
 def with_scene(rows: DataFrame) -> DataFrame:

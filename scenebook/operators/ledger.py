@@ -38,12 +38,12 @@ CLEANED_BY = {(AWAITING,): (SUBMITTED,), (SUBMITTED,): OUTCOMES, FAILURES: (SUCC
 # The order in which one SUCCESS put writes under SUCCESS.
 WRITE_ORDER = (SUCCESS, FAILURE_NONRETRYABLE, FAILURE_RETRYABLE)
 
-_PLACEMENT = ("phase", "content_order", "cleaner")
-
 
 def with_cleaners(entries: DataFrame, timeline: Timeline, cleans: Column | None = None) -> DataFrame:
-    """Add `cleaner`: the order columns and state of the entry's cleaner, or null. Only entries that meet `cleans`
-    can be cleaners."""
+    """Add `cleaner`: the order columns and state of the entry's cleaner, or null.
+
+    Only entries that meet `cleans` can be cleaners.
+    """
     state = F.col("state")
     identity = F.struct(*timeline.order, state)
     if cleans is not None:
@@ -100,7 +100,7 @@ def slot_changes(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     # A new entry that is cleaned at once never reaches the table, and a known one that stays needs no write.
     last = _last_per_slot(placements(entries, order).where(known | ~cleaned), order)
     changed = last.where(~known | cleaned | (F.col("path_state") == SUCCESS))
-    return changed.withColumn("deleted", cleaned).drop("known", *_PLACEMENT)
+    return changed.withColumn("deleted", cleaned).drop("known", "phase", "content_order", "cleaner")
 
 
 def merge_changes(records: DataFrame, puts: DataFrame) -> DataFrame:
@@ -170,15 +170,14 @@ def migrations(puts: DataFrame) -> DataFrame:
 def record_history(puts: DataFrame) -> DataFrame:
     """Every record that was ever visible, with its period of validity."""
     timeline = Timeline(puts, PAIR, PUT_ORDER)
-    placed = timeline.scan(
-        placements(with_cleaners(puts, timeline), PUT_ORDER),
-        after={"successor": nearest(F.struct(*PUT_ORDER))},
-        within=["path_state", "attempt"],
-        ties=["phase", "content_order"],
+    placed = placements(with_cleaners(puts, timeline), PUT_ORDER)
+    # Of all that one put writes to a slot, only the last is ever seen.
+    visible = first_per(placed, [*SLOT, "put_id"], [F.desc("phase"), F.desc("content_order")])
+    followed = timeline.scan(
+        visible, after={"successor": nearest(F.struct(*PUT_ORDER))}, within=["path_state", "attempt"]
     )
     end = F.least("successor", F.col("cleaner").dropFields("state"))
-    visible = ~end["put_id"].eqNullSafe(F.col("put_id"))
-    return placed.where(visible).select(
+    return followed.select(
         "content_order.put_id",
         "path_state",
         *PAIR,

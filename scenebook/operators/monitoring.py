@@ -47,10 +47,8 @@ def examine(events: DataFrame, settings: Settings) -> DataFrame:
         .when(~granule_ids.is_valid("granule_id"), "bad_granule_id")
     )
     state = job_details.outcome(F.col("exit_code"), F.col("status_reason"))
-    out_of_tries = F.col("tries") == F.col("max_tries")
-    destination = F.when(state == FAILURE_NONRETRYABLE, DEAD_LETTER).when(
-        (state == FAILURE_RETRYABLE) & out_of_tries, RETRY
-    )
+    out_of_tries = (state == FAILURE_RETRYABLE) & (F.col("tries") == F.col("max_tries"))
+    destination = F.when(state == FAILURE_NONRETRYABLE, DEAD_LETTER).when(out_of_tries, RETRY)
     return fields.withColumns(
         {"attempt": attempt.try_cast("int"), "state": state, "destination": destination, "reason": reason}
     )

@@ -65,9 +65,8 @@ def dead_letter_backlog(letters: DataFrame, puts: DataFrame) -> DataFrame:
             F.max("attempt").alias("max_attempt"),
         )
     )
-    return _with_next_success(
-        backlog, puts, "last_sent_at", inclusive=False
-    ).withColumnRenamed("success_at", "settled_at")
+    settled = _with_next_success(backlog, puts, "last_sent_at", inclusive=False)
+    return settled.withColumnRenamed("success_at", "settled_at")
 
 
 def requeue_delays(requests: DataFrame, jobs: DataFrame) -> DataFrame:

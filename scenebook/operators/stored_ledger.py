@@ -22,27 +22,30 @@ def narrow(
     return objects
 
 
+def _proper_key(prefix: str) -> Column:
+    return ledger_keys.build(prefix, F.col("path_state"), *map(F.col, ATTEMPT))
+
+
 def parse_keys(objects: DataFrame, prefix: str) -> DataFrame:
-    """Add each object's `verdict`, and for a record its slot and whether it is `in_place`: under the very key that
-    a put of that slot writes to, which is the only place where lookups and cleanup find it."""
+    """Add each object's `verdict`, and for a record its slot and whether it is `in_place`.
+
+    In place means under the very key that a put of that slot writes to. Lookups and cleanup find it nowhere else.
+    """
     key = F.col("key")
     checked = compute_once(objects, _is_record=ledger_keys.is_record(prefix, key))
     is_record = F.col("_is_record")
     slotted = compute_once(checked, **{name: F.when(is_record, part) for name, part in ledger_keys.slot(key).items()})
-    proper_key = ledger_keys.build(prefix, F.col("path_state"), *map(F.col, ATTEMPT))
-    return slotted.withColumns(
-        {
-            "verdict": F.when(is_record, "record").when(
-                ledger_keys.is_attempt_file(key), "bad_path"
-            ).otherwise("ignored"),
-            "in_place": F.when(is_record, granule_ids.is_valid("granule_id") & (key == proper_key)),
-        }
-    ).drop("_is_record")
+    in_place = F.when(is_record, granule_ids.is_valid("granule_id") & (key == _proper_key(prefix)))
+    verdict = F.when(is_record, "record").when(ledger_keys.is_attempt_file(key), "bad_path").otherwise("ignored")
+    return slotted.withColumns({"verdict": verdict, "in_place": in_place}).drop("_is_record")
 
 
 def read_bodies(objects: DataFrame) -> DataFrame:
-    """Add `readable` to objects with parsed keys. A readable body also gives `logged_state`, `job_id`, `job_info` as
-    JSON text and parsed, and `ids_agree`: whether it names the same attempt as its key."""
+    """Add `readable` to objects with parsed keys.
+
+    A readable body also gives `logged_state`, `job_id`, `job_info` as JSON text and parsed, and `ids_agree`: whether
+    it names the same attempt as its key.
+    """
     body = F.col("_body")
     claims = compute_once(
         strict_json.with_parsed(objects, "_body", F.col("body")),
@@ -52,9 +55,8 @@ def read_bodies(objects: DataFrame) -> DataFrame:
         _state=strict_json.text(body, "$.state"),
     )
     granule_id, source_id, state = F.col("_granule_id"), F.col("_source_id"), F.col("_state")
-    readable = granule_id.isNotNull() & source_id.isNotNull() & F.col(
-        "_has_attempt"
-    ) & state.isin(*STATES).eqNullSafe(True)
+    names_an_attempt = granule_id.isNotNull() & source_id.isNotNull() & F.col("_has_attempt")
+    readable = names_an_attempt & state.isin(*STATES).eqNullSafe(True)
     content = {
         "logged_state": state,
         "job_id": strict_json.text(body, "$.job_info.jobId"),
@@ -181,13 +183,8 @@ def as_objects(current: DataFrame, prefix: str) -> DataFrame:
     parsed = strict_json.with_parsed(current, "_job", F.col("job_info"))
     job_info = F.when(strict_json.is_object(F.col("_job")), F.col("job_info")).otherwise("null")
     head = F.to_json(F.struct(*ATTEMPT, F.col("logged_state").alias("state")))
-    granule_id, source_id, path_state, attempt = map(F.col, SLOT)
-    return parsed.withColumns(
-        {
-            "key": ledger_keys.build(prefix, path_state, granule_id, source_id, attempt),
-            "body": F.concat(F.rtrim(head, F.lit("}")), F.lit(',"job_info":'), job_info, F.lit("}")),
-        }
-    ).drop("_job")
+    body = F.concat(F.rtrim(head, F.lit("}")), F.lit(',"job_info":'), job_info, F.lit("}"))
+    return parsed.withColumns({"key": _proper_key(prefix), "body": body}).drop("_job")
 
 
 def store_requests(changes: DataFrame, prefix: str) -> DataFrame:

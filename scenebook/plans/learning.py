@@ -17,7 +17,7 @@ from scenebook.states import FAILURE_NONRETRYABLE, PAIR, SUCCESS
 
 LEARN_UNTIL = datetime(2025, 3, 27, tzinfo=UTC)
 
-_SUBMISSION = ("job_id", "event_time", *PAIR, "attempt", "vcpus", "memory_mb", "created_at")
+_SUBMISSION = ("event_time", *PAIR, "attempt", "vcpus", "memory_mb", "created_at")
 
 
 def _learn_and_score(
@@ -28,7 +28,7 @@ def _learn_and_score(
     is_history = F.col("event_time") < utc.instant(learn_until)
     store.save(model.fit(jobs.where(is_history)), folder / "model")
     scored = model.score(store.load(folder / "model"), jobs.where(~is_history))
-    scores = SnapshotTable(folder / "scores").replace(scored.drop(*_SUBMISSION[1:], "size_bytes"))
+    scores = SnapshotTable(folder / "scores").replace(scored.drop(*_SUBMISSION, "size_bytes"))
     SnapshotTable(folder / "quality").replace(model.quality(scores))
     return scores
 
@@ -43,7 +43,8 @@ def failure_risk_model(
 ) -> DataFrame:
     """Predict at submission which jobs will fail for good, so that the queue is not flooded with doomed work."""
     inputs, folder = Inputs(spark, data_dir, settings), output_folder(spark, out_dir) / "failure_risk"
-    jobs = inputs.finished_jobs().select(*_SUBMISSION, (F.col("state") == FAILURE_NONRETRYABLE).alias("failed"))
+    failed = (F.col("state") == FAILURE_NONRETRYABLE).alias("failed")
+    jobs = inputs.finished_jobs().select("job_id", *_SUBMISSION, failed)
     return _learn_and_score(failure_risk, jobs, inputs.landed_granules(), learn_until, folder)
 
 
@@ -58,9 +59,8 @@ def runtime_model(
     """Predict how long a successful job runs from the size of its scene and of the job, for capacity planning."""
     inputs, folder = Inputs(spark, data_dir, settings), output_folder(spark, out_dir) / "runtime"
     timed = inputs.finished_jobs().where((F.col("state") == SUCCESS) & F.col("run_ms").isNotNull())
-    return _learn_and_score(
-        runtime, timed.select(*_SUBMISSION, "run_ms"), inputs.landed_granules(), learn_until, folder
-    )
+    jobs = timed.select("job_id", *_SUBMISSION, "run_ms")
+    return _learn_and_score(runtime, jobs, inputs.landed_granules(), learn_until, folder)
 
 
 def failure_reason_clusters(

@@ -12,6 +12,7 @@ from scenebook.functions import utc
 from scenebook.operators import admission, landings, monitoring, queues
 from scenebook.settings import Settings
 from scenebook.sinks import outputs
+from scenebook.streaming.repeats import first_deliveries
 from scenebook.streaming.runner import Runner
 
 EVENT_ARCHIVE = "event_archive"
@@ -37,23 +38,23 @@ def start_intake(
             used += submissions.read_batch(number).count()
 
     items = landings.work_items(landings.examine(messages, settings.product))
-    return runner.for_each_batch("intake", items.dropDuplicates(list(landings.ITEM_KEY)), admit)
+    return runner.for_each_batch("intake", first_deliveries(items, landings.ITEM_KEY), admit)
 
 
 def start_monitor(runner: Runner, events: DataFrame, settings: Settings) -> StreamingQuery:
     """Log each job outcome, and then route it."""
-    examined = monitoring.examine(events, settings).dropDuplicates(["event_id"])
+    examined = first_deliveries(monitoring.examine(events, settings), ["event_id"])
     return runner.for_each_batch("monitor", examined, outputs.monitor_journal(runner.out).commit)
 
 
 def start_requeue(runner: Runner, messages: DataFrame, settings: Settings) -> StreamingQuery:
     """Submit the next attempt for each retry message."""
-    examined = queues.examine(messages.dropDuplicates(["message_id"]))
+    examined = queues.examine(first_deliveries(messages, ["message_id"]))
     return runner.for_each_batch("requeue", examined, outputs.requeue_journal(runner.out, settings).commit)
 
 
 def start_archive(runner: Runner, events: DataFrame) -> StreamingQuery:
     """Append the first delivery of each event to an archive that is partitioned by day."""
-    dated = events.dropDuplicates(["event_id"]).withColumn("event_day", utc.day("event_time"))
+    dated = first_deliveries(events, ["event_id"]).withColumn("event_day", utc.day("event_time"))
     path = (runner.out / EVENT_ARCHIVE).path
     return runner.start("archive", dated.writeStream.format("parquet").partitionBy("event_day").option("path", path))

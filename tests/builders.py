@@ -24,14 +24,13 @@ def source(tile: str = "T18TYN", day: int = 10) -> str:
     return f"K2A_OPTL1C_202401{day:02d}T154921_N0611_R011_{tile}_20240201T000000"
 
 
+def landed_object(key: str) -> dict:
+    return {"s3": {"bucket": {"name": "inbox"}, "object": {"key": key, "size": 5}}}
+
+
 def notification(*records: str | dict | None) -> str:
     """A landing message's body. A text stands for a sound record with that key."""
-    listed = [
-        {
-            "s3": {"bucket": {"name": "inbox"}, "object": {"key": record, "size": 5}}
-        } if isinstance(record, str) else record
-        for record in records
-    ]
+    listed = [landed_object(record) if isinstance(record, str) else record for record in records]
     return json.dumps({"Type": "Notification", "Message": json.dumps({"Records": listed})})
 
 

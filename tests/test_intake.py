@@ -158,9 +158,8 @@ def test_promotion_submits_the_longest_waiting_once(spark, data, tables, out):
         ]
         assert decisions == ["DEFERRED", "AWAITING", "SUBMITTED", "AWAITING", "SUBMITTED", "AWAITING"]
         for table in ("submissions", "ledger_puts.parquet"):
-            assert values(
-                spark.read.parquet(f"{out}/{table}"), "granule_id"
-            ) == [make.granule("T02"), make.granule("T04")]
+            written = spark.read.parquet(f"{out}/{table}")
+            assert values(written, "granule_id") == [make.granule("T02"), make.granule("T04")]
 
 
 def test_a_backfill_wave_can_be_read_alone(spark, data, tables, small_slices):

@@ -46,9 +46,8 @@ def test_only_files_in_visible_manifests_are_read_under_the_manifests_time(spark
         (manifests / f"dt={dt}" / "symlink.txt").write_text("/no/such/file.parquet\n")
 
     reports_dir = str(manifests.parent)
-    assert values(
-        inventory_manifest_scan(spark, "unused", reports_dir=reports_dir), "dt", "listed"
-    ) == [(OLD, 1), ("2025-01-22-05-00", 2)]
+    totals = inventory_manifest_scan(spark, "unused", reports_dir=reports_dir)
+    assert values(totals, "dt", "listed") == [(OLD, 1), ("2025-01-22-05-00", 2)]
     assert inventory_manifest_scan(spark, "unused", reports_dir=reports_dir, now=datetime(2025, 1, 19)).isEmpty()
 
 

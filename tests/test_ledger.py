@@ -101,9 +101,8 @@ def test_random_histories(spark, data, any_slices):
     periods = sorted((*place, *period) for place, period in store.periods.items())
     assert values(history, "put_id", "path_state", "valid_from", "valid_to", "ended_by") == periods
     noon = make.at(2160)
-    assert values(
-        ledger.as_of(history, utc.instant(noon)), *RECORD
-    ) == Store(p for p in puts if p["put_at"] <= noon).records()
+    store_at_noon = Store(p for p in puts if p["put_at"] <= noon)
+    assert values(ledger.as_of(history, utc.instant(noon)), *RECORD) == store_at_noon.records()
 
 
 def test_invalid_puts_are_quarantined_and_a_stopped_rerun_leaves_the_old_table(spark, data, out):
@@ -158,6 +157,5 @@ def test_the_live_ledger_reflects_all_puts_seen_however_late(spark, data, out, l
     )
     for start, end in [(0, 300), (300, 520), (520, 590), (590, 600)]:
         tables = write_tables(data, ledger_puts=arriving[start:end])
-        assert values(
-            stream_ledger(spark, tables, out, pace=Pace(watch=True)), *RECORD
-        ) == Store(arriving[:end]).records()
+        live = stream_ledger(spark, tables, out, pace=Pace(watch=True))
+        assert values(live, *RECORD) == Store(arriving[:end]).records()

@@ -105,6 +105,5 @@ def test_a_json_feed_keeps_unknown_fields_and_quarantines_bad_lines(spark, tmp_p
     assert values(quarantine, "line", "reason") == [("[1]", "not_an_event"), ('{"id": "cut', "not_json")]
 
     job_monitor(spark, "unused", out, feed_dir=str(feed))
-    assert [
-        json.loads(text) for text in values(spark.read.parquet(f"{out}/ledger_puts.parquet"), "job_info")
-    ] == [detail]
+    [job_info] = values(spark.read.parquet(f"{out}/ledger_puts.parquet"), "job_info")
+    assert json.loads(job_info) == detail

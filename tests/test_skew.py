@@ -1,5 +1,6 @@
 """The operators that handle hot keys give the plain result, and really do spread the work."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from scenebook.operators import bloom, skew
 from scenebook.operators.timeline import Timeline, asof_join, greatest, nearest, total
 from scenebook.session import with_options
+from scenebook.streaming import repeats
 from tests.support import physical_plan, rows, values
 
 
@@ -108,6 +110,14 @@ def test_first_per_thins_out_each_key_before_the_shuffle(spark):
     assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
 
 
+def test_a_storm_of_copies_is_thinned_out_without_a_shuffle(spark):
+    thinned = repeats.thin_out(skewed(spark, 90_000), ["key", "time"])
+    assert "Exchange" not in physical_plan(thinned)
+    keys = Counter(row["key"] for row in rows(thinned))
+    assert 1 <= keys.pop(-1) < 300
+    assert keys == {key: 1 for key in range(90_000) if key % 3}
+
+
 def test_a_large_table_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
     small, large = (

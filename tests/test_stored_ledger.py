@@ -50,9 +50,8 @@ def test_a_folder_of_files_reads_like_the_table(spark, tables, store_dir, narrow
 
 
 def test_an_inventory_can_be_taken_of_a_folder(spark, store_dir):
-    assert values(
-        ledger_report(spark, "unused", store_dir=store_dir), "outcome", "objects"
-    ) == [("submitted", 4), ("success", 3)]
+    report = ledger_report(spark, "unused", store_dir=store_dir)
+    assert values(report, "outcome", "objects") == [("submitted", 4), ("success", 3)]
 
 
 def test_asking_for_one_state_filters_in_the_scan(spark, tables):

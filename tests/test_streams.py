@@ -71,9 +71,8 @@ def test_a_waiting_granule_is_released_by_the_batch_that_brings_its_file(spark,
 
     assert waits_after(landing_messages=[make.landing(1, "TA")], aux_objects=[make.aux_file(11)]) == [None]
     assert waits_after(aux_objects=[make.aux_file(10, minute=5)]) == [300]
-    assert waits_after(
-        landing_messages=[make.landing(2, "TA", minute=-1)], aux_objects=[make.aux_file(10, 2, "VNP04ANC")]
-    ) == [180]
+    earlier_landing, earlier_file = make.landing(2, "TA", minute=-1), make.aux_file(10, 2, "VNP04ANC")
+    assert waits_after(landing_messages=[earlier_landing], aux_objects=[earlier_file]) == [180]
 
 
 def test_the_requeuer_resumes_alone(spark, data, out):
