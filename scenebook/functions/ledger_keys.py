@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, utc
+from scenebook.functions.columns import place_in, value_at
 from scenebook.functions.granule_events import ATTEMPT_PATTERN
 from scenebook.states import STATES
 
@@ -22,6 +23,9 @@ LEVELS = {
     "attempt": "[0-9]+",
 }
 
+# How keys write the states. Looking them up spares each executor the seconds that Spark's case tables take to build.
+STATE_FOLDERS = tuple(state.lower() for state in STATES)
+
 
 def folder(prefix: str) -> str:
     """The prefix with exactly one slash at its end; empty for a ledger at the top of the store."""
@@ -30,7 +34,7 @@ def folder(prefix: str) -> str:
 
 def build(prefix: str, state: Column, granule_id: Column, source_id: Column, attempt: Column) -> Column:
     values = (
-        F.lower(state),
+        value_at(STATE_FOLDERS, place_in(STATES, state)),
         granule_ids.platform(granule_id),
         granule_ids.acquisition_date(granule_id),
         granule_id,
@@ -47,7 +51,7 @@ def is_attempt_file(key: Column) -> Column:
 
 def is_record(prefix: str, key: Column) -> Column:
     """Whether the whole key has the ledger's layout, a known state and an attempt that fits an int."""
-    levels = {**LEVELS, "state": f"(?:{'|'.join(STATES).lower()})", "attempt": ATTEMPT_PATTERN}
+    levels = {**LEVELS, "state": f"(?:{'|'.join(STATE_FOLDERS)})", "attempt": ATTEMPT_PATTERN}
     layout = "/".join(f"{name}={pattern}" for name, pattern in levels.items())
     return key.rlike(rf"^{re.escape(folder(prefix))}{layout}\.json\z")
 
@@ -60,7 +64,7 @@ def slot(key: Column) -> dict[str, Column]:
         return F.substring_index(F.substring_index(from_level_on, "/", 1), "=", -1)
 
     return {
-        "path_state": F.upper(level("state")),
+        "path_state": value_at(STATES, place_in(STATE_FOLDERS, level("state"))),
         "granule_id": level("granule_id"),
         "source_granule_id": level("source_granule_id"),
         "attempt": F.substring_index(level("attempt"), ".", 1).try_cast("int"),

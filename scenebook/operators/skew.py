@@ -10,20 +10,39 @@ from pyspark.sql.types import ArrayType
 from scenebook.functions import utc
 from scenebook.session import materialize
 
-# Session option: a key with more rows than about this many is cut into slices of that size.
-SLICE_ROWS = "spark.scenebook.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+# Session option: a key with more rows than about this many is hot.
+HOT_KEY_ROWS = "spark.scenebook.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 50_000
 
-# With more rows, slices grow instead. This bounds what is sent to every task.
+# A key is hot if the sample has it this often. The sample is bounded, so on very large input it takes more rows.
+HOT_KEY_SAMPLES = 8
+MAX_SAMPLE = 131_072
+
+# Slices are hashed to partitions, so it takes many to fill them evenly. The maximum bounds what every task is sent.
+SLICES_PER_PARTITION = 16
 MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 8
 
 MAX_SALTS = 1024
 MAX_BROADCAST_ROWS = 500_000
 
 
+def _sample_hot_keys(positions: DataFrame) -> list[dict]:
+    """The sampled positions of the hot keys, in order."""
+    hot_key_rows = int(positions.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    hot = (
+        positions.sample(min(1.0, HOT_KEY_SAMPLES / hot_key_rows), seed=0)
+        .orderBy(F.xxhash64("position", F.monotonically_increasing_id()))
+        .limit(MAX_SAMPLE)
+        .groupBy("position._key")
+        .agg(F.collect_list("position").alias("positions"))
+        .where(F.array_size("positions") >= HOT_KEY_SAMPLES)
+    )
+    in_order = F.sort_array(F.flatten(F.collect_list("positions")))
+    return json.loads(hot.agg(F.to_json(in_order, utc.JSON_OPTIONS)).first()[0])
+
+
 class HotKeys:
-    """The keys of `rows` that are too large for one task, and where to cut each along `order` into even slices.
+    """The keys of `rows` that are too large for one task, and where to cut each into slices along `order`.
 
     Both come from a bounded sample. The sample only decides how work is spread, never what is computed.
     """
@@ -31,34 +50,24 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()):
         self.key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         self._position = F.struct(self.key_hash.alias("_key"), *order)
+        positions = rows.select(self._position.alias("position"))
+        self._cuts_type = ArrayType(positions.schema["position"].dataType)
 
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
-        sample = (
-            rows.select(self._position.alias("position"))
-            .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
-            .orderBy(F.xxhash64("position", F.monotonically_increasing_id()))
-            .limit(MAX_SLICES * SAMPLES_PER_SLICE)
-        )
-        cuts = (
-            sample.withColumn("rank", F.row_number().over(Window.partitionBy("position._key").orderBy("position")))
-            .where(F.col("rank") % SAMPLES_PER_SLICE == 0)
-            .agg(F.to_json(F.sort_array(F.collect_list("position")), utc.JSON_OPTIONS))
-        )
-        self._cuts_type = ArrayType(sample.schema["position"].dataType)
-        self._cuts_json = cuts.first()[0]
-        cut_keys = [cut["_key"] for cut in json.loads(self._cuts_json)]
-        self.cut_count = len(cut_keys)
-        self._hashes = sorted(set(cut_keys))
+        sample = _sample_hot_keys(positions)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stride = len(sample) // min(SLICES_PER_PARTITION * partitions, MAX_SLICES) + 1
+        self._cuts = sample[stride - 1 :: stride]
+        self.cut_count = len(self._cuts)
 
     def __bool__(self) -> bool:
         return self.cut_count > 0
 
     def is_hot(self) -> Column:
-        return self.key_hash.isin(self._hashes)
+        return self.key_hash.isin(sorted({cut["_key"] for cut in self._cuts}))
 
     def slice_number(self) -> Column:
         """A number that never falls along a key's order: the count of cuts up to the row, found by bisection."""
-        cuts = F.from_json(F.lit(self._cuts_json), self._cuts_type, utc.JSON_OPTIONS)
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), self._cuts_type, utc.JSON_OPTIONS)
         strides = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
 
         def bisect(position: Column) -> Column:

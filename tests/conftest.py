@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from scenebook import build_session
-from scenebook.operators.skew import SLICE_ROWS
+from scenebook.operators.skew import HOT_KEY_ROWS
 from scenebook.session import with_options
 
 
@@ -34,7 +34,7 @@ def test_data() -> Path:
 @pytest.fixture
 def small_slices(spark):
     """Make every key with more than a few rows count as hot."""
-    with with_options(spark, {SLICE_ROWS: "8"}):
+    with with_options(spark, {HOT_KEY_ROWS: "8"}):
         yield
 
 

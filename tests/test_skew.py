@@ -20,7 +20,7 @@ def skewed(spark, count):
 
 
 def test_a_hot_key_is_cut_into_even_consecutive_slices_even_if_its_times_tie(spark):
-    with with_options(spark, {skew.SLICE_ROWS: "2000"}):
+    with with_options(spark, {skew.HOT_KEY_ROWS: "2000"}):
         frame = skewed(spark, 300_000)
         hot = skew.HotKeys(frame, ["key"], ["time", "id"])
     slices = frame.where(hot.is_hot()).groupBy(hot.slice_number().alias("slice"))
