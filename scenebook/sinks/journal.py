@@ -9,6 +9,9 @@ from scenebook.session import run_together
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import BatchLog
 
+# The folder, among a stream's outputs, that holds its checkpoint.
+CHECKPOINTS = "checkpoints"
+
 Outputs = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
@@ -41,8 +44,19 @@ class Journal:
             writes = [partial(self.output(name).append, number, derive(decisions)) for name, derive in stage.items()]
             run_together(self.out.spark, writes)
 
+    def _has_stream(self) -> bool:
+        return self.out.has(f"{CHECKPOINTS}/{self.job}")
+
+    def for_stream(self) -> "Journal":
+        """This journal, if a stream may number its batches. A new stream starts at 0 and would skip used numbers."""
+        if not self._has_stream() and self.log.numbers():
+            raise ValueError(f"{self.out.path} has batches of {self.job} that no stream checkpoint accounts for")
+        return self
+
     def resume(self) -> int:
         """Finish the last batch, and give the number of the next."""
+        if self._has_stream():
+            raise ValueError(f"{self.out.path} belongs to the streaming form of {self.job}")
         numbers = self.log.numbers()
         if not numbers:
             return 0

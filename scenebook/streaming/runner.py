@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scenebook.session import materialize, with_options
 from scenebook.sinks.folders import Folder
+from scenebook.sinks.journal import CHECKPOINTS
 from scenebook.sources.tables import SCHEMAS, read_table, table_path
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -91,12 +92,13 @@ class Runner:
             filled = math.ceil(self._replayed_rows_per_batch / MIN_ROWS_PER_PARTITION)
             options[PARTITIONS] = str(min(filled, int(self.spark.conf.get(PARTITIONS))))
         trigger = {"processingTime": self.pace.interval} if self.pace.continuous else {"availableNow": True}
+        checkpoint = f"{self.out.path}/{CHECKPOINTS}/{name}"
         with _STARTING, with_options(self.spark, options):
-            return writer.option("checkpointLocation", f"{self.out.path}/checkpoints/{name}").trigger(**trigger).start()
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[int, DataFrame], None]) -> StreamingQuery:
         """Call `handle` with each batch's number and its new or changed rows. After a stop, one may come again."""
-        may_repeat = self.out.has(f"checkpoints/{name}")
+        may_repeat = self.out.has(f"{CHECKPOINTS}/{name}")
 
         def on_batch(batch: DataFrame, number: int) -> None:
             nonlocal may_repeat

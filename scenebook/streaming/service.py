@@ -25,7 +25,7 @@ def start_intake(
 
     All runs of the query together submit no more than `slots` jobs.
     """
-    journal = outputs.intake_journal(runner.out, settings)
+    journal = outputs.intake_journal(runner.out, settings).for_stream()
     submissions = journal.output(outputs.SUBMISSIONS)
     used = None
 
@@ -38,19 +38,21 @@ def start_intake(
             used += submissions.read_batch(number).count()
 
     items = landings.work_items(landings.examine(messages, settings.product))
-    return runner.for_each_batch("intake", first_deliveries(items, landings.ITEM_KEY), admit)
+    return runner.for_each_batch(journal.job, first_deliveries(items, landings.ITEM_KEY), admit)
 
 
 def start_monitor(runner: Runner, events: DataFrame, settings: Settings) -> StreamingQuery:
     """Log each job outcome, and then route it."""
     examined = first_deliveries(monitoring.examine(events, settings), ["event_id"])
-    return runner.for_each_batch("monitor", examined, outputs.monitor_journal(runner.out).commit)
+    journal = outputs.monitor_journal(runner.out).for_stream()
+    return runner.for_each_batch(journal.job, examined, journal.commit)
 
 
 def start_requeue(runner: Runner, messages: DataFrame, settings: Settings) -> StreamingQuery:
     """Submit the next attempt for each retry message."""
     examined = queues.examine(first_deliveries(messages, ["message_id"]))
-    return runner.for_each_batch("requeue", examined, outputs.requeue_journal(runner.out, settings).commit)
+    journal = outputs.requeue_journal(runner.out, settings).for_stream()
+    return runner.for_each_batch(journal.job, examined, journal.commit)
 
 
 def start_archive(runner: Runner, events: DataFrame) -> StreamingQuery:
