@@ -1,6 +1,6 @@
 """General helpers for columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,19 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(row)))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once, even if `use` names it inside a loop over an array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def unused_name(wanted: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of `tables`, whatever its case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def place_in(values: Sequence[str], value: Column) -> Column:
     """The position of `value` among `values`, from 1."""
     return F.array_position(F.lit(list(values)), value)

@@ -5,32 +5,36 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenebook.session import materialize_as_table
-
-# Paths followed between two checkpoints. Each step multiplies the distance covered by one more than this.
-JUMPS_PER_STEP = 3
+from scenebook.operators.skew import lookup_join
+from scenebook.sinks.scratch import Scratch, stage_result
 
 
 def trace_to_roots(edges: DataFrame) -> DataFrame:
     """Follow the edges (node, parent, weight) of a forest up, adding each node's `root`, `depth` and total `weight`.
 
     This is pointer jumping: every path is extended by the path already known from its end. Paths that have reached
-    their root drop out. Both sides of each join are plain shuffles, so Spark splits an ancestor with many children.
+    their root are set aside after each jump, and an ancestor at which many paths end is salted.
     """
-    paths = materialize_as_table(edges.withColumns({"root": F.col("parent"), "depth": F.lit(1), "done": F.lit(False)}))
+    with Scratch(edges.sparkSession) as scratch:
+        return stage_result(_trace(edges, scratch))
+
+
+def _trace(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    unfinished = ~F.col("done")
+    first_steps = edges.withColumns({"root": F.col("parent"), "depth": F.lit(1), "done": F.lit(False)})
+    paths, pending = scratch.stage_and_sum(first_steps, unfinished)
     finished = []
-    while not (pending := paths.where(~F.col("done"))).isEmpty():
+    while pending:
         known = reduce(DataFrame.unionByName, finished, paths)
         finished.append(paths.where("done"))
-        for _ in range(JUMPS_PER_STEP):
-            pending = _extend(pending, known)
-        paths = materialize_as_table(pending)
+        paths, pending = scratch.stage_and_sum(extend_paths(paths.where(unfinished), known, pending), unfinished)
     return reduce(DataFrame.unionByName, finished, paths).drop("done")
 
 
-def _extend(paths: DataFrame, known: DataFrame) -> DataFrame:
+def extend_paths(paths: DataFrame, known: DataFrame, path_count: int) -> DataFrame:
+    """One jump: append to each of `paths` the `known` path that starts where it ends."""
     onward = known.select(F.col("node").alias("root"), F.struct("root", "depth", "weight", "done").alias("onward"))
-    return paths.join(onward, "root", "left").select(
+    return lookup_join(paths, onward, ["root"], "node", row_count=path_count).select(
         "node",
         "parent",
         F.coalesce("onward.root", "root").alias("root"),
@@ -47,28 +51,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     trees. The nodes at least halve every two passes. Comparing them by hash keeps the trees shallow even when their
     names form a chain.
     """
-    merges = []
-    links = _proper(links)
-    while not links.isEmpty():
-        a, b = (F.struct(F.xxhash64(end).alias("rank"), F.col(end).alias("name")) for end in "ab")
-        hooks = links.groupBy(F.greatest(a, b)["name"].alias("node")).agg(F.min(F.least(a, b))["name"].alias("parent"))
-        merges.append(_flatten(hooks))
-        links = _proper(_rename(_rename(links, "a", merges[-1]), "b", merges[-1]))
-    merged = reduce(DataFrame.union, merges, links)
-    return (_flatten(merged) if len(merges) > 1 else merged).toDF("node", "component")
+    a, b = (F.struct(F.xxhash64(end).alias("rank"), F.col(end).alias("name")) for end in "ab")
+    node, parent = F.greatest(a, b)["name"].alias("node"), F.min(F.least(a, b))["name"].alias("parent")
+    with Scratch(links.sparkSession) as scratch:
+        merges = []
+        links, count = scratch.stage_and_sum(_proper(links), F.lit(1))
+        while count:
+            merges.append(_flatten(links.groupBy(node).agg(parent), scratch))
+            for end in "ab":
+                joined = lookup_join(links, merges[-1].toDF(end, "root"), [end], "ab".replace(end, ""), row_count=count)
+                links = joined.withColumn(end, F.coalesce("root", end)).drop("root")
+            links, count = scratch.stage_and_sum(_proper(links), F.lit(1))
+        merged = reduce(DataFrame.union, merges, links)
+        return stage_result((_flatten(merged, scratch) if len(merges) > 1 else merged).toDF("node", "component"))
 
 
 def _proper(links: DataFrame) -> DataFrame:
     distinct_ends = links.where(F.col("a") != F.col("b"))
-    return materialize_as_table(
-        distinct_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-
-
-def _flatten(forest: DataFrame) -> DataFrame:
-    return trace_to_roots(forest.toDF("node", "parent").withColumn("weight", F.lit(0))).select("node", "root")
+    return distinct_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _rename(links: DataFrame, end: str, merges: DataFrame) -> DataFrame:
-    joined = links.join(merges.withColumnRenamed("node", end), end, "left")
-    return joined.withColumn(end, F.coalesce("root", end)).drop("root")
+def _flatten(forest: DataFrame, scratch: Scratch) -> DataFrame:
+    return _trace(forest.toDF("node", "parent").withColumn("weight", F.lit(0)), scratch).select("node", "root")

@@ -3,11 +3,12 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from scenebook.functions import utc
+from scenebook.functions.columns import unused_name
 from scenebook.session import materialize
 
 # Session option: a key with more rows than about this many is hot.
@@ -26,13 +27,24 @@ MAX_SALTS = 1024
 MAX_BROADCAST_ROWS = 500_000
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _sample_hot_keys(positions: DataFrame) -> list[dict]:
-    """The sampled positions of the hot keys, in order."""
-    hot_key_rows = int(positions.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    """The sampled positions of the hot keys, in order.
+
+    The first draw grows with the input, so it stays on the executors. It is counted, and thinned to about `MAX_SAMPLE`
+    rows before anything is gathered.
+    """
+    seen = Observation()
+    fraction = min(1.0, HOT_KEY_SAMPLES / hot_key_rows(positions.sparkSession))
+    drawn = materialize(positions.sample(fraction, seed=0).observe(seen, F.count("*").alias("rows")))
+    if (count := seen.get["rows"]) < HOT_KEY_SAMPLES:
+        return []
     hot = (
-        positions.sample(min(1.0, HOT_KEY_SAMPLES / hot_key_rows), seed=0)
-        .orderBy(F.xxhash64("position", F.monotonically_increasing_id()))
-        .limit(MAX_SAMPLE)
+        drawn.sample(min(1.0, MAX_SAMPLE / count), seed=1)
+        .repartition(1)
         .groupBy("position._key")
         .agg(F.collect_list("position").alias("positions"))
         .where(F.array_size("positions") >= HOT_KEY_SAMPLES)
@@ -95,15 +107,26 @@ def one_copy(rows: DataFrame, key: str) -> DataFrame:
     return first_per(rows, [key], [key])
 
 
-def lookup_join(rows: DataFrame, answers: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join `answers`, which has one row per key. The rows of a hot key are salted by the column `spread_by`."""
-    hot = HotKeys(rows, keys)
-    if not hot:
-        return rows.join(answers, list(keys), "left")
+def lookup_join(
+    rows: DataFrame,
+    answers: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    row_count: int | None = None,
+) -> DataFrame:
+    """Join `answers`, which has few rows per key. The rows of a hot key are salted by the column `spread_by`.
+
+    A caller that knows `row_count` is spared the search for hot keys among too few rows to hold one.
+    """
+    too_few = row_count is not None and row_count <= hot_key_rows(rows.sparkSession)
+    if too_few or not (hot := HotKeys(rows, keys)):
+        return rows.join(answers, list(keys), how)
+    salt = unused_name("_salt", rows, answers)
     salts = F.when(hot.is_hot(), min(hot.cut_count + 1, MAX_SALTS)).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = answers.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))
+    repeated = answers.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

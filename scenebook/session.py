@@ -1,7 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -67,17 +66,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that Spark knows the true size.
-
-    Loops need this: a checkpoint keeps the size estimate of its plan, which every join multiplies, until planning
-    spends minutes on the digits of that number.
-    """
-    path = f"{shared_folder(rows.sparkSession)}/scenebook-steps/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time, so that none leaves the cluster idle, and give their results."""
     with ThreadPoolExecutor() as pool:

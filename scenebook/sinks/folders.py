@@ -130,6 +130,9 @@ class WorkFolder(Folder):
         if name in self.names():
             self._files.delete(self._child(name), True)
 
+    def discard(self) -> None:
+        self._files.delete(self._location, True)
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     """`out_dir`, or a new folder in the shared one if the caller does not care where outputs go."""
