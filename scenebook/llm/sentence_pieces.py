@@ -53,6 +53,24 @@ class Segmenter:
         self._pairs: dict[tuple[str, str], bool] = {}
         self.nodes_visited = 0
 
+        self._inseparable = np.ones((256, 256), bool)
+        if self._byte_ids[0] != self._unknown_id:
+            self._inseparable[:, :128] = False
+            for piece in map(str.encode, self._ids):
+                self._inseparable[list(piece[:-1]), list(piece[1:])] = True
+
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Marks the bytes at which a run of word marks begins, and ASCII that no piece joins to the byte before it.
+
+        The latter takes punctuation off the words, which leaves far fewer distinct ones.
+        """
+        first, second, third = WORD_MARK.encode()
+        marks = np.zeros(len(data), bool)
+        marks[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        marks[3:] &= ~marks[:-3]
+        marks[1:] |= ~self._inseparable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return marks
+
     def segment(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word."""
         order = pc.sort_indices(words)
@@ -123,15 +141,6 @@ def _is_bpe(model: SentencePieceProcessor) -> bool:
         return True
 
 
-def _first_of_marks(data: np.ndarray) -> np.ndarray:
-    """Marks the bytes at which a run of word marks begins."""
-    first, second, third = WORD_MARK.encode()
-    marks = np.zeros(len(data), bool)
-    marks[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-    marks[3:] &= ~marks[:-3]
-    return marks
-
-
 class PieceCodec:
     """A model file. Broadcast it, and each Python worker loads it once and keeps its own cache of words."""
 
@@ -164,7 +173,7 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = pa.array([self._model.normalize(text) for text in texts.to_pylist()], pa.string())
-        return self._cache.encode(Words.cut(marked, _first_of_marks), self.segmenter.segment)
+        return self._cache.encode(Words.cut(marked, self.segmenter.word_starts), self.segmenter.segment)
 
     def decode(self, sequences: pa.Array) -> pa.BinaryArray:
         tokens, bounds = flat(sequences)
