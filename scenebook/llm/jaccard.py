@@ -90,7 +90,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         sets = shingle_sets(docs, similarity.shingle_words, similarity.min_percent, scratch)
         postings = _postings(sets, similarity, scratch)
         unlinked = _leaders(postings, scratch).withColumn("label", F.col("node"))
-        links = _scan(postings, unlinked, sets, similarity, scratch, every_link=True)
+        links = _scan(postings, unlinked, sets, similarity, scratch, every_link=True).distinct()
         for end in "ab":
             links = links.join(sets.select("node", "doc_id", "size").toDF(end, f"id_{end}", f"size_{end}"), end)
         return stage_result(
