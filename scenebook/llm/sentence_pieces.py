@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from scenebook.llm.batches import WordCache, Words, binaries, byte_view, flat
+from scenebook.llm.batches import WordCache, Words, binaries, byte_view, flat, ranges
 from scenebook.llm.frames import Fields, annotate, share, whole_text
 
 WORD_MARK = "▁"
@@ -179,9 +179,11 @@ class PieceCodec:
         tokens, bounds = flat(sequences)
         ids = tokens.fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._model)), ids, self._model.unk_id())
-        visible = np.append(np.flatnonzero(pc.binary_length(self._surfaces).to_numpy()[ids]), len(ids))
-        firsts = visible[np.searchsorted(visible, bounds[:-1])]
-        ids[firsts[firsts < bounds[1:]]] += len(self._model)
+        # A text begins with its first visible piece. In a model that trims white space, a bare word mark is none.
+        later, at_start = np.split(pc.binary_length(self._surfaces).to_numpy(), 2)
+        visible = np.append(np.flatnonzero((later if self._model.normalize(" ") else at_start)[ids]), len(ids))
+        begun = np.minimum(visible[np.searchsorted(visible, bounds[:-1])] + 1, bounds[1:])
+        ids[ranges(bounds[:-1], begun - bounds[:-1])] += len(self._model)
         data, token_bounds = byte_view(self._surfaces.take(ids))
         return binaries(data, token_bounds[bounds])
 
