@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 BITS_PER_KEY = 6
 KEYS_PER_WORD = 4
 
-# The size of a filter that is broadcast: 2 MB of bits, which is right for a million keys.
-BROADCAST_WORDS = 1 << 18
+# The largest filter that is broadcast: 8 MB of bits, for four million keys.
+MAX_BROADCAST_WORDS = 1 << 20
 
 
 def _place(keys: Sequence[str], words: int) -> dict[str, Column]:
@@ -32,9 +32,13 @@ def _probe(bloom: DataFrame, words: int, rows: DataFrame, keys: Sequence[str], n
     return probes.select(*rows.columns, F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask")).alias(name))
 
 
+def _words_for(rows: DataFrame, keys: Sequence[str]) -> int:
+    return rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0] // KEYS_PER_WORD + 1
+
+
 def build(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A filter of the keys of `rows`, at two bytes per key. The column `words` records its size."""
-    words = rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0] // KEYS_PER_WORD + 1
+    words = _words_for(rows, keys)
     return _filled(rows, keys, words).withColumn("words", F.lit(words).cast("bigint"))
 
 
@@ -45,10 +49,13 @@ def might_contain(bloom: DataFrame, rows: DataFrame, keys: Sequence[str], name:
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep all `rows` whose key is in `wanted`, and some others.
+    """Keep all `rows` whose key is in `wanted`, and perhaps a few others.
 
-    Unlike a semi-join this never shuffles `rows`, so hot keys do no harm. The filter has a fixed size and merely
-    lets more through as `wanted` grows.
+    The filter is sized for `wanted`. While that is small enough to broadcast, `rows` are not shuffled. Beyond that, a
+    semi-join does the work.
     """
-    bloom = F.broadcast(_filled(wanted, keys, BROADCAST_WORDS))
-    return _probe(bloom, BROADCAST_WORDS, rows, keys, "_wanted").where("_wanted").drop("_wanted")
+    words = _words_for(wanted, keys)
+    if words > MAX_BROADCAST_WORDS:
+        return rows.join(wanted.select(*keys), list(keys), "left_semi").select(*rows.columns)
+    bloom = F.broadcast(_filled(wanted, keys, words))
+    return _probe(bloom, words, rows, keys, "_wanted").where("_wanted").drop("_wanted")

@@ -34,9 +34,13 @@ def lost_granules(granules: DataFrame, puts: DataFrame) -> DataFrame:
 def _with_next_success(pairs: DataFrame, puts: DataFrame, since: str, *, inclusive: bool) -> DataFrame:
     successes = puts.where(F.col("state") == SUCCESS).select(*PAIR, "put_at")
     matched = asof_join(
-        materialize(
-            pairs
-        ), successes, PAIR, at=F.col(since), candidate_at="put_at", direction="after", inclusive=inclusive
+        materialize(pairs),
+        successes,
+        PAIR,
+        at=F.col(since),
+        candidate_at="put_at",
+        direction="after",
+        inclusive=inclusive,
     )
     return matched.select(*pairs.columns, F.col("match.put_at").alias("success_at"))
 

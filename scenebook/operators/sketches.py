@@ -68,9 +68,8 @@ def heavy_writers(puts: DataFrame, share: float) -> DataFrame:
     }
     tracked, most = F.lit(math.ceil(TRACKED_PER_SHARE / share)), F.lit(math.ceil(2 / share))
     sketches = (F.call_function("approx_top_k_accumulate", item, tracked).alias(by) for by, item in dimensions.items())
-    partial = puts.groupBy(
-        (F.spark_partition_id() % MERGE_TASKS).alias("task")
-    ).agg(F.count("*").alias("puts"), *sketches)
+    task = (F.spark_partition_id() % MERGE_TASKS).alias("task")
+    partial = puts.groupBy(task).agg(F.count("*").alias("puts"), *sketches)
     merged = (
         partial.unpivot("puts", list(dimensions), "dimension", "sketch")
         .groupBy("dimension")

@@ -3,13 +3,13 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from scenebook.functions import utc
 from scenebook.functions.columns import unused_name
-from scenebook.session import materialize
+from scenebook.session import materialize_and_measure
 
 # Session option: a key with more rows than about this many is hot.
 HOT_KEY_ROWS = "spark.scenebook.hotKeyRows"
@@ -27,7 +27,7 @@ MAX_SALTS = 1024
 MAX_BROADCAST_ROWS = 500_000
 
 
-def hot_key_rows(spark: SparkSession) -> int:
+def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -37,13 +37,12 @@ def _sample_hot_keys(positions: DataFrame) -> list[dict]:
     The first draw grows with the input, so it stays on the executors. It is counted, and thinned to about `MAX_SAMPLE`
     rows before anything is gathered.
     """
-    seen = Observation()
-    fraction = min(1.0, HOT_KEY_SAMPLES / hot_key_rows(positions.sparkSession))
-    drawn = materialize(positions.sample(fraction, seed=0).observe(seen, F.count("*").alias("rows")))
-    if (count := seen.get["rows"]) < HOT_KEY_SAMPLES:
+    fraction = min(1.0, HOT_KEY_SAMPLES / _hot_key_rows(positions.sparkSession))
+    drawn, size = materialize_and_measure(positions.sample(fraction, seed=0))
+    if size["rows"] < HOT_KEY_SAMPLES:
         return []
     hot = (
-        drawn.sample(min(1.0, MAX_SAMPLE / count), seed=1)
+        drawn.sample(min(1.0, MAX_SAMPLE / size["rows"]), seed=1)
         .repartition(1)
         .groupBy("position._key")
         .agg(F.collect_list("position").alias("positions"))
@@ -56,16 +55,18 @@ def _sample_hot_keys(positions: DataFrame) -> list[dict]:
 class HotKeys:
     """The keys of `rows` that are too large for one task, and where to cut each into slices along `order`.
 
-    Both come from a bounded sample. The sample only decides how work is spread, never what is computed.
+    Both come from a bounded sample. The sample only decides how work is spread, never what is computed. A caller
+    that knows `row_count` is spared it where the rows are too few to hold a hot key.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None):
         self.key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         self._position = F.struct(self.key_hash.alias("_key"), *order)
         positions = rows.select(self._position.alias("position"))
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
 
-        sample = _sample_hot_keys(positions)
+        too_few = row_count is not None and row_count <= _hot_key_rows(rows.sparkSession)
+        sample = [] if too_few else _sample_hot_keys(positions)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         stride = len(sample) // min(SLICES_PER_PARTITION * partitions, MAX_SLICES) + 1
         self._cuts = sample[stride - 1 :: stride]
@@ -115,12 +116,9 @@ def lookup_join(
     how: str = "left",
     row_count: int | None = None,
 ) -> DataFrame:
-    """Join `answers`, which has few rows per key. The rows of a hot key are salted by the column `spread_by`.
-
-    A caller that knows `row_count` is spared the search for hot keys among too few rows to hold one.
-    """
-    too_few = row_count is not None and row_count <= hot_key_rows(rows.sparkSession)
-    if too_few or not (hot := HotKeys(rows, keys)):
+    """Join `answers`, which has few rows per key. The rows of a hot key are salted by the column `spread_by`."""
+    hot = HotKeys(rows, keys, row_count=row_count)
+    if not hot:
         return rows.join(answers, list(keys), how)
     salt = unused_name("_salt", rows, answers)
     salts = F.when(hot.is_hot(), min(hot.cut_count + 1, MAX_SALTS)).otherwise(1).cast("bigint")
@@ -129,7 +127,14 @@ def lookup_join(
     return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
+def counted_join(rows: DataFrame, answers: DataFrame, keys: Sequence[str], spread_by: str, at_most: int) -> DataFrame:
+    """Inner-join narrow `answers`, which have `at_most` so many rows: by broadcast if that is few, or else salted."""
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(answers), list(keys))
+    return lookup_join(rows, answers, keys, spread_by, "inner")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow `rows`, and mark them for broadcast if they are few. Otherwise Spark's skew join takes over."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows.hint("merge")
+    rows, size = materialize_and_measure(rows)
+    return F.broadcast(rows) if size["rows"] <= MAX_BROADCAST_ROWS else rows.hint("merge")

@@ -41,10 +41,10 @@ class Timeline:
     the windows run per slice. Creating a timeline samples `rows` once, so costly input should be materialized.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
         self.keys = list(keys)
         self.order = list(order)
-        self._hot = HotKeys(rows, keys, order)
+        self._hot = HotKeys(rows, keys, order, row_count)
 
     def scan(
         self,

@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -66,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`. Also gives the number of `rows` and the other aggregates, at no further pass."""
+    seen = Observation()
+    measures = (aggregate.alias(name) for name, aggregate in {"rows": F.count("*"), **aggregates}.items())
+    return materialize(rows.observe(seen, *measures)), seen.get
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time, so that none leaves the cluster idle, and give their results."""
     with ThreadPoolExecutor() as pool:

@@ -6,7 +6,7 @@ relies on an atomic rename.
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +23,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._location = self._hadoop.Path(self.path)
+        self._location = self._hadoop("fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: list[str] = []
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")
 
@@ -52,9 +54,21 @@ class Folder:
         """What follows `prefix` in the names of the visible entries that start with it, in order."""
         if not self._files.exists(self._location):
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        # The paths cross from the JVM as one text: a call for each would take seconds for a long log.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        joined = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        found = f",{joined[1:-1]}".split(f",{self.qualified_path}/")[1:]
         return sorted(name.removeprefix(prefix) for name in found if name.startswith(prefix) and name[0] not in "._")
 
+    def modified_ms(self, name: str) -> int:
+        return self._files.getFileStatus(self._child(name)).getModificationTime()
+
+    def stamp_in_name_order(self) -> None:
+        """Make the files' times rise with their names. A stream takes the oldest files first."""
+        names = self.names()
+        for time_ms, name in enumerate(names, max(map(self.modified_ms, names), default=0)):
+            self._files.setTimes(self._child(name), time_ms, -1)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -74,10 +88,10 @@ class Folder:
         """Give a file new content in one step."""
         draft = _draft_name()
         self.write_text(draft, text)
-        rename = self._hadoop.Options.Rename
+        rename = self._hadoop("fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context = self._hadoop("fs.FileContext").getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(self._child(draft), self._child(name), options)
 
     @contextmanager
@@ -89,16 +103,20 @@ class Folder:
             raise FileExistsError(f"Cannot publish {self.path}/{name}; is another run writing to this folder?")
         self._own.append(name)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write `rows` as the Parquet folder `name`, which appears whole or not at all."""
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), notes: Mapping[str, str] | None = None
+    ) -> None:
+        """Write `rows` and the text files `notes` as the Parquet folder `name`, which appears whole or not at all."""
         with self.drafting(name) as draft:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
-            draft.write_text(SCHEMA_FILE, rows.schema.json())
+            for file, text in {SCHEMA_FILE: rows.schema.json(), **(notes or {})}.items():
+                draft.write_text(file, text)
 
-    def withdraw_own(self, keep: int) -> None:
-        """Delete all but the last `keep` of the folders that this very object has published."""
-        while len(self._own) > keep:
-            self._files.delete(self._child(self._own.pop(0)), True)
+    def withdraw_own(self, keep: int, in_use: Collection[str] = ()) -> None:
+        """Of the folders that this very object has published, delete all but the last `keep` and those `in_use`."""
+        for name in [name for name in self._own[: max(len(self._own) - keep, 0)] if name not in in_use]:
+            self._own.remove(name)
+            self._files.delete(self._child(name), True)
 
     @staticmethod
     def version_name(version: int) -> str:

@@ -3,15 +3,18 @@
 A table takes one writer at a time, or for appends one per writer name.
 """
 
+import json
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.operators.skew import first_per
 from scenebook.sinks.folders import Folder
 
 DELETED = "deleted"
+INHERITED_FILE = "_inherited.json"
 
 
 class BatchLog:
@@ -88,45 +91,83 @@ class SnapshotTable:
 class KeyedTable:
     """A table that numbered batches change by key. Keys are never null.
 
-    A batch writes only its own changes, which readers lay over the last snapshot. Every `snapshot_every` batches
-    they are folded into a new snapshot.
+    A batch writes only its own changes, which readers lay over the last snapshot. Every `snapshot_every` batches they
+    are folded into a new snapshot. That holds the partitions they touched, and names the older snapshots in which the
+    others still lie.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], partition_by: Sequence[str] = (), snapshot_every: int = 64):
         self.keys = list(keys)
+        self.partition_by = list(partition_by)
         self.snapshot_every = snapshot_every
-        self._snapshots = SnapshotTable(folder / "snapshots", partition_by)
-        self._changes = BatchLog(folder / "changes", "change", partition_by)
+        self._snapshots = folder / "snapshots"
+        self._changes = BatchLog(folder / "changes", "change")
 
     def version(self) -> int:
         """The number of the last batch applied; -1 before the first."""
-        return max([self._snapshots.version(), *self._changes.numbers()])
+        return max([self._snapshots.latest_version(), *self._changes.numbers()])
 
     def _changes_after(self, version: int) -> list[int]:
         return [number for number in self._changes.numbers() if number > version]
 
     def apply(self, number: int, changes: DataFrame) -> None:
         """Upsert one row per key, or remove the key where a column `deleted` says so. Old numbers are ignored."""
-        version = self.version()
-        if number <= version:
+        folded = self._snapshots.latest_version()
+        unfolded = self._changes_after(folded)
+        if number <= max([folded, *unfolded]):
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if version < 0:
-            self._snapshots.put(number, changes.where(~F.col(DELETED)).drop(DELETED))
+        if folded < 0:
+            first_rows = changes.where(~F.col(DELETED)).drop(DELETED)
+            self._snapshots.publish(Folder.version_name(number), self._clustered(first_rows), self.partition_by)
             return
         self._changes.append(number, changes)
-        unfolded = self._changes_after(self._snapshots.version())
-        if len(unfolded) >= self.snapshot_every:
-            self._snapshots.put(number, self.read())
-            self._changes.folder.withdraw_own(keep=len(unfolded))
+        if len(unfolded) + 1 >= self.snapshot_every:
+            self._fold(Folder.version_name(folded), [*unfolded, number])
 
     def read(self) -> DataFrame:
-        folded = self._snapshots.version()
-        snapshot, unfolded = self._snapshots.read(folded), self._changes_after(folded)
+        folded = self._snapshots.latest_version()
+        if folded < 0:
+            raise FileNotFoundError(f"Nothing has been written to {self._snapshots.path}")
+        snapshot, unfolded = self._snapshot(Folder.version_name(folded)), self._changes_after(folded)
         if not unfolded:
             return snapshot
         changes = self._changes.read(unfolded)
         latest = first_per(changes, self.keys, [F.desc("batch")]) if len(unfolded) > 1 else changes
         untouched = snapshot.join(changes, self.keys, "left_anti").select(*snapshot.columns)
         return untouched.unionByName(latest.where(~F.col(DELETED)).select(*snapshot.columns))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Without this, every task would write a small file to every partition."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _partition(self) -> Column:
+        """A label of each row's partition. A filter on it prunes the scan."""
+        return F.concat_ws("/", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by))
+
+    def _inherited(self, name: str) -> dict[str, list[str]]:
+        """The older snapshots that the snapshot `name` draws on, each with the partitions that it takes from them."""
+        file = f"{name}/{INHERITED_FILE}"
+        return json.loads(self._snapshots.read_text(file)) if self._snapshots.has(file) else {}
+
+    def _snapshot(self, name: str) -> DataFrame:
+        older = self._inherited(name).items()
+        parts = (self._snapshots.read(source).where(self._partition().isin(labels)) for source, labels in older)
+        return reduce(DataFrame.unionByName, parts, self._snapshots.read(name))
+
+    def _fold(self, last: str, numbers: list[int]) -> None:
+        def partitions(rows: DataFrame) -> set[str]:
+            return {label for (label,) in rows.select(self._partition()).distinct().collect()}
+
+        changes = self._changes.read(numbers)
+        # A changed row may leave one partition for another.
+        touched = partitions(changes) | partitions(self._snapshot(last).join(changes, self.keys, "left_semi"))
+        sources = {**self._inherited(last), last: partitions(self._snapshots.read(last))}
+        inherited = {name: kept for name, labels in sources.items() if (kept := sorted(set(labels) - touched))}
+
+        rows = self._clustered(self.read().where(self._partition().isin(*touched)))
+        notes = {INHERITED_FILE: json.dumps(inherited)}
+        self._snapshots.publish(Folder.version_name(numbers[-1]), rows, self.partition_by, notes)
+        self._snapshots.withdraw_own(keep=1, in_use=sources)
+        self._changes.folder.withdraw_own(keep=len(numbers))

@@ -1,8 +1,8 @@
 """Writing input tables, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -11,7 +11,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,9 +57,27 @@ def values(result: DataFrame, *columns: str) -> list:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of all that a job writes or checkpoints, which its result may no longer show."""
+    plans, write, checkpoint = [], DataFrameWriter.parquet, ClassicDataFrame.checkpoint
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    def note_and_checkpoint(frame):
+        plans.append(physical_plan(frame))
+        return checkpoint(frame)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", note_and_write),
+        patch.object(ClassicDataFrame, "checkpoint", note_and_checkpoint),
+    ):
+        yield plans
 
 
 def query(data_dir: str | Path, statement: str) -> list[dict]:

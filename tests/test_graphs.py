@@ -1,6 +1,8 @@
+from collections import Counter
 from random import Random
 
 from scenebook.operators import graphs
+from scenebook.session import with_options
 from tests.support import values
 
 
@@ -41,3 +43,13 @@ def test_connected_components_match_merging_sets(spark):
 
 def test_a_graph_without_links_has_no_merges(spark):
     assert graphs.connected_components(spark.createDataFrame([], "a string, b string")).isEmpty()
+
+
+def test_a_star_with_a_third_of_all_nodes_is_spread_without_adaptive_execution(spark, small_slices):
+    parent = "if(id % 3 = 0, -1, -id) AS "
+    paths = spark.range(1, 3000).selectExpr(
+        "id AS node", f"{parent} parent", f"{parent} root", "1 AS depth", "1 AS weight", "false AS done"
+    )
+    with with_options(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = values(graphs.extend_paths(paths, paths, 3000).selectExpr("spark_partition_id() AS task"), "task")
+    assert max(Counter(per_task).values()) < 0.2 * len(per_task)
