@@ -4,10 +4,13 @@ A *series* is one metric within one scope: the whole service, a zone, or a job d
 aggregation a series has one row per hour, so the windows here are bounded by the calendar.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, utc
+from scenebook.operators import calendars
 from scenebook.session import materialize
 from scenebook.states import SUCCESS
 
@@ -33,19 +36,15 @@ def _per_scope(counts: DataFrame, metric: str, scopes: list[str]) -> DataFrame:
     )
 
 
-def _hours_in_service(counts: DataFrame) -> Column:
-    """A list of all hours from the first count to the last, but for whole days without any."""
-    days = F.collect_set(F.floor(F.col("hour") / 24))
-    hours = F.flatten(F.transform(days, lambda day: F.sequence(day * 24, day * 24 + 23)))
-    period = counts.agg(hours.alias("hours"), F.min("hour").alias("first"), F.max("hour").alias("last"))
-    return period.select(F.filter("hours", lambda hour: hour.between(F.col("first"), F.col("last")))).scalar()
-
-
-def hourly_landings(granules: DataFrame) -> DataFrame:
-    """Landed objects per hour and series. Silent hours have a row too, so that an outage shows."""
+def hourly_landings(granules: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """Landed objects per hour and series. Every hour of the period has a row, so that an outage shows."""
     landings = granules.select("message_id", "source_granule_id", "granule_id", "sent_at").distinct()
     counts = materialize(landings.groupBy(_cell("sent_at")).agg(F.count("*").alias("observed")))
-    zeros = counts.select("zone").distinct().select("zone", F.explode(_hours_in_service(counts)), F.lit(0))
+    day = utc.day(F.timestamp_seconds(F.col("hour") * 3600))
+    first_seen, last_seen = counts.agg(F.min(day), F.max(day)).first()
+    hours = calendars.hours(granules.sparkSession, first_day or first_seen or date.max, last_day or last_seen or date.min)
+    numbers = hours.agg(F.collect_list(utc.period_number(utc.HOUR, "hour_start"))).scalar()
+    zeros = counts.select("zone").distinct().select("zone", F.explode(numbers), F.lit(0))
     return _per_scope(counts.union(zeros).withColumn("jobs", F.lit(None).cast("bigint")), "landings", ["zone"])
 
 
@@ -65,25 +64,31 @@ def score(counts: DataFrame, threshold: float) -> DataFrame:
     """Add `expected`, `score` and `anomalous`.
 
     The expected count is the level of the series times the factor of that hour of the day. Both are learned from
-    the other hours, so a spike does not raise its own bar. The score is the signed root of the Poisson or binomial
-    deviance, which reads like a z-score also for small counts, and is scaled down where a series is noisier than that.
+    the other hours, so a spike does not raise its own bar, and not from days without any landing, so a long outage
+    does not become the norm. The score is the signed root of the Poisson or binomial deviance, which reads like a
+    z-score also for small counts, and is scaled down where a series is noisier than that.
     """
     series = Window.partitionBy(*SERIES)
     same_hour = Window.partitionBy(*SERIES, F.pmod(utc.period_number(utc.HOUR, "hour_start"), F.lit(24)))
     observed, jobs, expected = F.col("observed"), F.col("jobs"), F.col("expected")
     exposure = F.coalesce(jobs, F.lit(1))
+    whole_day = Window.partitionBy("metric", utc.day("hour_start"))
+    in_service = F.sum(F.coalesce(jobs, observed)).over(whole_day) > 0
 
     def others(value: Column, window: WindowSpec) -> Column:
-        return F.sum(value).over(window) - value
+        usual = F.when(F.col("in_service"), value).otherwise(0)
+        return F.sum(usual).over(window) - usual
 
     level = (others(observed, series) + 0.5) / (others(exposure, series) + 1)
     factor = (others(observed, same_hour) + HOUR_PRIOR) / (level * others(exposure, same_hour) + HOUR_PRIOR)
     deviance = _deviance(observed, expected) + F.coalesce(_deviance(jobs - observed, jobs - expected), F.lit(0))
-    noise = F.greatest(F.avg(F.least("deviance", F.lit(NOISE_LIMIT**2))).over(series), F.lit(1))
+    usual_deviance = F.when(F.col("in_service"), F.least("deviance", F.lit(NOISE_LIMIT**2)))
+    noise = F.greatest(F.avg(usual_deviance).over(series), F.lit(1))
     return (
-        counts.withColumn("expected", F.least(exposure * level * factor, jobs * 0.999))
+        counts.withColumn("in_service", in_service)
+        .withColumn("expected", F.least(exposure * level * factor, jobs * 0.999))
         .withColumn("deviance", F.greatest(deviance, F.lit(0)))
         .withColumn("score", F.signum(observed - expected) * F.sqrt(F.col("deviance") / noise))
         .withColumn("anomalous", F.abs("score") >= threshold)
-        .drop("deviance")
+        .drop("deviance", "in_service")
     )

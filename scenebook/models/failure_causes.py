@@ -12,8 +12,7 @@ from scenebook.operators import graphs, runs
 from scenebook.operators.skew import first_per, lookup_join
 from scenebook.session import materialize
 
-# MinHash bands of two hashes each. Wordings that share 60 percent of their words meet in about nine of them.
-BANDS = 24
+FORMS_PER_BLOCK = 1000
 
 
 def _with_wording(failures: DataFrame) -> DataFrame:
@@ -32,21 +31,41 @@ def _with_wording(failures: DataFrame) -> DataFrame:
     return split.withColumns({"words": words, "wording": wording, "label": label}).drop("_words")
 
 
-def _similar(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """Links between wordings. Each is compared only with the most common wording in each of its buckets."""
+def similar_wordings(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (a, b) that connect exactly the wordings that a comparison of all pairs by Jaccard similarity would.
 
-    def min_hash(number: int) -> Column:
-        return F.array_min(F.transform("words", lambda word: F.xxhash64("band", F.lit(number), word)))
+    Most wordings differ only in words of their own, such as a file name. Those of one size with the same shared words
+    are a *form*: each is equally similar to any other wording, so only forms are compared.
+    """
+    words = materialize(wordings.select("wording", F.array_size("words").alias("size"), F.explode("words").alias("word")))
+    shared = lookup_join(words, words.groupBy("word").count().where("count > 1"), ["word"], "wording", "inner")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("shared")
+    reduced = shared.groupBy("wording", "size").agg(rarest_first)
+    reduced = materialize(reduced.withColumn("form", F.md5(F.concat_ws(" ", "size", "shared"))))
+    forms = materialize(reduced.groupBy("form", "size", "shared").count())
 
-    bucketed = wordings.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS)))).select(
-        "wording", "words", "jobs", F.xxhash64(min_hash(0), min_hash(1)).alias("bucket")
-    )
-    leaders = first_per(bucketed, ["bucket"], [F.desc("jobs"), "wording"]).select(
-        "bucket", F.col("wording").alias("leader"), F.col("words").alias("leader_words")
+    links = materialize(_similar_forms(forms, min_similarity))
+    alike = F.array_size("shared") / (2 * F.col("size") - F.array_size("shared")) >= min_similarity
+    linked = forms.where(alike).select("form").union(links.select(F.explode(F.array("a", "b")))).distinct()
+    members = lookup_join(reduced, linked, ["form"], "wording", "left_semi")
+    return links.union(members.select("form", "wording"))
+
+
+def _similar_forms(forms: DataFrame, min_similarity: float) -> DataFrame:
+    """Similar forms have one of their rarest words in common. The forms of a frequent word meet block by block."""
+    needed = F.floor(F.col("size") * min_similarity - 1e-9) + 1
+    rarest = F.slice("shared", 1, F.greatest(F.array_size("shared") - needed + 1, F.lit(0)).cast("int"))
+    entries = forms.select("form", F.explode(rarest).alias("word"))
+    blocks = entries.groupBy("word").agg(F.ceil(F.count("*") / FORMS_PER_BLOCK).alias("blocks"))
+    dealt = lookup_join(entries, blocks, ["word"], "form").select(
+        "form", "word", F.pmod(F.xxhash64("form"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    shared, either = F.array_intersect("words", "leader_words"), F.array_union("words", "leader_words")
-    similar = bucketed.join(leaders, "bucket").where(F.array_size(shared) / F.array_size(either) >= min_similarity)
-    return similar.select("wording", "leader").toDF("a", "b")
+    met = dealt.toDF("a", "word", "row", "column").join(dealt.toDF("b", "word", "column", "row"), ["word", "row", "column"])
+    pairs = materialize(met.where("a < b").select("a", "b").distinct())
+    for end, other in ("ab", "ba"):
+        pairs = lookup_join(pairs, forms.select("form", F.struct("size", "shared")).toDF(end, f"of_{end}"), [end], other)
+    overlap = F.array_size(F.array_intersect("of_a.shared", "of_b.shared"))
+    return pairs.where(overlap / (F.col("of_a.size") + F.col("of_b.size") - overlap) >= min_similarity).select("a", "b")
 
 
 def cluster(failures: DataFrame, min_similarity: float) -> DataFrame:
@@ -55,7 +74,7 @@ def cluster(failures: DataFrame, min_similarity: float) -> DataFrame:
     wordings = materialize(
         worded.groupBy("wording", "words").agg(F.count("*").alias("jobs"), F.min("label").alias("label"))
     )
-    components = graphs.connected_components(_similar(wordings, min_similarity)).withColumnRenamed("node", "wording")
+    components = graphs.connected_components(similar_wordings(wordings, min_similarity)).toDF("wording", "component")
     members = wordings.join(components, "wording", "left").withColumn("component", F.coalesce("component", "wording"))
     most_common = F.max(F.struct("jobs", "label", "wording"))
     causes = members.groupBy("component").agg(
@@ -64,6 +83,6 @@ def cluster(failures: DataFrame, min_similarity: float) -> DataFrame:
         F.sum("jobs").alias("cause_jobs"),
         F.count("*").alias("cause_wordings"),
     )
-    by_wording = members.select("wording", "component").join(materialize(causes), "component").drop("component")
+    by_wording = lookup_join(members.select("wording", "component"), causes, ["component"], "wording").drop("component")
     jobs = worded.select("job_id", "state", "exit_code", "wording")
     return lookup_join(jobs, by_wording, ["wording"], spread_by="job_id").drop("wording")

@@ -9,9 +9,6 @@ from scenebook.session import materialize
 
 MEGABYTE = 1_000_000
 
-# Later attempts are rare, and are treated like this one.
-LAST_DISTINCT_ATTEMPT = 5
-
 
 def with_scene_size(jobs: DataFrame, granules: DataFrame) -> DataFrame:
     """Add `size_bytes`, from the last landing of the job's source that told a size before the job was created."""
@@ -42,7 +39,7 @@ def risk_features() -> dict[str, Column]:
     return {
         "of_platform": _category(granule_ids.platform("granule_id")),
         "in_band": _category(granule_ids.latitude_band("granule_id")),
-        "at_attempt": _category(F.least("attempt", F.lit(LAST_DISTINCT_ATTEMPT))),
+        "attempt_magnitude": _category(F.floor(2 * F.log2(F.col("attempt") + 1))),
         "size_magnitude": _category(F.floor(F.log2(megabytes + 1))),
         "size_and_memory": _category(F.floor(megabytes / 50), "memory_mb"),
     }

@@ -1,6 +1,6 @@
 """Jobs that learn from the history of finished jobs."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +72,19 @@ def failure_reason_clusters(
 
 
 def failure_anomalies(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, threshold: float = 3.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    threshold: float = 3.5,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Learn the usual landings and failure rate per zone, job definition and hour, and flag departures from them."""
+    """Learn the usual landings and failure rate per zone, job definition and hour, and flag departures from them.
+
+    From `first_day` to `last_day` the service is expected to run, so silent hours are scored too. They default
+    to the days of the first and the last landing: give `last_day` to see an outage that has outlasted its day.
+    """
     inputs = Inputs(spark, data_dir, settings)
-    failures = anomalies.hourly_failures(inputs.finished_jobs())
-    return anomalies.score(anomalies.hourly_landings(inputs.landed_granules()).unionByName(failures), threshold)
+    landings = anomalies.hourly_landings(inputs.landed_granules(), first_day, last_day)
+    return anomalies.score(landings.unionByName(anomalies.hourly_failures(inputs.finished_jobs())), threshold)

@@ -1,6 +1,7 @@
 """The models on held-out jobs, and on histories with known causes. All reasons are made up for the tests."""
 
 import math
+from itertools import combinations
 from random import Random
 from statistics import fmean, median
 
@@ -118,3 +119,33 @@ def test_planted_departures_are_flagged_and_a_daily_peak_is_not(spark, data):
         ("landings", "18", make.at(flood * 60)),
         ("landings", "18", make.at(outage * 60)),
     ]
+
+
+def test_a_silent_day_and_an_outage_that_still_goes_on_are_flagged(spark, data):
+    silent = [*range(3 * 24, 4 * 24), *range(7 * 24 + 20, 9 * 24)]
+    hours = [hour for hour in range(9 * 24) if hour not in silent]
+    receipts = [make.landing(hour * 100 + n, "T18TYN", minute=hour * 60) for hour in hours for n in range(20)]
+    tables = write_tables(data, job_events=[], landing_messages=receipts)
+    scored = learning.failure_anomalies(spark, tables, last_day=make.at(8 * 1440).date())
+    assert values(scored.where("anomalous and scope = 'all'"), "hour_start") == [make.at(hour * 60) for hour in silent]
+
+
+def test_clusters_are_the_components_of_comparing_all_wordings(spark, data, small_slices, monkeypatch):
+    monkeypatch.setattr("scenebook.models.failure_causes.FORMS_PER_BLOCK", 10)
+    random = Random(2)
+
+    def wording():
+        own = ["".join(random.choices("ghijklmnop", k=9)) for _ in range(random.randrange(3))]
+        return frozenset(random.sample("ghijklmnopqrstuvw", random.randint(1, 7)) + own)
+
+    wordings = [wording() for _ in range(300)] + [frozenset(["xx", "yy", "zz", own]) for own in ("xy", "yz")]
+    groups = {n: frozenset([n]) for n in range(len(wordings))}
+    for (m, a), (n, b) in combinations(enumerate(wordings), 2):
+        if len(a & b) / len(a | b) >= 0.6:
+            groups |= dict.fromkeys(groups[m] | groups[n], groups[m] | groups[n])
+
+    events = [make.event(str(n), 1, statusReason=" ".join(words)) for n, words in enumerate(wordings)]
+    found = {}
+    for job in rows(learning.failure_reason_clusters(spark, write_tables(data, job_events=events))):
+        found.setdefault(job["cause_id"], set()).add(int(job["job_id"].removeprefix("job-")))
+    assert set(map(frozenset, found.values())) == set(groups.values())
