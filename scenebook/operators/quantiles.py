@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def duration_summary(rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, int]) -> DataFrame:
-    """Sum up the column `seconds` per key: `rows`, `measured` (not null), `total_seconds`, `max_seconds`, and each
+def duration_summary(
+    rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, int], unit: str = "seconds"
+) -> DataFrame:
+    """Sum up the column `unit` per key: `rows`, `measured` (not null), `total_<unit>`, `max_<unit>`, and each
     named percentile p as the value at position p × measured / 100, rounded up.
 
-    Only a histogram of whole seconds is sorted. Its size is bounded by the time that the data spans, however many
+    Only a histogram of whole units is sorted. Its size is bounded by the time that the data spans, however many
     rows a key has.
     """
-    seconds = F.col("seconds")
-    histogram = rows.groupBy(*keys, seconds).agg(F.count("*").alias("rows"), F.count(seconds).alias("measured"))
-    ascending = Window.partitionBy(*keys).orderBy(seconds)
+    duration = F.col(unit)
+    histogram = rows.groupBy(*keys, duration).agg(F.count("*").alias("rows"), F.count(duration).alias("measured"))
+    ascending = Window.partitionBy(*keys).orderBy(duration)
     ranked = histogram.withColumns(
         {
             "position": F.sum("measured").over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
@@ -25,10 +27,10 @@ def duration_summary(rows: DataFrame, keys: Sequence[str], percentiles: Mapping[
     return ranked.groupBy(*keys).agg(
         F.sum("rows").alias("rows"),
         F.sum("measured").alias("measured"),
-        F.sum(seconds * F.col("measured")).alias("total_seconds"),
-        F.max(seconds).alias("max_seconds"),
+        F.sum(duration * F.col("measured")).alias(f"total_{unit}"),
+        F.max(duration).alias(f"max_{unit}"),
         *(
-            F.min(F.when(F.col("position") * 100 >= F.col("positions") * percent, seconds)).alias(name)
+            F.min(F.when(F.col("position") * 100 >= F.col("positions") * percent, duration)).alias(name)
             for name, percent in percentiles.items()
         ),
     )

@@ -17,6 +17,9 @@ from scenebook.states import ACTIVE_STATUSES, FAILURE_NONRETRYABLE, FAILURE_RETR
 # The order of a job's status changes. Times are whole seconds, so they often tie.
 CHANGE_ORDER = ("event_time", "tries", "status_place", "event_id")
 
+# The number at the end of a job definition's name.
+REVISION = r":([0-9]{1,9})\z"
+
 
 def finished_jobs(events: DataFrame, settings: Settings) -> DataFrame:
     """One row per job, from the first event that tells its outcome, with its times and size."""
@@ -176,3 +179,32 @@ def hourly_load(jobs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     carried_in = F.sum(net).over(Window.orderBy("hour_start")) - net
     load = hours.withColumns({"carried_in": carried_in, "peak_active": carried_in + F.col("rise")})
     return load.where(F.col("hour_start") >= start).drop("rise")
+
+
+def compare_revisions(jobs: DataFrame) -> DataFrame:
+    """Failure shares and running times per revision of each job definition, against the revision before it."""
+    named = jobs.select(
+        F.regexp_replace("job_definition", REVISION, "").alias("definition"),
+        F.regexp_extract("job_definition", REVISION, 1).try_cast("int").alias("revision"),
+        "state",
+        F.when(F.col("state") == SUCCESS, F.col("run_ms")).alias("run_ms"),
+    )
+    by_state = duration_summary(named, ["definition", "revision", "state"], {"p50": 50, "p95": 95}, "run_ms")
+    failures = {"retryable": FAILURE_RETRYABLE, "nonretryable": FAILURE_NONRETRYABLE}
+    shares = {name: sum_where(F.col("state") == state, F.col("rows")) / F.sum("rows") for name, state in failures.items()}
+    revisions = by_state.groupBy("definition", "revision").agg(
+        F.sum("rows").alias("jobs"),
+        *(share.alias(f"{name}_share") for name, share in shares.items()),
+        *(F.max(name).alias(f"{name}_run_ms") for name in ("p50", "p95")),
+    )
+
+    def previous(name: str) -> Column:
+        return F.lag(name).over(Window.partitionBy("definition", F.isnull("revision")).orderBy("revision"))
+
+    return revisions.withColumns(
+        {
+            "previous_revision": previous("revision"),
+            **{f"{name}_change": F.col(f"{name}_share") - previous(f"{name}_share") for name in failures},
+            **{f"{name}_ratio": F.try_divide(f"{name}_run_ms", previous(f"{name}_run_ms")) for name in ("p50", "p95")},
+        }
+    )

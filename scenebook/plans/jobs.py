@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenebook.operators import job_links, runs
+from scenebook.operators import granule_trace, job_links, runs
 from scenebook.plans.inputs import Inputs
 from scenebook.settings import DEFAULTS, LAST_REPORT_DAY, Settings
 from scenebook.sinks.folders import output_folder
@@ -70,3 +70,28 @@ def retry_lineage(spark: SparkSession, data_dir: str, *, settings: Settings = DE
 def interruption_incidents(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Group interrupted jobs into incidents through the lost hosts that they share."""
     return job_links.incidents(runs.tries(Inputs(spark, data_dir, settings).finished_jobs()))
+
+
+def release_comparison(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare each revision of a job definition with the one before, by failures and running time, to judge a release."""
+    return runs.compare_revisions(Inputs(spark, data_dir, settings).finished_jobs())
+
+
+def granule_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+    granule_id: str | None = None,
+    source_id: str | None = None,
+) -> DataFrame:
+    """Write each pair's landings, jobs, puts, dead letters and retries as one timeline, to triage a failure by.
+
+    Gives all of it, or the part for one `granule_id`, or for that and one `source_id`.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    messages = map(inputs.readable_messages, ("dead_letters", "retry_messages"))
+    entries = granule_trace.trace(inputs.landed_granules(), inputs.finished_jobs(), inputs.valid_puts(), *messages)
+    timeline = SnapshotTable(output_folder(spark, out_dir) / "granule_timeline").replace(entries)
+    return granule_trace.of_granule(timeline, granule_id, source_id) if granule_id else timeline
