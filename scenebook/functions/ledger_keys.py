@@ -8,7 +8,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scenebook.functions import granule_ids, utc
+from scenebook.functions import granule_ids
 from scenebook.functions.columns import place_in, value_at
 from scenebook.functions.granule_events import ATTEMPT_PATTERN
 from scenebook.states import STATES
@@ -71,18 +71,21 @@ def slot(key: Column) -> dict[str, Column]:
     }
 
 
-def loose_fields(key: Column) -> dict[str, Column]:
-    """Whatever fields can be found anywhere in a key of any shape. An older layout calls the state `outcome`."""
+def loose_fields(key: str) -> dict[str, str]:
+    """Whatever fields can be found anywhere in a key of any shape. An older layout calls the state `outcome`.
 
-    def first_match(level: str, label: str | None = None) -> Column:
-        return F.nullif(F.regexp_extract(key, f"{label or level}=({LEVELS[level]})", 1), F.lit(""))
+    They are SQL over the column `key`, so that a view in the catalog can hold them too.
+    """
 
-    date = F.regexp_extract(first_match("acquisition_date"), "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$", 0)
+    def first_match(level: str, label: str | None = None) -> str:
+        return f"nullif(regexp_extract({key}, r'{label or level}=({LEVELS[level]})', 1), '')"
+
+    date = f"regexp_extract({first_match('acquisition_date')}, '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$', 0)"
     return {
         "outcome": first_match("state", "(?:outcome|state)"),
         "platform": first_match("platform"),
-        "acquisition_date": utc.midnight(date.try_cast("date")),
+        "acquisition_date": f"timestamp_seconds(unix_date(try_cast({date} AS date)) * 86400L)",
         "granule_id": first_match("granule_id"),
         "source_granule_id": first_match("source_granule_id"),
-        "attempt": first_match("attempt").try_cast("int"),
+        "attempt": f"try_cast({first_match('attempt')} AS int)",
     }

@@ -34,13 +34,17 @@ def take(objects: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _key_fields() -> dict[str, Column]:
+    return {name: F.expr(value) for name, value in ledger_keys.loose_fields("key").items()}
+
+
 def processing_events(inventory: DataFrame) -> DataFrame:
     """The live objects of the newest report, with the fields that their keys hold.
 
     The newest `dt` is a scalar subquery, which Spark runs first and then uses to prune the scan.
     """
     newest = inventory.where((F.col("dt") == inventory.select(F.max("dt")).scalar()) & is_live())
-    fields = (value.alias(name) for name, value in ledger_keys.loose_fields(F.col("key")).items())
+    fields = (value.alias(name) for name, value in _key_fields().items())
     return newest.select(*fields, "last_modified_date", "key")
 
 
@@ -107,7 +111,7 @@ def changes(inventory: DataFrame) -> DataFrame:
 
 def outcome_trend(inventory: DataFrame) -> DataFrame:
     """The live objects and granules of each outcome in each report, and the change from the report before."""
-    fields = ledger_keys.loose_fields(F.col("key"))
+    fields = _key_fields()
     counts = (
         inventory.where(is_live())
         .select("dt", "key")

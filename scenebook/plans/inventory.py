@@ -1,5 +1,6 @@
 """Reporting from the daily inventories of the stored ledger."""
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from scenebook.operators import inventory
 from scenebook.settings import DEFAULTS, INVENTORY_TIME, RETENTION_DAYS, Settings
 from scenebook.sinks.folders import Folder, output_folder
+from scenebook.sinks.report_catalog import ReportCatalog
+from scenebook.sinks.tables import SnapshotTable
 from scenebook.sources import object_store
 from scenebook.sources.inventory_reports import InventoryCopy, ReportStore
 from scenebook.sources.tables import read_table
@@ -24,6 +27,41 @@ def granule_processing_events(
     return events
 
 
+def reporting_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    database: str | None = None,
+    table: str = "logs_s3_inventories",
+    view: str = "granule_processing_events",
+) -> DataFrame:
+    """Publish the inventory to a table in the catalog, under a reporting view that later sessions query by name.
+
+    Gives a summary of the view 'before' the newest report is published, and of what a new session sees in it 'after'.
+    Without `database`, a new one is made. How long the names last is up to the session's catalog.
+    """
+    reports, out = read_table(spark, data_dir, "ledger_inventory"), output_folder(spark, out_dir)
+    catalog = ReportCatalog(out / "catalog", database or f"scenebook_{uuid.uuid4().hex}", table, view)
+    catalog.define()
+    is_newest = F.col("dt") == reports.agg(F.max("dt")).first()[0]
+
+    def summary(stage: str, published: DataFrame, session: SparkSession) -> DataFrame:
+        catalog.publish(published)
+        dt = session.table(catalog.table).agg(F.max("dt")).scalar().alias("dt")
+        shown = session.table(catalog.view).select("*", F.lit(stage).alias("stage"), dt)
+        return SnapshotTable(out / f"view_{stage}").replace(
+            shown.groupBy("stage", "outcome", "platform", "dt").agg(
+                F.count("*").alias("objects"),
+                F.count_distinct("granule_id").alias("granules"),
+                F.max("last_modified_date").alias("last_modified_date"),
+            )
+        )
+
+    before = summary("before", reports.where(~is_newest), spark)
+    return before.union(summary("after", reports.where(is_newest), spark.newSession()))
+
+
 def ledger_report(
     spark: SparkSession,
     data_dir: str,
@@ -75,10 +113,11 @@ def inventory_retention(
     now: datetime = INVENTORY_TIME,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Copy the inventory, drop the expired reports from the copy, and count each report's rows before and after."""
+    """Add new reports to the job's copy of the inventory, drop the expired ones, and count rows before and after."""
     reports = read_table(spark, data_dir, "ledger_inventory")
     cutoff = inventory.report_name(now - timedelta(days=retention_days))
-    copy = InventoryCopy(reports, output_folder(spark, out_dir))
+    copy = InventoryCopy(output_folder(spark, out_dir) / "inventory")
+    copy.add_new(reports)
     copy.sweep(cutoff)
 
     before, after = reports.select("dt", F.lit(False).alias("swept")), copy.read().select("dt", F.lit(True))

@@ -6,6 +6,7 @@
 A report exists once its manifest does, and consists of exactly the files listed there.
 """
 
+import json
 import re
 from datetime import datetime
 from functools import reduce
@@ -20,6 +21,7 @@ from scenebook.sinks.folders import Folder, WorkFolder
 from scenebook.sources.tables import INVENTORY_FILE, SCHEMAS
 
 MANIFEST = "symlink.txt"
+CONTENTS = "contents.json"
 
 # The folder that Spark writes an empty partition value to.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -72,17 +74,41 @@ def _is_hour_between(dt: str, start: datetime, end: datetime) -> bool:
 
 
 class InventoryCopy:
-    """A copy of the inventory, partitioned by `dt`, that this run makes and may therefore delete reports from."""
+    """A lasting copy of the inventory, partitioned by `dt`. Its contents file says where each report lies.
 
-    def __init__(self, inventory: DataFrame, parent: Folder):
-        self.folder = WorkFolder(parent, "inventory")
-        inventory.write.partitionBy("dt").parquet(self.folder.path)
+    A sweep takes reports out of the copy, and deletes those that this run wrote. The folders of earlier runs are only
+    listed as `expired`, for the storage's expiry rule to remove.
+    """
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._added = WorkFolder(folder, "reports")
+        stored = json.loads(folder.read_text(CONTENTS)) if folder.has(CONTENTS) else {}
+        self._kept: dict[str, str] = stored.get("kept", {})
+        self._expired: dict[str, str] = stored.get("expired", {})
+
+    def add_new(self, inventory: DataFrame) -> None:
+        """Copy the reports that the copy has never held."""
+        new = inventory.where((F.col("dt") != "") & ~F.col("dt").isin([*self._kept, *self._expired]))
+        if not new.isEmpty():
+            new.write.partitionBy("dt").parquet(self._added.path)
+            run = self._added.path.rpartition("/")[2]
+            self._kept |= {unquote(name): f"{run}/dt={name}" for name in self._added.names("dt=")}
+            self._save()
 
     def sweep(self, cutoff: str) -> None:
-        """Delete the reports whose `dt` sorts before `cutoff`. The files of the others are not touched."""
-        for name in self.folder.names("dt="):
-            if name == EMPTY_PARTITION or unquote(name) < cutoff:
-                self.folder.delete(f"dt={name}")
+        """Drop the reports whose `dt` sorts before `cutoff`. The files of the others are not touched."""
+        if dropped := {dt: self._kept.pop(dt) for dt in sorted(self._kept) if dt < cutoff}:
+            self._expired |= dropped
+            self._save()
+        for path in dropped.values():
+            self._added.delete(path.partition("/")[2])
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(SCHEMAS["ledger_inventory"]).parquet(self.folder.path)
+        reader = self.folder.spark.read.schema(SCHEMAS["ledger_inventory"])
+        runs = {path.partition("/")[0] for path in self._kept.values()}
+        parts = (reader.parquet(f"{self.folder.path}/{run}") for run in sorted(runs))
+        return reduce(DataFrame.union, parts, reader.parquet()).where(F.col("dt").isin(list(self._kept)))
+
+    def _save(self) -> None:
+        self.folder.replace_text(CONTENTS, json.dumps({"kept": self._kept, "expired": self._expired}, indent=1))

@@ -1,9 +1,16 @@
+import json
 from datetime import datetime
 from pathlib import Path
 
-from scenebook.plans.inventory import granule_processing_events, inventory_manifest_scan, ledger_report
+from scenebook.plans.inventory import (
+    granule_processing_events,
+    inventory_manifest_scan,
+    inventory_retention,
+    ledger_report,
+    reporting_catalog,
+)
 from scenebook.sinks.folders import Folder
-from scenebook.sources.inventory_reports import InventoryCopy
+from scenebook.sinks.report_catalog import ReportCatalog
 from scenebook.sources.tables import read_table
 from tests import builders as make
 from tests.support import values, write_tables
@@ -51,15 +58,34 @@ def test_only_files_in_visible_manifests_are_read_under_the_manifests_time(spark
     assert inventory_manifest_scan(spark, "unused", reports_dir=reports_dir, now=datetime(2025, 1, 19)).isEmpty()
 
 
-def test_a_sweep_leaves_kept_files_alone_and_a_second_changes_nothing(spark, data, out):
-    tables = write_tables(data, ledger_inventory=[make.listed(OLD, KEY), make.listed(NEW, KEY)])
-    copy = InventoryCopy(read_table(spark, tables, "ledger_inventory"), Folder(spark, out))
-
+def test_a_second_sweep_changes_nothing_and_a_later_one_leaves_kept_files_alone(spark, data, out):
     def files():
-        return {file: file.stat().st_mtime_ns for file in Path(out).rglob("*.parquet")}
+        return {file: file.stat().st_mtime_ns for file in Path(out).rglob("*") if file.is_file()}
+
+    expired, newest = "2025-01-01-01-00", "2025-02-01-01-00"
+    tables = write_tables(data, ledger_inventory=[make.listed(dt, KEY) for dt in (expired, OLD, NEW)])
+    assert values(inventory_retention(spark, tables, out), "dt", "rows_after") == [(expired, 0), (OLD, 1), (NEW, 1)]
+    first = files()
+    assert not [file for file in first if expired in str(file)]
+    assert values(inventory_retention(spark, tables, out), "rows_after") == [0, 1, 1]
+    assert files() == first
+
+    write_tables(data, ledger_inventory=[make.listed(newest, KEY)])
+    later = inventory_retention(spark, tables, out, now=datetime.strptime(NEW, "%Y-%m-%d-%H-%M"), retention_days=0)
+    assert values(later, "dt", "rows_after") == [(expired, 0), (OLD, 0), (NEW, 1), (newest, 1)]
+    assert {item for item in first.items() if NEW in str(item[0])} <= files().items()
+    assert json.loads(Path(out, "inventory/contents.json").read_text())["expired"].keys() == {expired, OLD}
+
+
+def test_another_session_sees_the_view_follow_a_report_that_is_published_again(spark, data, tmp_path, out):
+    odd_time = "2025-02-01 it's 50%/${x}"
+    tables = write_tables(data, ledger_inventory=[make.listed(OLD, KEY), *[make.listed(odd_time, KEY)] * 2])
+    summary = reporting_catalog(spark, tables, out, database="reports", table="listings", view="newest")
+    assert values(summary, "stage", "dt", "objects") == [("after", odd_time, 2), ("before", OLD, 1)]
 
-    kept = {file: modified for file, modified in files().items() if NEW in str(file)}
-    for _ in range(2):
-        copy.sweep(NEW)
-        assert files() == kept
-    assert read_table(spark, tables, "ledger_inventory").count() == 2
+    again = write_tables(tmp_path / "again", ledger_inventory=[make.listed(odd_time, "outcome=x/attempt=3")])
+    catalog = ReportCatalog(Folder(spark, out) / "catalog", "reports", "listings", "newest")
+    catalog.publish(read_table(spark, again, "ledger_inventory"))
+    other = spark.newSession()
+    assert values(other.sql("SELECT * FROM reports.newest"), "outcome", "attempt") == [("x", 3)]
+    assert values(other.table("reports.listings"), "dt") == [OLD, odd_time]
