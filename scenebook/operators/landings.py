@@ -84,6 +84,7 @@ def work_items(examined: DataFrame) -> DataFrame:
         "message_id",
         F.when(usable, F.col("source_granule_id")).otherwise(fault).alias("item"),
         *ARRIVAL_ORDER,
+        "sent_at",
         *(F.when(usable, F.col(name)).alias(name) for name in PAIR),
         *(F.when(~usable, F.col(name)).alias(name) for name in ("reason", "object_key", "body")),
     )

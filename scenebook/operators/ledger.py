@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.functions.columns import place_in
-from scenebook.operators import bloom
 from scenebook.operators.puts import PUT_ORDER
 from scenebook.operators.skew import first_per
 from scenebook.operators.timeline import Timeline, nearest
-from scenebook.session import materialize
 from scenebook.states import (
     AWAITING,
     FAILURE_NONRETRYABLE,
@@ -103,23 +101,15 @@ def slot_changes(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     return changed.withColumn("deleted", cleaned).drop("known", "phase", "content_order", "cleaner")
 
 
-def merge_changes(records: DataFrame, puts: DataFrame) -> DataFrame:
-    """The `slot_changes` by which valid puts, all newer than the ledger, change its `records`.
+def essential_puts(puts: DataFrame) -> DataFrame:
+    """The `put_id` of each put that the ledger cannot be rebuilt without, and why it is `kept_as` such.
 
-    Only the touched pairs' records outside SUCCESS are read, since an upsert is all that can happen to the others.
-    They enter the timeline ahead of all puts, and clean nothing themselves.
+    The ledger holds a put's 'content', or the put is the 'mover': the success that moved a failure which it holds.
     """
-    open_records = materialize(bloom.prefilter(records.where(F.col("path_state") != SUCCESS), puts, PAIR))
-    known = open_records.withColumnRenamed("path_state", "state").withColumn("known", F.lit(True))
-    new = puts.withColumns({"logged_state": F.col("state"), "known": F.lit(False)})
-    order = {
-        "_applied_at": F.when(~F.col("known"), F.col("put_at")),
-        "_turn": F.when(~F.col("known"), F.col("put_id")).otherwise(F.col("attempt")),
-    }
-    entries = known.unionByName(new, allowMissingColumns=True).withColumns(order)
-    timeline = Timeline(entries, PAIR, list(order))
-    cleaned = with_cleaners(entries, timeline, cleans=~F.col("known"))
-    return slot_changes(cleaned, timeline.order).select(*records.columns, "deleted")
+    placed = placements(with_cleaners(puts, Timeline(puts, PAIR, PUT_ORDER)), PUT_ORDER)
+    records = _last_per_slot(placed.where(F.col("cleaner").isNull()).withColumn("mover", F.col("put_id")), PUT_ORDER)
+    roles = records.select(F.col("put_id").alias("content"), "mover").unpivot([], None, "kept_as", "put_id")
+    return roles.groupBy("put_id").agg(F.min("kept_as").alias("kept_as"))
 
 
 def cleaned_records(puts: DataFrame) -> DataFrame:

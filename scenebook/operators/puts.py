@@ -10,6 +10,10 @@ from scenebook.states import PAIR, STATES
 PUT_ORDER = ("put_at", "put_id")
 LOG_ORDER = ("put_at", "origin", "origin_id")
 
+# The jobs that write puts, in the order that their names have in `LOG_ORDER`.
+ORIGINS = ("intake", "monitor", "promotion", "recovery")
+HASH_BITS = 60
+
 
 def _requirements() -> dict[str, Column]:
     return {
@@ -37,10 +41,12 @@ def log_entries(
 ) -> DataFrame:
     """Rows with a pair as entries of the put log. `origin` names the job, and `origin_id` what made it write.
 
-    `put_id` is a hash, so it needs no counter and is the same on every run.
+    `put_id` is a hash, so it needs no counter and is the same on every run. Its high bits rank the origin, so that
+    `PUT_ORDER` and `LOG_ORDER` agree on which job comes first.
     """
+    digest = F.pmod(F.xxhash64(origin_id, put_at, *PAIR), F.lit(1 << HASH_BITS))
     return rows.select(
-        F.xxhash64(F.lit(origin), origin_id, put_at, *PAIR).alias("put_id"),
+        (digest + (ORIGINS.index(origin) << HASH_BITS)).alias("put_id"),
         F.lit(origin).alias("origin"),
         origin_id.alias("origin_id"),
         put_at.alias("put_at"),

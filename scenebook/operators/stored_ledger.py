@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from scenebook.functions import granule_ids, job_details, ledger_keys, strict_json
 from scenebook.functions.columns import compute_once, place_in
 from scenebook.functions.granule_events import MAX_ATTEMPT
+from scenebook.operators.ledger import WRITE_ORDER
+from scenebook.operators.lookups import first_in_lookup_order
 from scenebook.operators.skew import first_per, lookup_join
+from scenebook.session import materialize
 from scenebook.states import ATTEMPT, FAILURES, PAIR, SLOT, STATES, SUBMITTED, SUCCESS
 
 
@@ -108,8 +111,8 @@ def attempts_by_state(objects: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def _first_in_lookup_order(stored: DataFrame) -> DataFrame:
-    return first_per(stored.where("in_place"), ATTEMPT, [place_in(STATES, F.col("path_state"))])
+def _first_in_place(stored: DataFrame) -> DataFrame:
+    return first_in_lookup_order(stored.where("in_place"))
 
 
 def look_up(requests: DataFrame, objects: DataFrame, prefix: str, *, must_exist: bool = False) -> DataFrame:
@@ -119,7 +122,7 @@ def look_up(requests: DataFrame, objects: DataFrame, prefix: str, *, must_exist:
     """
     absent = F.raise_error(F.format_string("No record for request %d", "request_id")) if must_exist else "missing"
     answer = F.when(F.col("readable"), "found").when(~F.col("readable"), "unreadable").otherwise(absent)
-    answered = lookup_join(requests, _first_in_lookup_order(records(objects, prefix)), ATTEMPT, spread_by="request_id")
+    answered = lookup_join(requests, _first_in_place(records(objects, prefix)), ATTEMPT, spread_by="request_id")
     return answered.select("request_id", answer.alias("answer"), "key", "path_state", "logged_state", "job_id")
 
 
@@ -131,7 +134,7 @@ def look_up_details(requests: DataFrame, objects: DataFrame, prefix: str) -> Dat
     described = compute_once(stored, has_details=(F.array_size(strict_json.names(job)) > 0).eqNullSafe(True), **summary)
     judged = described.withColumn("job_state", job_details.outcome(F.col("exit_code"), F.col("status_reason")))
 
-    answered = lookup_join(requests, _first_in_lookup_order(judged), ATTEMPT, spread_by="request_id")
+    answered = lookup_join(requests, _first_in_place(judged), ATTEMPT, spread_by="request_id")
     details = (F.when(F.col("has_details"), F.col(name)).alias(name) for name in (*summary, "job_state"))
     return answered.where("readable").select("request_id", "has_details", *details)
 
@@ -150,31 +153,61 @@ def audit(objects: DataFrame, prefix: str) -> DataFrame:
     }
     finding = F.explode(F.array(*(F.when(applies, name) for name, applies in findings.items()))).alias("finding")
     faults = read_bodies(parsed).select("key", finding, "last_modified").where(F.col("finding").isNotNull())
-    return faults.unionByName(_leftovers(parsed.where("in_place")))
+    leftovers = _with_leftover(parsed.where("in_place")).where("leftover")
+    return faults.union(leftovers.select("key", F.lit("leftover"), "last_modified"))
 
 
-def _leftovers(placed: DataFrame) -> DataFrame:
-    """The records that a later success should have cleaned."""
-    successes = placed.where(F.col("path_state") == SUCCESS).groupBy(*PAIR).agg(
-        F.max("last_modified").alias("success_at")
-    )
-    cleanable = placed.where(F.col("path_state").isin(SUBMITTED, *FAILURES))
-    overtaken = lookup_join(cleanable, successes, PAIR, spread_by="key").where(
-        F.col("success_at") > F.col("last_modified")
+def _with_leftover(placed: DataFrame) -> DataFrame:
+    """Add `leftover`, which marks the records that a later success should have cleaned."""
+    latest = F.max("last_modified").alias("success_at")
+    successes = placed.where(F.col("path_state") == SUCCESS).groupBy(*PAIR).agg(latest)
+    overtaken = F.col("path_state").isin(SUBMITTED, *FAILURES) & (F.col("success_at") > F.col("last_modified"))
+    return lookup_join(placed, successes, PAIR, spread_by="key").withColumn("leftover", overtaken.eqNullSafe(True))
+
+
+def repairs(parsed: DataFrame, prefix: str) -> DataFrame:
+    """The copies and deletes that put objects with parsed keys right: at most one request per `key`.
+
+    First each record goes to its proper key, where the newest of several survives. Then what a success should have
+    cleaned is cleaned. Only the net effect is asked for, so no copy's source is another copy's target.
+    """
+    movable = materialize(parsed.where(_has_proper_key()).select("key", "last_modified", *SLOT))
+    filed = _with_leftover(first_per(movable, SLOT, [F.desc("last_modified"), "key"]))
+    state, leftover = F.col("path_state"), F.col("leftover")
+    cleaned = filed.where(~(leftover & (state == SUBMITTED))).withColumns(
+        {"phase": place_in(WRITE_ORDER, state), "path_state": F.when(leftover, SUCCESS).otherwise(state)}
     )
-    return overtaken.select("key", F.lit("leftover").alias("finding"), "last_modified")
+    final = first_per(cleaned, SLOT, [F.desc("phase")]).select(_proper_key(prefix), "key").toDF("key", "source_key")
+    changed = movable.select("key").join(final, "key", "full").where(~F.col("key").eqNullSafe(F.col("source_key")))
+    action = F.when(F.col("source_key").isNull(), "delete").otherwise("copy")
+    return changed.select("key", action.alias("action"), "source_key")
 
 
-def fits_a_key() -> Column:
-    """Whether a record's ids and platform hold only what a key allows."""
+def beyond_repair(parsed: DataFrame) -> DataFrame:
+    """The misfiled records whose granule id gives no key to move them to."""
+    homeless = parsed.where((F.col("verdict") == "record") & ~_has_proper_key())
+    return homeless.select("key", "last_modified", F.lit("no_proper_key").alias("reason"))
+
+
+def _has_proper_key() -> Column:
+    return (granule_ids.is_valid("granule_id") & (granule_ids.platform("granule_id") != "")).eqNullSafe(True)
+
+
+def _key_faults() -> dict[str, Column]:
     parts = {"platform": granule_ids.platform("granule_id"), **{name: F.col(name) for name in PAIR}}
     platform, granule, source = (part.rlike(rf"^{ledger_keys.LEVELS[name]}\z") for name, part in parts.items())
-    return platform & granule & source
+    return {"ids_unfit_for_key": ~(platform & granule & source), "attempt_unfit_for_key": F.col("attempt") > MAX_ATTEMPT}
+
+
+def fits_a_key() -> Column:
+    """Whether a record's ids, platform and attempt hold only what a key allows."""
+    unfit_ids, unfit_attempt = _key_faults().values()
+    return ~unfit_ids & ~unfit_attempt
 
 
 def unfit(rows: DataFrame) -> DataFrame:
     """The puts or records whose key no reader would take for a record, with the reason."""
-    reason = F.when(~fits_a_key(), "ids_unfit_for_key").when(F.col("attempt") > MAX_ATTEMPT, "attempt_unfit_for_key")
+    reason = F.coalesce(*(F.when(applies, name) for name, applies in _key_faults().items()))
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
@@ -187,10 +220,16 @@ def as_objects(current: DataFrame, prefix: str) -> DataFrame:
     return parsed.withColumns({"key": _proper_key(prefix), "body": body}).drop("_job")
 
 
-def store_requests(changes: DataFrame, prefix: str) -> DataFrame:
-    """The requests that apply `ledger.merge_changes` to the store: put a `body`, copy `from_key`, or delete."""
+def store_requests(changes: DataFrame, before: DataFrame, prefix: str) -> DataFrame:
+    """The requests that apply `ledger.slot_changes` to a store: put a `body`, copy `from_key`, or delete.
+
+    `before` is what the store holds. Nothing is asked for a slot that is as it should be already.
+    """
+    content = F.struct("put_id", "stored_key")
+    compared = changes.join(before.select(*SLOT, content.alias("held")), list(SLOT), "left")
+    needed = compared.where(~F.when(~F.col("deleted"), content).eqNullSafe(F.col("held")))
     action = F.when(F.col("deleted"), "delete").when(F.col("stored_key").isNotNull(), "copy").otherwise("put")
-    return as_objects(changes.where(F.col("attempt") <= MAX_ATTEMPT), prefix).select(
+    return as_objects(needed, prefix).select(
         "key",
         action.alias("action"),
         F.when(action == "copy", F.col("stored_key")).alias("from_key"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenebook.operators import landings, ledger, puts, queues, runs
+from scenebook.operators import landings, ledger, puts, queues, runs, stored_ledger
 from scenebook.settings import DEFAULTS, Settings
 from scenebook.sources.tables import read_table
 
@@ -10,11 +10,11 @@ from scenebook.sources.tables import read_table
 class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self._spark = spark
-        self._data_dir = data_dir
+        self.data_dir = data_dir
         self.settings = settings
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
+        return read_table(self._spark, self.data_dir, name)
 
     def landed_granules(self) -> DataFrame:
         return landings.landed(landings.examine(self.table("landing_messages"), self.settings.product))
@@ -25,6 +25,9 @@ class Inputs:
     def current_ledger(self) -> DataFrame:
         return ledger.current_records(self.valid_puts())
 
+    def stored_records(self) -> DataFrame:
+        return stored_ledger.as_table(self.table("ledger_objects"), self.settings.log_prefix)
+
     def finished_jobs(self) -> DataFrame:
         return runs.finished_jobs(self.table("job_events"), self.settings)
 

@@ -1,6 +1,6 @@
 """Intake: from landing notifications to submitted jobs."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from scenebook.sinks import outputs
 from scenebook.sinks.folders import output_folder
 from scenebook.sinks.journal import Journal
 from scenebook.sinks.tables import SnapshotTable
+from scenebook.sources import queue_listings
 from scenebook.sources.tables import read_table
 from scenebook.states import AWAITING, PAIR, SUBMITTED
 
@@ -28,7 +29,8 @@ def job_intake(
     """Submit a job for each landed granule whose ancillary data is there, as far as the cap on active jobs allows.
 
     Granules without ancillary data are logged as AWAITING, those beyond the cap go to the table `deferred`, and bad
-    input is quarantined. A later run into the same folder decides only on what is new. Gives all decisions so far.
+    input is quarantined. A later run into the same folder decides only on what is new, and has only the slots left
+    that no job there has used since the queue was listed. Gives all decisions so far.
     """
     inputs = Inputs(spark, data_dir, settings)
     journal = outputs.intake_journal(output_folder(spark, out_dir), settings)
@@ -38,8 +40,8 @@ def job_intake(
     if first_message_only:
         messages = landings.first_of_each_delivery(messages)
     items = landings.first_arrivals(landings.work_items(landings.examine(messages, settings.product)))
-    slots = admission.free_slots(inputs.table("queue_jobs"), settings)
-    new_items = journal.undecided(items, landings.ITEM_KEY)
+    slots = queue_listings.free_slots(data_dir, journal.out, settings)
+    new_items = outputs.not_recovered(journal.undecided(items, landings.ITEM_KEY), journal.out)
     journal.commit(number, admission.decide(new_items, inputs.table("aux_objects"), landings.ARRIVAL_ORDER, slots))
 
     decisions = journal.log.read().where(F.col("decision").isNotNull())
@@ -95,20 +97,20 @@ def active_jobs_below_threshold(
     return admission.queue_capacity(read_table(spark, data_dir, "queue_jobs"), settings.job_queue, thresholds)
 
 
-def _catch_up(journal: Journal, waiting: DataFrame, inputs: Inputs, now: datetime) -> DataFrame:
-    """Decide on pairs in the order of their `waiting_since`, and submit those that get a slot."""
+def _catch_up(journal: Journal, waiting: DataFrame, inputs: Inputs, now: datetime, logged: list[str]) -> DataFrame:
+    """Decide on pairs in the order of their `waiting_since`, and record the decisions that are `logged`.
+
+    A put is dated `now`, but in any case after the pair's `last_seen_at`, so that it cleans what it is meant to.
+    """
     order, number = ("waiting_since", *PAIR), journal.resume()
-    slots = admission.free_slots(inputs.table("queue_jobs"), inputs.settings)
-    if number:
-        # If the input still shows pairs as waiting that were submitted, its listing lacks their jobs too.
-        slots = max(0, slots - journal.decided(waiting, order).count())
+    slots = queue_listings.free_slots(inputs.data_dir, journal.out, inputs.settings)
     decisions = admission.decide(journal.undecided(waiting, order), inputs.table("aux_objects"), order, slots)
 
-    has_slot = F.col("decision") == SUBMITTED
-    submitted = decisions.where(has_slot).withColumn("submitted_at", F.greatest("waiting_since", utc.instant(now)))
+    decided_at = F.greatest(utc.shifted("last_seen_at", timedelta(microseconds=1)), utc.instant(now))
+    final = decisions.where(F.col("decision").isin(logged)).withColumn("decided_at", decided_at)
     if number:
         decisions = decisions.unionByName(journal.decided(waiting, order), allowMissingColumns=True)
-    journal.commit(number, submitted)
+    journal.commit(number, final)
     return decisions.select(*PAIR, "waiting_since", "decision", "job_name")
 
 
@@ -122,12 +124,22 @@ def awaiting_promotion(
 ) -> DataFrame:
     """Submit the waiting pairs whose ancillary data has arrived by now, longest waiting first, within the cap.
 
-    Without this job a granule that once had to wait would wait for ever.
+    Without this job a granule that once had to wait would wait for ever. A pair that another job has since submitted
+    in the same folder is passed over.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    waiting = progress.pair_summary(inputs.current_ledger()).where(F.col("status") == AWAITING)
-    journal = outputs.catch_up_journal(output_folder(spark, out_dir), "promotion", settings)
-    return _catch_up(journal, waiting.select(*PAIR, "waiting_since"), inputs, now)
+    inputs, out = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
+    pairs = inputs.current_ledger().groupBy(*PAIR)
+    waits = F.bool_and(F.col("path_state").isin(AWAITING, SUBMITTED)) & F.bool_or(F.col("path_state") == AWAITING)
+    waiting = pairs.agg(
+        F.min(F.when(F.col("path_state") == AWAITING, F.col("put_at"))).alias("waiting_since"),
+        F.max("put_at").alias("last_seen_at"),
+        waits.alias("waits"),
+    ).where("waits")
+    if (others := outputs.logged_by_others(out, outputs.PROMOTION)) is not None:
+        submitted = others.where(F.col("state") == SUBMITTED).groupBy(*PAIR).agg(F.max("put_at").alias("submitted_at"))
+        waiting = waiting.join(submitted, list(PAIR), "left").where("submitted_at IS NULL OR submitted_at < last_seen_at")
+    journal = outputs.catch_up_journal(out, outputs.PROMOTION, settings)
+    return _catch_up(journal, waiting.select(*PAIR, "waiting_since", "last_seen_at"), inputs, now, [SUBMITTED])
 
 
 def lost_granule_recovery(
@@ -137,12 +149,21 @@ def lost_granule_recovery(
     *,
     settings: Settings = DEFAULTS,
     now: datetime = REPORT_TIME,
+    grace_hours: int = 6,
 ) -> DataFrame:
     """Submit the pairs that landed but never reached the ledger, longest waiting first, within the cap.
 
-    This is how the granules that intake deferred get their turn once the queue has room.
+    This is how the granules that intake deferred get their turn once the queue has room. Landings of the last
+    `grace_hours` are left to intake, and so are those that it has logged in the same folder; intake in turn passes over
+    what was recovered there. A pair without ancillary data is logged as AWAITING, for promotion to find.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    lost = reconciliation.lost_granules(inputs.landed_granules(), inputs.valid_puts())
-    journal = outputs.catch_up_journal(output_folder(spark, out_dir), "recovery", settings)
-    return _catch_up(journal, lost.select(*PAIR, F.col("last_sent_at").alias("waiting_since")), inputs, now)
+    inputs, out = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
+    known = inputs.valid_puts()
+    if (others := outputs.logged_by_others(out, outputs.RECOVERY)) is not None:
+        known = known.union(others.select(*known.columns))
+    landed_at = F.col("last_sent_at")
+    lost = reconciliation.lost_granules(inputs.landed_granules(), known)
+    overdue = lost.where(landed_at <= utc.instant(now - timedelta(hours=grace_hours)))
+    waiting = overdue.select(*PAIR, landed_at.alias("waiting_since"), landed_at.alias("last_seen_at"))
+    journal = outputs.catch_up_journal(out, outputs.RECOVERY, settings)
+    return _catch_up(journal, waiting, inputs, now, [SUBMITTED, AWAITING])

@@ -1,6 +1,5 @@
 """Building the ledger from puts."""
 
-import math
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import batched
@@ -13,15 +12,17 @@ from scenebook.operators import ledger, puts, stored_ledger
 from scenebook.plans.inputs import Inputs
 from scenebook.plans.intake import job_intake
 from scenebook.plans.monitor import job_monitor
-from scenebook.session import run_together
+from scenebook.session import materialize, run_together
 from scenebook.settings import DEFAULTS, REPORT_TIME, Settings
 from scenebook.sinks import outputs
 from scenebook.sinks.folders import Folder, output_folder
-from scenebook.sinks.tables import BatchLog, KeyedTable, SnapshotTable
+from scenebook.sinks.tables import BatchLog, SnapshotTable
 from scenebook.sources import ledger_files
-from scenebook.states import SLOT
+from scenebook.streaming.ledger import LiveLedger
 
 A_MONTH_AGO = REPORT_TIME - timedelta(days=31)
+TWO_WEEKS_AGO = REPORT_TIME - timedelta(days=14)
+MERGED_LEDGER = "merged_ledger"
 
 
 def _ledger_table(out: Folder) -> SnapshotTable:
@@ -36,37 +37,45 @@ def ledger_current(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return outputs.replace_with_quarantine(table, inputs.current_ledger(), puts.invalid(inputs.table("ledger_puts")))
 
 
+def _unapplied(valid_puts: DataFrame, batches: BatchLog) -> DataFrame:
+    return valid_puts.join(batches.read(), list(puts.PUT_ORDER), "left_anti") if batches.numbers() else valid_puts
+
+
 def ledger_merge(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     settings: Settings = DEFAULTS,
-    batches: int = 3,
+    days_per_batch: int = 21,
     last_day: date = date.max,
 ) -> DataFrame:
-    """Load the stored ledger into a table and merge the puts into it, in `batches` runs of whole days.
+    """Load the stored ledger into a table and merge the puts up to `last_day` into it, in batches of whole days.
 
-    The table's version is the ordinal of the last day merged, so a later run goes on with the day after. Set
-    `last_day` to the last day whose puts are complete.
+    A batch is recorded before it is applied, so a later run finishes it and then takes just the puts that are in no
+    batch yet. One that comes late has the effect it would have had on time.
     """
-    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    table = KeyedTable(out / "merged_ledger", SLOT, partition_by=["path_state"])
-    valid = inputs.valid_puts()
+    inputs, out = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
+    live, batches = LiveLedger(out, MERGED_LEDGER), BatchLog(out / f"{MERGED_LEDGER}_batches", "merge")
+    recorded, new_puts = batches.numbers(), _unapplied(inputs.valid_puts(), batches)
     preparations = [
-        valid.select(utc.day("put_at")).distinct().collect,
-        partial(table.apply, 0, stored_ledger.as_table(inputs.table("ledger_objects"), settings.log_prefix)),
-        partial(SnapshotTable(out / "merged_ledger_quarantine").replace, puts.invalid(inputs.table("ledger_puts"))),
+        new_puts.select(utc.day("put_at")).distinct().collect,
+        partial(live.load, inputs.stored_records()),
+        partial(SnapshotTable(out / f"{MERGED_LEDGER}_quarantine").replace, puts.invalid(inputs.table("ledger_puts"))),
     ]
     put_days, *_ = run_together(spark, preparations)
 
-    merged_through = table.version()
-    days = sorted(day for (day,) in put_days if merged_through < day.toordinal() and day <= last_day)
-    for run in batched(days, max(1, math.ceil(len(days) / batches))):
-        start, end = utc.midnight(F.lit(run[0])), utc.shifted(utc.midnight(F.lit(run[-1])), utc.DAY)
-        batch = valid.where((F.col("put_at") >= start) & (F.col("put_at") < end))
-        table.apply(run[-1].toordinal(), ledger.merge_changes(table.read(), batch))
-    return table.read().drop("put_at", "job_info")
+    def record(number: int, days: tuple[date, ...]) -> None:
+        start, end = utc.midnight(F.lit(days[0])), utc.shifted(utc.midnight(F.lit(days[-1])), utc.DAY)
+        batches.append(number, new_puts.where((F.col("put_at") >= start) & (F.col("put_at") < end)))
+
+    for number in recorded[-1:]:
+        live.apply(number, batches.read_batch(number))
+    due = sorted(day for (day,) in put_days if day <= last_day)
+    for number, days in enumerate(batched(due, days_per_batch), len(recorded)):
+        record(number, days)
+        live.apply(number, batches.read_batch(number))
+    return live.read().drop("put_at", "job_info")
 
 
 def landing_to_ledger(
@@ -91,39 +100,72 @@ def ledger_export_json(
 ) -> DataFrame:
     """Export the current ledger in the object store's layout: a key and a JSON body per record.
 
-    With `as_files`, each body is also written as a file at its key. Every export is a new version, so none holds a
-    key of an earlier one. Records whose ids cannot stand in a key are quarantined.
+    With `as_files`, each body is also written as a file at its key. Every export is a whole new version, so the newest
+    holds no key of an earlier one. The file `superseded` lists the older versions, for the storage's expiry rule.
+    Records whose ids or attempt cannot stand in a key are quarantined.
     """
-    out, current = output_folder(spark, out_dir), Inputs(spark, data_dir).current_ledger()
-    fits = stored_ledger.fits_a_key()
-    objects = stored_ledger.as_objects(current.where(fits), settings.log_prefix)
+    out, current = output_folder(spark, out_dir), materialize(Inputs(spark, data_dir).current_ledger())
+    objects = stored_ledger.as_objects(current.where(stored_ledger.fits_a_key()), settings.log_prefix)
     exported = outputs.replace_with_quarantine(
-        SnapshotTable(out / "export"),
-        objects.select("key", "put_id", "logged_state", "body"),
-        stored_ledger.unfit(current.where(~fits)),
+        SnapshotTable(out / "export"), objects.select("key", "put_id", "logged_state", "body"), stored_ledger.unfit(current)
     )
+    superseded = [f"export/{name}" for name in (out / "export").names()[:-1]]
+    superseded += [f"export_files/{name}" for name in (out / "export_files").names()]
     if as_files:
         ledger_files.publish(exported, out / "export_files")
+    out.replace_text("superseded", "".join(f"{path}\n" for path in superseded))
     return exported
 
 
 def ledger_store_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the requests that bring the stored ledger up to date with the puts, at most one per key.
+    """Write the requests that bring the stored ledger up to date with the new puts, at most one per key.
 
-    This serves readers that still use the object store. Records that come and go between two runs cost no request.
-    Carry out the copies first, since their sources are overwritten or deleted. Puts that are invalid, or whose ids or
-    attempt cannot stand in a key, are quarantined.
+    This serves readers that still use the object store. The first run into `out_dir` mirrors the store. Each run applies
+    to that mirror the puts that no earlier one has, so a run without new puts asks for nothing, and records that come
+    and go between two runs cost no request. Carry out the runs' requests in order, and within a run the copies first,
+    since their sources are overwritten or deleted. Puts that are invalid or cannot stand in a key are quarantined.
     """
-    inputs, fits = Inputs(spark, data_dir), stored_ledger.fits_a_key()
-    stored = stored_ledger.as_table(inputs.table("ledger_objects"), settings.log_prefix)
-    changes = ledger.merge_changes(stored, inputs.valid_puts().where(fits))
-    return outputs.replace_with_quarantine(
-        SnapshotTable(output_folder(spark, out_dir) / "store_requests", partition_by=["action"]),
-        stored_ledger.store_requests(changes, settings.log_prefix),
-        puts.invalid(inputs.table("ledger_puts")).union(stored_ledger.unfit(inputs.valid_puts())),
-    )
+    inputs, out = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
+    mirror, batches = LiveLedger(out, "store_mirror"), BatchLog(out / "store_mirror_batches", "sync")
+    requests = BatchLog(out / "store_requests", "sync", partition_by=["action"])
+    rejected = puts.invalid(inputs.table("ledger_puts")).union(stored_ledger.unfit(inputs.valid_puts()))
+
+    # A run that was stopped is finished first; newer puts wait for the next.
+    number = len(batches.numbers())
+    if number and not mirror.includes(number - 1):
+        number -= 1
+    preparations = [
+        partial(batches.append, number, _unapplied(inputs.valid_puts().where(stored_ledger.fits_a_key()), batches)),
+        partial(mirror.load, inputs.stored_records()),
+        partial(SnapshotTable(out / "store_requests_quarantine").replace, rejected),
+    ]
+    run_together(spark, preparations)
+
+    def request(changes: DataFrame) -> None:
+        requests.append(number, stored_ledger.store_requests(changes, mirror.read(), settings.log_prefix))
+
+    mirror.apply(number, batches.read_batch(number), announce=request)
+    return requests.read_batch(number)
+
+
+def put_log_compaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: datetime = TWO_WEEKS_AGO
+) -> DataFrame:
+    """Drop the puts before `cutoff` that no longer bear on the ledger, so that replays stay short.
+
+    Each run writes a new version under `compacted`, which the ledger jobs can take as their data folder. It gives the
+    same ledger as the whole log, also with further puts from `cutoff` on. Invalid puts are quarantined beside it.
+    """
+    inputs, versions = Inputs(spark, data_dir), output_folder(spark, out_dir) / "compacted"
+    valid, is_old = inputs.valid_puts(), F.col("put_at") < utc.instant(cutoff)
+    kept = valid.where(is_old).join(ledger.essential_puts(valid.where(is_old)), "put_id")
+    kept = kept.unionByName(valid.where(~is_old).withColumn("kept_as", F.lit("recent")))
+    with versions.drafting_next_version() as draft:
+        draft.publish(outputs.PUT_LOG, kept)
+        draft.publish("quarantine", puts.invalid(inputs.table("ledger_puts")))
+    return (versions / Folder.version_name(versions.latest_version())).read(outputs.PUT_LOG)
 
 
 def ledger_as_of(spark: SparkSession, data_dir: str, *, time: datetime = A_MONTH_AGO) -> DataFrame:

@@ -8,3 +8,4 @@ SELECT format('logs/state={}/platform={}/acquisition_date={}/granule_id={}/sourc
               if(json_type(TRY_CAST(job_info AS JSON)) = 'OBJECT', job_info, 'null')) AS body
 FROM ledger_current JOIN scenes USING (granule_id)
 WHERE regexp_full_match(granule_id, '[\w.]+') AND regexp_full_match(source_granule_id, '[\w.]+') AND platform <> ''
+  AND attempt <= 999999999

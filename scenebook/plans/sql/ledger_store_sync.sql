@@ -1,8 +1,8 @@
--- uses: ledger_merge, ledger_scan, valid_puts
-WITH wanted AS (
+-- uses: storable_entries, ledger_writes
+WITH merged AS (FROM ledger_writes WHERE ended_in IS NULL), wanted AS (
     SELECT regexp_replace(stored_key, 'state=\w+', 'state=' || lower(path_state)) AS key, 'copy' AS action,
            stored_key AS from_key, NULL AS body
-    FROM ledger_merge
+    FROM merged
     WHERE stored_key IS NOT NULL
     UNION ALL
     SELECT format('logs/state={}/platform={}/acquisition_date={}/granule_id={}/source_granule_id={}/attempt={}.json',
@@ -12,9 +12,8 @@ WITH wanted AS (
            format('{{"granule_id":"{}","source_granule_id":"{}","attempt":{},"state":"{}","job_info":{}}}',
                   granule_id, source_granule_id, attempt, logged_state,
                   if(json_type(TRY_CAST(job_info AS JSON)) = 'OBJECT', job_info, 'null'))
-    FROM ledger_merge JOIN valid_puts USING (put_id, granule_id, source_granule_id, attempt)
+    FROM merged JOIN valid_puts USING (put_id, granule_id, source_granule_id, attempt)
     WHERE regexp_full_match(granule_id || '/' || source_granule_id, '[\w.]+/[\w.]+') AND platform <> ''
-      AND attempt < 1000000000
 )
 FROM wanted WHERE from_key IS DISTINCT FROM key
 UNION ALL

@@ -4,6 +4,7 @@ WITH waiting AS (
            strptime(split_part(granule_id, '.', 4), '%Y%jT%H%M%S')::DATE
                IN (SELECT acquisition_date FROM aux_days) AS available
     FROM lost_granules
+    WHERE last_sent_at <= TIMESTAMPTZ '2025-03-31 18:00:00+00'
 ), queued AS (
     SELECT *, row_number() OVER (PARTITION BY available ORDER BY waiting_since, granule_id, source_granule_id)
               <= (SELECT slots FROM free_slots) AS has_slot

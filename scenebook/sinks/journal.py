@@ -15,6 +15,10 @@ CHECKPOINTS = "checkpoints"
 Outputs = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
+def journal_name(job: str) -> str:
+    return f"{job}_journal"
+
+
 class Journal:
     """What a job has decided, from which all its outputs follow.
 
@@ -28,7 +32,7 @@ class Journal:
         self.out = out
         self.job = job
         self.stages = stages
-        self.log = BatchLog(out / f"{job}_journal", job)
+        self.log = BatchLog(out / journal_name(job), job)
 
     def output(self, name: str) -> BatchLog:
         return BatchLog(self.out / name, self.job)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.operators import admission, landings, monitoring, puts, queues
-from scenebook.session import run_together
+from scenebook.operators.skew import lookup_join
+from scenebook.session import materialize, run_together
 from scenebook.settings import Settings
 from scenebook.sinks.folders import Folder
-from scenebook.sinks.journal import Journal, Outputs
-from scenebook.sinks.tables import SnapshotTable
+from scenebook.sinks.journal import Journal, Outputs, journal_name
+from scenebook.sinks.tables import BatchLog, SnapshotTable
 from scenebook.states import AWAITING, DEFERRED, PAIR, SUBMITTED
 
 PUT_LOG = "ledger_puts.parquet"
@@ -23,6 +24,9 @@ RETRY_QUEUE = "retry_messages.parquet"
 DEAD_LETTERS = "dead_letters.parquet"
 LEDGER = "ledger"
 
+# The jobs that submit first attempts, and so share the cap on active jobs.
+INTAKE, PROMOTION, RECOVERY = CAPPED_JOBS = ("intake", "promotion", "recovery")
+
 
 def _decision_puts(origin: str, origin_id: str, put_at: str, decisions: DataFrame) -> DataFrame:
     return puts.log_entries(
@@ -40,23 +44,39 @@ def intake_journal(out: Folder, settings: Settings) -> Journal:
     """For the decided `landings.work_items`."""
     outputs = {
         SUBMISSIONS: partial(admission.first_submissions, settings=settings),
-        PUT_LOG: partial(_decision_puts, "intake", "message_id", "received_at"),
+        PUT_LOG: partial(_decision_puts, INTAKE, "message_id", "received_at"),
         "deferred": lambda items: items.where(F.col("decision") == DEFERRED).select("message_id", *PAIR, "received_at"),
         "intake_quarantine": landings.rejected,
     }
-    return Journal(out, "intake", [outputs])
+    return Journal(out, INTAKE, [outputs])
 
 
 def catch_up_journal(out: Folder, job: str, settings: Settings) -> Journal:
-    """For pairs that a `job` submits some time after they landed, at `submitted_at`."""
+    """For pairs that a `job` decides on some time after they landed, at `decided_at`."""
 
     def submissions(pairs: DataFrame) -> DataFrame:
         return admission.first_submissions(pairs.withColumn("message_id", F.lit(None).cast("string")), settings)
 
-    outputs = {SUBMISSIONS: submissions, PUT_LOG: partial(_decision_puts, job, "job_name", "submitted_at")}
+    outputs = {SUBMISSIONS: submissions, PUT_LOG: partial(_decision_puts, job, "source_granule_id", "decided_at")}
     return Journal(out, job, [outputs])
 
 
+def logged_by_others(out: Folder, job: str) -> DataFrame | None:
+    """The puts that jobs other than `job` have logged in `out`; None if there is no log."""
+    log = BatchLog(out / PUT_LOG, job)
+    return log.read().where(F.col("origin") != job) if log.folder.names() else None
+
+
+def not_recovered(items: DataFrame, out: Folder) -> DataFrame:
+    """Leave out the landings that recovery has dealt with in `out` before intake came to them."""
+    log = BatchLog(out / journal_name(RECOVERY), RECOVERY)
+    if not log.numbers():
+        return items
+    recovered = log.read().groupBy(*PAIR).agg(F.max("waiting_since").alias("recovered_through"))
+    checked = lookup_join(materialize(items), recovered, PAIR, spread_by="message_id")
+    return checked.where("recovered_through IS NULL OR sent_at > recovered_through").select(*items.columns)
+
+
 def _outcome_puts(examined: DataFrame) -> DataFrame:
     return puts.log_entries(
         monitoring.kept(examined),

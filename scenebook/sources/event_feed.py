@@ -16,9 +16,9 @@ FEED_SCHEMA = (
 )
 
 
-def write(events: DataFrame, path: str) -> None:
-    """Write events to a new folder in the feed's form."""
-    events.withColumnsRenamed(FEED_NAMES).write.options(**utc.JSON_OPTIONS).json(path)
+def write(events: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write events to a new folder in the feed's form. 0 sets no limit on the rows of a file."""
+    events.withColumnsRenamed(FEED_NAMES).write.options(maxRecordsPerFile=rows_per_file, **utc.JSON_OPTIONS).json(path)
 
 
 def examine(lines: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from scenebook.states import PAIR
 from scenebook.streaming.runner import Runner
 
 DAY = "acquisition_date"
+MONTH = "acquisition_month"
 
 
 def releases(out: Folder) -> KeyedTable:
-    return KeyedTable(out / "releases", PAIR)
+    return KeyedTable(out / "releases", PAIR, partition_by=[MONTH])
 
 
 def start_releases(runner: Runner, granules: DataFrame, aux_files: DataFrame) -> StreamingQuery:
@@ -36,13 +37,16 @@ def start_releases(runner: Runner, granules: DataFrame, aux_files: DataFrame) ->
         days.apply(number, new_days)
 
         pairs = batch.where(~is_file).withColumnRenamed("at", "landed_at")
-        if table.version() >= 0:
-            held = table.read().join(F.broadcast(new_days.withColumnRenamed("aux_at", "new_aux_at")), DAY)
+        months = [month for (month,) in new_days.select(F.trunc(DAY, "month")).distinct().collect()]
+        if months and table.version() >= 0:
+            new_times = F.broadcast(new_days.withColumnRenamed("aux_at", "new_aux_at"))
+            held = table.read().where(F.col(MONTH).isin(months)).join(new_times, DAY)
             outdated = held.where(~F.col("aux_at").eqNullSafe(F.col("new_aux_at"))).select(*pairs.columns)
             pairs = pairs.unionByName(outdated.join(pairs, list(PAIR), "left_anti"))
 
         released_at = F.when(F.col("aux_at").isNotNull(), F.greatest("landed_at", "aux_at"))
         times = {"released_at": released_at, "wait_seconds": utc.elapsed(utc.SECOND, "landed_at", released_at)}
-        table.apply(number, pairs.join(F.broadcast(days.read()), DAY, "left").withColumns(times))
+        dated = pairs.join(F.broadcast(days.read()), DAY, "left")
+        table.apply(number, dated.withColumns({**times, MONTH: F.trunc(DAY, "month")}))
 
     return runner.for_each_batch("releases", earliest, release)

@@ -28,3 +28,15 @@ def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark's stateful `dropDuplicates` has no step before the shuffle, so a storm of copies would all go to one task.
     """
     return thin_out(rows, keys).dropDuplicates(list(keys))
+
+
+def earliest_deliveries(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `first_deliveries`, for narrow rows whose repeats differ: within a batch, the first by `order` counts.
+
+    The state keeps each key's first row with the time of its batch, and gives it out in that batch only.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    known = stamped.groupBy(*keys).agg(F.min(F.struct("batch_time", *order, *others)).alias("first"))
+    firsts = known.where(F.col("first.batch_time") == F.current_timestamp())
+    return firsts.select(*keys, "first.*").select(*rows.columns)

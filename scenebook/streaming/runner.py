@@ -1,18 +1,19 @@
 """Reading tables as streams, and starting queries on them."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from scenebook.session import materialize, with_options
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.journal import CHECKPOINTS
-from scenebook.sources.tables import SCHEMAS, read_table, table_path
+from scenebook.sources import event_feed
+from scenebook.sources.tables import SCHEMAS, table_path
+from scenebook.streaming import replay
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -23,9 +24,6 @@ ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Spark does not merge the small partitions of a stream, so a replay takes no more than its batches can fill.
-MIN_ROWS_PER_PARTITION = 10_000
-
 # A query copies the session's options as it starts, so queries start one at a time.
 _STARTING = Lock()
 
@@ -34,9 +32,11 @@ _STARTING = Lock()
 class Pace:
     """How a streaming job takes its input.
 
-    By default it replays a table in `replay_batches` batches and ends. With `watch`, the table is a folder to which
-    files are added: a run takes the new ones, `files_per_batch` at a time, and ends. With `continuous` it does not
-    end, but looks for new files after each `interval`.
+    By default it replays what is new in a table, from a copy, in `replay_batches` batches and ends. With `watch`, the
+    table is a folder to which files are added: a run takes the new ones where they lie, `files_per_batch` at a time, and
+    ends. With `continuous` it does not end, but looks for new files after each `interval`.
+
+    The first run fixes the number of `partitions` of a job's state for good. It defaults to the session's.
     """
 
     watch: bool = False
@@ -44,6 +44,7 @@ class Pace:
     interval: str = "1 minute"
     files_per_batch: int = 100
     replay_batches: int = 3
+    partitions: int | None = None
 
 
 REPLAY = Pace()
@@ -56,30 +57,32 @@ class Runner:
         self.spark = out.spark
         self.out = out
         self.pace = pace
-        self._replayed_rows_per_batch = 0
 
-    def read_table(self, data_dir: str, table: str) -> DataFrame:
-        """An input table as a stream. A batch is a set of files, so a table with too few is first cut up."""
-        folder, batches = Folder(self.spark, table_path(data_dir, table)), self.pace.replay_batches
+    def read_table(self, data_dir: str, table: str, order: Sequence[str] = ()) -> DataFrame:
+        """An input table as a stream. A replay delivers the rows by `order`; a watched folder, as its files came."""
         if self.pace.watch or self.pace.continuous:
-            return self.read_folder(folder, table)
-
-        rows = read_table(self.spark, data_dir, table)
-        files, rows_per_batch = len(rows.inputFiles()), max(1, math.ceil(rows.count() / batches))
-        self._replayed_rows_per_batch += rows_per_batch
-        copies = self.out / "replay"
-        if files < max(batches, 2) and not copies.has(table):
-            with copies.drafting(table) as draft:
-                rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(draft.path)
-        if copies.has(table):
-            folder = copies / table
-            files = len(folder.names())
-        return self.read_folder(folder, table, math.ceil(files / batches))
-
-    def read_folder(self, folder: Folder, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files that appear anywhere under `folder`, with the schema of `table`."""
-        options = {"maxFilesPerTrigger": files_per_batch or self.pace.files_per_batch, "recursiveFileLookup": True}
-        return self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder.path)
+            return self.read_folder(Folder(self.spark, table_path(data_dir, table)), SCHEMAS[table])
+        cuts = self.out / f"replay/{table}"
+        files_per_batch = replay.cut_new_rows(data_dir, table, cuts, self.pace.replay_batches, order)
+        return self.read_folder(cuts, SCHEMAS[table], files_per_batch)
+
+    def read_feed(self, data_dir: str, feed_dir: str | None) -> DataFrame:
+        """The lines of the JSON event feed in `feed_dir` as a stream, or else the event table replayed in that form."""
+        if feed_dir:
+            return self._reader(self.pace.files_per_batch).text(feed_dir)
+        cuts, feed, batches = self.out / "replay/job_events", self.out / "replay/feed", self.pace.replay_batches
+        replay.cut_new_rows(data_dir, "job_events", cuts, batches)
+        return self._reader(replay.convert_new_cuts(cuts, "job_events", feed, batches, event_feed.write)).text(feed.path)
+
+    def read_folder(self, folder: Folder, schema: str, files_per_batch: int | None = None) -> DataFrame:
+        """The Parquet files that appear anywhere under `folder`."""
+        return self._reader(files_per_batch or self.pace.files_per_batch).schema(schema).parquet(folder.path)
+
+    def _reader(self, files_per_batch: int) -> DataStreamReader:
+        # By default Spark would pass over files that are a week older than the newest it has seen.
+        return self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
+        )
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume the query `name`.
@@ -88,9 +91,8 @@ class Runner:
         unless the session names another store.
         """
         options = {option: self.spark.conf.get(option, value) for option, value in ROCKSDB.items()}
-        if self._replayed_rows_per_batch:
-            filled = math.ceil(self._replayed_rows_per_batch / MIN_ROWS_PER_PARTITION)
-            options[PARTITIONS] = str(min(filled, int(self.spark.conf.get(PARTITIONS))))
+        if self.pace.partitions:
+            options[PARTITIONS] = str(self.pace.partitions)
         trigger = {"processingTime": self.pace.interval} if self.pace.continuous else {"availableNow": True}
         checkpoint = f"{self.out.path}/{CHECKPOINTS}/{name}"
         with _STARTING, with_options(self.spark, options):

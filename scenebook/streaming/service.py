@@ -3,8 +3,6 @@
 Spark's state drops repeated deliveries, however late they come, and a journal writes each batch's outputs once.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,33 +10,33 @@ from scenebook.functions import utc
 from scenebook.operators import admission, landings, monitoring, queues
 from scenebook.settings import Settings
 from scenebook.sinks import outputs
-from scenebook.streaming.repeats import first_deliveries
+from scenebook.sinks.tables import BatchLog
+from scenebook.sources import event_feed, queue_listings
+from scenebook.sources.tables import read_table
+from scenebook.streaming.repeats import earliest_deliveries, first_deliveries
 from scenebook.streaming.runner import Runner
 
 EVENT_ARCHIVE = "event_archive"
 
 
-def start_intake(
-    runner: Runner, messages: DataFrame, list_aux_files: Callable[[], DataFrame], slots: int, settings: Settings
-) -> StreamingQuery:
-    """Decide on landed granules as they come, each batch against a fresh listing of the ancillary files.
-
-    All runs of the query together submit no more than `slots` jobs.
-    """
+def start_intake(runner: Runner, messages: DataFrame, data_dir: str, settings: Settings) -> StreamingQuery:
+    """Decide on landed granules as they come. Each batch lists the ancillary files and counts the free slots anew."""
     journal = outputs.intake_journal(runner.out, settings).for_stream()
-    submissions = journal.output(outputs.SUBMISSIONS)
-    used = None
 
     def admit(number: int, items: DataFrame) -> None:
-        nonlocal used
-        if used is None:
-            used = submissions.read(range(number)).count() if number else 0
-        journal.commit(number, admission.decide(items, list_aux_files(), landings.ARRIVAL_ORDER, max(0, slots - used)))
-        if used < slots:
-            used += submissions.read_batch(number).count()
+        slots = queue_listings.free_slots(data_dir, runner.out, settings)
+        items, aux_files = outputs.not_recovered(items, runner.out), read_table(runner.spark, data_dir, "aux_objects")
+        journal.commit(number, admission.decide(items, aux_files, landings.ARRIVAL_ORDER, slots))
 
     items = landings.work_items(landings.examine(messages, settings.product))
-    return runner.for_each_batch(journal.job, first_deliveries(items, landings.ITEM_KEY), admit)
+    firsts = earliest_deliveries(items, landings.ITEM_KEY, landings.ARRIVAL_ORDER)
+    return runner.for_each_batch(journal.job, firsts, admit)
+
+
+def start_feed_quarantine(runner: Runner, examined_lines: DataFrame) -> StreamingQuery:
+    """Keep the lines of the event feed that are no event."""
+    quarantine = BatchLog(runner.out / "feed_quarantine", "stream")
+    return runner.for_each_batch("feed_quarantine", event_feed.rejected(examined_lines), quarantine.append)
 
 
 def start_monitor(runner: Runner, events: DataFrame, settings: Settings) -> StreamingQuery:

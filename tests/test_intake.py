@@ -1,10 +1,14 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from scenebook import Settings
-from scenebook.plans.intake import awaiting_promotion, job_intake, notifications_flatten
-from scenebook.plans.ledger import landing_to_ledger
+from scenebook.plans.intake import awaiting_promotion, job_intake, lost_granule_recovery, notifications_flatten
+from scenebook.plans.ledger import landing_to_ledger, ledger_current
 from scenebook.plans.progress import backfill_waves
 from scenebook.plans.streams import stream_intake
+from scenebook.sources.queue_listings import publish_listing
+from scenebook.sources.tables import read_table
 from scenebook.streaming.runner import Pace
 from tests import builders as make
 from tests.support import assert_same_rows, physical_plan, rows, stated, stop_before_writing, values, write_tables
@@ -167,3 +171,55 @@ def test_a_backfill_wave_can_be_read_alone(spark, data, tables, small_slices):
     wave = backfill_waves(spark, tables, settings=TWO_SLOTS).where("wave = 7")
     assert values(wave, "plan_pos", "granule_id") == [(31, make.granule("T60")), (32, make.granule("T62"))]
     assert "PartitionFilters: [isnotnull(wave" in physical_plan(wave)
+
+
+def test_intake_promotion_and_recovery_share_one_cap_and_submit_no_landing_twice(spark, data):
+    folder, settings = str(data), Settings(max_active_jobs=3)
+    landed = [make.landing(n, f"T{n}", day=day, minute=n) for n, day in enumerate([10, 10, 11, 11])]
+    write_tables(data, landing_messages=landed, aux_objects=[make.aux_file(10)], queue_jobs=[])
+    (data / "ledger_puts.parquet").mkdir()
+
+    def submitted_after(*jobs):
+        for job in jobs:
+            job(spark, folder, folder, settings=settings)
+        return [granule.split(".")[2] for granule in values(spark.read.parquet(f"{folder}/submissions"), "granule_id")]
+
+    assert submitted_after(lost_granule_recovery, job_intake) == ["T0", "T1"]
+    write_tables(data, landing_messages=[make.landing(4, "T4", minute=4)], aux_objects=[make.aux_file(11)])
+    assert submitted_after(awaiting_promotion, job_intake, lost_granule_recovery) == ["T0", "T1", "T2"]
+    write_tables(data, queue_jobs=make.listed_jobs(3, "SUCCEEDED"))
+    assert submitted_after(lost_granule_recovery, awaiting_promotion, job_intake) == ["T0", "T1", "T2", "T3", "T4"]
+    assert values(ledger_current(spark, folder), "path_state") == ["SUBMITTED"] * 5
+
+
+def test_a_promotion_follows_even_the_records_dated_now_or_later(spark, data):
+    folder, landed = str(data), [make.landing(n, f"T{n % 10}", minute=n // 15) for n in range(20)]
+    job_intake(spark, write_tables(data, landing_messages=landed, aux_objects=[], queue_jobs=[]), folder)
+    awaiting_promotion(spark, write_tables(data, aux_objects=[make.aux_file(10)]), folder, now=make.at(0))
+    assert values(ledger_current(spark, folder), "path_state") == ["SUBMITTED"] * 10
+
+
+def test_an_outcome_follows_a_submission_of_the_same_instant_in_the_put_log(spark, data):
+    tiles = [f"T{n}" for n in range(12)]
+    events = [make.event(tile, variables=make.environment(make.granule(tile), make.source(tile))) for tile in tiles]
+    landed = [make.landing(n, tile) for n, tile in enumerate(tiles)]
+    folder = write_tables(data, landing_messages=landed, job_events=events, aux_objects=[make.aux_file(10)], queue_jobs=[])
+    assert values(landing_to_ledger(spark, folder, folder), "path_state") == ["SUCCESS"] * 12
+    assert values(ledger_current(spark, folder), "path_state") == ["SUCCESS"] * 12
+
+
+def test_recovery_leaves_recent_landings_to_intake(spark, data):
+    landed = [make.landing(1, "TA", minute=0), make.landing(2, "TB", minute=1)]
+    tables = write_tables(data, landing_messages=landed, aux_objects=[], queue_jobs=[], ledger_puts=[])
+    assert values(lost_granule_recovery(spark, tables, now=make.at(360)), "granule_id") == [make.granule("TA")]
+
+
+def test_the_stream_gets_slots_back_only_from_a_listing_taken_after_its_submissions(spark, data, out):
+    tables = write_tables(data, aux_objects=[make.aux_file(10)], queue_jobs=[])
+    for number, taken_at in enumerate([None, make.T0, "now"]):
+        if taken_at:
+            listing = read_table(spark, tables, "queue_jobs")
+            publish_listing(out, listing, datetime.now(UTC) if taken_at == "now" else taken_at)
+        write_tables(data, landing_messages=[make.landing(number, f"T{number}")])
+        decided = stream_intake(spark, tables, out, settings=Settings(max_active_jobs=1), pace=Pace(partitions=2))
+    assert values(decided, "message_id", "decision") == [("m0", "SUBMITTED"), ("m1", "DEFERRED"), ("m2", "SUBMITTED")]

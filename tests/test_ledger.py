@@ -2,17 +2,28 @@
 
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from scenebook.functions import utc
-from scenebook.operators import ledger
-from scenebook.plans.ledger import ledger_cleaned, ledger_current, ledger_merge, ledger_migrated, ledger_record_history
-from scenebook.plans.streams import stream_ledger
+from scenebook.operators import ledger, lookups, skew
+from scenebook.plans.ledger import (
+    ledger_cleaned,
+    ledger_current,
+    ledger_merge,
+    ledger_migrated,
+    ledger_record_history,
+    put_log_compaction,
+)
+from scenebook.plans.streams import live_ledger_lookup, stream_ledger
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import KeyedTable, SnapshotTable
+from scenebook.sources.tables import read_table
 from scenebook.states import AWAITING, FAILURE_NONRETRYABLE, FAILURE_RETRYABLE, SLOT, STATES, SUBMITTED, SUCCESS
+from scenebook.streaming.ledger import LiveLedger
 from scenebook.streaming.runner import Pace
+from scenebook.streaming.seen_puts import SeenPuts
 from tests import builders as make
 from tests.support import stop_before_writing, values, write_tables
 
@@ -128,8 +139,8 @@ def test_invalid_puts_are_quarantined_and_a_stopped_rerun_leaves_the_old_table(s
     assert values(table.read(), "put_id") == [6]
 
 
-@pytest.mark.parametrize("batches", [1, 4])
-def test_merge_into_stored_records_resumes_after_a_stop(spark, data, out, batches):
+@pytest.mark.parametrize(("days", "stop"), [(9, 0), (2, 3)])
+def test_merge_into_stored_records_resumes_after_a_stop(spark, data, out, days, stop):
     random, puts = Random(3), random_puts(seed=2, count=200)
     slots = {(f"T{random.randrange(70)}", random.choice(STATES), random.randrange(3)) for _ in range(200)}
     objects = [
@@ -138,13 +149,13 @@ def test_merge_into_stored_records_resumes_after_a_stop(spark, data, out, batche
     tables = write_tables(data, ledger_puts=puts, ledger_objects=objects)
     expected = Store(puts, [(make.granule(tile), state, attempt) for tile, state, attempt in slots]).records()
 
-    with stop_before_writing("changes", after=batches // 2):
-        ledger_merge(spark, tables, out, batches=batches)
-    assert values(ledger_merge(spark, tables, out, batches=batches), *RECORD) == expected
+    with stop_before_writing("changes", after=stop):
+        ledger_merge(spark, tables, out, days_per_batch=days)
+    assert values(ledger_merge(spark, tables, out, days_per_batch=days), *RECORD) == expected
 
     table = KeyedTable(Folder(spark, out) / "merged_ledger", SLOT)
     version = table.version()
-    assert values(ledger_merge(spark, tables, out, batches=2), *RECORD) == expected
+    assert values(ledger_merge(spark, tables, out, days_per_batch=1), *RECORD) == expected
     assert table.version() == version
     assert set(values(table.read().where("stored_key is not null"), "job_info")) == {'{"jobId":"old"}'}
 
@@ -159,3 +170,67 @@ def test_the_live_ledger_reflects_all_puts_seen_however_late(spark, data, out, l
         tables = write_tables(data, ledger_puts=arriving[start:end])
         live = stream_ledger(spark, tables, out, pace=Pace(watch=True))
         assert values(live, *RECORD) == Store(arriving[:end]).records()
+
+
+def test_merge_applies_puts_that_come_the_same_day_or_days_late(spark, data, out):
+    random = Random(6)
+    slots = {(f"T{random.randrange(5)}", random.choice(STATES), random.randrange(3)) for _ in range(30)}
+    write_tables(data, ledger_objects=[make.stored(state, attempt, tile) for tile, state, attempt in slots])
+    stored = [(make.granule(tile), state, attempt) for tile, state, attempt in slots]
+    arriving = sorted(random_puts(7, 200), key=lambda put: put["put_at"].timestamp() + random.uniform(0, 2 * 86_400))
+    for start, end in [(0, 120), (120, 180), (180, 200)]:
+        merged = ledger_merge(spark, write_tables(data, ledger_puts=arriving[start:end]), out)
+        assert values(merged, *RECORD) == Store(arriving[:end], stored).records()
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_a_batch_replays_only_what_each_of_its_own_pairs_needs(spark, tmp_path, out, broadcast_rows):
+    def table(name, *puts):
+        return read_table(spark, write_tables(tmp_path / name, ledger_puts=list(puts)), "ledger_puts")
+
+    late, punctual, untouched = ({"granule_id": make.granule(tile)} for tile in ("TA", "TB", "TC"))
+    history = [(SUBMITTED, late), (SUCCESS, late), (SUBMITTED, punctual), (SUCCESS, punctual), (AWAITING, untouched)]
+    seen = SeenPuts(Folder(spark, out))
+    seen.remember(0, seen.replay(table("old", *(make.put(n, state, **ids) for n, (state, ids) in enumerate(history, 1)))))
+    with patch.object(skew, "MAX_BROADCAST_ROWS", broadcast_rows):
+        replayed = seen.replay(table("new", make.put(0, AWAITING, **late), make.put(9, SUBMITTED, **punctual)))
+    assert values(replayed, "put_id") == [0, 1, 2, 9]
+
+
+def test_lookups_follow_a_granule_from_the_stored_ledger_through_the_live_one(spark, data, out):
+    pair = {"granule_id": make.granule(), "source_granule_id": make.source()}
+    requests = [{"request_id": n, **pair, "attempt": attempt} for n, attempt in enumerate([0, 1, 7, None])]
+    stored = [make.stored(AWAITING), make.stored(FAILURE_RETRYABLE, 7) | {"body": None}]
+    write_tables(data, ledger_objects=stored, lookup_requests=[*requests, {"request_id": 4, "attempt": 0}])
+
+    def after(*puts):
+        answers = live_ledger_lookup(spark, write_tables(data, ledger_puts=list(puts)), out, pace=Pace(replay_batches=1))
+        return [row[1:] for row in values(answers, "request_id", "answer", "path_state", "job_state", "pair_states")]
+
+    failed = '{"jobId": "j1", "container": {"exitCode": 1}, "extra": [1]}'
+    states = [FAILURE_RETRYABLE, FAILURE_NONRETRYABLE]
+    assert after(make.put(1, SUBMITTED), make.put(2, FAILURE_NONRETRYABLE, job_info=failed)) == [
+        ("found", FAILURE_NONRETRYABLE, FAILURE_NONRETRYABLE, states),
+        ("missing", None, None, states),
+        ("unreadable", FAILURE_RETRYABLE, None, states),
+        ("missing", None, None, states),
+        ("missing", None, None, []),
+    ]
+    assert after(make.put(3, SUCCESS, 1, job_info="{}"))[:2] == [
+        ("found", SUCCESS, FAILURE_NONRETRYABLE, [SUCCESS]),
+        ("found", SUCCESS, None, [SUCCESS]),
+    ]
+    live, replayed = LiveLedger(Folder(spark, out)).read(), ledger_current(spark, str(data))
+    for records, attempts in [(live, [0, 1, 7]), (replayed, [0, 1])]:
+        assert values(lookups.fetch(records, *pair.values(), 0), "job_info") == [failed]
+        assert values(lookups.attempts(records, *pair.values()), "attempt") == attempts
+        assert lookups.attempts(records, *pair.values(), SUBMITTED).isEmpty()
+
+
+def test_a_compacted_log_gives_the_same_ledger_and_cannot_be_compacted_further(spark, data, out):
+    puts, cutoff = random_puts(seed=8), make.at(4080)
+    kept = values(put_log_compaction(spark, write_tables(data, ledger_puts=puts), out, cutoff=cutoff), "put_id")
+    assert {put["put_id"] for put in puts if put["put_at"] >= cutoff} < set(kept) and len(kept) < 400
+    [compacted] = map(str, Path(out).glob("compacted/v*"))
+    assert values(ledger_current(spark, compacted), *RECORD) == Store(puts).records()
+    assert values(put_log_compaction(spark, compacted, cutoff=cutoff), "put_id") == kept

@@ -5,14 +5,14 @@ import pytest
 
 from scenebook import Settings
 from scenebook.plans.inventory import ledger_report
-from scenebook.plans.ledger import ledger_export_json, ledger_merge, ledger_store_sync
-from scenebook.plans.stored_ledger import event_log_lookup, ledger_scan, list_events_by_state
+from scenebook.plans.ledger import ledger_export_json, ledger_store_sync
+from scenebook.plans.stored_ledger import event_log_lookup, ledger_repair, ledger_scan, list_events_by_state
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import SnapshotTable
 from scenebook.states import SLOT
 from tests import builders as make
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, physical_plan, rows, values, write_tables
+from tests.support import assert_same_rows, physical_plan, rows, stated, values, write_tables
 
 OBJECTS = [
     make.stored("SUCCESS", 0, state="FAILURE_RETRYABLE", job_info={"jobId": "j0"}),
@@ -81,6 +81,7 @@ def test_an_export_reads_back_in_place_and_leaves_no_earlier_key(spark, data, ou
         make.put(2, "FAILURE_RETRYABLE", job_info=json.dumps(job_info)),
         make.put(3, "SUCCESS", 1, job_info="no object"),
         make.put(4, "SUCCESS", source_granule_id="../escape"),
+        make.put(5, "AWAITING", 1_000_000_000),
     ]
     ledger_export_json(spark, write_tables(data, ledger_puts=later), out, settings=settings, as_files=True)
 
@@ -91,21 +92,46 @@ def test_an_export_reads_back_in_place_and_leaves_no_earlier_key(spark, data, ou
         ("SUCCESS", 1, "SUCCESS", True, True),
     ]
     assert [text and json.loads(text) for text in values(records, "job_info")] == [None, job_info]
-    assert values(SnapshotTable(Folder(spark, out) / "export_quarantine").read(), "put_id") == [4]
-
-
-def test_carrying_out_the_sync_requests_gives_the_merged_ledger(spark, tmp_path, out):
-    before = OddTables(seed=5).tables()
-    data_dir = write_tables(tmp_path / "before", **before)
-    store = {stored["key"]: stored["body"] for stored in before["ledger_objects"]}
-    for request in rows(ledger_store_sync(spark, data_dir, out).orderBy("action")):
-        if request["action"] == "delete":
-            del store[request["key"]]
-        else:
-            store[request["key"]] = request["body"] or store[request["from_key"]]
-
-    objects = [{"key": key, "last_modified": make.T0, "body": body} for key, body in store.items()]
-    after = ledger_scan(spark, write_tables(tmp_path / "after", ledger_objects=objects)).where("in_place")
-    quarantined = SnapshotTable(Folder(spark, out) / "store_requests_quarantine").read()
-    storable = ledger_merge(spark, data_dir).join(quarantined, "put_id", "left_anti")
-    assert values(after, *SLOT, "logged_state") == values(storable, *SLOT, "logged_state")
+    assert values(SnapshotTable(Folder(spark, out) / "export_quarantine").read(), "put_id") == [4, 5]
+    superseded = {Path(out, path) for path in Path(out, "superseded").read_text().splitlines()}
+    assert superseded == set(Path(out).glob("export/v*0")) | set(Path(out).glob("export_files/v*0"))
+
+
+def test_carrying_out_each_sync_gives_the_merged_ledger_and_leaves_nothing_to_ask_for(spark, tmp_path, out):
+    tables = OddTables(seed=5).tables()
+    puts, store = tables["ledger_puts"], {stored["key"]: stored["body"] for stored in tables["ledger_objects"]}
+    for run, arrived in enumerate([puts[::2], puts, puts]):
+        objects = [{"key": key, "last_modified": make.T0, "body": body} for key, body in store.items()]
+        data_dir = write_tables(tmp_path / f"run{run}", ledger_objects=objects, ledger_puts=arrived)
+        requests = rows(ledger_store_sync(spark, data_dir, out).orderBy("action"))
+        for request in requests:
+            if request["action"] == "delete":
+                del store[request["key"]]
+            else:
+                store[request["key"]] = request["body"] or store[request["from_key"]]
+    assert requests == []
+
+    quarantined = values(SnapshotTable(Folder(spark, out) / "store_requests_quarantine").read(), "put_id")
+    storable = tables | {"ledger_puts": [put for put in puts if put["put_id"] not in quarantined]}
+    merged = stated(write_tables(tmp_path / "storable", **storable), "ledger_merge")
+    columns = (*SLOT, "logged_state")
+    expected = [{name: record[name] for name in columns} for record in merged]
+    assert_same_rows(ledger_scan(spark, data_dir).where("in_place").select(*columns), expected)
+
+
+def test_a_repair_files_objects_properly_then_cleans_up_and_is_then_done(spark, tmp_path, out):
+    def misfiled(*slot, minute):
+        stored = make.stored(*slot, minute=minute)
+        return stored | {"key": stored["key"].replace("attempt=", "attempt=00")}
+
+    success, failure = misfiled("SUCCESS", 1, minute=5), misfiled("FAILURE_RETRYABLE", 0, minute=2)
+    older_failure, submitted = make.stored("FAILURE_RETRYABLE", minute=1), make.stored("SUBMITTED", minute=4)
+    homeless = make.stored("SUCCESS", tile="T.X")
+    objects = [success, failure, older_failure, submitted, make.stored("SUBMITTED", 2, minute=5), homeless]
+    requests = values(ledger_repair(spark, write_tables(tmp_path / "a", ledger_objects=objects), out), "key", "source_key")
+    moves = {make.ledger_key("SUCCESS", 0): failure, make.ledger_key("SUCCESS", 1): success}
+    assert dict(requests) == {stored["key"]: None for stored in objects[:4]} | {k: v["key"] for k, v in moves.items()}
+    assert values(SnapshotTable(Folder(spark, out) / "repair_requests_quarantine").read(), "key") == [homeless["key"]]
+
+    repaired = objects[4:] + [stored | {"key": key} for key, stored in moves.items()]
+    assert ledger_repair(spark, write_tables(tmp_path / "b", ledger_objects=repaired)).isEmpty()

@@ -1,8 +1,12 @@
 """Late rows, restarts and continuous running."""
 
+import json
 import time
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from scenebook import Settings
@@ -14,7 +18,8 @@ from tests import builders as make
 from tests.odd_tables import OddTables
 from tests.support import assert_same_rows, stated, stop_before_writing, values, write_tables
 
-WATCH = Pace(watch=True)
+WATCH = Pace(watch=True, partitions=2)
+ONE_BATCH = Pace(replay_batches=1, partitions=2)
 YEAR = 365 * 1440
 
 
@@ -30,11 +35,67 @@ YEAR = 365 * 1440
         (streams.stream_monitor_to_requeue, "retry_messages.parquet"),
     ],
 )
-def test_a_stop_within_the_second_batch_changes_nothing(spark, data, out, job, table):
-    tables = write_tables(data, **OddTables(seed=2).tables())
+def test_neither_a_stop_within_the_second_batch_nor_input_added_since_is_lost(spark, data, out, job, table):
+    everything = OddTables(seed=2).tables()
+    tables = write_tables(data, **{name: rows[::2] for name, rows in everything.items()})
     with stop_before_writing(table, after=1):
-        job(spark, tables, out)
-    assert_same_rows(job(spark, tables, out), stated(tables, job.__name__))
+        job(spark, tables, out, pace=Pace(replay_batches=2, partitions=2))
+    write_tables(data, **{name: rows[1::2] for name, rows in everything.items()})
+    assert_same_rows(job(spark, tables, out, pace=ONE_BATCH), stated(tables, job.__name__))
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_replay_takes_a_file_that_is_added_to_any_number_of_others(spark, data, out, files):
+    for number in range(files):
+        tables = write_tables(data, retry_messages=[make.message(f"m{number}", attempt=0)])
+    streams.stream_requeue(spark, tables, out, pace=ONE_BATCH)
+    write_tables(data, retry_messages=[make.message("new", attempt=0)])
+    expected = [*(f"m{number}" for number in range(files)), "new"]
+    assert values(streams.stream_requeue(spark, tables, out), "message_id") == expected
+
+
+def test_a_replay_takes_only_the_new_rows_of_a_table_that_is_one_rewritten_file(spark, data, out):
+    data.mkdir()
+    for count in (2, 2, 3):
+        messages = [make.message(f"m{number}", attempt=0) for number in range(count)]
+        pq.write_table(pa.Table.from_pylist(messages), data / "retry_messages.parquet")
+        Runner(Folder(spark, out)).read_table(str(data), "retry_messages")
+    assert values(spark.read.parquet(f"{out}/replay/retry_messages/v*"), "message_id") == ["m0", "m1", "m2"]
+
+
+def test_a_small_first_run_does_not_shrink_the_state_to_one_partition(spark, data, out):
+    streams.stream_dedupe_deliveries(spark, write_tables(data, job_events=[make.event("a")]), out)
+    partitions = list(Path(out).glob("checkpoints/archive/state/0/[0-9]*"))
+    assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_whole_service_ends_with_the_ledger_of_its_batch_jobs(spark, data):
+    tables = write_tables(data, **OddTables(seed=3).tables() | {"ledger_objects": []})
+    expected = [{name: row[name] for name in row if name != "put_at"} for row in stated(tables, "landing_to_ledger")]
+    assert_same_rows(streams.stream_service(spark, tables, pace=Pace(partitions=2)).select(*expected[0]), expected)
+
+
+def test_the_whole_service_starts_from_stored_records_and_keeps_undeclared_fields(spark, data, out):
+    def run_with(name, event):
+        line = json.dumps({**event, "id": event["event_id"], "time": event["event_time"]}, default=datetime.isoformat)
+        (data / "feed" / name).write_text(f"{line}\nnot JSON\n")
+        return streams.stream_service(spark, str(data), out, feed_dir=str(data / "feed"), pace=ONE_BATCH)
+
+    stored = [make.stored("AWAITING"), make.stored("FAILURE_RETRYABLE", 5, job_info={"jobId": "old"})]
+    landed = [make.landing(1, "T18TYN")]
+    write_tables(data, landing_messages=landed, aux_objects=[make.aux_file(10)], queue_jobs=[], ledger_objects=stored)
+    (data / "feed").mkdir()
+    run_with("first", make.event("done", minute=20, variables=make.environment(attempt=1)))
+    records = run_with("late", make.event("lost", None, minute=10, undeclared={"kept": True}))
+
+    assert values(records, "attempt", "path_state", "origin", "job_id", "retry_attempt") == [
+        (0, "SUCCESS", "monitor", "job-lost", 1),
+        (1, "SUCCESS", "monitor", "job-done", None),
+        (5, "SUCCESS", "stored", "old", None),
+    ]
+    assert json.loads(values(records, "attempt", "job_info")[0][1])["undeclared"] == {"kept": True}
+    assert values(spark.read.parquet(f"{out}/submissions"), "message_id") == ["lost", "m1"]
+    assert values(spark.read.parquet(f"{out}/feed_quarantine"), "reason") == ["not_json"] * 2
 
 
 def test_the_archive_drops_a_much_later_repeat_and_keeps_a_much_older_event(spark, data, out):
