@@ -58,7 +58,9 @@ class ChainCRF:
         holders = owners(bounds)
         labels = np.array([label for _, sequence in sequences for label in sequence], np.int64)
 
-        lengths = [len(own[at : at + TRAINING_LENGTH]) for _, own in sequences for at in range(0, len(own), TRAINING_LENGTH)]
+        lengths = [
+            len(own[at : at + TRAINING_LENGTH]) for _, own in sequences for at in range(0, len(own), TRAINING_LENGTH)
+        ]
         places = ranges(np.zeros(len(lengths), np.int64), np.array(lengths))
         seen = np.bincount((2 * labels[:-1] + labels[1:])[places[1:] > 0], minlength=4)
         by_place = [np.flatnonzero(places == place) for place in range(1, max(lengths))]
@@ -68,7 +70,9 @@ class ChainCRF:
         weights, transitions = parameters[:-4], parameters[-4:].reshape(2, 2)
         for _ in range(steps):
             chances, expected = marginals(run_sums(weights[features], bounds), transitions, by_place)
-            gradient = np.append(np.bincount(features, (chances - labels)[holders], len(names)), expected.ravel() - seen)
+            gradient = np.append(
+                np.bincount(features, (chances - labels)[holders], len(names)), expected.ravel() - seen
+            )
             gradient += penalty * parameters
             squares += gradient**2
             parameters -= rate * gradient / np.sqrt(squares)

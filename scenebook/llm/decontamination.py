@@ -134,9 +134,8 @@ def _matches(docs: DataFrame, phrases: DataFrame, slop: int, index: DataFrame |
     texts = docs.select(_doc_hash(), document_key().alias("doc"), "text").join(by_doc, "doc_hash")
     at_places = texts.select("doc", "places", words().alias("words")).select("doc", "words", F.inline("places"))
     origin = F.greatest(F.col("position") - radius, F.lit(0))
-    contexts = at_places.select(
-        "doc", "probe_id", "position", origin.alias("origin"), F.slice("words", origin + 1, 2 * radius + 1).alias("near")
-    )
+    near = F.slice("words", origin + 1, 2 * radius + 1)
+    contexts = at_places.select("doc", "probe_id", "position", origin.alias("origin"), near.alias("near"))
 
     def stands_at(word: Column, position: Column) -> Column:
         return F.get("near", position - F.col("origin")).eqNullSafe(word)

@@ -133,7 +133,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _predict(model: LanguageModel, texts: pa.Array) -> Fields:
     """Embeddings are summed per distinct word first, and then over the words of each text."""
     if not len(model.languages):
-        return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "rejected": [True] * len(texts)}
+        count = len(texts)
+        return {"lang_pred": [UNDETERMINED] * count, "score": [0.0] * count, "rejected": [True] * count}
     words = _words_with_letters(texts)
     by_length, bounds = _subwords(words.vocabulary, len(model.embeddings))
 

@@ -10,8 +10,8 @@ NO_MATCH = -1
 def suffix_arrays(rows: np.ndarray, groups: np.ndarray, anchor: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each column of the byte matrix `rows` from `anchor` down to 0, sort the suffixes that start there.
 
-    Gives the row numbers in suffix order within their ascending `groups`, and how many bytes each suffix shares with the
-    next. Only the first order is found by comparing suffixes. Each further one is induced from the one before, by a
+    Gives the row numbers in suffix order within their ascending `groups`, and how many bytes each suffix shares with
+    the next. Only the first order is found by comparing suffixes. Each further one is induced from the one before, by a
     stable sort on the byte that is put in front.
     """
     tails = np.ascontiguousarray(rows[:, anchor:])
@@ -36,7 +36,8 @@ def previous_factors(positions: np.ndarray, shared: np.ndarray, min_length: int)
     2008). Matches below `min_length` are not followed up, and give length 0 and `NO_MATCH`.
     """
     ahead, following = _next_smaller(positions, shared, min_length)
-    behind, preceding = (values[::-1] for values in _next_smaller(positions[::-1], np.roll(shared, 1)[::-1], min_length))
+    mirrored = _next_smaller(positions[::-1], np.roll(shared, 1)[::-1], min_length)
+    behind, preceding = (values[::-1] for values in mirrored)
     lengths = np.maximum(ahead, behind)
     sources = np.where(ahead > behind, following, len(positions) - 1 - preceding)
     return np.where(lengths >= min_length, lengths, 0), np.where(lengths >= min_length, sources, NO_MATCH)
