@@ -42,7 +42,9 @@ def hourly_landings(granules: DataFrame, first_day: date | None, last_day: date
     counts = materialize(landings.groupBy(_cell("sent_at")).agg(F.count("*").alias("observed")))
     day = utc.day(F.timestamp_seconds(F.col("hour") * 3600))
     first_seen, last_seen = counts.agg(F.min(day), F.max(day)).first()
-    hours = calendars.hours(granules.sparkSession, first_day or first_seen or date.max, last_day or last_seen or date.min)
+    hours = calendars.hours(
+        granules.sparkSession, first_day or first_seen or date.max, last_day or last_seen or date.min
+    )
     numbers = hours.agg(F.collect_list(utc.period_number(utc.HOUR, "hour_start"))).scalar()
     zeros = counts.select("zone").distinct().select("zone", F.explode(numbers), F.lit(0))
     return _per_scope(counts.union(zeros).withColumn("jobs", F.lit(None).cast("bigint")), "landings", ["zone"])

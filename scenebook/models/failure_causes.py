@@ -4,12 +4,12 @@ The number of causes is not known beforehand, so clusters grow by similarity: tw
 share most of their words, directly or through others.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.functions.columns import compute_once
 from scenebook.operators import graphs, runs
-from scenebook.operators.skew import first_per, lookup_join
+from scenebook.operators.skew import lookup_join
 from scenebook.session import materialize
 
 FORMS_PER_BLOCK = 1000
@@ -37,7 +37,9 @@ def similar_wordings(wordings: DataFrame, min_similarity: float) -> DataFrame:
     Most wordings differ only in words of their own, such as a file name. Those of one size with the same shared words
     are a *form*: each is equally similar to any other wording, so only forms are compared.
     """
-    words = materialize(wordings.select("wording", F.array_size("words").alias("size"), F.explode("words").alias("word")))
+    words = materialize(
+        wordings.select("wording", F.array_size("words").alias("size"), F.explode("words").alias("word"))
+    )
     shared = lookup_join(words, words.groupBy("word").count().where("count > 1"), ["word"], "wording", "inner")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("shared")
     reduced = shared.groupBy("wording", "size").agg(rarest_first)
@@ -60,10 +62,14 @@ def _similar_forms(forms: DataFrame, min_similarity: float) -> DataFrame:
     dealt = lookup_join(entries, blocks, ["word"], "form").select(
         "form", "word", F.pmod(F.xxhash64("form"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    met = dealt.toDF("a", "word", "row", "column").join(dealt.toDF("b", "word", "column", "row"), ["word", "row", "column"])
+    met = dealt.toDF("a", "word", "row", "column").join(
+        dealt.toDF("b", "word", "column", "row"), ["word", "row", "column"]
+    )
     pairs = materialize(met.where("a < b").select("a", "b").distinct())
     for end, other in ("ab", "ba"):
-        pairs = lookup_join(pairs, forms.select("form", F.struct("size", "shared")).toDF(end, f"of_{end}"), [end], other)
+        pairs = lookup_join(
+            pairs, forms.select("form", F.struct("size", "shared")).toDF(end, f"of_{end}"), [end], other
+        )
     overlap = F.array_size(F.array_intersect("of_a.shared", "of_b.shared"))
     return pairs.where(overlap / (F.col("of_a.size") + F.col("of_b.size") - overlap) >= min_similarity).select("a", "b")
 

@@ -191,7 +191,9 @@ def compare_revisions(jobs: DataFrame) -> DataFrame:
     )
     by_state = duration_summary(named, ["definition", "revision", "state"], {"p50": 50, "p95": 95}, "run_ms")
     failures = {"retryable": FAILURE_RETRYABLE, "nonretryable": FAILURE_NONRETRYABLE}
-    shares = {name: sum_where(F.col("state") == state, F.col("rows")) / F.sum("rows") for name, state in failures.items()}
+    shares = {
+        name: sum_where(F.col("state") == state, F.col("rows")) / F.sum("rows") for name, state in failures.items()
+    }
     revisions = by_state.groupBy("definition", "revision").agg(
         F.sum("rows").alias("jobs"),
         *(share.alias(f"{name}_share") for name, share in shares.items()),

@@ -196,7 +196,9 @@ def _has_proper_key() -> Column:
 def _key_faults() -> dict[str, Column]:
     parts = {"platform": granule_ids.platform("granule_id"), **{name: F.col(name) for name in PAIR}}
     platform, granule, source = (part.rlike(rf"^{ledger_keys.LEVELS[name]}\z") for name, part in parts.items())
-    return {"ids_unfit_for_key": ~(platform & granule & source), "attempt_unfit_for_key": F.col("attempt") > MAX_ATTEMPT}
+    return {
+        "ids_unfit_for_key": ~(platform & granule & source), "attempt_unfit_for_key": F.col("attempt") > MAX_ATTEMPT
+    }
 
 
 def fits_a_key() -> Column:

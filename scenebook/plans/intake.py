@@ -137,7 +137,9 @@ def awaiting_promotion(
     ).where("waits")
     if (others := outputs.logged_by_others(out, outputs.PROMOTION)) is not None:
         submitted = others.where(F.col("state") == SUBMITTED).groupBy(*PAIR).agg(F.max("put_at").alias("submitted_at"))
-        waiting = waiting.join(submitted, list(PAIR), "left").where("submitted_at IS NULL OR submitted_at < last_seen_at")
+        waiting = waiting.join(submitted, list(PAIR), "left").where(
+            "submitted_at IS NULL OR submitted_at < last_seen_at"
+        )
     journal = outputs.catch_up_journal(out, outputs.PROMOTION, settings)
     return _catch_up(journal, waiting.select(*PAIR, "waiting_since", "last_seen_at"), inputs, now, [SUBMITTED])
 

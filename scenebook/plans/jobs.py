@@ -73,7 +73,7 @@ def interruption_incidents(spark: SparkSession, data_dir: str, *, settings: Sett
 
 
 def release_comparison(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare each revision of a job definition with the one before, by failures and running time, to judge a release."""
+    """Compare each revision of a job definition with the one before, to decide on a rollback."""
     return runs.compare_revisions(Inputs(spark, data_dir, settings).finished_jobs())
 
 

@@ -107,7 +107,9 @@ def ledger_export_json(
     out, current = output_folder(spark, out_dir), materialize(Inputs(spark, data_dir).current_ledger())
     objects = stored_ledger.as_objects(current.where(stored_ledger.fits_a_key()), settings.log_prefix)
     exported = outputs.replace_with_quarantine(
-        SnapshotTable(out / "export"), objects.select("key", "put_id", "logged_state", "body"), stored_ledger.unfit(current)
+        SnapshotTable(out / "export"),
+        objects.select("key", "put_id", "logged_state", "body"),
+        stored_ledger.unfit(current),
     )
     superseded = [f"export/{name}" for name in (out / "export").names()[:-1]]
     superseded += [f"export_files/{name}" for name in (out / "export_files").names()]
@@ -122,10 +124,11 @@ def ledger_store_sync(
 ) -> DataFrame:
     """Write the requests that bring the stored ledger up to date with the new puts, at most one per key.
 
-    This serves readers that still use the object store. The first run into `out_dir` mirrors the store. Each run applies
-    to that mirror the puts that no earlier one has, so a run without new puts asks for nothing, and records that come
-    and go between two runs cost no request. Carry out the runs' requests in order, and within a run the copies first,
-    since their sources are overwritten or deleted. Puts that are invalid or cannot stand in a key are quarantined.
+    This serves readers that still use the object store. The first run into `out_dir` mirrors the store. Each run
+    applies to that mirror the puts that no earlier one has, so a run without new puts asks for nothing, and records
+    that come and go between two runs cost no request. Puts that are invalid or cannot stand in a key are quarantined.
+
+    Carry out the runs' requests in order, and within a run the copies first: their sources are overwritten or deleted.
     """
     inputs, out = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
     mirror, batches = LiveLedger(out, "store_mirror"), BatchLog(out / "store_mirror_batches", "sync")

@@ -65,7 +65,9 @@ def monitor_quarantine(
     """Write the finished-job events that name no granule, whole and with the reason."""
     rejected = monitoring.rejected(monitoring.examine(read_table(spark, data_dir, "job_events"), settings))
     table = SnapshotTable(output_folder(spark, out_dir) / "quarantined_events")
-    return table.replace(one_copy(rejected, "event_id")).select("event_id", "event_time", "job_id", "job_name", "reason")
+    return table.replace(one_copy(rejected, "event_id")).select(
+        "event_id", "event_time", "job_id", "job_name", "reason"
+    )
 
 
 def job_events_read(

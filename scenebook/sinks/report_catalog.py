@@ -40,7 +40,7 @@ class ReportCatalog:
         )
 
     def publish(self, inventory: DataFrame) -> None:
-        """Add each `dt` as a report, in place of an earlier one. Its partition is pointed at files that are complete."""
+        """Add each `dt` as a report, in place of an earlier one. Readers see it only once it is complete."""
         files = WorkFolder(self._folder, "reports")
         inventory.write.partitionBy("dt").parquet(files.path)
         existing = {unquote(spec) for (spec,) in self._sql(f"SHOW PARTITIONS {self.table}").collect()}

@@ -33,8 +33,8 @@ class Pace:
     """How a streaming job takes its input.
 
     By default it replays what is new in a table, from a copy, in `replay_batches` batches and ends. With `watch`, the
-    table is a folder to which files are added: a run takes the new ones where they lie, `files_per_batch` at a time, and
-    ends. With `continuous` it does not end, but looks for new files after each `interval`.
+    table is a folder to which files are added: a run takes the new ones where they lie, `files_per_batch` at a time,
+    and ends. With `continuous` it does not end, but looks for new files after each `interval`.
 
     The first run fixes the number of `partitions` of a job's state for good. It defaults to the session's.
     """
@@ -72,7 +72,8 @@ class Runner:
             return self._reader(self.pace.files_per_batch).text(feed_dir)
         cuts, feed, batches = self.out / "replay/job_events", self.out / "replay/feed", self.pace.replay_batches
         replay.cut_new_rows(data_dir, "job_events", cuts, batches)
-        return self._reader(replay.convert_new_cuts(cuts, "job_events", feed, batches, event_feed.write)).text(feed.path)
+        files_per_batch = replay.convert_new_cuts(cuts, "job_events", feed, batches, event_feed.write)
+        return self._reader(files_per_batch).text(feed.path)
 
     def read_folder(self, folder: Folder, schema: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that appear anywhere under `folder`."""

@@ -203,7 +203,9 @@ def test_an_outcome_follows_a_submission_of_the_same_instant_in_the_put_log(spar
     tiles = [f"T{n}" for n in range(12)]
     events = [make.event(tile, variables=make.environment(make.granule(tile), make.source(tile))) for tile in tiles]
     landed = [make.landing(n, tile) for n, tile in enumerate(tiles)]
-    folder = write_tables(data, landing_messages=landed, job_events=events, aux_objects=[make.aux_file(10)], queue_jobs=[])
+    folder = write_tables(
+        data, landing_messages=landed, job_events=events, aux_objects=[make.aux_file(10)], queue_jobs=[]
+    )
     assert values(landing_to_ledger(spark, folder, folder), "path_state") == ["SUCCESS"] * 12
     assert values(ledger_current(spark, folder), "path_state") == ["SUCCESS"] * 12
 

@@ -43,7 +43,9 @@ def test_triage_masks_numbers_and_reads_only_the_first_line(spark, data):
     reasons = {"a": "Disk  sda1\tFULL\nmore", "b": "disk 7 full", "c": "ÉTAT", "d": None}
     events = [job(name, None, statusReason=reason) for name, reason in reasons.items()] + [job("fine")]
     triage = jobs.failure_triage(spark, write_tables(data, job_events=events))
-    assert values(triage, "pattern", "jobs", "example_job_id") == [("", 1, "d"), ("disk # full", 2, "b"), ("État", 1, "c")]
+    assert values(triage, "pattern", "jobs", "example_job_id") == [
+        ("", 1, "d"), ("disk # full", 2, "b"), ("État", 1, "c")
+    ]
 
 
 def test_stays_follow_tries_and_statuses_where_times_tie(spark, data):
@@ -62,7 +64,9 @@ def test_stays_follow_tries_and_statuses_where_times_tie(spark, data):
 def test_a_job_that_stops_as_another_is_created_does_not_overlap_it(spark, data):
     spans = {"a": (-30, 10), "b": (10, 60), "c": (70, 90), "d": (70, 90), "e": (80, 85), "f": (75, 75), "g": (None, 99)}
     tables = write_tables(data, job_events=[job(name, 0, *span) for name, span in spans.items()])
-    hours = values(jobs.active_jobs_timeline(spark, tables), "hour_start", "created", "stopped", "carried_in", "peak_active")
+    hours = values(
+        jobs.active_jobs_timeline(spark, tables), "hour_start", "created", "stopped", "carried_in", "peak_active"
+    )
     assert len(hours) == 432
     assert [hour for hour in hours if any(hour[1:])] == [
         (make.at(-60), 1, 0, 0, 1),
@@ -93,8 +97,12 @@ def test_incidents_spread_through_hosts_but_not_through_a_job_of_the_same_name(s
 
 
 def test_a_revision_is_compared_with_the_next_lower_by_number(spark, data):
-    runs = [(":2", 0, 0), (":9", 0, 2), (":09", 0, 4), (":10", 0, 3), (":10", 1, 9), ("", None, 1), (":1234567890", 0, 1)]
-    events = [job(f"j{n}", code, 0, end, jobDefinition=f"cloud-mask{suffix}") for n, (suffix, code, end) in enumerate(runs)]
+    runs = [
+        (":2", 0, 0), (":9", 0, 2), (":09", 0, 4), (":10", 0, 3), (":10", 1, 9), ("", None, 1), (":1234567890", 0, 1)
+    ]
+    events = [
+        job(f"j{n}", code, 0, end, jobDefinition=f"cloud-mask{suffix}") for n, (suffix, code, end) in enumerate(runs)
+    ]
     compared = jobs.release_comparison(spark, write_tables(data, job_events=events))
     assert values(compared, "definition", "revision", "previous_revision", "nonretryable_change", "p50_ratio") == [
         ("cloud-mask", None, None, None, None),
@@ -110,7 +118,9 @@ def test_a_timeline_orders_entries_of_one_instant_by_kind_and_then_as_text(spark
         data,
         landing_messages=[make.landing(1, "T18TYN", minute=3), make.landing(2, "T18TYN", message_id="m1")],
         job_events=[job("j")] * 2,
-        ledger_puts=[make.put(n, SUCCESS, minute=0) for n in (9, 10)] + [make.put(1, SUCCESS, source_granule_id="other")],
+        ledger_puts=[
+            make.put(n, SUCCESS, minute=0) for n in (9, 10)
+        ] + [make.put(1, SUCCESS, source_granule_id="other")],
         dead_letters=[make.message("d", attempt=4)] * 2 + [make.message("sourceless", source_granule_id=None)],
         retry_messages=[make.message("r", minute=0.5, debug_bucket="b"), make.message("unreadable", "{")],
     )
@@ -129,9 +139,13 @@ def test_a_put_at_the_instant_of_landing_counts_for_it(spark, data):
     def put(number, tile, minute):
         return make.put(number, SUCCESS, 0, minute, granule_id=make.granule(tile), source_granule_id=make.source(tile))
 
-    landed = [make.landing(n, tile, minute=minute) for n, (tile, minute) in enumerate([("TA", 0), ("TB", 0), ("TB", 9)])]
+    landed = [
+        make.landing(n, tile, minute=minute) for n, (tile, minute) in enumerate([("TA", 0), ("TB", 0), ("TB", 9)])
+    ]
     landed += [make.landing(n, "TC", minute=-1, message_id="again") for n in (7, 8)]
-    tables = write_tables(data, landing_messages=landed, ledger_puts=[put(1, "TA", 0), put(2, "TB", -1), put(3, "TB", 2)])
+    tables = write_tables(
+        data, landing_messages=landed, ledger_puts=[put(1, "TA", 0), put(2, "TB", -1), put(3, "TB", 2)]
+    )
     assert values(reconcile.lost_granules(spark, tables), "granule_id", "messages", "known_before") == [
         (make.granule("TB"), 2, True),
         (make.granule("TC"), 1, False),
@@ -151,7 +165,9 @@ def test_a_retry_message_gets_the_first_job_created_from_then_on(spark, data):
     events = [job(name, 0, created, 99, attempt=1) for name, created in [("early", -1), ("c", 5), ("b", 5), ("a", 6)]]
     messages = [make.message(f"m{minute}", minute=minute, attempt=0) for minute in (0, 5, 7)]
     delays = reconcile.requeue_delay(spark, write_tables(data, job_events=events, retry_messages=messages))
-    assert values(delays, "message_id", "job_id", "delay_ms") == [("m0", "b", 300_000), ("m5", "b", 0), ("m7", None, None)]
+    assert values(delays, "message_id", "job_id", "delay_ms") == [
+        ("m0", "b", 300_000), ("m5", "b", 0), ("m7", None, None)
+    ]
 
 
 def test_a_failure_is_routed_if_its_message_is_in_the_right_queue_within_ten_minutes(spark, data):

@@ -191,7 +191,9 @@ def test_a_batch_replays_only_what_each_of_its_own_pairs_needs(spark, tmp_path,
     late, punctual, untouched = ({"granule_id": make.granule(tile)} for tile in ("TA", "TB", "TC"))
     history = [(SUBMITTED, late), (SUCCESS, late), (SUBMITTED, punctual), (SUCCESS, punctual), (AWAITING, untouched)]
     seen = SeenPuts(Folder(spark, out))
-    seen.remember(0, seen.replay(table("old", *(make.put(n, state, **ids) for n, (state, ids) in enumerate(history, 1)))))
+    seen.remember(
+        0, seen.replay(table("old", *(make.put(n, state, **ids) for n, (state, ids) in enumerate(history, 1))))
+    )
     with patch.object(skew, "MAX_BROADCAST_ROWS", broadcast_rows):
         replayed = seen.replay(table("new", make.put(0, AWAITING, **late), make.put(9, SUBMITTED, **punctual)))
     assert values(replayed, "put_id") == [0, 1, 2, 9]
@@ -204,7 +206,9 @@ def test_lookups_follow_a_granule_from_the_stored_ledger_through_the_live_one(sp
     write_tables(data, ledger_objects=stored, lookup_requests=[*requests, {"request_id": 4, "attempt": 0}])
 
     def after(*puts):
-        answers = live_ledger_lookup(spark, write_tables(data, ledger_puts=list(puts)), out, pace=Pace(replay_batches=1))
+        answers = live_ledger_lookup(
+            spark, write_tables(data, ledger_puts=list(puts)), out, pace=Pace(replay_batches=1)
+        )
         return [row[1:] for row in values(answers, "request_id", "answer", "path_state", "job_state", "pair_states")]
 
     failed = '{"jobId": "j1", "container": {"exitCode": 1}, "extra": [1]}'

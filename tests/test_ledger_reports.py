@@ -17,24 +17,33 @@ def history(data, *steps):
 
 def test_only_failures_after_the_last_success_are_open(spark, data):
     wrong_types = '{"jobId": 1, "container": {"exitCode": "1"}, "statusReason": null}'
-    puts = [make.put(0, FAILURE_RETRYABLE), make.put(1, SUCCESS, 1), make.put(2, FAILURE_RETRYABLE, 2, job_info=wrong_types)]
+    puts = [
+        make.put(0, FAILURE_RETRYABLE), make.put(1, SUCCESS, 1), make.put(2, FAILURE_RETRYABLE, 2, job_info=wrong_types)
+    ]
     tables = write_tables(data, ledger_puts=puts)
     assert values(progress.open_failures(spark, tables), "attempt", "job_id", "exit_code", "status_reason") == [
         (2, None, None, "")
     ]
-    assert values(ledger.ledger_as_of(spark, tables, time=make.at(1)), "path_state", "put_id") == [(SUCCESS, 0), (SUCCESS, 1)]
+    assert values(ledger.ledger_as_of(spark, tables, time=make.at(1)), "path_state", "put_id") == [
+        (SUCCESS, 0), (SUCCESS, 1)
+    ]
 
 
 def test_a_submission_is_stale_only_beyond_a_full_day(spark, data):
     puts = [make.put(0, SUCCESS), make.put(1, SUBMITTED, 0, 11 * DAY - 59), make.put(2, SUBMITTED, 1, 11 * DAY)]
-    stale = progress.stale_submitted(spark, write_tables(data, ledger_puts=[*puts, make.put(3, SUBMITTED, 2, 10 * DAY)]))
+    stale = progress.stale_submitted(
+        spark, write_tables(data, ledger_puts=[*puts, make.put(3, SUBMITTED, 2, 10 * DAY)])
+    )
     assert values(stale, "attempt", "age_hours", "outcome_state") == [(0, 24, SUCCESS), (2, 48, None)]
 
 
 def test_progress_by_level_and_the_earliest_of_the_longest_holes(spark, data):
     days = {1: AWAITING, 9: FAILURE_RETRYABLE, 10: SUCCESS, 31: SUBMITTED, 32: FAILURE_NONRETRYABLE}
     puts = [make.put(day, state, granule_id=make.granule(day=day)) for day, state in days.items()]
-    puts += [make.put(50, AWAITING, source_granule_id="other"), make.put(51, SUCCESS, granule_id=make.granule(platform="s30"))]
+    puts += [
+        make.put(50, AWAITING, source_granule_id="other"),
+        make.put(51, SUCCESS, granule_id=make.granule(platform="s30")),
+    ]
     tables = write_tables(data, ledger_puts=puts)
     levels = progress.processing_progress(spark, tables).where("level <> 'day'")
     assert values(levels, "level", "platform", "period", "pairs", "granules", "failed", "success_share") == [
@@ -45,7 +54,8 @@ def test_progress_by_level_and_the_earliest_of_the_longest_holes(spark, data):
         ("platform", "S30", None, 6, 5, 2, 1 / 6),
         ("platform", "s30", None, 1, 1, 0, 1),
     ]
-    assert values(progress.tile_coverage(spark, tables), "platform", "days", "days_done", "longest_hole", "hole_start") == [
+    coverage = progress.tile_coverage(spark, tables)
+    assert values(coverage, "platform", "days", "days_done", "longest_hole", "hole_start") == [
         ("S30", 5, 1, 2, date(2024, 1, 1)),
         ("s30", 1, 1, 0, None),
     ]
@@ -95,7 +105,9 @@ def test_ids_are_parsed_strictly_and_checked_against_both_ancillary_products(spa
     near_miss = make.aux_file(11, product="vj104anc")
     files = [make.aux_file(10, 5), make.aux_file(10, 2, "VNP04ANC"), near_miss, make.aux_file(13, 0)]
     tables = write_tables(
-        data, aux_objects=files, ledger_puts=[make.put(n, AWAITING, granule_id=name) for n, name in enumerate([*ids, None])]
+        data, aux_objects=files, ledger_puts=[
+            make.put(n, AWAITING, granule_id=name) for n, name in enumerate([*ids, None])
+        ]
     )
     assert values(intake.granule_id_parse(spark, tables), "granule_id", "valid", "begin_datetime", "formatted")[3:] == [
         (ids[3], True, datetime(2024, 12, 31, 15, 49, 21, tzinfo=UTC), ids[3]),
@@ -120,7 +132,9 @@ def test_an_unreadable_retry_message_gets_the_first_reason_that_applies(spark, d
     messages = [make.message("a", "[]"), make.message("b", {"ATTEMPT": 1}), make.message("c", {"attempt": "1"})]
     messages += [*[make.message("d", attempt="1")] * 2, make.message("fine", attempt=1)]
     found = requeue.requeue_quarantine(spark, write_tables(data, retry_messages=messages))
-    assert values(found, "message_id", "reason") == list(zip("abcd", ["not_object", "unknown_name", "missing_name", "bad_value"]))
+    assert values(found, "message_id", "reason") == list(
+        zip("abcd", ["not_object", "unknown_name", "missing_name", "bad_value"])
+    )
 
 
 def test_reports_are_compared_by_their_live_keys(spark, data):
@@ -157,7 +171,9 @@ def test_the_audit_tells_faults_from_what_migration_explains(spark, data):
     migrated, tied = make.stored(SUCCESS, minute=5, state=FAILURE_RETRYABLE), make.stored(SUBMITTED, 1, minute=5)
     note = {"key": "logs/attempt=1.json.bak", "last_modified": make.T0}
     tables = write_tables(data, ledger_objects=[*faults.values(), migrated, tied, note])
-    assert values(stored_ledger.ledger_audit(spark, tables), "finding", "key") == [(k, v["key"]) for k, v in faults.items()]
+    assert values(stored_ledger.ledger_audit(spark, tables), "finding", "key") == [
+        (k, v["key"]) for k, v in faults.items()
+    ]
     verdicts = values(stored_ledger.ledger_path_parse(spark, tables), "verdict", "in_place")
     assert verdicts == [("bad_path", None), ("ignored", None), ("record", False)] + [("record", True)] * 6
 
@@ -170,7 +186,8 @@ def test_details_need_a_job_object_with_a_name_and_ignore_wrong_types(spark, dat
         ledger_objects=[make.stored(SUCCESS, n, job_info=job_info) for n, job_info in enumerate(job_infos)],
         lookup_requests=[{"request_id": n, **pair, "attempt": n} for n in range(4)],
     )
-    assert values(stored_ledger.event_details_lookup(spark, tables), "request_id", "tries", "max_tries", "job_state") == [
+    details = stored_ledger.event_details_lookup(spark, tables)
+    assert values(details, "request_id", "tries", "max_tries", "job_state") == [
         (0, None, None, None),
         (1, None, None, None),
         (2, 2, 1, FAILURE_RETRYABLE),

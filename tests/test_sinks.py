@@ -62,11 +62,15 @@ def test_keyed_changes_give_the_same_rows_before_and_after_they_are_folded(spark
 
 def test_a_fold_rewrites_only_the_partitions_that_rows_entered_or_left(spark, folder):
     table, expected = KeyedTable(folder, ["key"], ["part"], snapshot_every=1), {}
-    for number, batch in enumerate([{"a": "still", "b": None, "c": None}, {"b": "new"}, {}, {"d": "last"}, {"e": "last"}]):
+    for number, batch in enumerate(
+        [{"a": "still", "b": None, "c": None}, {"b": "new"}, {}, {"d": "last"}, {"e": "last"}]
+    ):
         table.apply(number, spark.createDataFrame(list(batch.items()), "key string, part string"))
         expected |= batch
         assert values(table.read(), "key", "part") == sorted(expected.items())
-    written = {(int(path.parent.name[1:]), path.name[5:]) for path in Path(folder.path).glob("snapshots/v*/part=[a-z]*")}
+    written = {
+        (int(path.parent.name[1:]), path.name[5:]) for path in Path(folder.path).glob("snapshots/v*/part=[a-z]*")
+    }
     assert written == {(0, "still"), (1, "new"), (3, "last"), (4, "last")}
 
 

@@ -128,7 +128,9 @@ def test_a_repair_files_objects_properly_then_cleans_up_and_is_then_done(spark,
     older_failure, submitted = make.stored("FAILURE_RETRYABLE", minute=1), make.stored("SUBMITTED", minute=4)
     homeless = make.stored("SUCCESS", tile="T.X")
     objects = [success, failure, older_failure, submitted, make.stored("SUBMITTED", 2, minute=5), homeless]
-    requests = values(ledger_repair(spark, write_tables(tmp_path / "a", ledger_objects=objects), out), "key", "source_key")
+    requests = values(
+        ledger_repair(spark, write_tables(tmp_path / "a", ledger_objects=objects), out), "key", "source_key"
+    )
     moves = {make.ledger_key("SUCCESS", 0): failure, make.ledger_key("SUCCESS", 1): success}
     assert dict(requests) == {stored["key"]: None for stored in objects[:4]} | {k: v["key"] for k, v in moves.items()}
     assert values(SnapshotTable(Folder(spark, out) / "repair_requests_quarantine").read(), "key") == [homeless["key"]]
