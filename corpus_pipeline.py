@@ -61,7 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` in `sf_dir`, writing each one's result as Parquet for the next to read.
 
-    A stage's folder appears only when it is complete. Run again with the same `out_dir`, and finished stages are reused.
+    A stage's folder appears only when it is complete. A run into the same `out_dir` reuses the finished stages.
     """
     folder = output_folder(spark, out_dir)
     docs = queries.read_table(spark, sf_dir, "documents")
