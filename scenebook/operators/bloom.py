@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 BITS_PER_KEY = 6
 KEYS_PER_WORD = 4
 
-# The largest filter that is broadcast: 8 MB of bits, for four million keys.
+# The sizes of filters that are broadcast. The largest has 8 MB of bits, for four million keys.
+MIN_BROADCAST_WORDS = 1 << 18
 MAX_BROADCAST_WORDS = 1 << 20
 
 
@@ -54,7 +55,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     The filter is sized for `wanted`. While that is small enough to broadcast, `rows` are not shuffled. Beyond that, a
     semi-join does the work.
     """
-    words = _words_for(wanted, keys)
+    words = max(_words_for(wanted, keys), MIN_BROADCAST_WORDS)
     if words > MAX_BROADCAST_WORDS:
         return rows.join(wanted.select(*keys), list(keys), "left_semi").select(*rows.columns)
     bloom = F.broadcast(_filled(wanted, keys, words))
