@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 
@@ -34,10 +34,10 @@ def _add_flag(parser: argparse.ArgumentParser, name: str, kind: type, default: o
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **how)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scenebook", description="Run one job or report.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(catalog.jobs().items()):
+    for name, job in sorted((jobs or catalog.jobs()).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -62,8 +62,10 @@ def job_arguments(flags: argparse.Namespace) -> dict[str, object]:
     return {parameter.name: value(parameter) for parameter in _parameters(flags.job)}
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    flags = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    flags = build_parser(jobs).parse_args(argv)
     result = flags.job(spark or build_session(), flags.data_dir, **job_arguments(flags))
     if flags.save:
         result.write.parquet(flags.save)
