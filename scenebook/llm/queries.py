@@ -80,7 +80,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A fifth of the documents is `held_out` of training, to judge the model by."""
+    """Each document's predicted language.
+
+    A fifth of the documents is `held_out` of training, to judge the model by. For a null id that is null, and the
+    document is not learned from either.
+    """
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     predicted = language.identify(docs, language.train(docs.where(~held_out)))
@@ -88,9 +92,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, maps_dir: str | None = None) -> DataFrame:
-    """Each document's shard and its place in it. With the `maps_dir` of an earlier run, as little as possible moves.
+    """Each document's shard and its place in it.
 
-    The `law` is that shards are near equal in bytes. The next shard's rows depend on sizes, so `grown_shard` is null.
+    With the `maps_dir` of an earlier run, as little as possible moves. The `law` is that shards are near equal in
+    bytes. Where a row would be with one more shard depends on all the others, so `grown_shard` is null.
     """
     docs = read_table(spark, data_dir, "documents")
     return sharding.shard(docs, output_folder(spark, maps_dir).path, N_SHARDS).select(
@@ -147,3 +152,17 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
     docs, model = read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir)
     return sentence_pieces.encode(docs, model).select("doc_id", "n_tokens", "ids", "lossless")
+
+
+JOBS = (
+    page_texts,
+    document_languages,
+    quality_verdicts,
+    shared_lines,
+    repeated_passages,
+    near_duplicate_groups,
+    benchmark_overlap,
+    piece_ids,
+    token_dataset,
+    balanced_shards,
+)

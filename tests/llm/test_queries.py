@@ -11,16 +11,6 @@ STATEMENTS = {
     queries.benchmark_overlap: statements.BENCHMARK_OVERLAP,
     queries.shared_lines: statements.SHARED_LINES,
 }
-JOBS = [
-    *STATEMENTS,
-    queries.page_texts,
-    queries.piece_ids,
-    queries.quality_verdicts,
-    queries.document_languages,
-    queries.balanced_shards,
-    queries.repeated_passages,
-    queries.token_dataset,
-]
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -44,6 +34,6 @@ def empty_tables(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", queries.JOBS)
 def test_empty_tables_give_no_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
