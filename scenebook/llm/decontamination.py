@@ -75,10 +75,10 @@ def contamination(
     distinct items that match, as sorted strings. A null or empty text, on either side, has no words and matches
     nothing. Repeated items count once. An item with a null id hits words but is not listed.
     """
-    joined, found = attach(docs, document_key(), _hits(docs, items, width, slop, index))
+    counted = docs.withColumn("n_words", F.size(words()).cast("bigint"))
+    joined, found = attach(counted, document_key(), *_hits(docs, items, width, slop, index))
     return joined.withColumns(
         {
-            "n_words": F.size(words()).cast("bigint"),
             "n_hit": F.coalesce(F.col(found)["n_hit"], F.lit(0)),
             "item_ids": F.coalesce(F.col(found)["item_ids"], F.array()),
             "contaminated": F.col(found).isNotNull(),
@@ -90,12 +90,12 @@ def decontaminate(
     docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, slop: int = 0, index: DataFrame | None = None
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that `contamination` does not mark."""
-    joined, found = attach(docs, document_key(), _hits(docs, items, width, slop, index).select("doc", "n_hit"))
+    joined, found = attach(docs, document_key(), *_hits(docs, items, width, slop, index))
     return joined.where(F.col(found).isNull()).drop(found)
 
 
-def _hits(docs: DataFrame, items: DataFrame, width: int, slop: int, index: DataFrame | None) -> DataFrame:
-    """`n_hit` and `item_ids` for each `doc` that has a match."""
+def _hits(docs: DataFrame, items: DataFrame, width: int, slop: int, index: DataFrame | None) -> tuple[DataFrame, bool]:
+    """`n_hit` and `item_ids` for each `doc` that has a match, and whether these are few enough to broadcast."""
 
     def cover(so_far: Column, span: Column) -> Column:
         end = F.greatest(so_far["end"], span["end"])
@@ -105,14 +105,16 @@ def _hits(docs: DataFrame, items: DataFrame, width: int, slop: int, index: DataF
     covered = F.aggregate(spans, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), cover)["n"]
     item_ids = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
     with Scratch(docs.sparkSession) as scratch:
-        phrases = _QuerySide(windows(items, width).distinct(), scratch)
+        phrases = _CountedSide(windows(items, width).distinct(), scratch)
         matches = scratch.stage(_matches(docs, phrases.rows, slop, index, scratch))
         by_doc = phrases.join_to(matches, ["phrase"], "doc").groupBy("doc")
-        return stage_result(by_doc.agg(covered.cast("bigint").alias("n_hit"), item_ids.alias("item_ids")))
+        hits = by_doc.agg(covered.cast("bigint").alias("n_hit"), item_ids.alias("item_ids"))
+        hits, size = Scratch(docs.sparkSession).stage_and_sum(hits, F.size("item_ids") + 1)
+        return hits, size <= MAX_BROADCAST_ROWS
 
 
-class _QuerySide:
-    """A table that grows with the phrases. It is counted, and broadcast if small; if not, hot keys are salted."""
+class _CountedSide:
+    """The side of a join that is usually small. It is broadcast if counting shows that; if not, hot keys are salted."""
 
     def __init__(self, rows: DataFrame, scratch: Scratch):
         self.rows, self._count = scratch.stage_and_sum(rows, F.lit(1))
@@ -125,13 +127,15 @@ class _QuerySide:
 
 def _matches(docs: DataFrame, phrases: DataFrame, slop: int, index: DataFrame | None, scratch: Scratch) -> DataFrame:
     index = scratch.stage(postings(docs)) if index is None else index
-    plans = _QuerySide(_plan_lookups(phrases.select("phrase").distinct(), index, scratch), scratch)
+    plans = _CountedSide(_plan_lookups(phrases.select("phrase").distinct(), index, scratch), scratch)
     places = scratch.stage(_intersect(plans.rows.select("probe").distinct(), index, slop, scratch))
     scratch.release(index)
 
     radius = (plans.rows.agg(F.max(F.size("phrase"))).first()[0] or 0) + 2 * slop
     by_doc = places.groupBy("doc_hash").agg(F.collect_set(F.struct("position", "probe_id")).alias("places"))
-    texts = docs.select(_doc_hash(), document_key().alias("doc"), "text").join(by_doc, "doc_hash")
+    suspects = _CountedSide(places.select("doc_hash").distinct(), scratch)
+    keyed = docs.select(_doc_hash(), document_key().alias("doc"), "text")
+    texts = suspects.join_to(keyed, ["doc_hash"], "doc").join(by_doc, "doc_hash")
     at_places = texts.select("doc", "places", words().alias("words")).select("doc", "words", F.inline("places"))
     origin = F.greatest(F.col("position") - radius, F.lit(0))
     near = F.slice("words", origin + 1, 2 * radius + 1)
@@ -161,8 +165,9 @@ def _plan_lookups(phrases: DataFrame, index: DataFrame, scratch: Scratch) -> Dat
     """
     words_of = phrases.select("phrase", F.posexplode("phrase").alias("offset", "word"))
     terms = scratch.stage(words_of.select("phrase", "offset", F.hash("word").alias("term")))
-    frequencies = _QuerySide(terms.select("term").distinct(), scratch).join_to(index, ["term"]).groupBy("term").count()
-    counted = _QuerySide(frequencies, scratch).join_to(terms, ["term"], "phrase")
+    vocabulary = _CountedSide(terms.select("term").distinct(), scratch)
+    frequencies = vocabulary.join_to(index, ["term"]).groupBy("term").count()
+    counted = _CountedSide(frequencies, scratch).join_to(terms, ["term"], "phrase")
 
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms")
     possible = counted.groupBy("phrase").agg(by_rarity).where(F.size("terms") == F.size("phrase"))
@@ -176,9 +181,9 @@ def _plan_lookups(phrases: DataFrame, index: DataFrame, scratch: Scratch) -> Dat
 
 def _intersect(probes: DataFrame, index: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
     """The `doc_hash` and `position` of each probe's rarest term wherever its other terms are at their distance."""
-    terms = _QuerySide(probes.select(F.explode("probe.term").alias("term")).distinct(), scratch)
+    terms = _CountedSide(probes.select(F.explode("probe.term").alias("term")).distinct(), scratch)
     lists = scratch.stage(terms.join_to(index, ["term"]))
-    places = _QuerySide(probes.withColumn("term", F.col("probe")[0]["term"]), scratch).join_to(lists, ["term"])
+    places = _CountedSide(probes.withColumn("term", F.col("probe")[0]["term"]), scratch).join_to(lists, ["term"])
 
     # Both words may be off by `slop`, in opposite directions.
     widened = lists.select("doc_hash", "term", "position", F.explode(_shifts(2 * slop)).alias("shift"))
