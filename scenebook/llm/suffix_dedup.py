@@ -94,7 +94,7 @@ def _repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
             pieces = cut.where(crowded).select("doc", F.col("start").alias("origin"), "data")
             width = -(-width // SPLIT_WAYS)
         by_doc = reduce(DataFrame.union, spans).groupBy("doc")
-        return stage_result(by_doc.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+        return stage_result(by_doc.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
 def _anchors(data: np.ndarray, repeats: Repeats) -> np.ndarray:
@@ -160,7 +160,7 @@ def _first_copies(segments: DataFrame, repeats: Repeats, scratch: Scratch) -> tu
 
 
 def _with_bytes(segments: DataFrame, pieces: DataFrame, repeats: Repeats) -> DataFrame:
-    """Cut the `data` of each segment from its piece."""
+    """Cut the `data` of each segment from its piece, once even if rows repeat."""
     wanted = F.collect_list(F.struct("key", "variants", "start", "lead", "n_windows")).alias("segments")
 
     def cut(chunk: pa.RecordBatch) -> Fields:
@@ -171,7 +171,8 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame, repeats: Repeats) -> Dat
         ends = starts + fields["n_windows"].to_numpy() - 1 + repeats.min_length
         return {**fields, "doc": chunk["doc"].take(rows), "data": [data[a:b].tobytes() for a, b in zip(starts, ends)]}
 
-    listed = pieces.join(segments.groupBy("doc", "origin").agg(wanted), ["doc", "origin"])
+    piece = ["doc", "origin"]
+    listed = pieces.dropDuplicates(piece).join(segments.groupBy(piece).agg(wanted), piece)
     schema = f"key long, variants long, {DOC}, start int, lead int, n_windows int, data binary"
     return map_chunks(listed, "data", cut, schema, CUT_CHUNK_BYTES)
 

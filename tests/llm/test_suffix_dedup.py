@@ -91,4 +91,5 @@ def test_refining_crowded_keys_changes_nothing(spark, small_slices, repeats):
     passages = [noise(80) for _ in range(4)]
     texts = [noise(40) + random.choice(passages)[random.randrange(9) :] + noise(40) for _ in range(120)]
     docs = list(zip(random.sample(range(-200, 200), len(texts)), texts))
+    docs += docs[:30]
     assert found(spark, docs, repeats) == by_every_window(docs, repeats)
