@@ -135,7 +135,7 @@ def _matches(docs: DataFrame, phrases: DataFrame, slop: int, index: DataFrame |
     by_doc = places.groupBy("doc_hash").agg(F.collect_set(F.struct("position", "probe_id")).alias("places"))
     suspects = _CountedSide(places.select("doc_hash").distinct(), scratch)
     keyed = docs.select(_doc_hash(), document_key().alias("doc"), "text")
-    texts = suspects.join_to(keyed, ["doc_hash"], "doc").join(by_doc, "doc_hash")
+    texts = suspects.join_to(keyed, ["doc_hash"], "doc").join(by_doc.hint("shuffle_hash"), "doc_hash")
     at_places = texts.select("doc", "places", words().alias("words")).select("doc", "words", F.inline("places"))
     origin = F.greatest(F.col("position") - radius, F.lit(0))
     near = F.slice("words", origin + 1, 2 * radius + 1)
