@@ -1,6 +1,7 @@
 """Building blocks that keep tasks even when one key holds a large share of all rows."""
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,22 +35,20 @@ def _hot_key_rows(spark: SparkSession) -> int:
 def _sample_hot_keys(positions: DataFrame) -> list[dict]:
     """The sampled positions of the hot keys, in order.
 
-    The first draw grows with the input, so it stays on the executors. It is counted, and thinned to about `MAX_SAMPLE`
-    rows before anything is gathered.
+    A draw that turns out larger than `MAX_SAMPLE` is broken off, counted on the executors, and thinned to that size.
     """
-    fraction = min(1.0, HOT_KEY_SAMPLES / _hot_key_rows(positions.sparkSession))
-    drawn, size = materialize_and_measure(positions.sample(fraction, seed=0))
-    if size["rows"] < HOT_KEY_SAMPLES:
+    spark = positions.sparkSession
+    fraction = min(1.0, HOT_KEY_SAMPLES / _hot_key_rows(spark))
+    drawn = positions.sample(fraction, seed=0).select("position._key", F.to_json("position", utc.JSON_OPTIONS))
+    if len(sample := drawn.take(MAX_SAMPLE + 1)) > MAX_SAMPLE:
+        drawn, size = materialize_and_measure(drawn)
+        sample = drawn.sample(min(1.0, MAX_SAMPLE / size["rows"]), seed=1).collect()
+
+    counts = Counter(key for key, _ in sample)
+    if not (hot := ",".join(position for key, position in sample if counts[key] >= HOT_KEY_SAMPLES)):
         return []
-    hot = (
-        drawn.sample(min(1.0, MAX_SAMPLE / size["rows"]), seed=1)
-        .repartition(1)
-        .groupBy("position._key")
-        .agg(F.collect_list("position").alias("positions"))
-        .where(F.array_size("positions") >= HOT_KEY_SAMPLES)
-    )
-    in_order = F.sort_array(F.flatten(F.collect_list("positions")))
-    return json.loads(hot.agg(F.to_json(in_order, utc.JSON_OPTIONS)).first()[0])
+    listed = F.from_json(F.lit(f"[{hot}]"), ArrayType(positions.schema["position"].dataType), utc.JSON_OPTIONS)
+    return json.loads(spark.sql("SELECT 1").select(F.to_json(F.sort_array(listed), utc.JSON_OPTIONS)).first()[0])
 
 
 class HotKeys:

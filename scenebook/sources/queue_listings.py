@@ -1,12 +1,14 @@
 """How many more jobs may be submitted, given listings of the queue that lag behind the service's own submissions."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.functions import utc
 from scenebook.operators import admission
+from scenebook.session import run_together
 from scenebook.settings import Settings
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.journal import journal_name
@@ -30,13 +32,17 @@ def free_slots(data_dir: str, out: Folder, settings: Settings) -> int:
     So slots come back with a newer listing, and never by reading one again. The table `queue_jobs` serves until a
     listing is published. It does not say when it was taken, and counts as taken when `out` first saw its content.
     """
-    if published := (out / LISTINGS).names(TAKEN_AT):
-        taken_ms = max(map(int, published))
-        listing = (out / LISTINGS).read(f"{TAKEN_AT}{taken_ms}")
-    else:
+    newest = max(map(int, (out / LISTINGS).names(TAKEN_AT)), default=None)
+    if newest is None:
         listing = read_table(out.spark, data_dir, "queue_jobs")
-        taken_ms = _first_seen_ms(listing, out)
-    return max(0, admission.free_slots(listing, settings) - _submitted_since(taken_ms, out))
+    else:
+        listing = (out / LISTINGS).read(f"{TAKEN_AT}{newest}")
+
+    def used() -> int:
+        return _submitted_since(_first_seen_ms(listing, out) if newest is None else newest, out)
+
+    room, submitted = run_together(out.spark, [partial(admission.free_slots, listing, settings), used])
+    return max(0, room - submitted)
 
 
 def _first_seen_ms(listing: DataFrame, out: Folder) -> int:

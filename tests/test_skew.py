@@ -33,6 +33,14 @@ def test_a_hot_key_is_cut_into_even_consecutive_slices_even_if_its_times_tie(spa
     assert all(earlier["high"] < later["low"] for earlier, later in zip(found, found[1:], strict=False))
 
 
+def test_a_sample_that_would_be_too_large_is_thinned_evenly(spark, small_slices, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SAMPLE", 150)
+    frame = skewed(spark, 30_000)
+    hot = skew.HotKeys(frame, ["key"], ["id"])
+    assert 30 < hot.cut_count < 75
+    assert max(values(frame.where(hot.is_hot()).groupBy(hot.slice_number()).count(), "count")) < 2000
+
+
 def test_the_number_of_slices_is_bounded(spark, small_slices, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 30)
     assert 0 < skew.HotKeys(skewed(spark, 30_000), ["key"], ["id"]).cut_count <= 30
