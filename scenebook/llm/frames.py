@@ -76,12 +76,12 @@ def unpack(rows: DataFrame, packed: str) -> DataFrame:
 def attach(rows: DataFrame, key: Column, results: DataFrame, small: bool = False) -> tuple[DataFrame, str]:
     """Left-join `results`, whose first column is a unique key, as one struct column. Also give that column's name.
 
-    The texts are not shuffled if the caller has found `results` to be `small`.
+    The texts are never sorted for this, and not even shuffled if the caller has found `results` to be `small`.
     """
     key_name, packed = unused_name("_key", rows), unused_name("_result", rows)
     first, *others = results.columns
     answers = results.select(F.col(first).alias(key_name), F.struct(*others).alias(packed))
-    hashed = answers.hint("broadcast") if small else answers
+    hashed = answers.hint("broadcast" if small else "shuffle_hash")
     return rows.withColumn(key_name, key).join(hashed, key_name, "left").drop(key_name), packed
 
 
