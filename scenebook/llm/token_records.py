@@ -9,6 +9,7 @@ Each attempt of a task writes a file under a new name, and only the index says w
 so a lost executor or a stopped job can leave unused files but never a damaged dataset.
 """
 
+import codecs
 import json
 import struct
 import uuid
@@ -21,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,12 @@ MASK_DELTA = 0xA282EAD8
 
 FORMAT_FILE = "format.json"
 WRITTEN = "doc_id long, part int, start long, n_tokens long, file string, offset long, n_bytes long"
-WORDS_PER_CALL = 4096
+
+# Latin, Greek and Cyrillic letters, perhaps after a space.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωА-я]+$"
+# How byte-level vocabularies spell bytes: a visible Latin-1 character as itself, the others in order from U+0100.
+INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_ALPHABET = "".join(chr(256 + INVISIBLE_BYTES.index(b) if b in INVISIBLE_BYTES else b) for b in range(256))
 
 
 class CorruptRecordError(ValueError):
@@ -80,12 +87,14 @@ class TextEncoder:
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
         splitter = settings["pre_tokenizer"] or {}
-        # Under these settings no token reaches from a visible character into the space after it.
+        # Under these settings no token reaches across the cuts of `_word_starts`.
         self._by_word = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
+            and not splitter.get("add_prefix_space")
             and not any(settings.get(step) for step in ("normalizer", "truncation", "padding"))
-            and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+            and not any(set(" .,\n") & set(token["content"]) for token in settings["added_tokens"])
+            and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
         )
         self.vocabulary_size = Tokenizer.from_str(self._definition).get_vocab_size()
         self._cache = WordCache()
@@ -97,21 +106,40 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids that the tokenizer gives each whole text, without added special tokens."""
         if not self._by_word:
-            return self._encode_each(texts)
-        return self._cache.encode(Words.cut(texts, _space_after_visible), self._encode_each)
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        calls = (texts[at : at + WORDS_PER_CALL].to_pylist() for at in range(0, len(texts), WORDS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return pa.array([encoding.ids for encoding in chain.from_iterable(encoded)], pa.list_(pa.int32()))
+            return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
+        return self._cache.encode(Words.cut(texts, _word_starts), self._encode_words)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A plain word would not be split any further, so it goes straight to the tokenizer's model."""
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        plain = pc.match_substring_regex(words, PLAIN_WORD).to_pylist()
+        for word, is_plain in zip(words.cast(pa.binary()).to_numpy(zero_copy_only=False), plain):
+            if is_plain:
+                ids += [token.id for token in tokenize(codecs.charmap_decode(word, "strict", BYTE_ALPHABET)[0])]
+            else:
+                ids += self._ids(word.decode())
+            bounds.append(len(ids))
+        return lists(bounds, pa.array(ids, pa.int32()))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks places where the byte-level splitter cuts whatever lies around them.
+
+    These are a space or line break after a visible character, the letter after such a break, and a period or comma
+    after a letter. Of what is not ASCII only U+00C0 to U+07FF counts as visible, as that range has no white space.
+    """
+    before, two_before = (np.append(np.zeros(shift, np.uint8), data)[: len(data)] for shift in (1, 2))
 
+    def is_letter(values: np.ndarray) -> np.ndarray:
+        return ((values | 0x20) >= ord("a")) & ((values | 0x20) <= ord("z"))
 
-def _space_after_visible(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces after visible ASCII or after U+00C0 to U+07FF, a range that holds no white space."""
-    after_visible = np.zeros(len(data), bool)
-    after_visible[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    after_visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return after_visible & (data == 0x20)
+    after_visible = (before > 0x20) & (before < 0x7F) | (two_before >= 0xC3) & (two_before <= 0xDF)
+    starts = after_visible & ((data == ord(" ")) | (data == ord("\n")))
+    starts[1:] |= starts[:-1] & ((before == ord("\n")) & is_letter(data))[1:]
+    return starts | is_letter(before) & ((data == ord(".")) | (data == ord(",")))
 
 
 def _record_files(dataset: Folder) -> fs.FileSystem:
