@@ -33,6 +33,8 @@ from scenebook.sinks.scratch import Scratch, stage_result
 POSTING_COST = 32
 # Beyond this size a set has too many pairs to be worth costing.
 MAX_LIGHT_SIZE = 256
+# The work in a tile can grow with the square of its sets, however small they are.
+MAX_BLOCK_SETS = 1024
 
 LINKS = "a long, b long, n_shared long"
 
@@ -115,7 +117,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = sets.drop("tokens").join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
         nodes, count = scratch.stage_and_sum(nodes, F.lit(1))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))
-        firsts = nodes.groupBy("component").agg(first["doc_id"].alias("least_id"), first["digest"].alias("first_digest"))
+        firsts = nodes.groupBy("component").agg(
+            first["doc_id"].alias("least_id"), first["digest"].alias("first_digest")
+        )
         found = lookup_join(nodes, firsts, ["component"], "node", row_count=count)
         return stage_result(found.select("digest", "size", "least_id", "first_digest"))
 
@@ -192,7 +196,7 @@ def _postings(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     )
     listed = lookup_join(postings, lists.where("length > 1"), ["signature"], "node", "inner", count)
     live = listed.where("reach >= least_size AND size <= most_reach")
-    return scratch.stage(live.select("signature", "node", "reach", "pivot", "rank"))
+    return scratch.stage(live.select("signature", "node", "size", "reach", "pivot", "rank"))
 
 
 def _leaders(postings: DataFrame, scratch: Scratch) -> DataFrame:
@@ -224,26 +228,28 @@ def _scan(
         (F.min("label") != F.max("label")).alias("mixed"), F.max_by("leader", "rank").alias("camp")
     )
     unsettled = lookup_join(labelled, scratch.stage(lists.where("mixed")), ["signature"], "node", "inner", count)
-    by_set = unsettled.groupBy("camp", "node", "label").agg(
-        F.collect_list(F.struct("signature", "reach")).alias("entries")
-    )
-    linkable = sets.where(F.size("tokens") > 0).select("node", "size", "tokens")
-    members, count = scratch.stage_and_sum(by_set.join(linkable, "node"), F.lit(1))
+    entries = F.collect_list(F.struct("signature", "reach")).alias("entries")
+    members, count = scratch.stage_and_sum(unsettled.groupBy("camp", "node", "size", "label").agg(entries), F.lit(1))
 
     loose = F.col("label") != F.col("camp")
 
     def blocks_for(wanted: Column) -> Column:
-        return F.ceil(F.sum(F.when(wanted, F.least("size", F.lit(similarity.block_tokens)))) / similarity.block_tokens)
+        share = F.greatest(F.col("size") / similarity.block_tokens, F.lit(1 / MAX_BLOCK_SETS))
+        return F.ceil(F.sum(F.when(wanted, F.least(share, F.lit(1.0)))))
 
     camps = members.groupBy("camp").agg(blocks_for(loose).alias("n_loose"), blocks_for(~loose).alias("n_own")).fillna(0)
     draw, n_loose, n_own = F.xxhash64("node"), F.col("n_loose"), F.col("n_own")
     dealt = lookup_join(members, camps, ["camp"], "node", "inner", count).select(
         *members.columns,
         F.when(loose, F.pmod(draw, n_loose)).otherwise(n_loose + F.pmod(draw, n_own)).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_loose + F.when(loose, n_own).otherwise(0) - 1)).alias("partner"),
+        (n_loose + F.when(loose, n_own).otherwise(0)).alias("n_partners"),
+    )
+    loaded = dealt.join(sets.where(F.size("tokens") > 0).select("node", "tokens"), "node")
+    tiles = loaded.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).withColumns(
+        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )
-    tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return tiles.groupBy("camp", "low", "high").applyInArrow(lambda tile: _links(tile, similarity, every_link), LINKS)
+    by_tile = tiles.repartition("camp", "low", "high").groupBy("camp", "low", "high")
+    return by_tile.applyInArrow(lambda tile: _links(tile, similarity, every_link), LINKS)
 
 
 def _links(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
@@ -281,7 +287,7 @@ def _links(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table
             linked = similarity.links(shared, sizes[row], sizes[tried])
             for other, n_shared in zip(tried[linked], shared[linked]):
                 if groups[other] != groups[row]:
-                    found.append((nodes[row], nodes[other], n_shared))
+                    found.append((*sorted(nodes[[row, other]]), n_shared))
                     if not every_link:
                         groups[groups == groups[other]] = groups[row]
         marked[own_codes] = False
