@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import islice
 
 # Elements of HTML: those that do not break the text, that have no end tag, and that show no text to a reader.
 INLINE = frozenset(
@@ -38,6 +40,13 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 STOCK_PHRASE = re.compile(r"©|rights reserved|cookies|privacy policy|subscribe|sign (in|up)|advertisement|read more")
 
+# In the search for the article: what prose counts in clutter and under a headline, how many characters an `article`
+# tag is worth, and how far the search climbs.
+CLUTTER_WEIGHT = 0.02
+HEADLINE_WEIGHT = 5
+ARTICLE_TAG_CHARS = 200
+MAX_WIDENINGS = 4
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -56,6 +65,10 @@ class Element:
     opened_at: int = 0
     closed_at: float = float("inf")
 
+    def holds(self, place: int) -> bool:
+        """Whether the page's block number `place` lies in this element."""
+        return self.opened_at <= place < self.closed_at
+
 
 @dataclass(slots=True)
 class Block:
@@ -157,22 +170,78 @@ def is_plain(element: Element) -> bool:
     return element.roles in ((), (CONTENT,))
 
 
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block, the names of its features: its ancestors, its own text, and where it lies in the page."""
-    prose = Counter()
-    for block in blocks:
-        prose[block.element.box] += len(block.text) * (1 - block.link_share) * (1 if is_plain(block.element) else 0.1)
-    richest = max(prose, key=prose.get, default=None)
+def boxes_around(element: Element) -> Iterator[Element]:
+    """The element's box and those around it, nearest first."""
+    while element:
+        yield element.box
+        element = element.box.parent
+
+
+def article_box(blocks: list[Block]) -> Element:
+    """Where the article most likely is: the box with most prose, widened to a near one that marks or heads it."""
+
+    def is_group(box: Element) -> bool:
+        """A nameless box around a single block is just a paragraph."""
+        several = min(box.closed_at, len(blocks)) - box.opened_at > 1
+        return several or not box.parent or box.tag == "article" or box.roles != box.parent.roles
+
+    prose, with_headline, led_by_heading = Counter(), set(), set()
+    for place, block in enumerate(blocks):
+        group = next(filter(is_group, boxes_around(block.element)))
+        prose[group] += len(block.text) * (1 - block.link_share) * (1 if is_plain(block.element) else CLUTTER_WEIGHT)
+        if block.element.block_tag == "h1" and group.tag != "body":
+            with_headline.add(group)
+        if block.element.block_tag in HEADINGS and place == group.opened_at:
+            led_by_heading.add(group)
+
+    def evidence(box: Element) -> tuple[bool, ...]:
+        begins_content = box.roles[-1:] == (CONTENT,) and CONTENT not in box.parent.roles
+        return box.tag == "article", box in with_headline, box in led_by_heading, begins_content
+
+    def richness(box: Element) -> float:
+        chars = prose[box] + ARTICLE_TAG_CHARS * (box.tag == "article" and is_plain(box))
+        return chars * (HEADLINE_WEIGHT if box in with_headline else 1)
+
+    return max(islice(boxes_around(max(prose, key=richness)), MAX_WIDENINGS + 1), key=evidence)
+
+
+def _own_roles(blocks: list[Block], article: Element) -> list[list[str]]:
+    """Each block's roles, less those of mere wrappers: around all of the page, or around a headed article."""
     marked = any(CONTENT in block.element.roles for block in blocks)
-    # A role around all of the page, such as that of a form, tells nothing about its parts.
     everywhere = set(ROLE_WORDS).intersection(*(block.element.roles for block in blocks)) if marked else set()
     everywhere.discard(CONTENT)
+    headed = any(block.element.block_tag == "h1" and article.holds(place) for place, block in enumerate(blocks))
+    outer = article.roles[:-1] if headed and article.roles[-1:] == (CONTENT,) else ()
+
+    def own(place: int, roles: tuple[str, ...]) -> list[str]:
+        inner = roles[len(outer) :] if article.holds(place) and roles[: len(outer)] == outer else roles
+        return [role for role in inner if role not in everywhere]
+
+    return [own(place, block.element.roles) for place, block in enumerate(blocks)]
+
+
+def marked_blocks(blocks: list[Block]) -> list[Block]:
+    """The article's blocks as far as the page itself marks them, with `article` or `main`."""
+    if not blocks:
+        return []
+    article = article_box(blocks)
+    mark = next((box for box in boxes_around(article) if box.tag in ("article", "main")), None)
+    with_roles = enumerate(zip(blocks, _own_roles(blocks, article)))
+    return [block for place, (block, roles) in with_roles if mark and mark.holds(place) and roles == [CONTENT]]
+
+
+def block_features(blocks: list[Block]) -> list[list[str]]:
+    """For each block, the names of its features: its ancestors, its own text, and where it lies in the page."""
+    if not blocks:
+        return []
+    article = article_box(blocks)
+    own_roles = _own_roles(blocks, article)
+    marked = CONTENT in article.roles
 
     def features(place: int, block: Block) -> list[str]:
-        element, text = block.element, block.text
-        roles = [role for role in element.roles if role not in everywhere]
+        element, text, roles = block.element, block.text, own_roles[place]
         kind = "h" if element.block_tag in HEADINGS else element.block_tag
-        side = "before" if place < richest.opened_at else "within" if place < richest.closed_at else "after"
+        side = "within" if article.holds(place) else "before" if place < article.opened_at else "after"
         setting = "aside" if set(roles) - {CONTENT} else CONTENT if roles else "outside" if marked else "unmarked"
         own_text = [
             f"words={min(text.count(' ') + 1, 128).bit_length()}",
@@ -184,6 +253,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         ]
         return [
             f"setting={setting}",
+            f"side={side}",
             f"tag={element.block_tag}",
             f"nearest={roles[-1] if roles else None}",
             *(f"in={tag}" for tag in element.tags - INLINE - {"html", "body", "form"}),

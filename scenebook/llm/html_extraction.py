@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scenebook.llm.crf import ChainCRF, Labelled
 from scenebook.llm.frames import Fields, annotate, map_chunks, share, whole_text
-from scenebook.llm.html_blocks import block_features, is_plain, leaf_blocks
+from scenebook.llm.html_blocks import block_features, leaf_blocks, marked_blocks
 from scenebook.llm.html_layouts import layout_pages
 
 MAX_TRAINING_PAGES = 500
@@ -27,8 +27,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     """The pages that mark their `main_text` themselves, with `article` or `main`, for want of labels made by hand."""
 
     def marked(html: str) -> str:
-        blocks = (block for block in leaf_blocks(html) if block.element.tags & {"article", "main"})
-        return "\n".join(block.text for block in blocks if is_plain(block.element))
+        return "\n".join(block.text for block in marked_blocks(leaf_blocks(html)))
 
     def label(htmls: pa.Array) -> Fields:
         return {"main_text": [marked(html) for html in htmls.to_pylist()]}

@@ -1,7 +1,8 @@
 """Labelled pages in the common layouts of the web, filled with made-up words.
 
 A crawl's own labelled pages may all share a few templates. Training on these as well teaches the extractor the others:
-semantic tags, named `div`s and bare `div`s, with adverts inside the article and comments that outweigh it.
+semantic tags, named `div`s, bare `div`s and table cells, with adverts inside the article, unnamed teasers beside it
+and comments that outweigh it.
 """
 
 from random import Random
@@ -16,6 +17,8 @@ class _Page:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._style = STYLES[seed % len(STYLES)]
+        self._bare_box = self._random.choice(["<div>{}</div>"] * 3 + ["<table><tr><td>{}</td></tr></table>"])
+        self._paragraph = self._random.choice(["p"] * 5 + ["div"])
         self.main_lines: list[str] = []
 
     def _words(self, least: int, most: int) -> str:
@@ -30,7 +33,7 @@ class _Page:
 
     def _box(self, role: str, inner: str) -> str:
         if self._style == "bare":
-            return f"<div>{inner}</div>"
+            return self._bare_box.format(inner)
         if self._style == "semantic" and role == CONTENT:
             return self._random.choice(["<article>{}</article>", "<main>{}</main>"]).format(inner)
         if self._style == "semantic" and role in SEMANTIC_TAGS:
@@ -77,7 +80,7 @@ class _Page:
                 return self._main(self._random.choice(["blockquote", "pre", "div"]), self._prose())
             case "section" if self._style != "bare":
                 return f"<section>{self._passage()}{self._passage()}</section>"
-        return self._main("p", self._prose())
+        return self._main(self._paragraph, self._prose())
 
     def _article(self) -> str:
         title = self._main("h1", self._words(1, 14))
@@ -87,13 +90,26 @@ class _Page:
         body = "".join(self._passage() + self._perhaps(*inserts, chance=0.03) for _ in self._some(1, 12))
         return self._box(CONTENT, title + body + self._perhaps("menu", "footer", "comments", chance=0.2))
 
+    def _neighbour(self) -> str:
+        """Comments, teasers, a note or a menu beside the article, which nothing but their place gives away."""
+        heading = f"<h3>{self._words(1, 3)}</h3>"
+        entry = self._random.choice(["<div><b>{}</b><p>{}</p></div>", "<article><h3><a>{}</a></h3><p>{}</p></article>"])
+        entries = "".join(entry.format(self._words(1, 4), f"{self._words(4, 40)}.") for _ in self._some(1, 4))
+        menu = " ".join(f'<a href="/">{self._words(1, 2)}</a>' for _ in self._some(2, 6))
+        note = f"<p>{self._words(4, 40)}.</p>"
+        inner = self._random.choice([entries, heading + entries, note, heading + note, menu])
+        return self._random.choice([self._bare_box, "<section>{}</section>", "", "", ""]).format(inner)
+
     def html(self) -> str:
         def unnamed() -> str:
             stray = self._random.choice(["<div>{}</div>", "<p>{}</p>", "<div><p>{}</p></div>"]).format(self._prose())
             return stray if self._style != "bare" and self._random.random() < 0.3 else ""
 
         above = self._perhaps("notice", "header", "menu", "advert") + unnamed()
-        middle = self._perhaps("sidebar", chance=0.2) + self._article() + self._perhaps("comments", "sidebar")
+        column = self._neighbour() + self._article() + self._neighbour()
+        if self._random.random() < 0.4:
+            column = f"<main>{column}</main>" if self._style == "semantic" else self._box(CONTENT, column)
+        middle = self._perhaps("sidebar", chance=0.2) + column + self._perhaps("comments", "sidebar")
         below = self._perhaps("form", chance=0.3) + unnamed() + self._perhaps("footer", chance=0.8)
         return f"<html><body>{above}{self._random.choice(['{}', '<div>{}</div>']).format(middle)}{below}</body></html>"
 

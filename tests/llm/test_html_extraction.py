@@ -9,7 +9,7 @@ import pytest
 
 from scenebook.llm import html_extraction, queries
 from scenebook.llm.crf import ChainCRF, marginals
-from scenebook.llm.html_blocks import leaf_blocks
+from scenebook.llm.html_blocks import leaf_blocks, marked_blocks
 from scenebook.llm.html_layouts import layout_pages
 from tests.llm import corpus
 from tests.support import rows, values
@@ -77,6 +77,36 @@ def test_the_article_is_found_in_layouts_written_by_hand(model, page):
     assert html_extraction.main_text(page, model) == f"Title\n{ONE}\nMore\n{TWO}"
 
 
+STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
+NOTE = f"<h3>Note</h3><p>{corpus.prose(3, 30)}</p>"
+MARKED_STORIES = {
+    "comments in main": f"<main><article>{STORY}</article><section>{NOTE}</section></main>",
+    "wrapper named sidebar": f'{MENU}<div class="sidebar-wrap"><article>{STORY}</article><aside>{NOTE}</aside></div>',
+    "wrapper named content": f'<div id="content">{MENU}<article>{STORY}</article><div>{NOTE}</div></div>',
+    "teasers": f"<article>{STORY}</article><div><article>{NOTE}</article><article>{NOTE}</article></div>",
+}
+UNMARKED_STORIES = {
+    "sidebar": f"<div>{MENU}</div><div><div>{NOTE}</div><div>{STORY}</div></div>",
+    "table": f"<table><tr><td>{MENU}<tr><td>{NOTE}<td>{STORY}<tr><td>© Daily</table>",
+    "divs as paragraphs": f"<div>{MENU}</div><div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div></div><div>Daily</div>",
+}
+
+
+@pytest.mark.parametrize("layout", MARKED_STORIES | UNMARKED_STORIES)
+def test_unnamed_neighbours_go_and_misleading_wrappers_hide_nothing(model, layout):
+    assert html_extraction.main_text((MARKED_STORIES | UNMARKED_STORIES)[layout], model) == f"Title\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize("layout", MARKED_STORIES)
+def test_markup_labels_only_the_article_itself(layout):
+    assert [block.text for block in marked_blocks(leaf_blocks(MARKED_STORIES[layout]))] == ["Title", ONE, TWO]
+
+
+def test_an_article_of_one_word_is_not_outweighed_by_its_comments(model):
+    page = f'<nav>{MENU}</nav><article><p>Hi</p></article><div class="comments"><p>{ONE}<p>{TWO}</div>'
+    assert html_extraction.main_text(page, model) == "Hi"
+
+
 def test_held_out_layouts_are_extracted_exactly(model):
     exact = [html_extraction.main_text(page, model) == text for page, text in layout_pages(range(1000, 1300))]
     assert np.mean(exact) > 0.95
