@@ -7,6 +7,7 @@ An index keeps three tables. Every insertion or deletion publishes, as one new v
 - `filters`: for each shard of the lines, a cuckoo filter of those that are in enough documents to be dropped.
 
 Cleaning asks the filters first, which spares almost all other lines the shuffle. The counts have the last word.
+Compacting publishes the three tables whole, so that the cost of reading them follows the corpus and not its history.
 """
 
 import json
@@ -28,6 +29,7 @@ from scenebook.sinks.scratch import Scratch, stage_result, write_table
 WHITE_SPACE = " \t\n\v\f\r"
 MAX_BROADCAST_BYTES = 64 << 20
 RULES_FILE = "rules.json"
+COMPACTED_MARK = "_compacted"
 
 TABLES = {
     "references": "line binary, doc_id long, change int",
@@ -94,6 +96,14 @@ class LineIndex:
             )
             self._record(counts.where(F.col("n_docs") < F.col("n_docs_before")), draft)
 
+    def compact(self) -> None:
+        """Publish the unchanged index as a version that needs no earlier one. Those stay, for readers of the past."""
+        with self._folder.drafting_next_version() as draft:
+            write_table(self.references().withColumn("change", F.lit(1)), f"{draft.path}/references")
+            write_table(self.counts(), f"{draft.path}/counts")
+            write_table(self.filters(), f"{draft.path}/filters")
+            draft.write_text(COMPACTED_MARK, "")
+
     def references(self) -> DataFrame:
         """Each `line` digest with each `doc_id` that holds it."""
         balance = self._history("references").groupBy("line", "doc_id").agg(F.sum("change").alias("change"))
@@ -157,7 +167,10 @@ class LineIndex:
         return F.pmod(F.hash("line"), F.lit(self._rules.n_shards)).alias("shard")
 
     def _versions(self, up_to: int | None) -> range:
-        return range((self._folder.latest_version() if up_to is None else up_to) + 1)
+        """The versions that make up `up_to` or the latest: those from the last compacted one on."""
+        last = self._folder.latest_version() if up_to is None else up_to
+        compacted = (n for n in range(last, 0, -1) if self._folder.has(f"{Folder.version_name(n)}/{COMPACTED_MARK}"))
+        return range(next(compacted, 0), last + 1)
 
     def _history(self, table: str, up_to: int | None = None) -> DataFrame:
         """The rows of all versions of a table. Their `origin` sorts by version."""

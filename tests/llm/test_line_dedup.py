@@ -93,3 +93,17 @@ def test_insertions_and_deletions_give_what_a_new_index_would_and_can_be_undone(
 
     with pytest.raises(ValueError, match="was built with"):
         LineIndex(spark, out)
+
+
+def test_a_compacted_index_reads_no_earlier_version_and_can_still_be_changed(spark, out):
+    rules = LineRules(min_chars=5, min_docs=3, n_shards=2)
+    docs = [(n, f"in all of them\nin half: {n % 2}") for n in range(7)]
+    index = LineIndex(spark, out, rules)
+    index.insert(corpus.frame(spark, docs))
+    index.delete(corpus.frame(spark, docs[6:]))
+    index.compact()
+    assert all("/v0000000002/" in file for file in index.references().inputFiles() + index.counts().inputFiles())
+
+    index.delete(corpus.frame(spark, docs[5:6]))
+    assert cleaned(spark, index, docs[:5]) == from_scratch(docs[:5], rules)
+    assert values(index.counts(version=0), "n_docs") == [3, 4, 7]
