@@ -101,9 +101,8 @@ ODD_ROWS = [
 def test_null_and_repeated_ids_very_long_texts_and_the_exact_threshold(spark):
     found = rows(jaccard.components(corpus.with_clashing_columns(corpus.frame(spark, ODD_ROWS), "component_id")))
     expected = [(*doc, component) for doc, component in zip(ODD_ROWS, [7, 7, 7, 7, 7, None, 1, 1, 2, 3, 3, 8, 8])]
-    assert corpus.by_document(
-        (r["doc_id"], r["text"], r["component_id"]) for r in found
-    ) == corpus.by_document(expected)
+    results = [(row["doc_id"], row["text"], row["component_id"]) for row in found]
+    assert corpus.by_document(results) == corpus.by_document(expected)
     corpus.assert_passed_through(found[0])
 
 

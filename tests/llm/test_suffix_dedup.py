@@ -27,9 +27,8 @@ def test_previous_factors_are_the_longest_earlier_matches(text, min_length):
 
 
 def test_induced_orders_are_sorted_and_know_their_common_prefixes():
-    matrix, groups = np.random.default_rng(1).integers(
-        3, size=(200, 9), dtype=np.uint8
-    ), np.repeat([1, 2, 5], [99, 1, 100])
+    matrix = np.random.default_rng(1).integers(3, size=(200, 9), dtype=np.uint8)
+    groups = np.repeat([1, 2, 5], [99, 1, 100])
     for column, (order, shared) in zip(range(5, -1, -1), suffix_arrays(matrix, groups, 5), strict=True):
         suffixes = [[groups[row], *matrix[row, column:]] for row in order]
         assert suffixes == sorted(suffixes)

@@ -32,9 +32,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
 
 def test_any_flipped_bit_or_missing_byte_of_a_record_is_noticed():
     record = token_records.frame(b"payload")
-    assert [
-        bytes(payload) for payload in token_records.payloads(record + token_records.frame(b""))
-    ] == [b"payload", b""]
+    assert list(map(bytes, token_records.payloads(record + token_records.frame(b"")))) == [b"payload", b""]
     for at in range(len(record)):
         # These records are corrupted on purpose.
         for damaged in (record[:at] + bytes([record[at] ^ 1]) + record[at + 1 :], record[: at or -1]):
