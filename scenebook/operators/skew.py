@@ -1,7 +1,7 @@
 """Building blocks that keep tasks even when one key holds a large share of all rows."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,6 +77,17 @@ class HotKeys:
     def is_hot(self) -> Column:
         return self.key_hash.isin(sorted({cut["_key"] for cut in self._cuts}))
 
+    def salt_count(self) -> Column:
+        """How many ways to spread the row's key: 1 unless it is hot, and else in step with its size.
+
+        The counts are powers of two, so a few set lookups tell them however many keys are hot.
+        """
+        by_count = defaultdict(list)
+        for key, cuts in Counter(cut["_key"] for cut in self._cuts).items():
+            by_count[min(2 << cuts.bit_length(), MAX_SALTS)].append(key)
+        counts = (F.when(self.key_hash.isin(keys), count) for count, keys in by_count.items())
+        return F.coalesce(*counts, F.lit(1)).cast("bigint")
+
     def slice_number(self) -> Column:
         """A number that never falls along a key's order: the count of cuts up to the row, found by bisection."""
         cuts = F.from_json(F.lit(json.dumps(self._cuts)), self._cuts_type, utc.JSON_OPTIONS)
@@ -119,8 +130,7 @@ def lookup_join(
     hot = HotKeys(rows, keys, row_count=row_count)
     if not hot:
         return rows.join(answers, list(keys), how)
-    salt = unused_name("_salt", rows, answers)
-    salts = F.when(hot.is_hot(), min(hot.cut_count + 1, MAX_SALTS)).otherwise(1).cast("bigint")
+    salt, salts = unused_name("_salt", rows, answers), hot.salt_count()
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))
     repeated = answers.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, salt], how).drop(salt)

@@ -8,9 +8,8 @@ from tests.support import values
 
 def test_trace_to_roots_follows_long_chains_and_wide_fans(spark):
     random = Random(1)
-    parents = {node: node - 1 for node in range(1, 400)} | {
-        node: random.choice([5, 399, 1000]) for node in range(400, 600)
-    }
+    parents = {node: node - 1 for node in range(1, 400)}
+    parents |= {node: random.choice([5, 399, 1000]) for node in range(400, 600)}
     edges = spark.createDataFrame(
         [(node, parent, node) for node, parent in parents.items()], "node int, parent int, weight bigint"
     )

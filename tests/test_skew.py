@@ -59,12 +59,8 @@ def test_scan_matches_a_walk_through_each_history(spark, any_slices):
     ]
     frame = spark.createDataFrame(data, "key string, time int, turn int, value int")
     value = F.col("value")
-    scanned = Timeline(frame, ["key"], ["time", "turn"]).scan(
-        frame, before={
-            "previous": nearest(value),
-            "sum": total(value),
-        }, after={"next": nearest(value), "max": greatest(value)}
-    )
+    before, after = {"previous": nearest(value), "sum": total(value)}, {"next": nearest(value), "max": greatest(value)}
+    scanned = Timeline(frame, ["key"], ["time", "turn"]).scan(frame, before=before, after=after)
 
     found = rows(scanned)
     assert len(found) == len(data)
@@ -113,6 +109,14 @@ def test_lookup_join_salts_a_hot_key_and_keeps_every_row_once(spark, small_slice
     assert values(joined, "id", "answer") == values(frame.join(answers, "key", "left"), "id", "answer")
 
 
+def test_each_hot_key_is_spread_in_step_with_its_own_size(spark):
+    frame = spark.range(0, 100_000, 1, 8).selectExpr("if(id < 50000, -1, if(id < 53000, -2, id)) AS key")
+    with with_options(spark, {skew.HOT_KEY_ROWS: "1000"}):
+        hot = skew.HotKeys(frame, ["key"])
+    salts = dict(spark.range(-2, 1).toDF("key").select("key", hot.salt_count()).collect())
+    assert salts[0] == 1 < salts[-2] <= salts[-1] // 8
+
+
 def test_first_per_thins_out_each_key_before_the_shuffle(spark):
     plan = physical_plan(skew.first_per(skewed(spark, 100), ["key"], ["id"]))
     assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
