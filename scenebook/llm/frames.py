@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from scenebook.functions.columns import unused_name
 from scenebook.llm.batches import CHUNK_BYTES, chunk_slices
 
+WHITE_SPACE = r"\x20\x09-\x0D"
+
 Batches = Iterator[pa.RecordBatch]
 Fields = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -35,6 +37,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
 
 
+def word_count(text: Column) -> Column:
+    """The number of runs of anything but ASCII white space; 0 for a null text."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
+
+
 def document_key() -> Column:
     """Identifies a document even where ids are null or repeat, and sorts by id."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

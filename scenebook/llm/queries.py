@@ -1,7 +1,7 @@
 """Each corpus operator as a job over a data folder, with the settings used in production.
 
-The folder holds `documents`, `benchmark` and `pages` as `<name>.parquet`. Where an operator rewrites texts, its job
-reports their digests, by which two runs can be compared cheaply.
+The folder holds the tables of `SCHEMAS` as `<name>.parquet`. Where an operator rewrites texts, its job reports their
+digests, by which two runs can be compared cheaply.
 """
 
 import os
@@ -16,11 +16,14 @@ from scenebook.llm import (
     jaccard,
     language,
     line_dedup,
+    mixing,
+    prefix_trie,
     quality,
     sentence_pieces,
     sharding,
     suffix_dedup,
     token_records,
+    whitening,
 )
 from scenebook.sinks.folders import output_folder
 from scenebook.sinks.scratch import Scratch
@@ -30,6 +33,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -154,6 +159,35 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     return sentence_pieces.encode(docs, model).select("doc_id", "n_tokens", "ids", "lossless")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, max_components: int = 32) -> DataFrame:
+    """Each embedding in the leading principal components of all, scaled to variance 1; null if it is not usable."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors, max_components)).select("vec_id", "whitened")
+
+
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    weights: tuple[float, ...] = (5, 2, 1),
+    recipe: mixing.Recipe = mixing.Recipe(),
+) -> DataFrame:
+    """How many words a mix takes of each document, if the sources in order of their names have `weights`, repeating.
+
+    With `out_dir`, the mix itself is written there, one folder per shard.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    mix = mixing.mix(docs, mixing.repeating_weights(docs, weights), recipe)
+    if out_dir:
+        mix.write_shards(docs, out_dir)
+    return mix.usage().select("doc_id", "size", "source_size", "target", "taken")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct beginnings of the conversations, and how many words a cache of each would save."""
+    return prefix_trie.build(prefix_trie.steps(read_table(spark, data_dir, "conversations"))).report()
+
+
 JOBS = (
     page_texts,
     document_languages,
@@ -165,4 +199,7 @@ JOBS = (
     piece_ids,
     token_dataset,
     balanced_shards,
+    source_mix,
+    whitened_embeddings,
+    conversation_prefixes,
 )
