@@ -24,17 +24,26 @@ def aware(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def micros(moment: datetime) -> int:
+    return (aware(moment) - EPOCH) // MICROSECOND
+
+
 def instant(moment: datetime) -> Column:
-    return F.timestamp_micros(F.lit((aware(moment) - EPOCH) // MICROSECOND))
+    return F.timestamp_micros(F.lit(micros(moment)))
+
+
+def is_before(time: str, limit: datetime | None) -> Column:
+    """Whether a time lies before `limit`; always true without one."""
+    return F.lit(True) if limit is None else F.col(time) < instant(limit)
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + by // MICROSECOND)
 
 
-def _whole(unit: timedelta, micros: Column) -> Column:
+def _whole(unit: timedelta, microseconds: Column) -> Column:
     size = F.lit(unit // MICROSECOND)
-    return F.call_function("div", micros - F.pmod(micros, size), size)
+    return F.call_function("div", microseconds - F.pmod(microseconds, size), size)
 
 
 def elapsed(unit: timedelta, start: Column | str, end: Column | str) -> Column:
@@ -55,6 +64,10 @@ def day(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(DAY, time).cast("int"))
 
 
+def month(time: Column | str) -> Column:
+    return F.trunc(day(time), "month")
+
+
 def at_clock(date: Column, hhmmss: Column) -> Column:
     """The instant of `date` at a time of day written as HHMMSS."""
     hour, minute, second = (F.substring(hhmmss, start, 2).try_cast("int") for start in (1, 3, 5))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scenebook.functions import granule_events
 from scenebook.operators import ancillary
-from scenebook.session import materialize
+from scenebook.session import materialize_and_measure
 from scenebook.settings import Settings
 from scenebook.states import ACTIVE_STATUSES, AWAITING, DEFERRED, PAIR, SUBMITTED
 
@@ -26,23 +26,29 @@ def queue_capacity(jobs: DataFrame, own_queue: str, thresholds: Sequence[int]) -
     return limits.withColumns({"below": room > 0, "free_slots": F.greatest(room, F.lit(0))})
 
 
-def free_slots(jobs: DataFrame, settings: Settings) -> int:
-    """How many more jobs the service's queue may take."""
-    active = jobs.where((F.col("job_queue") == settings.job_queue) & _is_active()).count()
-    return max(0, settings.max_active_jobs - active)
+def takes_a_slot(settings: Settings) -> Column:
+    """Whether a listed job counts against the cap of the service's queue."""
+    return (F.col("job_queue") == settings.job_queue) & _is_active()
 
 
-def decide(granules: DataFrame, aux_listing: DataFrame, order: Sequence[str], slots: int) -> DataFrame:
-    """Add `available`, `decision` and `job_name`.
+def check(granules: DataFrame, aux_listing: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with whether their ancillary data is `available`, and for how many it is."""
+    checked = ancillary.with_availability(granules, aux_listing).select(*granules.columns, "available")
+    candidates, counts = materialize_and_measure(checked, ready=F.count_if("available"))
+    return candidates, counts["ready"]
 
-    Of the rows whose ancillary data is available, the first `slots` by the unique `order` are SUBMITTED and the
-    others DEFERRED. The rest are AWAITING, and rows that name no granule get no decision. Nothing is ranked: a top-k
-    finds the last row that gets a slot, and each row compares itself with that one.
+
+def decide(candidates: DataFrame, order: Sequence[str], slots: int, ready: int) -> DataFrame:
+    """Add `decision` and `job_name` to the rows of `check`, of which `ready` are available.
+
+    Of those, the first `slots` by the unique `order` are SUBMITTED and the others DEFERRED. The rest are AWAITING, and
+    rows that name no granule get no decision. Nothing is ranked: if slots are short, a top-k finds the last row that
+    gets one, and each row compares itself with that one.
     """
-    candidates = materialize(ancillary.with_availability(granules, aux_listing).select(*granules.columns, "available"))
     place = F.struct(*order)
     last_admitted = candidates.where("available").orderBy(*order).limit(slots).agg(F.max(place)).scalar()
-    decision = F.when(~F.col("available"), AWAITING).when(place <= last_admitted, SUBMITTED).otherwise(DEFERRED)
+    has_slot = place <= last_admitted if 0 < slots < ready else F.lit(slots > 0)
+    decision = F.when(~F.col("available"), AWAITING).when(has_slot, SUBMITTED).otherwise(DEFERRED)
     job_name = F.when(F.col("decision") == SUBMITTED, granule_events.job_name(F.col("granule_id"), F.lit(0)))
     decided = candidates.withColumn("decision", F.when(F.col("granule_id").isNotNull(), decision))
     return decided.withColumn("job_name", job_name)

@@ -36,6 +36,10 @@ def invalid(puts: DataFrame) -> DataFrame:
     return puts.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def screen(puts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return valid(puts), invalid(puts)
+
+
 def log_entries(
     rows: DataFrame, origin: str, *, origin_id: Column, put_at: Column, attempt: Column, state: Column, job_info: Column
 ) -> DataFrame:

@@ -117,11 +117,13 @@ def status_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_status(changes: DataFrame) -> DataFrame:
-    """Each job's last status change. This aggregation runs on a stream as well as on a table."""
-    latest = changes.groupBy("job_id").agg(F.max(F.struct(*CHANGE_ORDER, "status", "job_queue")).alias("last"))
+def latest_status(changes: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each job's last status change, and further `aggregates`. This runs on a stream as well as on a table."""
+    last = F.max(F.struct(*CHANGE_ORDER, "status", "job_queue")).alias("last")
+    latest = changes.groupBy("job_id").agg(last, *(value.alias(name) for name, value in aggregates.items()))
     active = F.col("last.status").isin(*ACTIVE_STATUSES).alias("active")
-    return latest.select("job_id", "last.job_queue", "last.status", "last.event_time", "last.tries", active)
+    fields = (f"last.{name}" for name in ("job_queue", "status", "event_time", "tries"))
+    return latest.select("job_id", *fields, active, *aggregates)
 
 
 def status_durations(changes: DataFrame) -> DataFrame:

@@ -136,6 +136,11 @@ def lookup_join(
     return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many narrow rows are few enough to broadcast, in a session that has not turned broadcasts off."""
+    return n_rows <= MAX_BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def counted_join(rows: DataFrame, answers: DataFrame, keys: Sequence[str], spread_by: str, at_most: int) -> DataFrame:
     """Inner-join narrow `answers`, which have `at_most` so many rows: by broadcast if that is few, or else salted."""
     if at_most <= MAX_BROADCAST_ROWS:

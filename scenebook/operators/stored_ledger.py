@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scenebook.functions import granule_ids, job_details, ledger_keys, strict_json
 from scenebook.functions.columns import compute_once, place_in
 from scenebook.functions.granule_events import MAX_ATTEMPT
+from scenebook.operators import puts
 from scenebook.operators.ledger import WRITE_ORDER
 from scenebook.operators.lookups import first_in_lookup_order
 from scenebook.operators.skew import first_per, lookup_join
@@ -213,6 +214,12 @@ def unfit(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def screen(new_puts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The puts that a store can take, and the others with their `reason`."""
+    valid, invalid = puts.screen(new_puts)
+    return valid.where(fits_a_key()), invalid.union(unfit(valid))
+
+
 def as_objects(current: DataFrame, prefix: str) -> DataFrame:
     """Add the `key` and `body` under which each ledger record is stored. A `job_info` object goes in verbatim."""
     parsed = strict_json.with_parsed(current, "_job", F.col("job_info"))
@@ -225,12 +232,19 @@ def as_objects(current: DataFrame, prefix: str) -> DataFrame:
 def store_requests(changes: DataFrame, before: DataFrame, prefix: str) -> DataFrame:
     """The requests that apply `ledger.slot_changes` to a store: put a `body`, copy `from_key`, or delete.
 
-    `before` is what the store holds. Nothing is asked for a slot that is as it should be already.
+    `before` is what the store holds for their attempts. Nothing is asked for a slot that is as it should be already.
+    A late put can bring back a stored record whose file an earlier request has replaced. Its body is then put anew.
     """
-    content = F.struct("put_id", "stored_key")
-    compared = changes.join(before.select(*SLOT, content.alias("held")), list(SLOT), "left")
-    needed = compared.where(~F.when(~F.col("deleted"), content).eqNullSafe(F.col("held")))
-    action = F.when(F.col("deleted"), "delete").when(F.col("stored_key").isNotNull(), "copy").otherwise("put")
+    content, state = F.struct("put_id", "stored_key"), F.col("path_state")
+    still_there = F.when(F.col("stored_key") == _proper_key(prefix), F.col("stored_key"))
+    holdings = before.groupBy(*ATTEMPT).agg(
+        F.map_from_entries(F.collect_list(F.struct(state, content))).alias("held"),
+        F.collect_list(still_there).alias("sources"),
+    )
+    compared = changes.join(holdings, list(ATTEMPT), "left")
+    needed = compared.where(~F.when(~F.col("deleted"), content).eqNullSafe(F.try_element_at("held", state)))
+    can_copy = F.array_contains("sources", F.col("stored_key"))
+    action = F.when(F.col("deleted"), "delete").when(can_copy, "copy").otherwise("put")
     return as_objects(needed, prefix).select(
         "key",
         action.alias("action"),

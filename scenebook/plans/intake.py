@@ -1,22 +1,27 @@
 """Intake: from landing notifications to submitted jobs."""
 
 from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, utc
 from scenebook.operators import admission, ancillary, granules, landings, progress, reconciliation
+from scenebook.plans.admissions import Admissions
 from scenebook.plans.inputs import Inputs
+from scenebook.session import run_together
 from scenebook.settings import DEFAULTS, LAST_REPORT_DAY, REPORT_TIME, Settings
 from scenebook.sinks import outputs
 from scenebook.sinks.folders import output_folder
-from scenebook.sinks.journal import Journal
+from scenebook.sinks.outputs import INTAKE, PROMOTION, RECOVERY
 from scenebook.sinks.tables import SnapshotTable
 from scenebook.sources import queue_listings
-from scenebook.sources.tables import read_table
+from scenebook.sources.tables import LISTED_JOB, read_table
 from scenebook.states import AWAITING, PAIR, SUBMITTED
 
+CAUGHT_UP = (*PAIR, "waiting_since", "decision", "job_name")
+
 
 def job_intake(
     spark: SparkSession,
@@ -25,27 +30,21 @@ def job_intake(
     *,
     settings: Settings = DEFAULTS,
     first_message_only: bool = False,
+    before: datetime | None = None,
 ) -> DataFrame:
     """Submit a job for each landed granule whose ancillary data is there, as far as the cap on active jobs allows.
 
     Granules without ancillary data are logged as AWAITING, those beyond the cap go to the table `deferred`, and bad
     input is quarantined. A later run into the same folder decides only on what is new, and has only the slots left
-    that no job there has used since the queue was listed. Gives all decisions so far.
+    that no job there has claimed since the queue was listed. With `before`, later receipts are left for another run.
+    Gives all decisions so far.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    journal = outputs.intake_journal(output_folder(spark, out_dir), settings)
-    number = journal.resume()
-
-    messages = inputs.table("landing_messages")
-    if first_message_only:
-        messages = landings.first_of_each_delivery(messages)
-    items = landings.first_arrivals(landings.work_items(landings.examine(messages, settings.product)))
-    slots = queue_listings.free_slots(data_dir, journal.out, settings)
-    new_items = outputs.not_recovered(journal.undecided(items, landings.ITEM_KEY), journal.out)
-    journal.commit(number, admission.decide(new_items, inputs.table("aux_objects"), landings.ARRIVAL_ORDER, slots))
-
-    decisions = journal.log.read().where(F.col("decision").isNotNull())
-    return decisions.select("message_id", "source_granule_id", "granule_id", "received_at", "decision", "job_name")
+    jobs = Admissions(Inputs(spark, data_dir, settings), output_folder(spark, out_dir))
+    messages = jobs.inputs.table("landing_messages").where(utc.is_before("received_at", before))
+    jobs.take_in(landings.first_of_each_delivery(messages) if first_message_only else messages)
+    return jobs.landing_decisions().select(
+        "message_id", "source_granule_id", "granule_id", "received_at", "decision", "job_name"
+    )
 
 
 def notifications_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,23 +96,6 @@ def active_jobs_below_threshold(
     return admission.queue_capacity(read_table(spark, data_dir, "queue_jobs"), settings.job_queue, thresholds)
 
 
-def _catch_up(journal: Journal, waiting: DataFrame, inputs: Inputs, now: datetime, logged: list[str]) -> DataFrame:
-    """Decide on pairs in the order of their `waiting_since`, and record the decisions that are `logged`.
-
-    A put is dated `now`, but in any case after the pair's `last_seen_at`, so that it cleans what it is meant to.
-    """
-    order, number = ("waiting_since", *PAIR), journal.resume()
-    slots = queue_listings.free_slots(inputs.data_dir, journal.out, inputs.settings)
-    decisions = admission.decide(journal.undecided(waiting, order), inputs.table("aux_objects"), order, slots)
-
-    decided_at = F.greatest(utc.shifted("last_seen_at", timedelta(microseconds=1)), utc.instant(now))
-    final = decisions.where(F.col("decision").isin(logged)).withColumn("decided_at", decided_at)
-    if number:
-        decisions = decisions.unionByName(journal.decided(waiting, order), allowMissingColumns=True)
-    journal.commit(number, final)
-    return decisions.select(*PAIR, "waiting_since", "decision", "job_name")
-
-
 def awaiting_promotion(
     spark: SparkSession,
     data_dir: str,
@@ -127,21 +109,63 @@ def awaiting_promotion(
     Without this job a granule that once had to wait would wait for ever. A pair that another job has since submitted
     in the same folder is passed over.
     """
-    inputs, out = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
-    pairs = inputs.current_ledger().groupBy(*PAIR)
-    waits = F.bool_and(F.col("path_state").isin(AWAITING, SUBMITTED)) & F.bool_or(F.col("path_state") == AWAITING)
-    waiting = pairs.agg(
-        F.min(F.when(F.col("path_state") == AWAITING, F.col("put_at"))).alias("waiting_since"),
-        F.max("put_at").alias("last_seen_at"),
-        waits.alias("waits"),
-    ).where("waits")
-    if (others := outputs.logged_by_others(out, outputs.PROMOTION)) is not None:
+    jobs = Admissions(Inputs(spark, data_dir, settings), output_folder(spark, out_dir))
+    waiting = jobs.waiting_pairs()
+    if (others := outputs.logged_by_others(jobs.out, PROMOTION)) is not None:
         submitted = others.where(F.col("state") == SUBMITTED).groupBy(*PAIR).agg(F.max("put_at").alias("submitted_at"))
         waiting = waiting.join(submitted, list(PAIR), "left").where(
             "submitted_at IS NULL OR submitted_at < last_seen_at"
         )
-    journal = outputs.catch_up_journal(out, outputs.PROMOTION, settings)
-    return _catch_up(journal, waiting.select(*PAIR, "waiting_since", "last_seen_at"), inputs, now, [SUBMITTED])
+    return jobs.catch_up(PROMOTION, waiting.drop("submitted_at"), now, [SUBMITTED]).select(*CAUGHT_UP)
+
+
+def shared_admission(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+    listing_dir: str | None = None,
+    listed_at: datetime = REPORT_TIME,
+    now: datetime | None = None,
+    origins: tuple[str, ...] = (INTAKE, PROMOTION),
+) -> DataFrame:
+    """Run intake and promotion at the same time under one cap, and work off their backlog as listings free slots.
+
+    The listing is the Parquet table at `listing_dir`, taken at `listed_at`. Without one, it is `queue_jobs`, followed
+    by each later listing in `queue_listings`. Submissions count as made `now`, or else at the time of their listing.
+    With one of the `origins`, that job runs alone; the other may be running in another application.
+
+    Gives each candidate with its latest decision, and the time of the listing under which it was submitted.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    jobs = Admissions(inputs, output_folder(spark, out_dir), clock=lambda: now or listed_at)
+    waiting = SnapshotTable(jobs.out / "waiting_pairs")
+
+    def intake(is_first: bool, _: datetime) -> DataFrame:
+        jobs.work_off_deferred()
+        if is_first:
+            jobs.take_in(inputs.table("landing_messages"))
+        return jobs.landing_decisions()
+
+    def promotion(is_first: bool, time: datetime) -> DataFrame:
+        pairs = waiting.replace(jobs.waiting_pairs()) if is_first else waiting.read()
+        decisions = jobs.catch_up(PROMOTION, pairs, now or time, [SUBMITTED])
+        return decisions.withColumn("message_id", F.lit(None).cast("string"))
+
+    if listing_dir:
+        listings = [(listed_at, spark.read.schema(LISTED_JOB).parquet(listing_dir))]
+    else:
+        later = queue_listings.later_listings(inputs.table("queue_listings"), listed_at)
+        listings = [(listed_at, inputs.table("queue_jobs")), *later]
+    turns = {INTAKE: intake, PROMOTION: promotion}
+    for number, (time, listing) in enumerate(listings):
+        jobs.slots.take_listing(listing, time)
+        decided = run_together(spark, [partial(turns[origin], number == 0, time) for origin in origins])
+
+    columns = ["message_id", *PAIR, F.col("available").alias("ready"), "decision", "listed_at"]
+    parts = (rows.select(F.lit(name).alias("origin"), *columns) for name, rows in zip(origins, decided, strict=True))
+    return reduce(DataFrame.union, parts)
 
 
 def lost_granule_recovery(
@@ -161,11 +185,10 @@ def lost_granule_recovery(
     """
     inputs, out = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
     known = inputs.valid_puts()
-    if (others := outputs.logged_by_others(out, outputs.RECOVERY)) is not None:
+    if (others := outputs.logged_by_others(out, RECOVERY)) is not None:
         known = known.union(others.select(*known.columns))
     landed_at = F.col("last_sent_at")
     lost = reconciliation.lost_granules(inputs.landed_granules(), known)
     overdue = lost.where(landed_at <= utc.instant(now - timedelta(hours=grace_hours)))
     waiting = overdue.select(*PAIR, landed_at.alias("waiting_since"), landed_at.alias("last_seen_at"))
-    journal = outputs.catch_up_journal(out, outputs.RECOVERY, settings)
-    return _catch_up(journal, waiting, inputs, now, [SUBMITTED, AWAITING])
+    return Admissions(inputs, out).catch_up(RECOVERY, waiting, now, [SUBMITTED, AWAITING]).select(*CAUGHT_UP)

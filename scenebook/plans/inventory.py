@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenebook.operators import inventory
+from scenebook.operators import inventory, object_versions
 from scenebook.settings import DEFAULTS, INVENTORY_TIME, RETENTION_DAYS, Settings
 from scenebook.sinks.folders import Folder, output_folder
 from scenebook.sinks.report_catalog import ReportCatalog
@@ -16,6 +16,7 @@ from scenebook.sources.inventory_reports import InventoryCopy, ReportStore
 from scenebook.sources.tables import read_table
 
 OLDEST_KEPT_REPORT = INVENTORY_TIME - timedelta(days=RETENTION_DAYS)
+SWEEP_TIME = INVENTORY_TIME - timedelta(hours=12)
 
 
 def granule_processing_events(
@@ -76,7 +77,7 @@ def ledger_report(
     The objects are those of the table, or the files under `store_dir`.
     """
     if store_dir:
-        objects = object_store.list_objects(spark, store_dir, [settings.log_prefix])
+        objects = object_store.list_objects(Folder(spark, store_dir), [settings.log_prefix])
     else:
         objects = read_table(spark, data_dir, "ledger_objects")
     reports, dt = ReportStore(output_folder(spark, out_dir) / "inventories"), inventory.report_name(report_time)
@@ -117,7 +118,7 @@ def inventory_retention(
     reports = read_table(spark, data_dir, "ledger_inventory")
     cutoff = inventory.report_name(now - timedelta(days=retention_days))
     copy = InventoryCopy(output_folder(spark, out_dir) / "inventory")
-    copy.add_new(reports)
+    copy.add_new(reports, cutoff)
     copy.sweep(cutoff)
 
     before, after = reports.select("dt", F.lit(False).alias("swept")), copy.read().select("dt", F.lit(True))
@@ -128,6 +129,26 @@ def inventory_retention(
     )
 
 
+def store_version_expiry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime = SWEEP_TIME, days: int = 1
+) -> DataFrame:
+    """Free storage: expire object versions `days` after they were replaced, and drop markers that hide nothing.
+
+    The versions are those of the newest inventory. Each run writes a new version under `version_sweeps`, with the
+    `delete_requests` in two phases and the listing of what is kept. That folder can be the next sweep's data folder.
+    Gives every version with its fate.
+    """
+    reports, sweeps = read_table(spark, data_dir, "ledger_inventory"), output_folder(spark, out_dir) / "version_sweeps"
+    newest = reports.agg(F.max("dt")).first()[0]
+    versions = object_versions.versions(reports.where(F.col("dt") == newest))
+    with sweeps.drafting_next_version() as draft:
+        draft.publish("versions", object_versions.judge(versions, now - timedelta(days=days)))
+        judged = draft.read("versions")
+        draft.publish("delete_requests", object_versions.delete_requests(judged), ["phase"])
+        draft.publish("ledger_inventory.parquet", object_versions.kept_listing(judged, newest))
+    return (sweeps / Folder.version_name(sweeps.latest_version())).read("versions")
+
+
 def inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ledger objects added, removed or rewritten from each report to the next."""
     return inventory.changes(read_table(spark, data_dir, "ledger_inventory"))

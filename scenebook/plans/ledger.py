@@ -1,8 +1,6 @@
 """Building the ledger from puts."""
 
 from datetime import date, datetime, timedelta
-from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +10,20 @@ from scenebook.operators import ledger, puts, stored_ledger
 from scenebook.plans.inputs import Inputs
 from scenebook.plans.intake import job_intake
 from scenebook.plans.monitor import job_monitor
-from scenebook.session import materialize, run_together
+from scenebook.plans.put_batches import MERGED_LEDGER, STORE_MIRROR, PutBatches
+from scenebook.session import materialize
 from scenebook.settings import DEFAULTS, REPORT_TIME, Settings
-from scenebook.sinks import outputs
+from scenebook.sinks import file_store, outputs
 from scenebook.sinks.folders import Folder, output_folder
 from scenebook.sinks.tables import BatchLog, SnapshotTable
-from scenebook.sources import ledger_files
-from scenebook.streaming.ledger import LiveLedger
 
 A_MONTH_AGO = REPORT_TIME - timedelta(days=31)
 TWO_WEEKS_AGO = REPORT_TIME - timedelta(days=14)
-MERGED_LEDGER = "merged_ledger"
 
 
 def _ledger_table(out: Folder) -> SnapshotTable:
     # Most searches are for failures, so the state comes first in the layout.
-    return SnapshotTable(out / outputs.LEDGER, partition_by=["path_state"])
+    return SnapshotTable(out / outputs.LEDGER, partition_by=["path_state"], searched_by="granule_id")
 
 
 def ledger_current(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,10 +33,6 @@ def ledger_current(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return outputs.replace_with_quarantine(table, inputs.current_ledger(), puts.invalid(inputs.table("ledger_puts")))
 
 
-def _unapplied(valid_puts: DataFrame, batches: BatchLog) -> DataFrame:
-    return valid_puts.join(batches.read(), list(puts.PUT_ORDER), "left_anti") if batches.numbers() else valid_puts
-
-
 def ledger_merge(
     spark: SparkSession,
     data_dir: str,
@@ -52,27 +44,13 @@ def ledger_merge(
 ) -> DataFrame:
     """Load the stored ledger into a table and merge the puts up to `last_day` into it, in batches of whole days.
 
-    A batch is recorded before it is applied, so a later run finishes it and then takes just the puts that are in no
-    batch yet. One that comes late has the effect it would have had on time.
+    A batch is recorded before it is applied, so a later run finishes it. That run opens only the files that have come
+    since, and takes the puts in them that are in no batch yet. One that comes late has the effect it would have had on
+    time.
     """
-    inputs, out = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
-    live, batches = LiveLedger(out, MERGED_LEDGER), BatchLog(out / f"{MERGED_LEDGER}_batches", "merge")
-    recorded, new_puts = batches.numbers(), _unapplied(inputs.valid_puts(), batches)
-    preparations = [
-        new_puts.select(utc.day("put_at")).distinct().collect,
-        partial(live.load, inputs.stored_records()),
-        partial(SnapshotTable(out / f"{MERGED_LEDGER}_quarantine").replace, puts.invalid(inputs.table("ledger_puts"))),
-    ]
-    put_days, *_ = run_together(spark, preparations)
-
-    for number in recorded[-1:]:
-        live.apply(number, batches.read_batch(number))
-    due = sorted(day for (day,) in put_days if day <= last_day)
-    for number, days in enumerate(batched(due, days_per_batch), len(recorded)):
-        start, end = utc.midnight(F.lit(days[0])), utc.shifted(utc.midnight(F.lit(days[-1])), utc.DAY)
-        batches.append(number, new_puts.where((F.col("put_at") >= start) & (F.col("put_at") < end)))
-        live.apply(number, batches.read_batch(number))
-    return live.read().drop("put_at", "job_info")
+    run = PutBatches(data_dir, output_folder(spark, out_dir), MERGED_LEDGER)
+    run.merge(Inputs(spark, data_dir, settings).stored_records(), days_per_batch, last_day)
+    return run.ledger.records().drop("put_at", "job_info")
 
 
 def landing_to_ledger(
@@ -111,7 +89,7 @@ def ledger_export_json(
     superseded = [f"export/{name}" for name in (out / "export").names()[:-1]]
     superseded += [f"export_files/{name}" for name in (out / "export_files").names()]
     if as_files:
-        ledger_files.publish(exported, out / "export_files")
+        file_store.publish(exported, out / "export_files")
     out.replace_text("superseded", "".join(f"{path}\n" for path in superseded))
     return exported
 
@@ -127,27 +105,9 @@ def ledger_store_sync(
 
     Carry out the runs' requests in order, and within a run the copies first: their sources are overwritten or deleted.
     """
-    inputs, out = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
-    mirror, batches = LiveLedger(out, "store_mirror"), BatchLog(out / "store_mirror_batches", "sync")
-    requests = BatchLog(out / "store_requests", "sync", partition_by=["action"])
-    rejected = puts.invalid(inputs.table("ledger_puts")).union(stored_ledger.unfit(inputs.valid_puts()))
-
-    # A run that was stopped is finished first; newer puts wait for the next.
-    number = len(batches.numbers())
-    if number and not mirror.includes(number - 1):
-        number -= 1
-    preparations = [
-        partial(batches.append, number, _unapplied(inputs.valid_puts().where(stored_ledger.fits_a_key()), batches)),
-        partial(mirror.load, inputs.stored_records()),
-        partial(SnapshotTable(out / "store_requests_quarantine").replace, rejected),
-    ]
-    run_together(spark, preparations)
-
-    def request(changes: DataFrame) -> None:
-        requests.append(number, stored_ledger.store_requests(changes, mirror.read(), settings.log_prefix))
-
-    mirror.apply(number, batches.read_batch(number), announce=request)
-    return requests.read_batch(number)
+    run = PutBatches(data_dir, output_folder(spark, out_dir), STORE_MIRROR, stored_ledger.screen)
+    requests = run.sync(Inputs(spark, data_dir, settings).stored_records(), settings.log_prefix)
+    return requests.read_batch(requests.numbers()[-1])
 
 
 def put_log_compaction(

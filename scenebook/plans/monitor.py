@@ -1,9 +1,11 @@
 """Monitoring: from the batch service's events to logged and routed outcomes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenebook.functions import job_details
+from scenebook.functions import job_details, utc
 from scenebook.operators import monitoring
 from scenebook.operators.skew import one_copy
 from scenebook.settings import DEFAULTS, Settings
@@ -35,14 +37,16 @@ def job_monitor(
     *,
     settings: Settings = DEFAULTS,
     feed_dir: str | None = None,
+    before: datetime | None = None,
 ) -> DataFrame:
     """Classify each finished job, log its outcome, and send failures to the retry or the dead-letter table.
 
     Events come from the table, or from the JSON files in `feed_dir`. Those that name no granule are quarantined. A
-    later run into the same folder handles only new events. Gives all outcomes so far.
+    later run into the same folder handles only new events, or those of them `before` a time. Gives all outcomes so far.
     """
     out = output_folder(spark, out_dir)
     events = _read_feed(feed_dir, out) if feed_dir else read_table(spark, data_dir, "job_events")
+    events = events.where(utc.is_before("event_time", before))
     outcomes = _commit_outcomes(outputs.monitor_journal(out), monitoring.examine(events, settings))
     return outcomes.select("event_id", "event_time", "job_id", *monitoring.OUTCOME)
 
@@ -85,7 +89,7 @@ def job_events_read(
     out = output_folder(spark, out_dir)
     if feed_dir is None:
         feed_dir = WorkFolder(out, "feed").path
-        event_feed.write(read_table(spark, data_dir, "job_events"), feed_dir)
+        event_feed.writer(read_table(spark, data_dir, "job_events")).save(feed_dir)
     return (
         _read_feed(feed_dir, out)
         .withColumns(job_details.summary(F.col("detail")))

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenebook.functions import utc
 from scenebook.operators import queues
 from scenebook.operators.skew import first_per, one_copy
 from scenebook.session import run_together
@@ -28,14 +29,20 @@ def _resubmit(journal: Journal, messages: DataFrame) -> DataFrame:
 
 
 def job_requeue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+    before: datetime | None = None,
 ) -> DataFrame:
     """Submit each retry message as the next attempt of its granule. Unreadable messages become dead letters.
 
-    A later run into the same folder submits only new messages. Gives all of this job's submissions so far.
+    A later run into the same folder submits only new messages, or those of them sent `before` a time. Gives all of this
+    job's submissions so far.
     """
     journal = outputs.requeue_journal(output_folder(spark, out_dir), settings)
-    return _resubmit(journal, read_table(spark, data_dir, "retry_messages"))
+    return _resubmit(journal, read_table(spark, data_dir, "retry_messages").where(utc.is_before("sent_at", before)))
 
 
 def dead_letter_redrive(

@@ -5,9 +5,10 @@ relies on an atomic rename.
 """
 
 import json
+import time
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,9 @@ from scenebook.session import shared_folder
 
 SCHEMA_FILE = "_schema.json"
 
+# What stands for a null or empty value in the name of a partition's folder.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Folder:
     """A path, with the few file operations that the sinks need. The folder need not exist yet."""
@@ -44,6 +48,11 @@ class Folder:
     def uri(self) -> str:
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def scanned_path(self) -> str:
+        """The path as a scan gives it in `_metadata.file_path`."""
+        return self._hadoop("fs.Path")(self.qualified_path).toUri().toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -54,35 +63,42 @@ class Folder:
         """What follows `prefix` in the names of the visible entries that start with it, in order."""
         if not self._files.exists(self._location):
             return []
+        found = self._relative_paths(self._files.listStatus(self._location))
+        return [name.removeprefix(prefix) for name in found if name.startswith(prefix) and name[0] not in "._"]
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, in order."""
+        return self._relative_paths(self._files.globStatus(self._child(pattern)))
+
+    def _relative_paths(self, statuses) -> list[str]:
         # The paths cross from the JVM as one text: a call for each would take seconds for a long log.
-        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        paths = self._hadoop("fs.FileUtil").stat2Paths(statuses)
         joined = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        found = f",{joined[1:-1]}".split(f",{self.qualified_path}/")[1:]
-        return sorted(name.removeprefix(prefix) for name in found if name.startswith(prefix) and name[0] not in "._")
+        return sorted(f",{joined[1:-1]}".split(f",{self.qualified_path}/")[1:])
+
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._files.getContentSummary(self._location).getLength()
 
-    def modified_ms(self, name: str) -> int:
-        return self._files.getFileStatus(self._child(name)).getModificationTime()
+    def stamp_in_name_order(self, pattern: str) -> None:
+        """Make the times of the files that match a glob rise with their names. A stream takes the oldest first."""
+        for time_ms, path in enumerate(self.find(pattern), time.time_ns() // 1_000_000):
+            self._files.setTimes(self._child(path), time_ms, -1)
 
-    def stamp_in_name_order(self) -> None:
-        """Make the files' times rise with their names. A stream takes the oldest files first."""
-        names = self.names()
-        for time_ms, name in enumerate(names, max(map(self.modified_ms, names), default=0)):
-            self._files.setTimes(self._child(name), time_ms, -1)
+    def read_bytes(self, name: str) -> bytes:
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, name: str, content: bytes, *, replace: bool = False) -> None:
+        with closing(self._files.create(self._child(name), replace)) as stream:
+            stream.write(content)
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return self.read_bytes(name).decode()
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file. Fails if it exists."""
-        stream = self._files.create(self._child(name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(name, text.encode())
 
     def replace_text(self, name: str, text: str) -> None:
         """Give a file new content in one step."""
@@ -99,18 +115,17 @@ class Folder:
         """Give a hidden folder to fill, which then becomes `name`. Fails if another writer has taken the name."""
         draft = _draft_name()
         yield self / draft
-        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
+        renamed = not self.has(name) and self._files.rename(self._child(draft), self._child(name))
+        # A rename that loses the race for the name reports success, and moves the draft into the winner's folder.
+        if not renamed or self.has(f"{name}/{draft}"):
             raise FileExistsError(f"Cannot publish {self.path}/{name}; is another run writing to this folder?")
         self._own.append(name)
 
-    def publish(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), notes: Mapping[str, str] | None = None
-    ) -> None:
-        """Write `rows` and the text files `notes` as the Parquet folder `name`, which appears whole or not at all."""
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> None:
+        """Write `rows` as the Parquet folder `name`, which appears whole or not at all."""
         with self.drafting(name) as draft:
-            rows.write.partitionBy(*partition_by).parquet(draft.path)
-            for file, text in {SCHEMA_FILE: rows.schema.json(), **(notes or {})}.items():
-                draft.write_text(file, text)
+            rows.write.partitionBy(*partition_by).options(**options).parquet(draft.path)
+            draft.write_text(SCHEMA_FILE, rows.schema.json())
 
     def withdraw_own(self, keep: int, in_use: Collection[str] = ()) -> None:
         """Of the folders that this very object has published, delete all but the last `keep` and those `in_use`."""
@@ -148,6 +163,11 @@ class WorkFolder(Folder):
         if name in self.names():
             self._files.delete(self._child(name), True)
 
+    def delete_file(self, path: str) -> None:
+        if ".." in path.split("/"):
+            raise ValueError(f"{path} does not lie in {self.path}")
+        self._files.delete(self._child(path), False)
+
     def discard(self) -> None:
         self._files.delete(self._location, True)
 

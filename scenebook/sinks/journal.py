@@ -33,40 +33,41 @@ class Journal:
         self.job = job
         self.stages = stages
         self.log = BatchLog(out / journal_name(job), job)
+        self.stream_folder = out / f"{CHECKPOINTS}/{job}"
 
     def output(self, name: str) -> BatchLog:
         return BatchLog(self.out / name, self.job)
 
+    def written(self, name: str) -> DataFrame:
+        """What this job has appended to an output, with the column `batch`."""
+        return self.output(name).read(self.output(name).numbers())
+
     def commit(self, number: int, decisions: DataFrame) -> None:
         """Write what is still missing of one batch."""
         self.log.append(number, decisions)
-        self._write_outputs(number)
+        self.write_outputs(number)
 
-    def _write_outputs(self, number: int) -> None:
+    def write_outputs(self, number: int) -> None:
         decisions = self.log.read_batch(number)
         for stage in self.stages:
-            writes = [partial(self.output(name).append, number, derive(decisions)) for name, derive in stage.items()]
+            logs = ((self.output(name), derive) for name, derive in stage.items())
+            writes = [partial(log.append, number, derive(decisions)) for log, derive in logs if not log.has(number)]
             run_together(self.out.spark, writes)
 
-    def _has_stream(self) -> bool:
-        return self.out.has(f"{CHECKPOINTS}/{self.job}")
-
-    def for_stream(self) -> "Journal":
-        """This journal, if a stream may number its batches. A new stream starts at 0 and would skip used numbers."""
-        if not self._has_stream() and self.log.numbers():
-            raise ValueError(f"{self.out.path} has batches of {self.job} that no stream checkpoint accounts for")
-        return self
-
-    def resume(self) -> int:
+    def finish(self) -> int:
         """Finish the last batch, and give the number of the next."""
-        if self._has_stream():
-            raise ValueError(f"{self.out.path} belongs to the streaming form of {self.job}")
         numbers = self.log.numbers()
         if not numbers:
             return 0
-        self._write_outputs(numbers[-1])
+        self.write_outputs(numbers[-1])
         return numbers[-1] + 1
 
+    def resume(self) -> int:
+        """Like `finish`, for a batch run. Once a stream has taken over, its state would miss such a run's batches."""
+        if self.stream_folder.names():
+            raise ValueError(f"{self.out.path} belongs to the streaming form of {self.job}")
+        return self.finish()
+
     def undecided(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is in no batch yet."""
         return rows.join(self.log.read(), list(keys), "left_anti") if self.log.numbers() else rows

@@ -20,12 +20,13 @@ from scenebook.states import AWAITING, DEFERRED, PAIR, SUBMITTED
 
 PUT_LOG = "ledger_puts.parquet"
 SUBMISSIONS = "submissions"
+DEFERRALS = "deferred"
 RETRY_QUEUE = "retry_messages.parquet"
 DEAD_LETTERS = "dead_letters.parquet"
 LEDGER = "ledger"
 
 # The jobs that submit first attempts, and so share the cap on active jobs.
-INTAKE, PROMOTION, RECOVERY = CAPPED_JOBS = ("intake", "promotion", "recovery")
+INTAKE, BACKLOG, PROMOTION, RECOVERY = "intake", "backlog", "promotion", "recovery"
 
 
 def _decision_puts(origin: str, origin_id: str, put_at: str, decisions: DataFrame) -> DataFrame:
@@ -40,15 +41,25 @@ def _decision_puts(origin: str, origin_id: str, put_at: str, decisions: DataFram
     )
 
 
-def intake_journal(out: Folder, settings: Settings) -> Journal:
-    """For the decided `landings.work_items`."""
-    outputs = {
+def _admitted_landings(settings: Settings) -> Outputs:
+    return {
         SUBMISSIONS: partial(admission.first_submissions, settings=settings),
         PUT_LOG: partial(_decision_puts, INTAKE, "message_id", "received_at"),
-        "deferred": lambda items: items.where(F.col("decision") == DEFERRED).select("message_id", *PAIR, "received_at"),
+    }
+
+
+def intake_journal(out: Folder, settings: Settings) -> Journal:
+    """For the decided `landings.work_items`."""
+    set_aside = {
+        DEFERRALS: lambda items: items.where(F.col("decision") == DEFERRED).select("message_id", *PAIR, "received_at"),
         "intake_quarantine": landings.rejected,
     }
-    return Journal(out, INTAKE, [outputs])
+    return Journal(out, INTAKE, [{**_admitted_landings(settings), **set_aside}])
+
+
+def backlog_journal(out: Folder, settings: Settings) -> Journal:
+    """For the landings that intake deferred and that got a slot later."""
+    return Journal(out, BACKLOG, [_admitted_landings(settings)])
 
 
 def catch_up_journal(out: Folder, job: str, settings: Settings) -> Journal:
@@ -106,6 +117,17 @@ def monitor_journal(out: Folder) -> Journal:
     return Journal(out, "monitor", [{PUT_LOG: _outcome_puts, "monitor_quarantine": monitoring.rejected}, _ROUTES])
 
 
+def logged_outcomes(out: Folder) -> DataFrame:
+    """The monitor's entries in the put log, each with the queue that holds its message as `destination`."""
+    journal = monitor_journal(out)
+
+    def sent_to(queue: str, destination: str) -> DataFrame:
+        return journal.written(queue).select("message_id", F.lit(destination)).toDF("origin_id", "destination")
+
+    sent = sent_to(RETRY_QUEUE, monitoring.RETRY).union(sent_to(DEAD_LETTERS, monitoring.DEAD_LETTER))
+    return journal.written(PUT_LOG).join(sent, "origin_id", "left")
+
+
 def routing_journal(out: Folder) -> Journal:
     """Like `monitor_journal`, for a deployment that logs outcomes elsewhere."""
     return Journal(out, "routing", [_ROUTES])

@@ -4,34 +4,27 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from scenebook.functions import ledger_keys
-from scenebook.sinks.folders import Folder, WorkFolder
-from scenebook.sources.inventory_reports import EMPTY_PARTITION
+from scenebook.functions import ledger_keys, sql_text
+from scenebook.functions.sql_text import literal
+from scenebook.sinks.folders import EMPTY_PARTITION, Folder, WorkFolder
 from scenebook.sources.tables import SCHEMAS
 
 
-def _name(*parts: str) -> str:
-    return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
 class ReportCatalog:
     """A table with one partition per report, whose files lie in `folder`, and a view of the newest report."""
 
     def __init__(self, folder: Folder, database: str, table: str, view: str):
         self._folder, self._sql = folder, folder.spark.sql
-        self.database, self.table, self.view = _name(database), _name(database, table), _name(database, view)
+        self.database = sql_text.name(database)
+        self.table, self.view = sql_text.name(database, table), sql_text.name(database, view)
 
     def define(self) -> None:
         """Create whatever is missing. The view needs no renewal, as it looks for the newest report on each use."""
-        self._sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_text(self._folder.qualified_path)}")
+        self._sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(self._folder.qualified_path)}")
         (self._folder / "table").create()
         self._sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} ({SCHEMAS['ledger_inventory']}) USING parquet "
-            f"PARTITIONED BY (dt) LOCATION {_text((self._folder / 'table').qualified_path)}"
+            f"PARTITIONED BY (dt) LOCATION {literal((self._folder / 'table').qualified_path)}"
         )
         fields = ", ".join(f"{value} AS {name}" for name, value in ledger_keys.loose_fields("key").items())
         self._sql(
@@ -46,6 +39,6 @@ class ReportCatalog:
         existing = {unquote(spec) for (spec,) in self._sql(f"SHOW PARTITIONS {self.table}").collect()}
         for name in files.names("dt="):
             if name != EMPTY_PARTITION:
-                partition, location = f"PARTITION (dt = {_text(unquote(name))})", f"{files.qualified_path}/dt={name}"
+                partition, location = f"PARTITION (dt = {literal(unquote(name))})", f"{files.qualified_path}/dt={name}"
                 change = f"{partition} SET" if f"dt={unquote(name)}" in existing else f"ADD {partition}"
-                self._sql(f"ALTER TABLE {self.table} {change} LOCATION {_text(location)}")
+                self._sql(f"ALTER TABLE {self.table} {change} LOCATION {literal(location)}")

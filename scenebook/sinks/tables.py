@@ -3,18 +3,16 @@
 A table takes one writer at a time, or for appends one per writer name.
 """
 
-import json
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenebook.operators.skew import first_per
+from scenebook.operators import skew
+from scenebook.sinks.bucketed import BucketedSnapshots, Layout, search_options
 from scenebook.sinks.folders import Folder
 
 DELETED = "deleted"
-INHERITED_FILE = "_inherited.json"
 
 
 class BatchLog:
@@ -32,9 +30,17 @@ class BatchLog:
         """This writer's batches, oldest first."""
         return [int(number) for number in self.folder.names(f"batch={self.writer}-")]
 
+    def has(self, number: int) -> bool:
+        return self.folder.has(self._name(number))
+
+    @staticmethod
+    def number() -> Column:
+        """The number in the column `batch`."""
+        return F.substring_index("batch", "-", -1).cast("bigint")
+
     def append(self, number: int, rows: DataFrame) -> None:
         """Add a batch, unless it is there already."""
-        if not self.folder.has(self._name(number)):
+        if not self.has(number):
             self.folder.publish(self._name(number), rows, self.partition_by)
 
     def read_batch(self, number: int) -> DataFrame:
@@ -57,12 +63,14 @@ class BatchLog:
 class SnapshotTable:
     """A table that is replaced as a whole. Each version has a folder `v<number>`, and the highest is current.
 
-    A writer deletes its own old versions but for the one before the current, which readers may still be using.
+    A writer deletes its own old versions but for the one before the current, which readers may still be using. A filter
+    on the column `searched_by` reads only a few pages.
     """
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), searched_by: str | None = None):
         self.folder = folder
         self.partition_by = partition_by
+        self.searched_by = searched_by
 
     def version(self) -> int:
         return self.folder.latest_version()
@@ -78,7 +86,11 @@ class SnapshotTable:
         return self.read()
 
     def _publish(self, version: int, rows: DataFrame) -> None:
-        self.folder.publish(Folder.version_name(version), rows, self.partition_by)
+        options = {}
+        if self.searched_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.searched_by)
+            options = search_options(self.searched_by)
+        self.folder.publish(Folder.version_name(version), rows, self.partition_by, **options)
         self.folder.withdraw_own(keep=2)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -89,85 +101,90 @@ class SnapshotTable:
 
 
 class KeyedTable:
-    """A table that numbered batches change by key. Keys are never null.
+    """A bucketed table that numbered batches change by key. Keys are never null.
 
     A batch writes only its own changes, which readers lay over the last snapshot. Every `snapshot_every` batches they
-    are folded into a new snapshot. That holds the partitions they touched, and names the older snapshots in which the
-    others still lie.
+    are folded into the partitions that they touch. Neither a read nor a fold shuffles the snapshot.
+
+    A change reaches only the row in its own partition and bucket. So those columns should follow from the key; where
+    they do not, move a row by deleting it in its old place. Partition values are dates, numbers or plain words.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], partition_by: Sequence[str] = (), snapshot_every: int = 64):
-        self.keys = list(keys)
-        self.partition_by = list(partition_by)
+    def __init__(self, folder: Folder, keys: Sequence[str], layout: Layout | None = None, snapshot_every: int = 16):
+        self.layout = layout or Layout(bucket_by=keys, sort_by=keys)
         self.snapshot_every = snapshot_every
-        self._snapshots = folder / "snapshots"
+        self._address = list(dict.fromkeys([*self.layout.partition_by, *self.layout.bucket_by, *keys]))
+        self._snapshots = BucketedSnapshots(folder / "snapshots", self.layout)
         self._changes = BatchLog(folder / "changes", "change")
 
     def version(self) -> int:
         """The number of the last batch applied; -1 before the first."""
-        return max([self._snapshots.latest_version(), *self._changes.numbers()])
+        folded, unfolded = self._versions()
+        return max([folded, *unfolded])
 
-    def _changes_after(self, version: int) -> list[int]:
-        return [number for number in self._changes.numbers() if number > version]
+    def _versions(self) -> tuple[int, list[int]]:
+        """The last snapshot, and the batches after it."""
+        folded = self._snapshots.folder.latest_version()
+        return folded, [number for number in self._changes.numbers() if number > folded]
 
     def apply(self, number: int, changes: DataFrame) -> None:
         """Upsert one row per key, or remove the key where a column `deleted` says so. Old numbers are ignored."""
-        folded = self._snapshots.latest_version()
-        unfolded = self._changes_after(folded)
+        folded, unfolded = self._versions()
         if number <= max([folded, *unfolded]):
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if folded < 0:
-            first_rows = changes.where(~F.col(DELETED)).drop(DELETED)
-            self._snapshots.publish(Folder.version_name(number), self._clustered(first_rows), self.partition_by)
+            first_rows, buckets = changes.where(~F.col(DELETED)).drop(DELETED), self._snapshots.next_buckets()
+            self._snapshots.publish(number, self._snapshots.deal(first_rows, buckets), buckets)
             return
-        self._changes.append(number, changes)
+        self._changes.append(number, changes.sortWithinPartitions(*self.layout.sort_by))
         if len(unfolded) + 1 >= self.snapshot_every:
-            self._fold(Folder.version_name(folded), [*unfolded, number])
+            self.fold()
 
-    def read(self) -> DataFrame:
-        folded = self._snapshots.latest_version()
+    def read(self, where: Column | None = None) -> DataFrame:
+        """All rows, or those `where` a condition holds. It reaches the snapshot's scan, as later filters on keys do."""
+        folded, unfolded = self._versions()
         if folded < 0:
-            raise FileNotFoundError(f"Nothing has been written to {self._snapshots.path}")
-        snapshot, unfolded = self._snapshot(Folder.version_name(folded)), self._changes_after(folded)
+            raise FileNotFoundError(f"Nothing has been written to {self._snapshots.folder.path}")
+        where = F.lit(True) if where is None else where
+        snapshot = self._snapshots.read(folded).where(where)
         if not unfolded:
             return snapshot
+
         changes = self._changes.read(unfolded)
-        latest = first_per(changes, self.keys, [F.desc("batch")]) if len(unfolded) > 1 else changes
-        untouched = snapshot.join(changes, self.keys, "left_anti").select(*snapshot.columns)
-        return untouched.unionByName(latest.where(~F.col(DELETED)).select(*snapshot.columns))
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Without this, every task would write a small file to every partition."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _partition(self) -> Column:
-        """A label of each row's partition. A filter on it prunes the scan."""
-        return F.concat_ws("/", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by))
-
-    def _inherited(self, name: str) -> dict[str, list[str]]:
-        """The older snapshots that the snapshot `name` draws on, each with the partitions that it takes from them."""
-        file = f"{name}/{INHERITED_FILE}"
-        return json.loads(self._snapshots.read_text(file)) if self._snapshots.has(file) else {}
-
-    def _snapshot(self, name: str) -> DataFrame:
-        older = self._inherited(name).items()
-        parts = (self._snapshots.read(source).where(self._partition().isin(labels)) for source, labels in older)
-        return reduce(DataFrame.unionByName, parts, self._snapshots.read(name))
-
-    def _fold(self, last: str, numbers: list[int]) -> None:
-        def partitions(rows: DataFrame) -> set[str]:
-            return {label for (label,) in rows.select(self._partition()).distinct().collect()}
-
-        changes = self._changes.read(numbers)
-        # A changed row may leave one partition for another.
-        touched = partitions(changes) | partitions(self._snapshot(last).join(changes, self.keys, "left_semi"))
-        sources = {**self._inherited(last), last: partitions(self._snapshots.read(last))}
-        inherited = {name: kept for name, labels in sources.items() if (kept := sorted(set(labels) - touched))}
-
-        rows = self._clustered(self.read().where(self._partition().isin(*touched)))
-        notes = {INHERITED_FILE: json.dumps(inherited)}
-        self._snapshots.publish(Folder.version_name(numbers[-1]), rows, self.partition_by, notes)
-        self._snapshots.withdraw_own(keep=1, in_use=sources)
-        self._changes.folder.withdraw_own(keep=len(numbers))
+        dealt = self._snapshots.deal(changes, self._snapshots.buckets(folded))
+        if not skew.fits_broadcast(changes.sparkSession, changes.count()):
+            return self._latest(dealt, snapshot).where(where)
+        # Against few changes the snapshot need not even be sorted.
+        same_row = [snapshot[name].eqNullSafe(changes[name]) for name in self._address]
+        return self._latest(dealt).where(where).unionByName(snapshot.join(F.broadcast(changes), same_row, "left_anti"))
+
+    def _latest(self, dealt_changes: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
+        """The newest version of each row. Both sides have the same buckets, so they meet without a shuffle."""
+        # A union keeps its sides' partitioning only if the first states it in its very own output columns.
+        rows = dealt_changes.toDF(*dealt_changes.columns)
+        if snapshot is not None:
+            rows = rows.unionByName(snapshot.withColumns({"batch": F.lit(""), DELETED: F.lit(False)}))
+        age = F.row_number().over(Window.partitionBy(*self._address).orderBy(F.desc("batch")))
+        return rows.withColumn("batch", age).where(F.col("batch") == 1).where(~F.col(DELETED)).drop("batch", DELETED)
+
+    def fold(self) -> None:
+        """Write the changes into a new snapshot now. Only their partitions are read, unless the buckets change."""
+        folded, unfolded = self._versions()
+        if not unfolded:
+            return
+        changes, snapshot = self._changes.read(unfolded), self._snapshots.read(folded)
+        values = [F.col(name).cast("string") for name in self.layout.partition_by]
+        buckets = self._snapshots.next_buckets()
+        if buckets != self._snapshots.buckets(folded):
+            snapshot, touched = self._snapshots.deal(snapshot, buckets), list(self._snapshots.places(folded))
+        elif values:
+            touched = [tuple(partition) for partition in changes.select(*values).distinct().collect()]
+            labels = ["/".join(value or "" for value in partition) for partition in touched]
+            snapshot = snapshot.where(F.array_join(F.array(*values), "/", "").isin(labels))
+        else:
+            touched = []
+        merged = self._latest(self._snapshots.deal(changes, buckets), snapshot)
+        self._snapshots.publish(unfolded[-1], merged, buckets, touched)
+        self._changes.folder.withdraw_own(keep=len(unfolded))

@@ -1,6 +1,6 @@
 """Job events in the form in which the event bus delivers them: JSON files with one event per line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from scenebook.functions import strict_json, utc
@@ -16,9 +16,9 @@ FEED_SCHEMA = (
 )
 
 
-def write(events: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Write events to a new folder in the feed's form. 0 sets no limit on the rows of a file."""
-    events.withColumnsRenamed(FEED_NAMES).write.options(maxRecordsPerFile=rows_per_file, **utc.JSON_OPTIONS).json(path)
+def writer(events: DataFrame) -> DataFrameWriter:
+    """A writer of events in the feed's form."""
+    return events.withColumnsRenamed(FEED_NAMES).write.format("json").options(**utc.JSON_OPTIONS)
 
 
 def examine(lines: DataFrame) -> DataFrame:

@@ -8,24 +8,24 @@ A report exists once its manifest does, and consists of exactly the files listed
 
 import json
 import re
+from collections import defaultdict
 from datetime import datetime
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.functions import utc
 from scenebook.operators.inventory import REPORT_TIME_FORMAT
+from scenebook.operators.skew import fits_broadcast
 from scenebook.sinks.folders import Folder, WorkFolder
 from scenebook.sources.tables import INVENTORY_FILE, SCHEMAS
 
 MANIFEST = "symlink.txt"
 CONTENTS = "contents.json"
 
-# The folder that Spark writes an empty partition value to.
-EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class ReportStore:
     def __init__(self, folder: Folder):
@@ -51,16 +51,31 @@ class ReportStore:
         (self._manifests / f"dt={dt}").replace_text(MANIFEST, paths)
 
     def read_report(self, dt: str) -> DataFrame:
-        paths = [line for line in self._manifests.read_text(f"dt={dt}/{MANIFEST}").splitlines() if line]
-        reader = self.folder.spark.read.schema(INVENTORY_FILE).option("recursiveFileLookup", True)
-        return reader.parquet(*paths).withColumn("dt", F.lit(dt))
+        return self._read([f"dt={dt}/{MANIFEST}"])
 
     def read(self, start: datetime, now: datetime) -> DataFrame:
         """The reports made on a full hour from `start` to `now`. No other manifest is opened."""
-        in_range = (dt for dt in self._manifests.names("dt=") if _is_hour_between(dt, start, now))
-        reports = [self.read_report(dt) for dt in in_range if self._manifests.has(f"dt={dt}/{MANIFEST}")]
-        nothing = self.folder.spark.read.schema(SCHEMAS["ledger_inventory"]).parquet()
-        return reduce(DataFrame.union, reports) if reports else nothing
+        found = {path.partition("/")[0].removeprefix("dt="): path for path in self._manifests.find(f"dt=*/{MANIFEST}")}
+        return self._read([path for dt, path in found.items() if _is_hour_between(dt, start, now)])
+
+    def _read(self, manifests: list[str]) -> DataFrame:
+        """The executors read the manifests, and one scan reads all files that they list.
+
+        Only the paths come to the driver, where any scan keeps them. A file counts as often as it is listed.
+        """
+        spark = self.folder.spark
+        lines = spark.read.text([f"{self._manifests.path}/{path}" for path in manifests], recursiveFileLookup=True)
+        dt = F.regexp_extract("_metadata.file_path", "/dt=([^/]*)/[^/]*$", 1)
+        listed = lines.where(F.col("value") != "").select(dt, "value").collect()
+        if not listed:
+            return spark.read.schema(SCHEMAS["ledger_inventory"]).parquet()
+
+        files = {path: Folder(spark, path).scanned_path for _, path in listed}
+        reports = spark.createDataFrame(pa.Table.from_pylist([{"file": files[path], "dt": dt} for dt, path in listed]))
+        reports = F.broadcast(reports) if fits_broadcast(spark, len(listed)) else reports
+        reader = spark.read.schema(INVENTORY_FILE).option("recursiveFileLookup", True)
+        rows = reader.parquet(*{file: path for path, file in files.items()}.values())
+        return rows.withColumn("file", F.col("_metadata.file_path")).join(reports, "file").drop("file")
 
 
 def _is_hour_between(dt: str, start: datetime, end: datetime) -> bool:
@@ -77,7 +92,7 @@ class InventoryCopy:
     """A lasting copy of the inventory, partitioned by `dt`. Its contents file says where each report lies.
 
     A sweep takes reports out of the copy, and deletes those that this run wrote. The folders of earlier runs are only
-    listed as `expired`, for the storage's expiry rule to remove.
+    listed, as `expired` or as `superseded` by a fuller copy, for the storage's expiry rule to remove.
     """
 
     def __init__(self, folder: Folder):
@@ -86,14 +101,21 @@ class InventoryCopy:
         stored = json.loads(folder.read_text(CONTENTS)) if folder.has(CONTENTS) else {}
         self._kept: dict[str, str] = stored.get("kept", {})
         self._expired: dict[str, str] = stored.get("expired", {})
-
-    def add_new(self, inventory: DataFrame) -> None:
-        """Copy the reports that the copy has never held."""
-        new = inventory.where((F.col("dt") != "") & ~F.col("dt").isin([*self._kept, *self._expired]))
-        if not new.isEmpty():
-            new.write.partitionBy("dt").parquet(self._added.path)
+        self._superseded: list[str] = stored.get("superseded", [])
+        self._sizes: dict[str, int] = stored.get("sizes", {})
+
+    def add_new(self, inventory: DataFrame, cutoff: str) -> None:
+        """Copy the reports that the copy has never held, and from `cutoff` on those that it lacks or holds in part."""
+        sizes = dict(inventory.where(F.col("dt") != "").groupBy("dt").count().collect())
+        whole = {dt for dt in self._kept if self._sizes.get(dt) == sizes.get(dt)}
+        held = self._kept | self._expired
+        if wanted := [dt for dt in sizes if dt not in held or (dt >= cutoff and dt not in whole)]:
+            inventory.where(F.col("dt").isin(wanted)).write.partitionBy("dt").parquet(self._added.path)
             run = self._added.path.rpartition("/")[2]
+            self._superseded += [held[dt] for dt in wanted if dt in held]
+            self._expired = {dt: path for dt, path in self._expired.items() if dt not in wanted}
             self._kept |= {unquote(name): f"{run}/dt={name}" for name in self._added.names("dt=")}
+            self._sizes |= {dt: sizes[dt] for dt in wanted}
             self._save()
 
     def sweep(self, cutoff: str) -> None:
@@ -106,9 +128,12 @@ class InventoryCopy:
 
     def read(self) -> DataFrame:
         reader = self.folder.spark.read.schema(SCHEMAS["ledger_inventory"])
-        runs = {path.partition("/")[0] for path in self._kept.values()}
-        parts = (reader.parquet(f"{self.folder.path}/{run}") for run in sorted(runs))
-        return reduce(DataFrame.union, parts, reader.parquet()).where(F.col("dt").isin(list(self._kept)))
+        runs = defaultdict(list)
+        for dt, path in self._kept.items():
+            runs[path.partition("/")[0]].append(dt)
+        parts = (reader.parquet(f"{self.folder.path}/{run}").where(F.col("dt").isin(dts)) for run, dts in runs.items())
+        return reduce(DataFrame.union, parts, reader.parquet())
 
     def _save(self) -> None:
-        self.folder.replace_text(CONTENTS, json.dumps({"kept": self._kept, "expired": self._expired}, indent=1))
+        contents = {"kept": self._kept, "expired": self._expired, "superseded": self._superseded, "sizes": self._sizes}
+        self.folder.replace_text(CONTENTS, json.dumps(contents, indent=1))

@@ -1,63 +1,25 @@
-"""How many more jobs may be submitted, given listings of the queue that lag behind the service's own submissions."""
+"""Listings of the batch queues, each with the time at which it was taken."""
 
+from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenebook.functions import utc
-from scenebook.operators import admission
-from scenebook.session import run_together
-from scenebook.settings import Settings
+from scenebook.settings import DEFAULTS, Settings
 from scenebook.sinks.folders import Folder
-from scenebook.sinks.journal import journal_name
-from scenebook.sinks.outputs import CAPPED_JOBS
-from scenebook.sources.tables import read_table
-from scenebook.states import SUBMITTED
+from scenebook.sinks.slots import Slots
 
-LISTINGS = "queue_listings"
-TAKEN_AT = "taken_at_ms="
 
-
-def publish_listing(out_dir: str, jobs: DataFrame, taken_at: datetime) -> None:
+def publish_listing(out_dir: str, jobs: DataFrame, taken_at: datetime, settings: Settings = DEFAULTS) -> None:
     """Hand a listing with the columns of `queue_jobs` to the jobs that write to `out_dir`, running or not."""
-    name = f"{TAKEN_AT}{int(utc.aware(taken_at).timestamp() * 1000)}"
-    (Folder(jobs.sparkSession, out_dir) / LISTINGS).publish(name, jobs)
-
-
-def free_slots(data_dir: str, out: Folder, settings: Settings) -> int:
-    """The room in the newest listing, less what intake, promotion and recovery have submitted in `out` since then.
-
-    So slots come back with a newer listing, and never by reading one again. The table `queue_jobs` serves until a
-    listing is published. It does not say when it was taken, and counts as taken when `out` first saw its content.
-    """
-    newest = max(map(int, (out / LISTINGS).names(TAKEN_AT)), default=None)
-    if newest is None:
-        listing = read_table(out.spark, data_dir, "queue_jobs")
-    else:
-        listing = (out / LISTINGS).read(f"{TAKEN_AT}{newest}")
-
-    def used() -> int:
-        return _submitted_since(_first_seen_ms(listing, out) if newest is None else newest, out)
-
-    room, submitted = run_together(out.spark, [partial(admission.free_slots, listing, settings), used])
-    return max(0, room - submitted)
-
-
-def _first_seen_ms(listing: DataFrame, out: Folder) -> int:
-    marker = "queue_jobs_checksum"
-    checksum = str(listing.agg(F.sum(F.xxhash64(*listing.columns).cast("decimal(38)"))).first()[0])
-    if not out.has(marker) or out.read_text(marker) != checksum:
-        out.replace_text(marker, checksum)
-    return out.modified_ms(marker)
+    Slots(Folder(jobs.sparkSession, out_dir), settings).take_listing(jobs, taken_at)
 
 
-def _submitted_since(time_ms: int, out: Folder) -> int:
-    """A submission is made when its journal is written. Older files of the journals are not opened."""
-    journals = [(out / name).path for name in map(journal_name, CAPPED_JOBS) if out.has(name)]
-    if not journals:
-        return 0
-    decisions = out.spark.read.schema("decision string").option("recursiveFileLookup", True).parquet(*journals)
-    recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(time_ms))
-    return decisions.where(recent & (F.col("decision") == SUBMITTED)).count()
+def later_listings(listings: DataFrame, after: datetime) -> Iterator[tuple[datetime, DataFrame]]:
+    """The time and the rows of each listing in the table `queue_listings` that was taken `after`, oldest first."""
+    times = listings.where(F.col("listed_at") > utc.instant(after)).select(F.unix_micros("listed_at")).distinct()
+    for (micros,) in sorted(times.collect()):
+        taken_at = utc.EPOCH + micros * utc.MICROSECOND
+        yield taken_at, listings.where(F.col("listed_at") == utc.instant(taken_at))

@@ -19,6 +19,10 @@ INVENTORY_FILE = (
     "last_modified_date timestamp"
 )
 
+LISTED_JOB = (
+    "job_id string, job_name string, job_queue string, status string, created_at timestamp, started_at timestamp"
+)
+
 QUEUE_MESSAGE = "message_id string, sent_at timestamp, failure_type string, body string"
 
 SCHEMAS = {
@@ -27,9 +31,8 @@ SCHEMAS = {
         "received_at timestamp, receive_count int, body string"
     ),
     "aux_objects": "key string, size bigint, last_modified timestamp",
-    "queue_jobs": (
-        "job_id string, job_name string, job_queue string, status string, created_at timestamp, started_at timestamp"
-    ),
+    "queue_jobs": LISTED_JOB,
+    "queue_listings": f"{LISTED_JOB}, listed_at timestamp",
     "job_events": (
         "event_id string, event_time timestamp, source string, detail_type string, account string, "
         f"cloud_region string, resources array<string>, detail {JOB_DETAIL}"

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scenebook.functions import utc
 from scenebook.operators import ancillary
 from scenebook.session import materialize
+from scenebook.sinks.bucketed import Layout
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import KeyedTable
 from scenebook.states import PAIR
@@ -17,7 +18,7 @@ MONTH = "acquisition_month"
 
 
 def releases(out: Folder) -> KeyedTable:
-    return KeyedTable(out / "releases", PAIR, partition_by=[MONTH])
+    return KeyedTable(out / "releases", PAIR, Layout(PAIR, PAIR, [MONTH]))
 
 
 def start_releases(runner: Runner, granules: DataFrame, aux_files: DataFrame) -> StreamingQuery:

@@ -4,16 +4,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from scenebook.session import materialize, with_options
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.journal import CHECKPOINTS
-from scenebook.sources import event_feed
+from scenebook.sources import event_feed, file_systems
+from scenebook.sources.arrivals import Arrivals
 from scenebook.sources.tables import SCHEMAS, table_path
-from scenebook.streaming import replay
+from scenebook.streaming.replay import SLICE, Replay, batch_size
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -30,19 +31,22 @@ _STARTING = Lock()
 
 @dataclass(frozen=True)
 class Pace:
-    """How a streaming job takes its input.
+    """How a streaming job takes its input. However large the backlog is, a batch stays within these limits.
 
-    By default it replays what is new in a table, from a copy, in `replay_batches` batches and ends. With `watch`, the
-    table is a folder to which files are added: a run takes the new ones where they lie, `files_per_batch` at a time,
-    and ends. With `continuous` it does not end, but looks for new files after each `interval`.
+    By default a run replays what is new in a table and ends. A batch has at most `rows_per_batch` rows, even if they
+    are all in one file, and fewer if there would otherwise be less than `replay_batches` batches. With `watch`, the
+    table is a folder to which files are added: a run takes the new ones whole, up to `bytes_per_batch` at a time but at
+    least one, and ends. With `continuous` it does not end, but looks for new files after each `interval`.
 
-    The first run fixes the number of `partitions` of a job's state for good. It defaults to the session's.
+    A job's state has `partitions`, by default as many as a shuffle had in its first run. Intake, monitoring and
+    requeueing can resume with another number; the other jobs keep their first.
     """
 
     watch: bool = False
     continuous: bool = False
     interval: str = "1 minute"
-    files_per_batch: int = 100
+    rows_per_batch: int = 1_000_000
+    bytes_per_batch: int = 256 << 20
     replay_batches: int = 3
     partitions: int | None = None
 
@@ -51,39 +55,66 @@ REPLAY = Pace()
 
 
 class Runner:
-    """Runs queries whose checkpoints lie with their outputs in `out`, so that the two are kept or lost together."""
+    """Runs queries whose checkpoints lie with their outputs in `out`, so that the two are kept or lost together.
 
-    def __init__(self, out: Folder, pace: Pace = REPLAY):
+    `home` is the folder in `out` for checkpoints and planned batches, if it is not `out` itself.
+    """
+
+    def __init__(self, out: Folder, pace: Pace = REPLAY, home: Folder | None = None):
         self.spark = out.spark
         self.out = out
         self.pace = pace
+        self._home = home or out
 
     def read_table(self, data_dir: str, table: str, order: Sequence[str] = ()) -> DataFrame:
-        """An input table as a stream. A replay delivers the rows by `order`; a watched folder, as its files came."""
+        """An input table as a stream, oldest files first. A replay with an `order` has to read a sorted copy.
+
+        On a file system that only Spark can open, a replay takes whole files, as from a watched folder.
+        """
         if self.pace.watch or self.pace.continuous:
             return self.read_folder(Folder(self.spark, table_path(data_dir, table)), SCHEMAS[table])
-        cuts = self.out / f"replay/{table}"
-        files_per_batch = replay.cut_new_rows(data_dir, table, cuts, self.pace.replay_batches, order)
-        return self.read_folder(cuts, SCHEMAS[table], files_per_batch)
+        own = self._home / f"replay/{table}"
+        parent, name, file_order = Folder(self.spark, data_dir), f"{table}.parquet", ["modified_ms", "file"]
+        if order:
+            parent, name, file_order = own, "sorted", ["file"]
+            self._copy_new_rows(data_dir, table, own / name, lambda rows: rows.orderBy(*order).write.format("parquet"))
+
+        if (store := file_systems.for_tasks(parent)) is None:
+            # As a pattern, the path may also be that of a single file.
+            return self.read_folder(parent / f"{{{name}}}", SCHEMAS[table])
+        replay = Replay(parent, name, store, own / "batches")
+        replay.plan_new_files(self.pace.rows_per_batch, self.pace.replay_batches, file_order)
+        slices = self._reader(maxFilesPerTrigger=1).schema(SLICE).parquet(replay.plan.path)
+        return replay.rows(slices, SCHEMAS[table])
 
     def read_feed(self, data_dir: str, feed_dir: str | None) -> DataFrame:
         """The lines of the JSON event feed in `feed_dir` as a stream, or else the event table replayed in that form."""
         if feed_dir:
-            return self._reader(self.pace.files_per_batch).text(feed_dir)
-        cuts, feed, batches = self.out / "replay/job_events", self.out / "replay/feed", self.pace.replay_batches
-        replay.cut_new_rows(data_dir, "job_events", cuts, batches)
-        files_per_batch = replay.convert_new_cuts(cuts, "job_events", feed, batches, event_feed.write)
-        return self._reader(files_per_batch).text(feed.path)
-
-    def read_folder(self, folder: Folder, schema: str, files_per_batch: int | None = None) -> DataFrame:
+            return self._reader(maxBytesPerTrigger=self.pace.bytes_per_batch).text(feed_dir)
+        feed = self._home / "replay/job_events/feed"
+        self._copy_new_rows(data_dir, "job_events", feed, event_feed.writer)
+        limit = batch_size(feed.size(), self.pace.bytes_per_batch, self.pace.replay_batches)
+        return self._reader(maxBytesPerTrigger=limit).text(feed.path)
+
+    def _copy_new_rows(
+        self, data_dir: str, table: str, copy: Folder, writer: Callable[[DataFrame], DataFrameWriter]
+    ) -> None:
+        """Add the rows of the table's new files to `copy`, in files of at most a batch. A stop may add them twice."""
+        copy.create()
+        if arrivals := Arrivals(Folder(self.spark, f"{copy.path}_sources"), data_dir, table):
+            size = batch_size(arrivals.rows().count(), self.pace.rows_per_batch, self.pace.replay_batches)
+            with copy.drafting_next_version() as draft:
+                writer(arrivals.rows()).option("maxRecordsPerFile", size).save(draft.path)
+                draft.stamp_in_name_order("part-*")
+            arrivals.acknowledge()
+
+    def read_folder(self, folder: Folder, schema: str) -> DataFrame:
         """The Parquet files that appear anywhere under `folder`."""
-        return self._reader(files_per_batch or self.pace.files_per_batch).schema(schema).parquet(folder.path)
+        return self._reader(maxBytesPerTrigger=self.pace.bytes_per_batch).schema(schema).parquet(folder.path)
 
-    def _reader(self, files_per_batch: int) -> DataStreamReader:
+    def _reader(self, **limit: int) -> DataStreamReader:
         # By default Spark would pass over files that are a week older than the newest it has seen.
-        return self.spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
-        )
+        return self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume the query `name`.
@@ -95,13 +126,13 @@ class Runner:
         if self.pace.partitions:
             options[PARTITIONS] = str(self.pace.partitions)
         trigger = {"processingTime": self.pace.interval} if self.pace.continuous else {"availableNow": True}
-        checkpoint = f"{self.out.path}/{CHECKPOINTS}/{name}"
+        checkpoint = f"{self._home.path}/{CHECKPOINTS}/{name}"
         with _STARTING, with_options(self.spark, options):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[int, DataFrame], None]) -> StreamingQuery:
         """Call `handle` with each batch's number and its new or changed rows. After a stop, one may come again."""
-        may_repeat = self.out.has(f"{CHECKPOINTS}/{name}")
+        may_repeat = self._home.has(f"{CHECKPOINTS}/{name}")
 
         def on_batch(batch: DataFrame, number: int) -> None:
             nonlocal may_repeat

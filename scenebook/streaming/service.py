@@ -7,30 +7,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scenebook.functions import utc
-from scenebook.operators import admission, landings, monitoring, queues
+from scenebook.operators import landings, monitoring, queues
 from scenebook.settings import Settings
 from scenebook.sinks import outputs
+from scenebook.sinks.gate import Gate
+from scenebook.sinks.slots import Slots
 from scenebook.sinks.tables import BatchLog
-from scenebook.sources import event_feed, queue_listings
-from scenebook.sources.tables import read_table
-from scenebook.streaming.repeats import earliest_deliveries, first_deliveries
+from scenebook.sources import event_feed
+from scenebook.streaming.handover import Source, start_once_per_key
+from scenebook.streaming.repeats import first_deliveries
 from scenebook.streaming.runner import Runner
 
 EVENT_ARCHIVE = "event_archive"
 
 
-def start_intake(runner: Runner, messages: DataFrame, data_dir: str, settings: Settings) -> StreamingQuery:
-    """Decide on landed granules as they come. Each batch lists the ancillary files and counts the free slots anew."""
-    journal = outputs.intake_journal(runner.out, settings).for_stream()
+def table(data_dir: str, name: str, order: tuple[str, ...] = ()) -> Source:
+    return lambda runner: runner.read_table(data_dir, name, order)
 
-    def admit(number: int, items: DataFrame) -> None:
-        slots = queue_listings.free_slots(data_dir, runner.out, settings)
-        items, aux_files = outputs.not_recovered(items, runner.out), read_table(runner.spark, data_dir, "aux_objects")
-        journal.commit(number, admission.decide(items, aux_files, landings.ARRIVAL_ORDER, slots))
 
-    items = landings.work_items(landings.examine(messages, settings.product))
-    firsts = earliest_deliveries(items, landings.ITEM_KEY, landings.ARRIVAL_ORDER)
-    return runner.for_each_batch(journal.job, firsts, admit)
+def start_intake(runner: Runner, messages: Source, data_dir: str, settings: Settings) -> StreamingQuery:
+    """Decide on landed granules as they come. Each batch lists the ancillary files and claims its slots anew."""
+    gate = Gate(outputs.intake_journal(runner.out, settings), Slots(runner.out, settings), data_dir)
+
+    def items(term: Runner) -> DataFrame:
+        return landings.work_items(landings.examine(messages(term), settings.product))
+
+    def admit(number: int, firsts: DataFrame) -> None:
+        if not gate.finish(number):
+            gate.admit(number, outputs.not_recovered(firsts, runner.out), landings.ARRIVAL_ORDER)
+
+    return start_once_per_key(runner, gate.journal, items, landings.ITEM_KEY, admit, landings.ARRIVAL_ORDER)
 
 
 def start_feed_quarantine(runner: Runner, examined_lines: DataFrame) -> StreamingQuery:
@@ -39,18 +45,24 @@ def start_feed_quarantine(runner: Runner, examined_lines: DataFrame) -> Streamin
     return runner.for_each_batch("feed_quarantine", event_feed.rejected(examined_lines), quarantine.append)
 
 
-def start_monitor(runner: Runner, events: DataFrame, settings: Settings) -> StreamingQuery:
+def start_monitor(runner: Runner, events: Source, settings: Settings) -> StreamingQuery:
     """Log each job outcome, and then route it."""
-    examined = first_deliveries(monitoring.examine(events, settings), ["event_id"])
-    journal = outputs.monitor_journal(runner.out).for_stream()
-    return runner.for_each_batch(journal.job, examined, journal.commit)
+    journal = outputs.monitor_journal(runner.out)
+
+    def examined(term: Runner) -> DataFrame:
+        return monitoring.examine(events(term), settings)
 
+    return start_once_per_key(runner, journal, examined, ["event_id"], journal.commit)
 
-def start_requeue(runner: Runner, messages: DataFrame, settings: Settings) -> StreamingQuery:
+
+def start_requeue(runner: Runner, messages: Source, settings: Settings) -> StreamingQuery:
     """Submit the next attempt for each retry message."""
-    examined = queues.examine(first_deliveries(messages, ["message_id"]))
-    journal = outputs.requeue_journal(runner.out, settings).for_stream()
-    return runner.for_each_batch(journal.job, examined, journal.commit)
+    journal = outputs.requeue_journal(runner.out, settings)
+
+    def submit(number: int, firsts: DataFrame) -> None:
+        journal.commit(number, queues.examine(firsts))
+
+    return start_once_per_key(runner, journal, messages, ["message_id"], submit)
 
 
 def start_archive(runner: Runner, events: DataFrame) -> StreamingQuery:

@@ -8,12 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scenebook.functions import utc
 from scenebook.operators import puts
+from scenebook.sinks.bucketed import Layout
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import DELETED, KeyedTable
 from scenebook.states import ATTEMPT, AWAITING, SUBMITTED, SUCCESS
 from scenebook.streaming.runner import Runner
 from scenebook.streaming.seen_puts import SeenPuts
 
+MONTH = "deadline_month"
+
 
 class _Clock:
     """The time of the latest put seen, kept in a file between batches."""
@@ -49,7 +52,7 @@ def _alert_changes(submissions: DataFrame, deadline: Column, now: Column) -> Dat
 
 
 def alerts(out: Folder) -> KeyedTable:
-    return KeyedTable(out / "timeout_alerts", ["put_id"])
+    return KeyedTable(out / "timeout_alerts", ["put_id"], Layout(["put_id"], ATTEMPT, [MONTH]))
 
 
 def start_alerts(runner: Runner, put_stream: DataFrame, timeout: timedelta) -> StreamingQuery:
@@ -71,7 +74,8 @@ def start_alerts(runner: Runner, put_stream: DataFrame, timeout: timedelta) -> S
             not_yet_due = seen.unsettled().where(deadline >= clock.time()).join(replayed, "put_id", "left_anti")
             submissions = submissions.unionByName(not_yet_due, allowMissingColumns=True)
         clock.advance(batch)
-        table.apply(number, _alert_changes(submissions, deadline, clock.time()))
+        changes = _alert_changes(submissions, deadline, clock.time())
+        table.apply(number, changes.withColumn(MONTH, utc.month("deadline")))
         clock.save()
         seen.remember(number, replayed)
 

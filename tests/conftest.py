@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,14 @@ def data(spark, tmp_path) -> Path:
     return tmp_path / "data"
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """An address of `tmp_path` that only Spark's own file systems can open."""
+    mount = f"m{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./here", tmp_path.as_uri())
+    return f"viewfs://{mount}/here"
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An empty folder for outputs."""

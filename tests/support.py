@@ -1,10 +1,13 @@
 """Writing input tables, and comparing results."""
 
+import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -24,14 +27,14 @@ from scenebook.sources.tables import SCHEMAS
 @contextmanager
 def stop_before_writing(table: str, after: int = 0):
     """Let the job run within die when it comes to write to `table`, once `after` such writes have gone through."""
-    publish, writes = Folder.publish, count()
+    drafting, writes = Folder.drafting, count()
 
-    def publish_or_stop(folder, *arguments):
+    def draft_or_stop(folder, name):
         if f"/{table}/" in f"{folder.path}/" and next(writes) >= after:
             raise RuntimeError("stopped by the test")
-        publish(folder, *arguments)
+        return drafting(folder, name)
 
-    with patch.object(Folder, "publish", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Folder, "drafting", draft_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 
@@ -46,6 +49,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def ruin_unnoticed(file: Path) -> None:
+    """Fill a file with zeros but keep its size and time, so that only a job which opens it fails."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def rows(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -63,23 +73,52 @@ def physical_plan(result: DataFrame) -> str:
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Collect the physical plan of all that a job writes or checkpoints, which its result may no longer show."""
-    plans, write, checkpoint = [], DataFrameWriter.parquet, ClassicDataFrame.checkpoint
+    plans = []
+
+    def noting(owner: type, method: str, frame_of: Callable):
+        original = getattr(owner, method)
 
-    def note_and_write(writer, *arguments, **options):
-        plans.append(physical_plan(writer._df))
-        return write(writer, *arguments, **options)
+        def note_and_call(target, *arguments, **options):
+            plans.append(physical_plan(frame_of(target)))
+            return original(target, *arguments, **options)
 
-    def note_and_checkpoint(frame):
-        plans.append(physical_plan(frame))
-        return checkpoint(frame)
+        return patch.object(owner, method, note_and_call)
 
     with (
-        patch.object(DataFrameWriter, "parquet", note_and_write),
-        patch.object(ClassicDataFrame, "checkpoint", note_and_checkpoint),
+        noting(DataFrameWriter, "parquet", attrgetter("_df")),
+        noting(DataFrameWriter, "saveAsTable", attrgetter("_df")),
+        noting(ClassicDataFrame, "checkpoint", lambda frame: frame),
     ):
         yield plans
 
 
+class Scan(NamedTuple):
+    """What one scan of a table in the catalog did, and the names of the steps that its rows then pass through."""
+
+    files: int
+    rows: int
+    steps: list[str]
+
+
+def table_scans(result: DataFrame) -> list[Scan]:
+    """Compute `result`, and give the metrics of its scans of catalog tables."""
+
+    def scans(step, above: list[str]) -> Iterator[Scan]:
+        name = step.getClass().getSimpleName()
+        if name == "FileSourceScanExec" and step.tableIdentifier().isDefined():
+            yield Scan(*(step.metrics().apply(metric).value() for metric in ("numFiles", "numOutputRows")), above)
+        elif name == "AdaptiveSparkPlanExec":
+            yield from scans(step.executedPlan(), above)
+        elif name.endswith("QueryStageExec"):
+            yield from scans(step.plan(), above)
+        else:
+            for place in range(step.children().size()):
+                yield from scans(step.children().apply(place), [name.removesuffix("Exec"), *above])
+
+    result.collect()
+    return list(scans(result._jdf.queryExecution().executedPlan(), []))
+
+
 def query(data_dir: str | Path, statement: str) -> list[dict]:
     """Run DuckDB SQL over the tables in `data_dir`."""
     with duckdb.connect() as connection:

@@ -1,6 +1,10 @@
 import json
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from random import Random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from scenebook.plans.inventory import (
     granule_processing_events,
@@ -8,12 +12,13 @@ from scenebook.plans.inventory import (
     inventory_retention,
     ledger_report,
     reporting_catalog,
+    store_version_expiry,
 )
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.report_catalog import ReportCatalog
 from scenebook.sources.tables import read_table
 from tests import builders as make
-from tests.support import values, write_tables
+from tests.support import assert_same_rows, physical_plan, stated, values, write_tables
 
 OLD, NEW = "2025-01-20-01-00", "2025-01-21-01-00"
 KEY = make.ledger_key("SUCCESS", 3)
@@ -89,3 +94,69 @@ def test_another_session_sees_the_view_follow_a_report_that_is_published_again(s
     other = spark.newSession()
     assert values(other.sql("SELECT * FROM reports.newest"), "outcome", "attempt") == [("x", 3)]
     assert values(other.table("reports.listings"), "dt") == [OLD, odd_time]
+
+
+def test_a_thousand_reports_are_read_by_one_scan(spark, tmp_path):
+    times = [datetime(2025, 1, 1) + timedelta(hours=hour) for hour in range(1000)]
+    files = tmp_path / "data é 100%"
+    files.mkdir()
+    pq.write_table(pa.table({"key": ["shared"]}), files / "shared.parquet")
+    for number, time in enumerate(times):
+        pq.write_table(pa.table({"key": ["own"] * (number % 3 + 1)}), files / f"{number}.parquet")
+        manifest = tmp_path / "hive" / f"dt={time:%Y-%m-%d-%H-%M}" / "symlink.txt"
+        manifest.parent.mkdir(parents=True)
+        manifest.write_text(f"{files}/{number}.parquet\n\n{'file:' * (number % 2)}{files}/shared.parquet\n")
+
+    totals = inventory_manifest_scan(spark, "unused", reports_dir=str(tmp_path), start=times[0], now=times[-1])
+    assert physical_plan(totals).count(") Scan parquet") == 1
+    assert [listed for _, listed in values(totals, "dt", "listed")] == [number % 3 + 2 for number in range(1000)]
+
+
+def test_a_report_is_copied_again_if_the_cutoff_moves_back_or_it_has_grown(spark, data, out):
+    tables = write_tables(data, ledger_inventory=[make.listed(OLD, KEY), make.listed(NEW, KEY)])
+    assert values(inventory_retention(spark, tables, out, retention_days=11), "rows_after") == [0, 1]
+    write_tables(data, ledger_inventory=[make.listed(NEW, "late")])
+    assert values(inventory_retention(spark, tables, out), "dt", "rows_after") == [(OLD, 1), (NEW, 2)]
+    contents = json.loads(Path(out, "inventory/contents.json").read_text())
+    assert not contents["expired"] and len(contents["superseded"]) == 2
+
+
+def version(key: str, version_id: str | None, hour: int | None, current: bool | None = False, marker=False) -> dict:
+    """A version that was written some hours after the cut-off of a sweep."""
+    time = None if hour is None else datetime(2025, 1, 30, 13, tzinfo=UTC) + timedelta(hours=hour)
+    flags = {"is_latest": current, "is_delete_marker": marker}
+    return make.listed(NEW, key, version_id=version_id, last_modified_date=time, **flags)
+
+
+def test_versions_expire_a_day_after_they_were_replaced_and_lone_markers_go_after_them(spark, data, out):
+    report = [
+        *(version("deleted", "a", -9), version("deleted", "b", -1, current=True, marker=True)),
+        *(version("just deleted", "c", -9), version("just deleted", "d", 0, current=True, marker=True)),
+        *(version("tied", "e", -9), version("tied", "f", -9), version("tied", "g", 5, current=None)),
+        *(version("same time", "h", -9), version("same time", "i", -9, current=True), version("same time", "j", None)),
+        make.listed(OLD, "deleted", version_id="long gone"),
+    ]
+    judged = store_version_expiry(spark, write_tables(data, ledger_inventory=report), out)
+    assert values(judged.where("action = 'keep'"), "version_id") == list("cdefgij")
+    requests = spark.read.parquet(f"{out}/version_sweeps/v0000000000/delete_requests")
+    assert values(requests, "phase", "version_id") == [(1, "a"), (1, "h"), (2, "b")]
+
+
+def test_a_sweep_of_random_versions_agrees_with_sql_and_leaves_nothing_for_a_second(spark, data, out, any_slices):
+    pick = Random(0).choice
+    report = [
+        version(
+            pick(["hot", *map(str, range(number % 150, number % 150 + 2))]),
+            pick([None, *map(str, range(60))]),
+            pick([None, *range(-5, 2)]),
+            current=pick([False] * 4 + [True, None]),
+            marker=pick([True, True, False, None]),
+        )
+        for number in range(700)
+    ]
+    tables = write_tables(data, ledger_inventory=report)
+    judged = store_version_expiry(spark, tables, out)
+    assert_same_rows(judged, stated(tables, "store_version_expiry"))
+    assert set(values(judged, "action")) == {"expire", "drop_marker", "keep"}
+    again = store_version_expiry(spark, f"{out}/version_sweeps/v0000000000")
+    assert values(again, "action") == values(judged.where("action = 'keep'"), "action")

@@ -18,9 +18,9 @@ from scenebook.plans.ledger import (
 )
 from scenebook.plans.streams import live_ledger_lookup, stream_ledger
 from scenebook.sinks.folders import Folder
-from scenebook.sinks.tables import KeyedTable, SnapshotTable
+from scenebook.sinks.tables import SnapshotTable
 from scenebook.sources.tables import read_table
-from scenebook.states import AWAITING, FAILURE_NONRETRYABLE, FAILURE_RETRYABLE, SLOT, STATES, SUBMITTED, SUCCESS
+from scenebook.states import AWAITING, FAILURE_NONRETRYABLE, FAILURE_RETRYABLE, STATES, SUBMITTED, SUCCESS
 from scenebook.streaming.ledger import LiveLedger
 from scenebook.streaming.runner import Pace
 from scenebook.streaming.seen_puts import SeenPuts
@@ -153,7 +153,7 @@ def test_merge_into_stored_records_resumes_after_a_stop(spark, data, out, days,
         ledger_merge(spark, tables, out, days_per_batch=days)
     assert values(ledger_merge(spark, tables, out, days_per_batch=days), *RECORD) == expected
 
-    table = KeyedTable(Folder(spark, out) / "merged_ledger", SLOT)
+    table = LiveLedger(Folder(spark, out), "merged_ledger").table
     version = table.version()
     assert values(ledger_merge(spark, tables, out, days_per_batch=1), *RECORD) == expected
     assert table.version() == version

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scenebook.session import shared_folder
+from scenebook.sinks.bucketed import Layout
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import BatchLog, KeyedTable, SnapshotTable
 from tests.support import values
@@ -61,11 +62,13 @@ def test_keyed_changes_give_the_same_rows_before_and_after_they_are_folded(spark
 
 
 def test_a_fold_rewrites_only_the_partitions_that_rows_entered_or_left(spark, folder):
-    table, expected = KeyedTable(folder, ["key"], ["part"], snapshot_every=1), {}
+    table, expected = KeyedTable(folder, ["key"], Layout(["key"], ["key"], ["part"]), snapshot_every=1), {}
     for number, batch in enumerate(
-        [{"a": "still", "b": None, "c": None}, {"b": "new"}, {}, {"d": "last"}, {"e": "last"}]
+        [{"a": "still", "b": None, "c": None}, {"b": "new"}, {}, {"d": "last"}, {"c": "last"}]
     ):
-        table.apply(number, spark.createDataFrame(list(batch.items()), "key string, part string"))
+        left = [(key, expected[key], True) for key in batch if key in expected]
+        entered = [(key, part, False) for key, part in batch.items()]
+        table.apply(number, spark.createDataFrame(left + entered, "key string, part string, deleted boolean"))
         expected |= batch
         assert values(table.read(), "key", "part") == sorted(expected.items())
     written = {

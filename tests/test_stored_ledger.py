@@ -111,7 +111,7 @@ def test_carrying_out_each_sync_gives_the_merged_ledger_and_leaves_nothing_to_as
                 store[request["key"]] = request["body"] or store[request["from_key"]]
     assert requests == []
 
-    quarantined = values(SnapshotTable(Folder(spark, out) / "store_requests_quarantine").read(), "put_id")
+    quarantined = values(spark.read.parquet(f"{out}/store_mirror_quarantine"), "put_id")
     storable = tables | {"ledger_puts": [put for put in puts if put["put_id"] not in quarantined]}
     merged = stated(write_tables(tmp_path / "storable", **storable), "ledger_merge")
     columns = (*SLOT, "logged_state")

@@ -54,13 +54,13 @@ def test_a_replay_takes_a_file_that_is_added_to_any_number_of_others(spark, data
     assert values(streams.stream_requeue(spark, tables, out), "message_id") == expected
 
 
-def test_a_replay_takes_only_the_new_rows_of_a_table_that_is_one_rewritten_file(spark, data, out):
+def test_a_replay_submits_only_the_new_rows_of_a_table_that_is_one_rewritten_file(spark, data, out):
     data.mkdir()
     for count in (2, 2, 3):
         messages = [make.message(f"m{number}", attempt=0) for number in range(count)]
         pq.write_table(pa.Table.from_pylist(messages), data / "retry_messages.parquet")
-        Runner(Folder(spark, out)).read_table(str(data), "retry_messages")
-    assert values(spark.read.parquet(f"{out}/replay/retry_messages/v*"), "message_id") == ["m0", "m1", "m2"]
+        submitted = streams.stream_requeue(spark, str(data), out, pace=ONE_BATCH)
+    assert values(submitted, "message_id") == ["m0", "m1", "m2"]
 
 
 def test_a_small_first_run_does_not_shrink_the_state_to_one_partition(spark, data, out):
@@ -146,7 +146,7 @@ def test_the_requeuer_resumes_alone(spark, data, out):
 def test_a_continuous_job_takes_files_as_they_arrive(spark, data, out):
     runner = Runner(Folder(spark, out), Pace(continuous=True, interval="200 milliseconds"))
     tables = write_tables(data, retry_messages=[make.message("a", attempt=0)])
-    query = service.start_requeue(runner, runner.read_table(tables, "retry_messages"), Settings())
+    query = service.start_requeue(runner, service.table(tables, "retry_messages"), Settings())
     try:
         query.processAllAvailable()
         write_tables(data, retry_messages=[make.message("a", attempt=0), make.message("b", attempt=0)])
