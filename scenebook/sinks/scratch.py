@@ -1,5 +1,8 @@
 """Intermediate tables of one run. They lie in the shared folder, so they outlive the loss of an executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,6 +50,9 @@ class Scratch:
         table = self.stage(rows.observe(seen, F.sum(amount.cast("bigint")).alias("total")))
         return table, seen.get["total"] or 0
 
+    def new_folder(self) -> str:
+        return WorkFolder(self._folder, "folder").path
+
     def release(self, *tables: DataFrame) -> None:
         """Delete staged tables that nothing will read again."""
         for number, table in enumerate(self._tables):
@@ -54,6 +60,25 @@ class Scratch:
                 self._folder.delete(str(number))
 
 
+_results_owner: ContextVar[Scratch | None] = ContextVar("results_owner", default=None)
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Delete the results that operators stage within the block when it ends. Write what is to last before then."""
+    with Scratch(spark) as scratch:
+        token = _results_owner.set(scratch)
+        try:
+            yield
+        finally:
+            _results_owner.reset(token)
+
+
 def stage_result(rows: DataFrame) -> DataFrame:
-    """Stage rows that are handed to the caller, and so cannot be deleted here."""
-    return Scratch(rows.sparkSession).stage(rows)
+    """Stage rows that are handed to the caller. They stay, unless the caller has asked for `short_lived_results`."""
+    return (_results_owner.get() or Scratch(rows.sparkSession)).stage(rows)
+
+
+def result_folder(spark: SparkSession) -> str:
+    """A new folder that lasts as long as a `stage_result`."""
+    return (_results_owner.get() or Scratch(spark)).new_folder()

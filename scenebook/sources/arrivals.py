@@ -10,14 +10,22 @@ from scenebook.sources.tables import read_table, table_path
 FILE = "file string, size bigint, modified_ms bigint"
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select("path", "length", F.unix_millis("modificationTime")).toDF("file", "size", "modified_ms")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file at or under `path` is added, removed or rewritten."""
+    return str(_files(spark, path).agg(F.sum(F.xxhash64("*").cast("decimal(38)"))).first()[0])
+
+
 def new_files(path: str, memory: Folder) -> DataFrame:
     """The files at or under `path` that no row under `memory` names. Both have the columns of `FILE`."""
-    spark = memory.spark
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    files = listing.select("path", "length", F.unix_millis("modificationTime")).toDF("file", "size", "modified_ms")
+    files = _files(memory.spark, path)
     if not memory.names():
         return files
-    known = spark.read.schema(FILE).option("recursiveFileLookup", True).parquet(memory.path)
+    known = memory.spark.read.schema(FILE).option("recursiveFileLookup", True).parquet(memory.path)
     return files.join(known, files.columns, "left_anti")
 
 

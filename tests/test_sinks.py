@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from scenebook.session import shared_folder
 from scenebook.sinks.bucketed import Layout
 from scenebook.sinks.folders import Folder
+from scenebook.sinks.scratch import short_lived_results, stage_result
 from scenebook.sinks.tables import BatchLog, KeyedTable, SnapshotTable
 from tests.support import values
 
@@ -85,6 +86,16 @@ def test_a_writer_deletes_only_old_versions_of_its_own(spark, out):
     assert [int(version) for version in table.folder.names("v")] == [0, 3, 4]
 
 
+def test_short_lived_results_go_with_their_block_and_others_stay(spark):
+    def on_disk(staged):
+        return Path(staged.inputFiles()[0].removeprefix("file:")).exists()
+
+    with short_lived_results(spark):
+        brief = stage_result(spark.range(1))
+        assert on_disk(brief)
+    assert not on_disk(brief) and on_disk(stage_result(spark.range(1)))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
