@@ -9,9 +9,6 @@ import numpy as np
 
 from scenebook.llm.batches import bounds_of, owners, ranges, run_sums
 
-# Longer sequences are learned from in parts, so that all can be worked on side by side. Decoding is not cut.
-TRAINING_LENGTH = 64
-
 Items = Sequence[Collection[str]]
 Labelled = tuple[Items, Sequence[bool]]
 
@@ -58,18 +55,14 @@ class ChainCRF:
         holders = owners(bounds)
         labels = np.array([label for _, sequence in sequences for label in sequence], np.int64)
 
-        lengths = [
-            len(own[at : at + TRAINING_LENGTH]) for _, own in sequences for at in range(0, len(own), TRAINING_LENGTH)
-        ]
-        places = ranges(np.zeros(len(lengths), np.int64), np.array(lengths))
-        seen = np.bincount((2 * labels[:-1] + labels[1:])[places[1:] > 0], minlength=4)
-        by_place = [np.flatnonzero(places == place) for place in range(1, max(lengths))]
+        lengths = np.array([len(own) for _, own in sequences], np.int64)
+        seen = np.bincount((2 * labels[:-1] + labels[1:])[_places(lengths)[1:] > 0], minlength=4)
 
         parameters = np.zeros(len(names) + 4)
         squares = np.full_like(parameters, 1e-8)
         weights, transitions = parameters[:-4], parameters[-4:].reshape(2, 2)
         for _ in range(steps):
-            chances, expected = marginals(run_sums(weights[features], bounds), transitions, by_place)
+            chances, expected = marginals(run_sums(weights[features], bounds), transitions, lengths)
             gradient = np.append(
                 np.bincount(features, (chances - labels)[holders], len(names)), expected.ravel() - seen
             )
@@ -79,22 +72,34 @@ class ChainCRF:
         return cls(dict(zip(names, weights.tolist())), transitions.tolist())
 
 
-def marginals(scores: np.ndarray, transitions: np.ndarray, by_place: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward: each item's probability of true, and the expected number of each transition.
+def _places(lengths: np.ndarray) -> np.ndarray:
+    return ranges(np.zeros(len(lengths), np.int64), lengths)
+
+
+def _running_products(matrices: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The first row of the product of each 2 x 2 matrix with all before it in its sequence, up to a factor.
 
-    The items of many sequences lie one after the other. `by_place` lists their second items, their third, and so on.
+    The matrices lie along the last axis. Each pass doubles the reach of the products, so long sequences take few.
     """
+    products, reach = matrices.copy(), 1
+    while len(later := np.flatnonzero(places >= reach)):
+        left, right = products.take(later - reach, axis=2), products.take(later, axis=2)
+        joined = left[:, :1] * right[0] + left[:, 1:] * right[1]
+        products[:, :, later], reach = joined / joined.sum(axis=(0, 1)), 2 * reach
+    return products[0]
 
-    def normalized(values: np.ndarray) -> np.ndarray:
-        return values / values.sum(axis=tuple(range(1, values.ndim)), keepdims=True)
-
-    moves = np.exp(transitions)
-    odds = normalized(np.column_stack([np.ones(len(scores)), np.exp(scores.clip(-200, 200))]))
-    forward, backward, expected = odds.copy(), np.ones_like(odds), np.zeros((2, 2))
-    for items in by_place:
-        forward[items] = normalized(forward[items - 1] @ moves * odds[items])
-    for items in reversed(by_place):
-        onward = odds[items] * backward[items]
-        backward[items - 1] = normalized(onward @ moves.T)
-        expected += normalized(forward[items - 1, :, None] * moves * onward[:, None, :]).sum(axis=0)
-    return normalized(forward * backward)[:, 1], expected
+
+def marginals(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward: each item's probability of true, and the expected number of each transition.
+
+    The items of sequences with the given `lengths` lie one after the other.
+    """
+    places, remaining = _places(lengths), _places(lengths[::-1])[::-1]
+    odds = np.stack([np.ones(len(scores)), np.exp(scores.clip(-50, 50))])
+    steps = np.where(places > 0, np.exp(transitions)[:, :, None], 1.0) * odds
+    onward = np.where(remaining > 0, np.roll(steps, -1, axis=2), 1.0)
+    forward = _running_products(steps, places)
+    backward = _running_products(onward.transpose(1, 0, 2)[:, :, ::-1], remaining[::-1])[:, ::-1]
+
+    singles, pairs = forward * backward, np.roll(forward, 1, axis=1)[:, None] * steps * backward
+    return singles[1] / singles.sum(axis=0), (pairs * ((places > 0) / pairs.sum(axis=(0, 1)))).sum(axis=2)

@@ -1,11 +1,11 @@
-"""The leaf blocks of a web page, which are its runs of text between block-level tags, and their features."""
+"""The leaf blocks of a web page, which are its runs of text between block-level tags."""
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import islice
+
+from scenebook.llm.html_hints import TAG, Hint, read_element
 
 # Elements of HTML: those that do not break the text, that have no end tag, and that show no text to a reader.
 INLINE = frozenset(
@@ -20,51 +20,68 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends. Any block-level tag also ends a paragraph.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS |= {"tr": {"tr", "td", "th"}, "body": {"head"}} | dict.fromkeys(HEADINGS, HEADINGS)
+# Elements that group blocks, and all those of which a block remembers that it lies in one.
+BOXES = frozenset("article aside body div footer form header main nav section td".split())
+REMEMBERED = BOXES - {"body"} | UNSEEN | frozenset("a blockquote dl figure head ol pre table ul".split())
 
-# What tags, and words in the class, id or role of an element, suggest that it is for. The first match counts.
-CONTENT = "content"
-ROLE_WORDS = {
-    "comments": "comment comments commentlist reply replies respond responses discussion disqus feedback reviews",
-    "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion",
-    "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay disclaimer paywall notification",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar toc skip",
-    "sidebar": "aside sidebar side complementary widget related recommended popular trending rail teaser",
-    "extras": "share sharing social tags byline meta author bio",
-    "form": "form search login signup subscribe newsletter",
-    "footer": "footer foot contentinfo copyright legal colophon",
-    "header": "header masthead banner topbar logo",
-    CONTENT: "article main content entry post story prose",
-}
-ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-STOCK_PHRASE = re.compile(r"©|rights reserved|cookies|privacy policy|subscribe|sign (in|up)|advertisement|read more")
 
-# In the search for the article: what prose counts in clutter and under a headline, how many characters an `article`
-# tag is worth, and how far the search climbs.
-CLUTTER_WEIGHT = 0.02
-HEADLINE_WEIGHT = 5
-ARTICLE_TAG_CHARS = 200
-MAX_WIDENINGS = 4
+# Roles that follow from where an element lies: a header within the content, and an article within another.
+TITLE, NESTED = "title", "nested"
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with what it inherits: the `tags` and `roles` of its ancestors and itself, outermost role first.
+    """An element with what it inherits: the `tags` around it, and the `marks`, which are the elements with a `hint`.
 
-    `box` is the nearest element that groups blocks, rather than being a paragraph, list or the like.
+    Of several marks with one hint only the innermost is kept. `box` is the nearest element that groups blocks, rather
+    than being a paragraph, list or the like, and `boxes` are the children that do.
     """
 
     tag: str
     parent: "Element | None" = None
+    classes: str = ""
+    hint: Hint | None = None
+    is_content: bool = False
+    in_content: bool = False
     tags: frozenset[str] = frozenset()
-    roles: tuple[str, ...] = ()
+    marks: tuple["Element", ...] = ()
     unseen: bool = False
     block_tag: str = ""
     box: "Element | None" = None
+    boxes: list["Element"] = field(default_factory=list)
     opened_at: int = 0
     closed_at: float = float("inf")
 
+    def child(self, tag: str, attributes: dict[str, str | None], place: int) -> "Element":
+        """The element that opens in this one when the page has had `place` blocks."""
+        is_content, hint = read_element(tag, attributes)
+        if hint and hint.firm and hint.role == "header" and self.in_content:
+            hint = Hint(TITLE, hint.basis)
+        elif tag == "article" and tag in self.tags and not (hint and hint.firm):
+            is_content, hint = False, Hint(NESTED, TAG)
+        hidden = "hidden" in attributes or bool(attributes and HIDING_STYLE.search(attributes.get("style") or ""))
+        child = Element(
+            tag,
+            self,
+            classes=attributes.get("class") or "",
+            hint=hint,
+            is_content=is_content,
+            in_content=self.in_content or is_content,
+            tags=self.tags | {tag} if tag in REMEMBERED else self.tags,
+            marks=self.marks,
+            unseen=self.unseen or hidden or tag in UNSEEN,
+            block_tag=self.block_tag if tag in INLINE or tag in UNSEEN else tag,
+            box=self.box,
+            opened_at=place,
+        )
+        if hint:
+            child.marks = (*(mark for mark in self.marks if mark.hint != hint), child)
+        if tag in BOXES:
+            child.box = child
+            self.boxes.append(child)
+        return child
+
     def holds(self, place: int) -> bool:
         """Whether the page's block number `place` lies in this element."""
         return self.opened_at <= place < self.closed_at
@@ -77,18 +94,6 @@ class Block:
     link_share: float
 
 
-def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
-    if tag in ("html", "body"):
-        return None
-    if not attributes:
-        return ROLE_OF.get(tag)
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
-    # Names like "has-sidebar" and "tag-social" describe the element's surroundings or topic, not the element.
-    own = (name for name in names if not re.match(r"(.*[-_])?(has|with|no|category|tag)[-_]", name))
-    found = {ROLE_OF.get(word.lower()) for name in (tag, *own) for word in NAME_PART.findall(name)}
-    return next((role for role in ROLE_WORDS if role in found), None)
-
-
 class _BlockReader(HTMLParser):
     """Keeps the stack of open elements, mending missing and stray end tags, and gathers the text of each block."""
 
@@ -111,21 +116,7 @@ class _BlockReader(HTMLParser):
         while is_block and not UNSEEN & self._open.tags and self._open.block_tag in {"p", *ENDS.get(tag, ())}:
             self.handle_endtag(self._open.block_tag)
 
-        parent, attributes = self._open, {name: value for name, value in attrs if name != "href"}
-        hidden = "hidden" in attributes or bool(attributes and HIDING_STYLE.search(attributes.get("style") or ""))
-        role = _role(tag, attributes)
-        self._open = Element(
-            tag,
-            parent,
-            parent.tags | {tag} if tag not in parent.tags else parent.tags,
-            (*(outer for outer in parent.roles if outer != role), role) if role else parent.roles,
-            parent.unseen or hidden or tag in UNSEEN,
-            tag if is_block else parent.block_tag,
-            parent.box,
-            len(self.blocks),
-        )
-        if tag in ("article", "aside", "body", "div", "footer", "form", "header", "main", "nav", "section", "td"):
-            self._open.box = self._open
+        self._open = self._open.child(tag, {name: value for name, value in attrs if name != "href"}, len(self.blocks))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -163,102 +154,3 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.close()
     reader.end_block()
     return reader.blocks
-
-
-def is_plain(element: Element) -> bool:
-    """Whether nothing around the element is marked as anything but content."""
-    return element.roles in ((), (CONTENT,))
-
-
-def boxes_around(element: Element) -> Iterator[Element]:
-    """The element's box and those around it, nearest first."""
-    while element:
-        yield element.box
-        element = element.box.parent
-
-
-def article_box(blocks: list[Block]) -> Element:
-    """Where the article most likely is: the box with most prose, widened to a near one that marks or heads it."""
-
-    def is_group(box: Element) -> bool:
-        """A nameless box around a single block is just a paragraph."""
-        several = min(box.closed_at, len(blocks)) - box.opened_at > 1
-        return several or not box.parent or box.tag == "article" or box.roles != box.parent.roles
-
-    prose, with_headline, led_by_heading = Counter(), set(), set()
-    for place, block in enumerate(blocks):
-        group = next(filter(is_group, boxes_around(block.element)))
-        prose[group] += len(block.text) * (1 - block.link_share) * (1 if is_plain(block.element) else CLUTTER_WEIGHT)
-        if block.element.block_tag == "h1" and group.tag != "body":
-            with_headline.add(group)
-        if block.element.block_tag in HEADINGS and place == group.opened_at:
-            led_by_heading.add(group)
-
-    def evidence(box: Element) -> tuple[bool, ...]:
-        begins_content = box.roles[-1:] == (CONTENT,) and CONTENT not in box.parent.roles
-        return box.tag == "article", box in with_headline, box in led_by_heading, begins_content
-
-    def richness(box: Element) -> float:
-        chars = prose[box] + ARTICLE_TAG_CHARS * (box.tag == "article" and is_plain(box))
-        return chars * (HEADLINE_WEIGHT if box in with_headline else 1)
-
-    return max(islice(boxes_around(max(prose, key=richness)), MAX_WIDENINGS + 1), key=evidence)
-
-
-def _own_roles(blocks: list[Block], article: Element) -> list[list[str]]:
-    """Each block's roles, less those of mere wrappers: around all of the page, or around a headed article."""
-    marked = any(CONTENT in block.element.roles for block in blocks)
-    everywhere = set(ROLE_WORDS).intersection(*(block.element.roles for block in blocks)) if marked else set()
-    everywhere.discard(CONTENT)
-    headed = any(block.element.block_tag == "h1" and article.holds(place) for place, block in enumerate(blocks))
-    outer = article.roles[:-1] if headed and article.roles[-1:] == (CONTENT,) else ()
-
-    def own(place: int, roles: tuple[str, ...]) -> list[str]:
-        inner = roles[len(outer) :] if article.holds(place) and roles[: len(outer)] == outer else roles
-        return [role for role in inner if role not in everywhere]
-
-    return [own(place, block.element.roles) for place, block in enumerate(blocks)]
-
-
-def marked_blocks(blocks: list[Block]) -> list[Block]:
-    """The article's blocks as far as the page itself marks them, with `article` or `main`."""
-    if not blocks:
-        return []
-    article = article_box(blocks)
-    mark = next((box for box in boxes_around(article) if box.tag in ("article", "main")), None)
-    with_roles = enumerate(zip(blocks, _own_roles(blocks, article)))
-    return [block for place, (block, roles) in with_roles if mark and mark.holds(place) and roles == [CONTENT]]
-
-
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block, the names of its features: its ancestors, its own text, and where it lies in the page."""
-    if not blocks:
-        return []
-    article = article_box(blocks)
-    own_roles = _own_roles(blocks, article)
-    marked = CONTENT in article.roles
-
-    def features(place: int, block: Block) -> list[str]:
-        element, text, roles = block.element, block.text, own_roles[place]
-        kind = "h" if element.block_tag in HEADINGS else element.block_tag
-        side = "within" if article.holds(place) else "before" if place < article.opened_at else "after"
-        setting = "aside" if set(roles) - {CONTENT} else CONTENT if roles else "outside" if marked else "unmarked"
-        own_text = [
-            f"words={min(text.count(' ') + 1, 128).bit_length()}",
-            f"links={round(3 * block.link_share)}",
-            f"sentence={text[-1] in '.!?…。\"”'}",
-            f"stock={len(text) < 200 and bool(STOCK_PHRASE.search(text.lower()))}",
-            f"side={side}",
-            f"kind={kind}",
-        ]
-        return [
-            f"setting={setting}",
-            f"side={side}",
-            f"tag={element.block_tag}",
-            f"nearest={roles[-1] if roles else None}",
-            *(f"in={tag}" for tag in element.tags - INLINE - {"html", "body", "form"}),
-            *(f"role={role}" for role in roles),
-            *(f"{setting}&{feature}" for feature in own_text),
-        ]
-
-    return [features(place, block) for place, block in enumerate(blocks)]

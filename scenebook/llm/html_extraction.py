@@ -1,5 +1,6 @@
 """The main text of web pages: a conditional random field labels the sequence of each page's leaf blocks."""
 
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -8,19 +9,25 @@ from pyspark.sql import functions as F
 
 from scenebook.llm.crf import ChainCRF, Labelled
 from scenebook.llm.frames import Fields, annotate, map_chunks, share, whole_text
-from scenebook.llm.html_blocks import block_features, leaf_blocks, marked_blocks
+from scenebook.llm.html_blocks import leaf_blocks
+from scenebook.llm.html_features import block_features, marked_blocks
 from scenebook.llm.html_layouts import layout_pages
 
-MAX_TRAINING_PAGES = 500
-MAX_TRAINING_PAGE_BYTES = 256 << 10
 
+@dataclass(frozen=True)
+class SampleBounds:
+    """Training sees at most `max_pages` pages, each of at most `max_page_bytes`. Extraction has no such bounds."""
 
-def training_sample(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
-    """At most `max_pages` pages of at most `MAX_TRAINING_PAGE_BYTES`, drawn by a hash of their `html`."""
-    usable = pages.where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
+    max_pages: int = 500
+    max_page_bytes: int = 1 << 20
+
+
+def training_sample(pages: DataFrame, bounds: SampleBounds = SampleBounds()) -> DataFrame:
+    """Different pages within the `bounds`, drawn by a hash of their `html`."""
+    usable = pages.where(F.octet_length("html") <= bounds.max_page_bytes)
     draw = F.pmod(F.xxhash64("html"), F.lit(1 << 52))
-    drawn = usable.where(draw < 2 * max_pages / max(pages.count(), 1) * (1 << 52))
-    return drawn.dropDuplicates(["html"]).orderBy(draw).limit(max_pages)
+    drawn = usable.where(draw < 2 * bounds.max_pages / max(pages.count(), 1) * (1 << 52))
+    return drawn.dropDuplicates(["html"]).orderBy(draw).limit(bounds.max_pages)
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
@@ -35,7 +42,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return annotate(pages, [whole_text("html")], label, "main_text string").where(F.col("main_text") != "")
 
 
-def train(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, with_layouts: bool = True) -> ChainCRF:
+def train(labelled: DataFrame, bounds: SampleBounds = SampleBounds(), with_layouts: bool = True) -> ChainCRF:
     """Fit the model to a `training_sample` of pages with their `html` and `main_text`, one block per line.
 
     Executors parse the pages, and only the features of their blocks are collected. Rows with a null are unused.
@@ -47,7 +54,7 @@ def train(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, with_layouts
         return {"features": features, "labels": labels}
 
     usable = labelled.select("html", "main_text").dropna()
-    sample = training_sample(usable.select(*(whole_text(name).alias(name) for name in usable.columns)), max_pages)
+    sample = training_sample(usable.select(*(whole_text(name).alias(name) for name in usable.columns)), bounds)
     rows = map_chunks(sample, "html", examples, "features array<array<string>>, labels array<boolean>").collect()
     return ChainCRF.fit(sorted(rows) + [_example(*page) for page in (layout_pages() if with_layouts else [])])
 

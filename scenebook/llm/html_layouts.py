@@ -2,15 +2,16 @@
 
 A crawl's own labelled pages may all share a few templates. Training on these as well teaches the extractor the others:
 semantic tags, named `div`s, bare `div`s and table cells, with adverts inside the article, unnamed teasers beside it
-and comments that outweigh it.
+and comments that outweigh it. A page's labels follow from how it is put together, and some of its names mislead.
 """
 
 from random import Random
 
-from scenebook.llm.html_blocks import CONTENT, ROLE_WORDS
+from scenebook.llm.html_hints import CONTENT, ROLE_WORDS, SUBJECT_WORDS
 
 SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "form": "form", "footer": "footer", "header": "header"}
 STYLES = ("semantic", "named", "bare")
+CLUTTER_ROLES = [role for role in ROLE_WORDS if role != CONTENT]
 
 
 class _Page:
@@ -39,7 +40,27 @@ class _Page:
         if self._style == "semantic" and role in SEMANTIC_TAGS:
             return f"<{SEMANTIC_TAGS[role]}>{inner}</{SEMANTIC_TAGS[role]}>"
         tag = self._random.choice(["div", "div", "section"])
-        return f'<{tag} class="{self._random.choice(ROLE_WORDS[role].split())}">{inner}</{tag}>'
+        name = self._name(role, "<li><a " in inner)
+        attribute = "class" if tag == "section" and name in SUBJECT_WORDS else self._random.choice(["class", "id"])
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
+
+    def _chance(self, chance: float) -> bool:
+        return self._random.random() < chance
+
+    def _name(self, role: str, has_links: bool = False) -> str:
+        """Prose under a name that reads like a subject is part of the article, so only links get one as clutter."""
+        word = self._random.choice(ROLE_WORDS[role].split())
+        is_compound = self._chance(0.2) and (has_links or word not in SUBJECT_WORDS)
+        return f"{word}-{self._words(1, 1).lower()}" if is_compound else word
+
+    def _misnamed(self, tag: str, inner: str) -> str:
+        """Content that has a name of clutter too."""
+        return f'<{tag} class="{self._name(CONTENT)} {self._name(self._random.choice(CLUTTER_ROLES))}">{inner}</{tag}>'
+
+    def _subject(self) -> str:
+        """An attribute that names a passage after its subject, which happens to sound like clutter."""
+        word = self._random.choice(sorted(SUBJECT_WORDS))
+        return f' {self._random.choice(["id", "id", "class"])}="{word}-{self._words(1, 1).lower()}"'
 
     def _clutter(self, role: str) -> str:
         links = [f'<a href="/">{self._words(1, 5)}</a>' for _ in self._some(2, 7)]
@@ -57,20 +78,24 @@ class _Page:
         return self._box(role, self._random.choice(brief if self._style == "bare" else brief + wordy))
 
     def _perhaps(self, *roles: str, chance: float = 0.5) -> str:
-        return "".join(self._clutter(role) for role in roles if self._random.random() < chance)
+        return "".join(self._clutter(role) for role in roles if self._chance(chance))
 
-    def _main(self, tag: str, text: str) -> str:
+    def _main(self, tag: str, text: str, attribute: str = "") -> str:
         self.main_lines.append(text)
-        if self._random.random() < 0.15:
+        if self._chance(0.15):
             words = text.split()
             linked = self._random.randint(1, len(words) if self._style != "bare" else -(-len(words) // 4))
             text = f'<a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
-        return f"<{tag}>{text}</{tag}>"
+        return f"<{tag}{attribute}>{text}</{tag}>"
 
     def _passage(self) -> str:
-        match self._random.choice(["p"] * 8 + ["heading", "list", "table", "other", "section"]):
+        match self._random.choice(["p"] * 8 + ["heading", "list", "table", "other", "section", "subject"]):
             case "heading":
-                return self._main(self._random.choice(["h2", "h3", "h4"]), self._words(1, 8)) + self._passage()
+                tag, attribute = self._random.choice(["h2", "h3", "h4"]), self._subject() * self._chance(0.3)
+                return self._main(tag, self._words(1, 8), attribute) + self._passage()
+            case "subject" if self._style != "bare":
+                heading = self._main("h2", self._words(1, 4)) if self._chance(0.7) else ""
+                return f"<section{self._subject()}>{heading}{self._passage()}</section>"
             case "list":
                 tag = self._random.choice(["ul", "ol"])
                 return f"<{tag}>{''.join(self._main('li', self._words(1, 14)) for _ in self._some(2, 5))}</{tag}>"
@@ -82,13 +107,42 @@ class _Page:
                 return f"<section>{self._passage()}{self._passage()}</section>"
         return self._main(self._paragraph, self._prose())
 
+    def _paragraphs(self, least: int, most: int) -> str:
+        return "".join(self._main("p", self._prose()) for _ in self._some(least, most))
+
+    def _split_article(self, title: str) -> str:
+        """An article in like boxes with adverts between them, and its title in the first or before it."""
+        box = self._random.choice(["<div>{}</div>", '<div class="text">{}</div>', '<div class="story-text">{}</div>'])
+        adverts = [f'<div class="{self._name("advert")}">{self._prose()}</div>', "<div>Advertisement</div>"]
+        first = self._paragraphs(1, 6)
+        rest = "".join(self._random.choice(adverts) + box.format(self._paragraphs(1, 6)) for _ in self._some(1, 2))
+        return (box.format(title + first) if self._chance(0.7) else title + box.format(first)) + rest
+
+    def _own_comments(self) -> str:
+        """Comments inside the article, which their heading or their tags give away."""
+        named, unnamed = f"<h2>{self._random.choice(['Comments', '3 comments'])}</h2>", f"<h2>{self._words(1, 2)}</h2>"
+        heading, tag = self._random.choice([(named, "article"), (named, "div"), (unnamed, "article"), ("", "article")])
+        posts = "".join(f"<{tag}><p>{self._prose()}</p></{tag}>" for _ in self._some(1, 5))
+        return self._random.choice(["{}", "<section>{}</section>"]).format(heading + posts)
+
     def _article(self) -> str:
         title = self._main("h1", self._words(1, 14))
+        if self._chance(0.15):
+            return self._split_article(title)
         if self._style == "bare":
             return self._box(CONTENT, title + "".join(self._passage() for _ in self._some(3, 12)))
+        if self._chance(0.3):
+            dateline = f"<p>{self._words(2, 6)}</p>" * self._chance(0.4)
+            title = self._box("header", title + dateline + self._perhaps("extras"))
         inserts = ("advert", "extras", "notice", "sidebar", "form")
         body = "".join(self._passage() + self._perhaps(*inserts, chance=0.03) for _ in self._some(1, 12))
-        return self._box(CONTENT, title + body + self._perhaps("menu", "footer", "comments", chance=0.2))
+        whole = title + (self._misnamed("div", body) if self._chance(0.15) else body)
+        whole += self._perhaps("menu", "footer", "comments", chance=0.2)
+        if self._chance(0.15):
+            return f"<article>{whole}{self._own_comments()}</article>"
+        if self._chance(0.15):
+            return self._misnamed(self._random.choice(["article", "div"]), whole)
+        return self._box(CONTENT, whole)
 
     def _neighbour(self) -> str:
         """Comments, teasers, a note or a menu beside the article, which nothing but their place gives away."""
@@ -103,17 +157,18 @@ class _Page:
     def html(self) -> str:
         def unnamed() -> str:
             stray = self._random.choice(["<div>{}</div>", "<p>{}</p>", "<div><p>{}</p></div>"]).format(self._prose())
-            return stray if self._style != "bare" and self._random.random() < 0.3 else ""
+            return stray if self._style != "bare" and self._chance(0.3) else ""
 
         above = self._perhaps("notice", "header", "menu", "advert") + unnamed()
         column = self._neighbour() + self._article() + self._neighbour()
-        if self._random.random() < 0.4:
+        if self._chance(0.4):
             column = f"<main>{column}</main>" if self._style == "semantic" else self._box(CONTENT, column)
         middle = self._perhaps("sidebar", chance=0.2) + column + self._perhaps("comments", "sidebar")
         below = self._perhaps("form", chance=0.3) + unnamed() + self._perhaps("footer", chance=0.8)
-        return f"<html><body>{above}{self._random.choice(['{}', '<div>{}</div>']).format(middle)}{below}</body></html>"
+        page = above + self._random.choice(["{}", "<div>{}</div>"]).format(middle) + below
+        return f"<html><body>{f'<form>{page}</form>' if self._chance(0.08) else page}</body></html>"
 
 
-def layout_pages(seeds: range = range(450)) -> list[tuple[str, str]]:
+def layout_pages(seeds: range = range(750)) -> list[tuple[str, str]]:
     """The HTML and the main text of one page per seed."""
     return [(page.html(), "\n".join(page.main_lines)) for page in map(_Page, seeds)]

@@ -9,9 +9,10 @@ import pytest
 
 from scenebook.llm import html_extraction, queries
 from scenebook.llm.crf import ChainCRF, marginals
-from scenebook.llm.html_blocks import leaf_blocks, marked_blocks
+from scenebook.llm.html_blocks import leaf_blocks
+from scenebook.llm.html_features import marked_blocks
 from scenebook.llm.html_layouts import layout_pages
-from tests.llm import corpus
+from tests.llm import corpus, site_layouts
 from tests.support import rows, values
 
 ONE, TWO, THREE = (corpus.prose(seed) for seed in range(3))
@@ -26,8 +27,11 @@ def test_viterbi_and_forward_backward_agree_with_trying_every_labelling():
         totals = np.array([labels @ scores + sum(moves[pair] for pair in pairwise(labels)) for labels in labellings])
         model = ChainCRF.from_json(ChainCRF(dict(zip("abcdef", scores)), moves.tolist()).to_json())
         assert model.decode([[name, "unknown"] for name in "abcdef"]) == list(labellings[totals.argmax()])
-        chances, _ = marginals(scores, moves, [np.array([place]) for place in range(1, 6)])
-        assert np.allclose(chances, np.exp(totals) @ labellings / np.exp(totals).sum())
+        shares = np.exp(totals) / np.exp(totals).sum()
+        chances, expected = marginals(np.tile(scores, 2), moves, np.array([6, 0, 6]))
+        assert np.allclose(chances, np.tile(shares @ labellings, 2))
+        counts = [np.bincount(2 * labels[:-1] + labels[1:], minlength=4) for labels in labellings]
+        assert np.allclose(expected.ravel(), 2 * shares @ counts)
 
 
 def test_training_learns_from_neighbours_what_features_do_not_tell():
@@ -45,8 +49,9 @@ def test_training_learns_from_neighbours_what_features_do_not_tell():
         ("</b></div><P TITLE='a>b'>1 < 2<svg><text>x</text></svg><h1>b</h2>c", ["1 < 2", "b", "c"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><![if odd]><![what]>d", ["a", "b", "c", "d"]),
         ("<b>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"]),
+        ("".join(f"<x{number}>" for number in range(50_000)) + "deep", ["deep"]),
     ],
-    ids=["text", "unseen", "hidden", "stray tags", "table", "deep"],
+    ids=["text", "unseen", "hidden", "stray tags", "table", "deep", "unknown tags"],
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
@@ -91,6 +96,37 @@ UNMARKED_STORIES = {
     "divs as paragraphs": f"<div>{MENU}</div><div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div></div><div>Daily</div>",
 }
 
+BODY, ADVERT = f"<p>{ONE}</p><p>{TWO}</p>", f'<div class="ad">{THREE}</div>'
+COMMENTS = f"<h2>Comments</h2><article><p>{THREE}</p></article><article><p>{THREE}</p></article>"
+MISLEADING_STORIES = {
+    "author in class": f'<article class="post author-jane">{STORY}</article>',
+    "comments in class": f'<article class="post comments-open">{STORY}</article>',
+    "paywall": f'<article><h1>Title</h1><div class="article-body paywall">{BODY}</div></article>',
+    "anchored sections": f"""<article><h1>Title</h1><section id="side-effects"><p>{ONE}</p></section>
+        <section id="legal-background"><p>{TWO}</p></section></article>""",
+    "around an advert": f"<div><h1>Title</h1><p>{ONE}</p></div>{ADVERT}<div><p>{TWO}</p></div>",
+    "title in a header": f"<article><header><h1>Title</h1></header>{BODY}</article>",
+    "nested comments": f"<article>{STORY}{COMMENTS}</article>",
+    "nested comments in a section": f"<article>{STORY}<section>{COMMENTS}</section></article>",
+    "far below its mark": f"<article><h1>Title</h1>{'<div>' * 9}{BODY}{'</div>' * 9}</article>",
+}
+
+
+@pytest.mark.parametrize("frame", ["{}", f"<nav>{MENU}</nav>{{}}<footer>© Daily</footer>", f"<form>{MENU}{{}}</form>"])
+@pytest.mark.parametrize("layout", MISLEADING_STORIES)
+def test_names_and_structures_that_look_like_clutter_lose_no_text(model, frame, layout):
+    page = f"<body>{frame.format(MISLEADING_STORIES[layout])}</body>"
+    assert html_extraction.main_text(page, model) == f"Title\n{ONE}\n{TWO}"
+
+
+def test_a_heading_may_be_anchored_by_any_subject(model):
+    page = f'<article><h1>Title</h1><p>{ONE}</p><h2 id="related-work">Related work</h2><p>{TWO}</p></article>'
+    assert html_extraction.main_text(page, model) == f"Title\n{ONE}\nRelated work\n{TWO}"
+
+
+def test_a_page_whose_labels_would_rest_on_names_gives_none():
+    assert marked_blocks(leaf_blocks(f"<article>{STORY}{ADVERT}</article>")) == []
+
 
 @pytest.mark.parametrize("layout", MARKED_STORIES | UNMARKED_STORIES)
 def test_unnamed_neighbours_go_and_misleading_wrappers_hide_nothing(model, layout):
@@ -107,6 +143,11 @@ def test_an_article_of_one_word_is_not_outweighed_by_its_comments(model):
     assert html_extraction.main_text(page, model) == "Hi"
 
 
+@pytest.mark.parametrize("site", site_layouts.SITES)
+def test_kinds_of_sites_that_training_has_not_seen(model, site):
+    assert html_extraction.main_text(f"<body>{site_layouts.SITES[site]}</body>", model) == site_layouts.EXPECTED
+
+
 def test_held_out_layouts_are_extracted_exactly(model):
     exact = [html_extraction.main_text(page, model) == text for page, text in layout_pages(range(1000, 1300))]
     assert np.mean(exact) > 0.95
