@@ -26,7 +26,7 @@ from scenebook.llm import (
     whitening,
 )
 from scenebook.sinks.folders import output_folder
-from scenebook.sinks.scratch import Scratch
+from scenebook.sinks.scratch import Scratch, result_folder
 from scenebook.sources.tables import table_path
 
 SCHEMAS = {
@@ -70,12 +70,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_texts(
+    spark: SparkSession, data_dir: str, bounds: html_extraction.SampleBounds = html_extraction.SampleBounds()
+) -> DataFrame:
     """The main text of each page, by a model that learns from a sample of the pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")
     with Scratch(spark) as scratch:
-        labelled = html_extraction.label_by_markup(html_extraction.training_sample(pages.select("html")))
-        model = html_extraction.train(scratch.stage(labelled))
+        labelled = html_extraction.label_by_markup(html_extraction.training_sample(pages.select("html"), bounds))
+        model = html_extraction.train(scratch.stage(labelled), bounds)
     return html_extraction.extract(pages, model).select("page_id", "url", "text", "n_chars")
 
 
@@ -124,6 +126,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"),
+        F.col("kept_text").alias("text"),
     )
 
 
@@ -141,7 +145,7 @@ def token_dataset(
 
 def without_shared_lines(docs: DataFrame, index_dir: str | None = None) -> DataFrame:
     """Insert `docs` into the line index in `index_dir`, or into a new one, and clean them by it."""
-    index = line_dedup.LineIndex(docs.sparkSession, output_folder(docs.sparkSession, index_dir).path)
+    index = line_dedup.LineIndex(docs.sparkSession, index_dir or result_folder(docs.sparkSession))
     index.insert(docs)
     return index.clean(docs)
 

@@ -32,6 +32,7 @@ from tokenizers import Tokenizer
 from scenebook.llm.batches import CHUNK_BYTES, WordCache, Words, binaries, bounds_of, chunk_slices, flat, lists
 from scenebook.llm.frames import Batches, arrow_type, constant_array, share, whole_text
 from scenebook.sinks.folders import Folder
+from scenebook.sources import file_systems
 from scenebook.sinks.scratch import Scratch
 
 LENGTH_BYTES = 8
@@ -143,8 +144,9 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 def _record_files(dataset: Folder) -> fs.FileSystem:
-    system, path = fs.FileSystem.from_uri((dataset / "records").uri)
-    return fs.SubTreeFileSystem(path, system)
+    if (files := file_systems.for_tasks(dataset / "records")) is None:
+        raise ValueError(f"pyarrow cannot open {dataset.path}")
+    return files
 
 
 def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:

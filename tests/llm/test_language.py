@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scenebook.llm import language, queries
+from scenebook.llm.batches import GOLDEN
 from tests.llm import corpus
 from tests.support import rows, values
 
@@ -40,6 +41,20 @@ def test_unseen_texts_are_identified_by_all_of_their_words(spark, model):
     assert all(row["lang_pred"] == row["lang"] for row in found)
 
 
+def test_scores_equal_those_of_a_plain_forward_pass(spark, model):
+    def bucket(gram):
+        hashed = int.from_bytes(b"\x01" + gram) * int(GOLDEN) % 2**64 >> 32
+        return (hashed * (len(model.embeddings) - 1) >> 32) + 1
+
+    for row in rows(language.identify(labelled(spark, [*samples(4, 60, [1, 3, 9]), ("KA 12 lo!", None)]), model)):
+        words = [f" {word} ".encode() for word in row["text"].lower().split() if any(map(str.isalpha, word))]
+        grams = [word[at : at + n] for word in words for n in range(1, 5) for at in range(len(word) - n + 1)]
+        mean = np.mean([model.embeddings[bucket(gram)] for gram in grams if gram != b" "], axis=0, dtype=float)
+        odds = np.exp(mean @ model.weights / model.temperature)
+        assert row["lang_pred"] == model.languages[odds.argmax()]
+        assert row["score"] == pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+
+
 def test_scores_are_calibrated_and_rejection_raises_precision(spark, model):
     found = rows(language.identify(labelled(spark, samples(3, 3000, [1, 2, 3, 5, 10])), model))
     right = np.array([row["lang_pred"] == row["lang"] for row in found])

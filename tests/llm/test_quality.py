@@ -23,6 +23,34 @@ def counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def cleaned(text):
+    """The lines that stay, and whether the text is kept, worked out line by line."""
+
+    def chars(line):
+        return len(re.findall(r"[^\x20\x09-\x0D]", line))
+
+    def fails(line):
+        def has(pattern):
+            return re.search(pattern, line, re.ASCII)
+
+        noise = len(re.findall("[#*$%&|<>]", line)) + 2 * len(re.findall("[!?]{2}", line))
+        badly_punctuated = chars(line) and (not has(quality.SENTENCE_END) or noise > 0.2 * chars(line))
+        is_notice = has(quality.NOTICE) and len(line.split()) <= 40
+        return badly_punctuated or has(quality.MENU) or has(quality.LINK_LABEL) or is_notice
+
+    staying = "\n".join(line for line in text.split("\n") if not fails(line))
+    return staying, not counts(text)[-1] and 10 * chars(staying) >= 7 * chars(text)
+
+
+def test_the_line_rules_and_the_verdict_equal_those_of_plain_python(spark):
+    random = Random(2)
+    odd = ["", "Home | News | About.", "Read more.", "no end", "$$ win!!", "We use cookies.", "見出し。", "A list:"]
+    lines = [*odd, f"{corpus.prose(0, 40)} Terms of use.", *(corpus.prose(n, n) for n in range(1, 12))]
+    texts = ["\n".join(random.sample(lines, random.randrange(8))) for _ in range(400)]
+    found = values(quality.assess(corpus.frame(spark, enumerate(texts))), "doc_id", "clean_text", "kept")
+    assert found == [(n, *cleaned(text)) for n, text in enumerate(texts)]
+
+
 def test_the_counts_equal_those_of_plain_python(spark):
     random = Random(1)
     texts = ["".join(random.choices(["a ", "A ", "é#", " ", "\n", "\r\n", "<b>\n"], k=n)) for n in range(150)]

@@ -1,10 +1,20 @@
 """The corpus jobs on the sample tables and on empty ones."""
 
+import hashlib
+import struct
+import zlib
+from itertools import accumulate
+
 import duckdb
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from scenebook.llm import queries, statements
-from tests.support import assert_same_rows, physical_plan, written_plans
+from scenebook.llm.suffix_dedup import Repeats
+from tests.llm import corpus
+from tests.llm.test_suffix_dedup import by_every_window
+from tests.support import assert_same_rows, physical_plan, values, written_plans
 
 STATEMENTS = {
     queries.near_duplicate_groups: statements.NEAR_DUPLICATE_GROUPS,
@@ -26,6 +36,65 @@ def test_a_job_gives_the_rows_of_its_statement(spark, test_data, job):
     assert not [plan for plan in (*plans, physical_plan(result)) if "CartesianProduct" in plan or "NestedLoop" in plan]
 
 
+PASSAGE = corpus.prose(0, 100)
+QUOTING = [f"{corpus.prose(n)} {PASSAGE} é {n} {PASSAGE * (n % 2)}" for n in range(40)]
+DOCS = list(enumerate(corpus.ODD_TEXTS + QUOTING))
+
+
+@pytest.fixture(scope="module")
+def small_tables(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("small")
+    corpus.frame(spark, DOCS).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def test_repeated_passages_are_reported_as_a_table_of_all_windows_finds_them(spark, small_tables):
+    expected = [
+        (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest(), bool(spans), kept.decode())
+        for doc_id, n_bytes, n_removed, spans, kept in sorted(by_every_window(DOCS, Repeats(keep_first=False)))
+    ]
+    result = queries.repeated_passages(spark, small_tables)
+    assert values(result, *result.columns) == expected
+
+
+def test_the_token_dataset_is_reported_as_the_tokenizer_encodes_it(spark, small_tables):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_TOKENIZER))
+    encoded = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in DOCS]
+    starts = accumulate(map(len, encoded), initial=0)
+    expected = [
+        (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        for doc_id, (ids, start) in enumerate(zip(encoded, starts))
+    ]
+    assert values(queries.token_dataset(spark, small_tables), "doc_id", "start", "n_tokens", "ids_crc32") == expected
+
+
+def test_piece_ids_are_those_of_the_library(spark, small_tables):
+    library = SentencePieceProcessor(queries.tokenizer_file(queries.PIECE_MODEL))
+    expected = [(doc_id, library.encode(text or "")) for doc_id, text in DOCS]
+    assert values(queries.piece_ids(spark, small_tables), "doc_id", "ids") == expected
+
+
+def test_shards_are_those_of_a_plain_slot_map(spark, small_tables):
+    result = queries.balanced_shards(spark, small_tables)
+    records = {doc_id: (len(data) + 1, zlib.crc32(data)) for doc_id, text in DOCS for data in [(text or "").encode()]}
+    members = {}
+    for virtual_slot, doc_id in values(result, "virtual_slot", "doc_id"):
+        members.setdefault(virtual_slot, []).append(doc_id)
+
+    def size(*slots):
+        return sum(records[doc_id][0] for slot in slots for doc_id in members[slot])
+
+    shards = [[] for _ in range(16)]
+    for slot in sorted(members, key=size, reverse=True):
+        min(shards, key=lambda slots: size(*slots)).append(slot)
+    expected = [
+        (doc_id, *records[doc_id], "bytes", shard, place, None)
+        for shard, slots in enumerate(shards)
+        for place, doc_id in enumerate(doc_id for slot in sorted(slots) for doc_id in members[slot])
+    ]
+    assert values(result, *result.columns[:-1]) == sorted(expected)
+
+
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
