@@ -4,11 +4,18 @@ Each stage takes all that the one before it kept. All but the last return the co
 `n_chars` following a changed text. Documents with a null or empty text go in the first stage, and no rows give no rows.
 """
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenebook.llm import decontamination, jaccard, quality, queries, sentence_pieces
+from scenebook.llm.frames import word_count
 from scenebook.sinks.folders import output_folder
+from scenebook.sinks.scratch import short_lived_results
+from scenebook.sources.arrivals import fingerprint
+from scenebook.sources.tables import table_path
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -30,8 +37,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many documents share from all but one of them. Every row stays, even if emptied."""
-    return _with_text(queries.without_shared_lines(_packed(docs)), F.col("text"))
+    """Remove the lines that many documents share from all but one of them.
+
+    A document goes too if that leaves it too few words or under half of its text. It was mostly a copy of others, and
+    what remains of it would no longer be found to be one. Documents that lose no line all stay.
+    """
+    text = F.col("text")
+    is_sound = (2 * F.length(text) >= F.length("row.text")) & (word_count(text) >= quality.QualityRules.min_words)
+    return _with_text(queries.without_shared_lines(_packed(docs)).where((F.col("n_dropped") == 0) | is_sound), text)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,15 +71,26 @@ STAGES = [
 ]
 
 
+def _other_input(spark: SparkSession, sf_dir: str, stage: str) -> bytes:
+    """What changes with all that a stage reads besides its documents."""
+    if stage == "decontamination":
+        return fingerprint(spark, table_path(sf_dir, "benchmark")).encode()
+    return Path(queries.tokenizer_file(queries.PIECE_MODEL)).read_bytes() if stage == "sentencepiece" else b""
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` in `sf_dir`, writing each one's result as Parquet for the next to read.
 
-    A stage's folder appears only when it is complete. A run into the same `out_dir` reuses the finished stages.
+    A result appears only when it is complete, as `<stage>/<digest of all inputs so far>`. So a run into the same
+    `out_dir` reuses a stage exactly if no input file up to there has changed. A stage's working tables end with it.
     """
-    folder = output_folder(spark, out_dir)
-    docs = queries.read_table(spark, sf_dir, "documents")
+    folder, docs = output_folder(spark, out_dir), queries.read_table(spark, sf_dir, "documents")
+    inputs = hashlib.sha256(fingerprint(spark, table_path(sf_dir, "documents")).encode())
     for name, stage in STAGES:
-        if not folder.has(name):
-            folder.publish(name, stage(spark, docs, sf_dir))
-        docs = folder.read(name)
+        inputs.update(name.encode() + _other_input(spark, sf_dir, name))
+        results, version = folder / name, inputs.hexdigest()
+        if not results.has(version):
+            with short_lived_results(spark):
+                results.publish(version, stage(spark, docs, sf_dir))
+        docs = results.read(version)
     return docs

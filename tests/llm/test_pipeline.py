@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scenebook.llm import queries
+from scenebook.sinks import scratch
 from tests.llm import corpus
 from tests.support import rows, values
 
@@ -31,11 +33,31 @@ def test_the_decisions_of_every_stage_take_effect_and_a_rerun_reuses_them(spark,
 
     expected = [(n, text, len(text), True) for n in range(7) for text in [clean[n] + f"\n{FOOTER}" * (n == 4)]]
     assert values(corpus_pipeline.run(spark, tables, out), "doc_id", "text", "n_chars", "lossless") == expected
-    assert [spark.read.parquet(f"{out}/{name}").count() for name, _ in corpus_pipeline.STAGES] == [11, 11, 8, 7, 7]
+    assert [spark.read.parquet(f"{out}/{name}/*").count() for name, _ in corpus_pipeline.STAGES] == [11, 11, 8, 7, 7]
     with patch.object(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES]):
         assert corpus_pipeline.run(spark, tables, out).count() == 7
 
 
+def test_near_copies_that_lose_their_shared_lines_leave_one_survivor(spark, tables):
+    shared = "\n".join(corpus.prose(line, 30) for line in range(10))
+    docs = [(n, f"{shared}\n{corpus.prose(50 + n, n * 3)}") for n in range(7)]
+    kept = corpus_pipeline.drop_shared_lines(spark, documents(spark, docs), tables)
+    assert values(kept, "doc_id", "text") == docs[-1:]
+
+
+def test_a_rerun_follows_new_documents_and_a_new_benchmark_and_leaves_no_working_tables(spark, tables, tmp_path, out):
+    def kept_after_adding(table, new_rows):
+        new_rows.write.mode("append").parquet(f"{tables}/{table}.parquet")
+        with patch.object(scratch, "shared_folder", return_value=str(tmp_path / "shared")):
+            return values(corpus_pipeline.run(spark, tables, out), "doc_id")
+
+    assert kept_after_adding("documents", documents(spark, [(1, corpus.prose(1))])) == [1]
+    assert kept_after_adding("documents", documents(spark, [(2, corpus.prose(2))])) == [1, 2]
+    assert kept_after_adding("benchmark", corpus.frame(spark, [(2, corpus.prose(1))], ("item_id", "text"))) == [2]
+    assert [len(list(Path(out, name).iterdir())) for name, _ in corpus_pipeline.STAGES] == [2, 2, 2, 3, 3]
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 @pytest.mark.parametrize(("stage", "kept"), list(zip(dict(corpus_pipeline.STAGES).values(), [3, 5, 4, 5, 5])))
 def test_each_stage_takes_odd_rows_and_keeps_all_columns(spark, tables, stage, kept):
     odd = [(None, corpus.prose(1, 50_000)), (1, None), (2, ""), (3, corpus.prose(2)), (3, corpus.prose(2))]
