@@ -1,6 +1,10 @@
 """The ledger as it lies in an object store: rows of key, last_modified and a JSON body."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenebook.functions import granule_ids, job_details, ledger_keys, strict_json
@@ -8,7 +12,7 @@ from scenebook.functions.columns import compute_once, place_in
 from scenebook.functions.granule_events import MAX_ATTEMPT
 from scenebook.operators import puts
 from scenebook.operators.ledger import WRITE_ORDER
-from scenebook.operators.lookups import first_in_lookup_order
+from scenebook.operators.lookups import few_values, first_in_lookup_order
 from scenebook.operators.skew import first_per, lookup_join
 from scenebook.session import materialize
 from scenebook.states import ATTEMPT, FAILURES, PAIR, SLOT, STATES, SUBMITTED, SUCCESS
@@ -112,6 +116,25 @@ def attempts_by_state(objects: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def pair_folders(spark: SparkSession, prefix: str, pair: tuple[str, str], state: str | None = None) -> list[str]:
+    """The folders in which a pair's records belong, under one state or all. Platform and day follow from the id."""
+    ids = [*map(F.lit, pair), F.lit(0)]
+    keys = [ledger_keys.build(prefix, F.lit(name), *ids) for name in ([state.upper()] if state else STATES)]
+    return [key.rpartition("/")[0] for key in spark.sql("SELECT 1").select(*keys).first()]
+
+
+def in_folders(objects: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """A scan of objects that are in the order of their keys, as a store lists them, skips to these folders."""
+    return objects.where(reduce(or_, (F.col("key").startswith(f"{folder}/") for folder in folders)))
+
+
+def _asked_for(objects: DataFrame, requests: DataFrame, prefix: str) -> DataFrame:
+    """For few requests, only the objects at their keys. A scan finds those by its statistics and Bloom filters."""
+    ids = [F.col(name) for name in ATTEMPT]
+    keys = few_values(requests, F.array(*(ledger_keys.build(prefix, F.lit(state), *ids) for state in STATES)))
+    return objects if keys is None else objects.where(F.col("key").isin(keys))
+
+
 def _first_in_place(stored: DataFrame) -> DataFrame:
     return first_in_lookup_order(stored.where("in_place"))
 
@@ -123,13 +146,14 @@ def look_up(requests: DataFrame, objects: DataFrame, prefix: str, *, must_exist:
     """
     absent = F.raise_error(F.format_string("No record for request %d", "request_id")) if must_exist else "missing"
     answer = F.when(F.col("readable"), "found").when(~F.col("readable"), "unreadable").otherwise(absent)
-    answered = lookup_join(requests, _first_in_place(records(objects, prefix)), ATTEMPT, spread_by="request_id")
+    stored = records(_asked_for(objects, requests, prefix), prefix)
+    answered = lookup_join(requests, _first_in_place(stored), ATTEMPT, spread_by="request_id")
     return answered.select("request_id", answer.alias("answer"), "key", "path_state", "logged_state", "job_id")
 
 
 def look_up_details(requests: DataFrame, objects: DataFrame, prefix: str) -> DataFrame:
     """The logged job for each request that `look_up` finds. A record is parsed once, however often it is asked for."""
-    job = F.col("_job")
+    job, objects = F.col("_job"), _asked_for(objects, requests, prefix)
     stored = compute_once(records(objects, prefix).drop("job_id"), _job=F.col("parsed_job_info"))
     summary = job_details.logged_summary(job)
     described = compute_once(stored, has_details=(F.array_size(strict_json.names(job)) > 0).eqNullSafe(True), **summary)

@@ -14,6 +14,9 @@ from scenebook.sinks.folders import Folder
 
 DELETED = "deleted"
 
+# More batches between two folds mean fewer rewrites, and more changes for every read to lay over the snapshot.
+FOLD_EVERY = 16
+
 
 class BatchLog:
     """An append-only table with one `batch=<writer>-<number>` folder per append. Any Parquet reader can read it."""
@@ -110,7 +113,9 @@ class KeyedTable:
     they do not, move a row by deleting it in its old place. Partition values are dates, numbers or plain words.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], layout: Layout | None = None, snapshot_every: int = 16):
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], layout: Layout | None = None, snapshot_every: int = FOLD_EVERY
+    ):
         self.layout = layout or Layout(bucket_by=keys, sort_by=keys)
         self.snapshot_every = snapshot_every
         self._address = list(dict.fromkeys([*self.layout.partition_by, *self.layout.bucket_by, *keys]))

@@ -71,7 +71,7 @@ def start_alerts(runner: Runner, put_stream: DataFrame, timeout: timedelta) -> S
         submissions = replayed.where(F.col("state") == SUBMITTED)
         if not seen.is_new():
             # The open submissions of untouched pairs fall due through the passing of time alone.
-            not_yet_due = seen.unsettled().where(deadline >= clock.time()).join(replayed, "put_id", "left_anti")
+            not_yet_due = seen.unsettled(utc.shifted(clock.time(), -timeout)).join(replayed, "put_id", "left_anti")
             submissions = submissions.unionByName(not_yet_due, allowMissingColumns=True)
         clock.advance(batch)
         changes = _alert_changes(submissions, deadline, clock.time())

@@ -93,19 +93,19 @@ def written_plans() -> Iterator[list[str]]:
 
 
 class Scan(NamedTuple):
-    """What one scan of a table in the catalog did, and the names of the steps that its rows then pass through."""
+    """What one scan did, and the names of the steps that its rows then pass through."""
 
     files: int
     rows: int
     steps: list[str]
 
 
-def table_scans(result: DataFrame) -> list[Scan]:
-    """Compute `result`, and give the metrics of its scans of catalog tables."""
+def table_scans(result: DataFrame, folder: str = "/snapshots/") -> list[Scan]:
+    """Compute `result`, and give the metrics of its scans of the files whose path has `folder`."""
 
     def scans(step, above: list[str]) -> Iterator[Scan]:
         name = step.getClass().getSimpleName()
-        if name == "FileSourceScanExec" and step.tableIdentifier().isDefined():
+        if name == "FileSourceScanExec" and folder in step.relation().location().rootPaths().toString():
             yield Scan(*(step.metrics().apply(metric).value() for metric in ("numFiles", "numOutputRows")), above)
         elif name == "AdaptiveSparkPlanExec":
             yield from scans(step.executedPlan(), above)

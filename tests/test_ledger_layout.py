@@ -1,25 +1,29 @@
 """The cost of a batch, a fold and a lookup follows what they touch, and not the size of the ledger."""
 
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from scenebook.functions import utc
-from scenebook.operators import lookups
-from scenebook.plans.ledger import ledger_merge
+from scenebook.operators import ledger, lookups, stored_ledger
+from scenebook.plans.ledger import ledger_current, ledger_merge
+from scenebook.plans.stored_ledger import event_details_lookup, event_log_lookup, list_events_by_state
 from scenebook.plans.streams import stream_ledger
 from scenebook.session import materialize, with_options
 from scenebook.sinks.bucketed import BUCKETS, Layout
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import KeyedTable
+from scenebook.sources.tables import read_table
 from scenebook.states import AWAITING, FAILURE_RETRYABLE, SUBMITTED, SUCCESS
 from scenebook.streaming.ledger import LiveLedger
 from scenebook.streaming.runner import Pace
 from scenebook.streaming.seen_puts import SeenPuts
 from tests import builders as make
 from tests.support import physical_plan, ruin_unnoticed, table_scans, values, write_tables, written_plans
+from tests.test_ledger import RECORD, Store, random_puts
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 PAGE_ROWS, SMALL, LARGE = 1000, 40_000, 400_000
@@ -79,6 +83,41 @@ def test_a_few_requests_are_answered_from_a_few_pages(spark, ledgers):
     assert 0 < sum(scan.rows for scan in table_scans(answers)) <= 6 * PAGE_ROWS
 
 
+def test_a_lookup_in_a_replayed_ledger_reads_a_few_pages(spark, data):
+    numbered_puts(spark, range(SMALL), f"'{SUCCESS}'").write.parquet(f"{data}/ledger_puts.parquet")
+    fetched = lookups.fetch(ledger_current(spark, str(data)), granule(777), "source", 0)
+    assert values(fetched, "put_id") == [777]
+    [scan] = table_scans(fetched, "/ledger/")
+    assert scan.rows <= 2 * PAGE_ROWS
+
+
+def test_lookups_in_a_sorted_listing_of_the_store_read_one_row_group(spark, data):
+    records = ledger.current_records(numbered_puts(spark, range(SMALL), f"'{SUCCESS}'"))
+    objects = stored_ledger.as_objects(records, "logs/").select("key", "body").toArrow().sort_by("key")
+    pair = {"granule_id": granule(777), "source_granule_id": "source"}
+    tables = write_tables(data, lookup_requests=[{"request_id": 1, **pair, "attempt": 0}, {"request_id": 2}])
+    pq.write_table(objects, data / "ledger_objects.parquet", row_group_size=PAGE_ROWS)
+
+    for result, column, expected in [
+        (event_log_lookup(spark, tables), "answer", ["found", "missing"]),
+        (event_details_lookup(spark, tables), "request_id", [1]),
+        (list_events_by_state(spark, tables, pair=tuple(pair.values())), "attempts", [[0]]),
+    ]:
+        assert values(result, column) == expected
+        assert [scan.rows for scan in table_scans(result, "/ledger_objects")] == [PAGE_ROWS]
+
+
+def test_folds_between_batches_of_late_puts_change_nothing(spark, tmp_path, out):
+    arriving, live = Random(1).sample(random_puts(seed=9, count=300), 300), LiveLedger(Folder(spark, out), fold_every=2)
+    # Spread over several months, so that late puts move settled entries from one partition to another.
+    arriving = [put | {"put_at": make.T0 + 20 * (put["put_at"] - make.T0)} for put in arriving]
+    for number, options in enumerate([{BUCKETS: "2"}, {}, NO_BROADCASTS, NO_BROADCASTS, {BUCKETS: "3"}, {}]):
+        tables = write_tables(tmp_path / str(number), ledger_puts=arriving[50 * number : 50 * number + 50])
+        with with_options(spark, options):
+            live.apply(number, read_table(spark, tables, "ledger_puts"))
+            assert values(live.read(), *RECORD) == Store(arriving[: 50 * number + 50]).records()
+
+
 @pytest.mark.parametrize("pairs", [SMALL, LARGE])
 def test_a_small_batch_reads_a_few_pages_of_the_history(spark, ledgers, pairs):
     batch = numbered_puts(spark, range(20_000, 20_002), f"'{SUBMITTED}'", first_id=LARGE)
@@ -161,4 +200,4 @@ def test_puts_that_come_again_in_a_new_file_change_neither_ledger_nor_quarantine
         live = stream_ledger(spark, write_tables(data, ledger_puts=arrived), out, pace=Pace(replay_batches=1))
     assert values(live, "path_state", "put_id") == [(SUCCESS, 2), (SUCCESS, 5)]
     assert values(spark.read.parquet(f"{out}/live_ledger_quarantine"), "put_id") == [3]
-    assert SeenPuts(Folder(spark, out) / "live_ledger_puts").unsettled().isEmpty()
+    assert SeenPuts(Folder(spark, out) / "live_ledger_puts").unsettled(utc.instant(make.T0)).isEmpty()
