@@ -87,7 +87,7 @@ def steps(turns: DataFrame) -> DataFrame:
 
 
 def _with_tie_breaks(turns: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add `tie_break`, the text of a turn that ties in all else. Unless such turns abound, no other text is shuffled."""
+    """Add `tie_break`, the text of a turn that ties in all else. Unless ties abound, no other text is shuffled."""
     placed = turns.withColumn("place", F.xxhash64("conv_id", "turn", "role"))
     ties, n_ties = scratch.stage_and_sum(placed.groupBy("place").count().where("count > 1"), F.lit(1))
     if n_ties > skew.MAX_BROADCAST_ROWS:

@@ -29,7 +29,8 @@ def in_order(turns):
     placed = defaultdict(list)
     for turn in turns:
         if turn["conv_id"] is not None:
-            placed[turn["conv_id"]].append((turn["turn"] is not None, turn["turn"], turn["role"] or "", turn["text"] or ""))
+            place = turn["turn"] is not None, turn["turn"]
+            placed[turn["conv_id"]].append((*place, turn["role"] or "", turn["text"] or ""))
     return {conv_id: tuple(turn[2:] for turn in sorted(own)) for conv_id, own in placed.items()}
 
 
@@ -65,7 +66,8 @@ def branching_turns(seed):
     random, said = Random(seed), [[("user", "same opening")] * 3]
     for _ in range(120):
         earlier = random.choice(said)
-        more = [(random.choice(["user", "", None]), random.choice(corpus.ODD_TEXTS)) for _ in range(random.randrange(14))]
+        count = random.randrange(14)
+        more = [(random.choice(["user", "", None]), random.choice(corpus.ODD_TEXTS)) for _ in range(count)]
         said.append(earlier[: random.randint(len(earlier) // 2, len(earlier))] + more)
     ids = random.sample(range(-50, 200), 180)
     conversations = zip(ids, said + said[:1] * 59, strict=True)
@@ -81,7 +83,8 @@ def test_bands_of_any_height_give_the_plain_trie(spark, band_height):
     turns = branching_turns(seed=band_height)
     table = corpus.with_clashing_columns(frame(spark, turns), "depth", "count", "place", "tie_break", "high")
     with patch.object(prefix_trie, "RUN_LENGTH", 7):
-        assert_same_rows(prefix_trie.build(prefix_trie.steps(table), band_height).report(), plain_report(in_order(turns)))
+        trie = prefix_trie.build(prefix_trie.steps(table), band_height)
+        assert_same_rows(trie.report(), plain_report(in_order(turns)))
 
 
 def test_long_conversations_are_sliced_and_many_ties_are_not_broadcast(spark, small_slices):
