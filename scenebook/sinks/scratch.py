@@ -74,11 +74,14 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             _results_owner.reset(token)
 
 
+def for_results(spark: SparkSession) -> Scratch:
+    """Where to put what is handed to the caller. It stays, unless the caller has asked for `short_lived_results`."""
+    return _results_owner.get() or Scratch(spark)
+
+
 def stage_result(rows: DataFrame) -> DataFrame:
-    """Stage rows that are handed to the caller. They stay, unless the caller has asked for `short_lived_results`."""
-    return (_results_owner.get() or Scratch(rows.sparkSession)).stage(rows)
+    return for_results(rows.sparkSession).stage(rows)
 
 
 def result_folder(spark: SparkSession) -> str:
-    """A new folder that lasts as long as a `stage_result`."""
-    return (_results_owner.get() or Scratch(spark)).new_folder()
+    return for_results(spark).new_folder()
