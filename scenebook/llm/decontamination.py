@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scenebook.functions.columns import let
 from scenebook.llm.frames import ascii_lower, attach, document_key, whole_text
 from scenebook.operators.skew import lookup_join
-from scenebook.sinks.scratch import Scratch, stage_result, write_table
+from scenebook.sinks.scratch import Scratch, for_results, stage_result, write_table
 
 # All of ASCII but digits and lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -109,7 +109,7 @@ def _hits(docs: DataFrame, items: DataFrame, width: int, slop: int, index: DataF
         matches = scratch.stage(_matches(docs, phrases.rows, slop, index, scratch))
         by_doc = phrases.join_to(matches, ["phrase"], "doc").groupBy("doc")
         hits = by_doc.agg(covered.cast("bigint").alias("n_hit"), item_ids.alias("item_ids"))
-        hits, size = Scratch(docs.sparkSession).stage_and_sum(hits, F.size("item_ids") + 1)
+        hits, size = for_results(docs.sparkSession).stage_and_sum(hits, F.size("item_ids") + 1)
         return hits, size <= MAX_BROADCAST_ROWS
 
 
