@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-# Jobs never read the clock, so that a rerun gives the same result. These are the defaults of their time arguments.
+# Reports never read the clock, so that a rerun gives the same result. These are the defaults of their time arguments.
 REPORT_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 LAST_REPORT_DAY = date(2025, 3, 31)
 INVENTORY_TIME = datetime(2025, 2, 1, 1, tzinfo=UTC)
