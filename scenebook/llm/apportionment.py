@@ -49,7 +49,8 @@ def with_offsets(
     starts = sums.select(*group, (through - F.col("_sum")).alias("_start"))
     within = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offset = F.col("_start") + F.sum(amount).over(within) - amount
-    return tiered.join(starts, group).select(*rows.columns, offset.alias(name))
+    # Spark takes exploded rows to be as few as those they came from, and would broadcast them however many they are.
+    return tiered.join(starts.hint("merge"), group).select(*rows.columns, offset.alias(name))
 
 
 def seats(parties: DataFrame, n_seats: int, n_parties: int) -> DataFrame:

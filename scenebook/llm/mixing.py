@@ -6,7 +6,8 @@
 3. A source's documents are laid end to end in seeded order, once per epoch, and cut into blocks. Its seats draw those
    in seeded order, all blocks of one epoch before any of the next.
 
-The texts are read once, to count their words. Only `Mix.passages` moves them.
+The texts are read once, to count their words. Only `Mix.passages` moves them. Seats, blocks and documents grow
+with the corpus, so they are never broadcast.
 
 A null source is a source like any other, and a null text has no words. A source without a positive, finite weight gives
 nothing. Repeated rows count each on their own. Other columns are ignored, and no documents give an empty mix.
@@ -58,7 +59,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per input row: `doc_id`, `source`, `size`, its source's `source_size` and `target`, and the words `taken`."""
         taken = self._cuts().groupBy("party", "offset").agg(F.sum("n_words").alias("taken"))
-        worded = self.documents.where("size > 0").join(taken, ["party", "offset"], "left")
+        worded = self.documents.where("size > 0").join(taken.hint("merge"), ["party", "offset"], "left")
         everything = worded.unionByName(self.documents.where("size = 0"), allowMissingColumns=True)
         return everything.select(
             "doc.doc_id", "party.source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
@@ -100,7 +101,8 @@ class Mix:
             "n_words": F.least(end, block_start + self.block_tokens) - first,
             "place": first - block_start,
         }
-        return epochs.withColumn("block", F.explode(touched)).join(self.blocks, ["party", "block"]).withColumns(overlap)
+        in_blocks = epochs.withColumn("block", F.explode(touched)).join(self.blocks.hint("merge"), ["party", "block"])
+        return in_blocks.withColumns(overlap)
 
 
 def _whole(amount: Column, unit: Column | int) -> Column:
@@ -135,7 +137,7 @@ def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
         block_tokens = max(1, min(recipe.block_tokens, int(budget / max(1, recipe.min_blocks * n_sources))))
         sources = _with_claims(sources, budget, block_tokens, recipe.max_epochs, n_sources)
         n_seats = round(sources.agg(F.sum(F.col("votes").cast("decimal(38, 9)"))).first()[0] or 0)
-        seats = apportionment.seats(sources, n_seats, n_sources)
+        seats = apportionment.seats(sources, n_seats, n_sources).hint("merge")
 
         blocks = seats.join(_blocks_in_drawing_order(sources, block_tokens, recipe.seed), ["party", "turn"])
         blocks = blocks.select(_whole(F.col("seat"), recipe.shard_blocks).alias("shard"), "seat", "party", "block")
