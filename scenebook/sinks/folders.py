@@ -48,6 +48,16 @@ class Folder:
     def uri(self) -> str:
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def target_uri(self) -> str:
+        """The `uri` that a mount table leads to. A folder that is missing, or has mounts below it, keeps its own."""
+        if not self.uri.startswith("viewfs:") or not self._files.exists(self._location):
+            return self.uri
+        below = self._files.makeQualified(self._location).toUri().getPath().rstrip("/") + "/"
+        if any(mount.getMountedOnPath().toUri().getPath().startswith(below) for mount in self._files.getMountPoints()):
+            return self.uri
+        return self._files.resolvePath(self._location).toUri().toASCIIString()
+
     @property
     def scanned_path(self) -> str:
         """The path as a scan gives it in `_metadata.file_path`."""

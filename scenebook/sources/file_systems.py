@@ -38,4 +38,5 @@ def open_uri(uri: str, hadoop_option: Callable[[str], str | None]) -> fs.FileSys
 
 
 def for_tasks(folder: Folder) -> fs.FileSystem | None:
-    return open_uri(folder.uri, folder.spark._jsc.hadoopConfiguration().get)
+    """Like `open_uri`. A mount table exists only in Hadoop's client, so the tasks go straight to where it leads."""
+    return open_uri(folder.target_uri, folder.spark._jsc.hadoopConfiguration().get)

@@ -7,6 +7,7 @@ import pytest
 from scenebook import build_session
 from scenebook.operators.skew import HOT_KEY_ROWS
 from scenebook.session import with_options
+from scenebook.sinks.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -54,12 +55,19 @@ def data(spark, tmp_path) -> Path:
 
 @pytest.fixture
 def mounted(spark, tmp_path) -> str:
-    """An address of `tmp_path` that only Spark's own file systems can open."""
+    """An address of `tmp_path` in a mount table."""
     mount = f"m{uuid.uuid4().hex}"
     spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./here", tmp_path.as_uri())
     return f"viewfs://{mount}/here"
 
 
+@pytest.fixture
+def spark_only(mounted, monkeypatch) -> str:
+    """An address of `tmp_path` that only Spark's own file systems can open."""
+    monkeypatch.setattr(Folder, "target_uri", Folder.uri)
+    return mounted
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An empty folder for outputs."""

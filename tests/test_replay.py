@@ -68,6 +68,11 @@ def test_a_watched_folder_is_taken_by_bytes(spark, data, out):
     assert list(map(len, batches(spark, data, out, Pace(watch=True, bytes_per_batch=2 * largest)))) == [2, 2, 2]
 
 
-def test_a_table_that_only_spark_can_open_is_replayed_file_by_file(spark, data, out, mounted):
+def test_a_table_that_only_spark_can_open_is_replayed_file_by_file(spark, data, out, spark_only):
     write_one_file(data, range(5))
-    assert put_ids(batches(spark, f"{mounted}/data", out, Pace())) == [[0, 1, 2, 3, 4]]
+    assert put_ids(batches(spark, f"{spark_only}/data", out, Pace())) == [[0, 1, 2, 3, 4]]
+
+
+def test_a_table_behind_a_mount_table_is_replayed_in_bounded_batches(spark, data, out, mounted):
+    write_one_file(data, range(5))
+    assert put_ids(batches(spark, f"{mounted}/data", out, Pace(rows_per_batch=2))) == [[0, 1], [2, 3], [4]]
