@@ -5,7 +5,7 @@ One suffix array of a corpus fits no machine, so the suffixes are dealt out by c
 1. Each window of `min_length` bytes picks an anchor, the place of its least gram by hash. Equal windows pick the same
    gram at the same offset. The consecutive windows of one anchor are a segment, whose `key` is a hash of that gram.
 2. Segments are counted, without their bytes. A later copy of a whole segment has its previous factor in the first, so
-   only first copies go on, and only if their key has another.
+   only first copies go on, and only if their key has another. The copies in a run of one short pattern are one row.
 3. Those are grouped by key. A task sorts their suffixes, and takes each one's longest earlier match from the previous
    and next smaller position in that order.
 4. A key with too many different segments, as at the edge of a very common passage, is refined instead. Its segments
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from scenebook.llm.batches import binaries, bounds_of, byte_view, first_of_runs, flat, lists, owners, run_sums
 from scenebook.llm.frames import Batches, Fields, annotate, attach, document_key, map_chunks, text_bytes
 from scenebook.llm.suffix_arrays import previous_factors, suffix_arrays
-from scenebook.operators.skew import lookup_join
+from scenebook.operators import skew
 from scenebook.sinks.scratch import Scratch, stage_result
 
 SPLIT_WAYS = 7
@@ -34,6 +34,10 @@ SPLIT_WAYS = 7
 ANCHOR_BLOCK = 1 << 17
 SORTED_TOGETHER = 8192
 CUT_CHUNK_BYTES = 1 << 20
+# So many segments of one length in a row are tested for being a repeated pattern.
+MIN_PERIODS = 4
+# A key with more rows than this is joined without bringing them together.
+COMMON_KEY_ROWS = 256
 
 DOC = "doc struct<doc_id: long, text_hash: long>"
 # A segment lies in the piece of `doc` that begins at `origin`. Its windows begin at `start`, `lead` before the anchor.
@@ -112,10 +116,23 @@ def _anchors(data: np.ndarray, repeats: Repeats) -> np.ndarray:
     return np.concatenate(anchors)
 
 
+def _echoes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, min_length: int) -> np.ndarray:
+    """Marks segments that directly follow an equal one, as they do in a run of one byte or a short pattern."""
+    echoes = np.zeros(len(starts), bool)
+    alike = np.append(np.flatnonzero(first_of_runs(ends - starts) | first_of_runs(rows)), len(starts))
+    for run in np.flatnonzero(np.diff(alike) >= MIN_PERIODS):
+        first, last = alike[run], alike[run + 1] - 1
+        period, text = ends[first] - starts[first], data[starts[first] : ends[last] - 1 + min_length]
+        breaks, earlier = bounds_of(text[period:] != text[:-period]), starts[first:last] - starts[first]
+        echoes[first + 1 : last + 1] = breaks[earlier] == breaks[earlier + period - 1 + min_length]
+    return echoes
+
+
 def _segments(pieces: pa.RecordBatch, repeats: Repeats, width: int) -> Fields:
     """The runs of windows that have one anchor, at offsets within one band of `width`.
 
-    The key hashes the core that any window of the band must contain, and the digest all of the segment.
+    The key hashes the core that any window of the band must contain, and the digest all of the segment. Consecutive
+    echoes become one segment with the digest of each. It is never a first copy, so its bytes are never asked for.
     """
     data, bounds = byte_view(pieces["data"])
     anchors = _anchors(data, repeats)
@@ -126,6 +143,11 @@ def _segments(pieces: pa.RecordBatch, repeats: Repeats, width: int) -> Fields:
     ends = np.minimum(np.append(starts[1:], len(data)), last_windows[rows] + 1)
     starts, ends, rows = (values[starts < ends] for values in (starts, ends, rows))
 
+    echoes = _echoes(data, starts, ends, rows, repeats.min_length)
+    heads = np.flatnonzero(~echoes | first_of_runs(echoes))
+    n_windows = run_sums(ends - starts, np.append(heads, len(starts)))
+    starts, ends, rows = starts[heads], ends[heads], rows[heads]
+
     text, core_length = memoryview(data), repeats.min_length - width + 1
     cores = zip((anchors[starts] - bands[starts] * width).tolist(), bands[starts].tolist())
     extents = zip(starts.tolist(), (ends - 1 + repeats.min_length).tolist())
@@ -135,7 +157,7 @@ def _segments(pieces: pa.RecordBatch, repeats: Repeats, width: int) -> Fields:
         "start": starts - bounds[rows] + origins,
         "origin": origins,
         "lead": anchors[starts] - starts,
-        "n_windows": ends - starts,
+        "n_windows": n_windows,
         "key": [xxhash.xxh3_64_intdigest(text[core : core + core_length], band) >> 1 for core, band in cores],
         "digest": [xxhash.xxh3_128_digest(text[start:end]) for start, end in extents],
     }
@@ -144,19 +166,36 @@ def _segments(pieces: pa.RecordBatch, repeats: Repeats, width: int) -> Fields:
 def _first_copies(segments: DataFrame, repeats: Repeats, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The spans to remove as copies of whole segments, and the first copies whose key has several `variants`."""
     place = F.struct("doc", "start", "origin", "lead", "n_windows")
-    recurring = segments.groupBy("key").count().where("count > 1").select("key")
-    suspects, count = scratch.stage_and_sum(lookup_join(segments, recurring, ["key"], "doc", "left_semi"), F.lit(1))
+    n_rows, recurs = F.count("*").alias("n_rows"), F.col("n_rows") > 1
+    recurring = segments.groupBy("key").agg(n_rows).where(recurs)
+    suspects = scratch.stage(_join_back(segments, recurring, "key", scratch).drop("n_rows"))
     scratch.release(segments)
 
-    distinct = suspects.groupBy("key", "digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    distinct = suspects.groupBy("key", "digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), n_rows)
     distinct = scratch.stage(distinct.withColumn("copied", F.col("first") != F.col("last")).drop("last"))
-    copies = lookup_join(suspects, distinct.where("copied").drop("key"), ["digest"], "doc", "inner", count)
+    copies = _join_back(suspects, distinct.where("copied").drop("key"), "digest", scratch)
     end = F.col("start") + F.col("n_windows") - 1 + repeats.min_length
     removed = copies.where(place != F.col("first")) if repeats.keep_first else copies
 
-    variants = distinct.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1")
-    contested = lookup_join(distinct.select("key", "first.*"), variants, ["key"], "doc", "inner", count)
-    return scratch.stage(removed.select("doc", "start", end.alias("end"))), contested
+    variants = distinct.groupBy("key").agg(n_rows).where(recurs)
+    contested = _join_back(distinct.select("key", "first.*"), variants, "key", scratch)
+    copied = scratch.stage(removed.select("doc", "start", end.alias("end")))
+    return copied, contested.withColumnRenamed("n_rows", "variants")
+
+
+def _join_back(rows: DataFrame, groups: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Inner-join `rows` with `groups` of them, which know their `n_rows`.
+
+    The large groups are counted and broadcast, so their rows stay where they are. If they are too many, they are salted.
+    """
+    is_large = F.col("n_rows") > COMMON_KEY_ROWS
+    groups, n_large = scratch.stage_and_sum(groups, is_large)
+    if n_large > skew.MAX_BROADCAST_ROWS:
+        return skew.lookup_join(rows, groups, [key], "doc", "inner")
+    if not n_large:
+        return rows.join(groups, key)
+    large = F.broadcast(groups.where(is_large))
+    return rows.join(large, key).unionByName(rows.join(large, key, "left_anti").join(groups, key))
 
 
 def _with_bytes(segments: DataFrame, pieces: DataFrame, repeats: Repeats) -> DataFrame:

@@ -2,14 +2,18 @@ from collections import defaultdict
 from itertools import groupby
 from os.path import commonprefix
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
 
+from scenebook.llm import suffix_dedup
 from scenebook.llm.suffix_arrays import previous_factors, suffix_arrays
 from scenebook.llm.suffix_dedup import Repeats, remove_repeats
+from scenebook.operators import skew
 from tests.llm import corpus
 from tests.support import rows
 
@@ -92,3 +96,24 @@ def test_refining_crowded_keys_changes_nothing(spark, small_slices, repeats):
     docs = list(zip(random.sample(range(-200, 200), len(texts)), texts))
     docs += docs[:30]
     assert found(spark, docs, repeats) == by_every_window(docs, repeats)
+
+
+@pytest.mark.parametrize("pattern", [b" ", b"-=", b"and so on, "])
+def test_a_long_run_of_one_pattern_gives_a_few_segments(pattern):
+    piece = pa.record_batch({"doc": [1], "origin": [0], "data": [pattern * 200_000]})
+    segments = suffix_dedup._segments(piece, Repeats(), Repeats().n_offsets)
+    assert len(segments["key"]) <= 4
+    assert segments["n_windows"].sum() == len(pattern) * 200_000 - 399
+
+
+@pytest.mark.parametrize(("keep_first", "broadcast_rows"), [(True, 1000), (False, 0)])
+def test_runs_with_flaws_and_large_groups_lose_exactly_their_repeats(spark, keep_first, broadcast_rows):
+    random = Random(6)
+
+    def run():
+        return "".join(random.choices("abc", k=random.randint(1, 7))) * random.randrange(40)
+
+    docs = [(number, "".join(run() + random.choice(["", "x"]) for _ in range(4))) for number in range(80)]
+    repeats = Repeats(24, keep_first)
+    with patch.object(suffix_dedup, "COMMON_KEY_ROWS", 3), patch.object(skew, "MAX_BROADCAST_ROWS", broadcast_rows):
+        assert found(spark, docs, repeats) == by_every_window(docs, repeats)
