@@ -36,7 +36,7 @@ SORTED_TOGETHER = 8192
 CUT_CHUNK_BYTES = 1 << 20
 # So many segments of one length in a row are tested for being a repeated pattern.
 MIN_PERIODS = 4
-# A key with more rows than this is joined without bringing them together.
+# Up to so many rows of one key may always meet in a task.
 COMMON_KEY_ROWS = 256
 
 DOC = "doc struct<doc_id: long, text_hash: long>"
@@ -50,7 +50,8 @@ RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: int, e
 class Repeats:
     """Strings of `min_length` bytes that start in several places are removed: all but the first, or all of them.
 
-    `max_group` is the number of different segments beyond which a key is refined. It does not change the result.
+    A key is refined if it has more than `max_group` different segments, or more than one task's share of all. That does
+    not change the result.
     """
 
     min_length: int = 400
@@ -84,16 +85,17 @@ def _repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """For each `doc` with repeats, the `spans` to remove. They may overlap."""
     pieces = docs.select(document_key().alias("doc"), F.lit(0).alias("origin"), text_bytes().alias("data"))
     width, spans = repeats.n_offsets, []
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with Scratch(docs.sparkSession) as scratch:
         while True:
             describe = partial(_segments, repeats=repeats, width=width)
             segments = scratch.stage(map_chunks(pieces, "data", describe, f"{PLACE}, key long, digest binary"))
             copied, contested = _first_copies(segments, repeats, scratch)
-            crowded = F.col("variants") > repeats.max_group
-            cut, n_crowded = scratch.stage_and_sum(_with_bytes(contested, pieces, repeats), crowded)
+            cut, n_cut = scratch.stage_and_sum(_with_bytes(contested, pieces, repeats), F.lit(1))
+            crowded = F.col("variants") > min(repeats.max_group, max(n_cut // n_tasks, COMMON_KEY_ROWS))
             by_key = cut.where(~crowded).repartition("key").sortWithinPartitions("key", F.xxhash64("doc", "start"))
             spans += [copied, by_key.mapInArrow(partial(_match_in_groups, repeats=repeats), SPANS)]
-            if not n_crowded:
+            if not cut.where(crowded).count():
                 break
             pieces = cut.where(crowded).select("doc", F.col("start").alias("origin"), "data")
             width = -(-width // SPLIT_WAYS)
@@ -186,7 +188,7 @@ def _first_copies(segments: DataFrame, repeats: Repeats, scratch: Scratch) -> tu
 def _join_back(rows: DataFrame, groups: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Inner-join `rows` with `groups` of them, which know their `n_rows`.
 
-    The large groups are counted and broadcast, so their rows stay where they are. If they are too many, they are salted.
+    Large groups are counted and broadcast, so their rows stay where they are. If they are too many, they are salted.
     """
     is_large = F.col("n_rows") > COMMON_KEY_ROWS
     groups, n_large = scratch.stage_and_sum(groups, is_large)
