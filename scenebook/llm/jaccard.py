@@ -9,12 +9,15 @@ A list can hold a third of the corpus, so its pairs are never written out:
 
 1. Each set is checked against one leader, the most typical set in its lists. That links groups of near copies in linear
    time, and settles every list whose sets are all linked.
-2. The other lists are gathered by leader and cut into tiles of bounded size. A task scans the lists in its tile, checks
-   only sets that it has not connected yet, and returns just the links that connect them.
+2. A family that drifts away from its leader leaves many lists open. While that would make the next step costly, each
+   loose set is checked against a few neighbours from its shortest lists, and what is connected is contracted.
+3. The other lists are gathered by leader and cut into tiles of about equal, bounded work. A task scans the lists in its
+   tile, checks only sets that it has not connected yet, and returns just the links that connect them.
 
 Shingles are compared by 58-bit hashes. Nothing else is approximate.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +38,9 @@ POSTING_COST = 32
 # Beyond this size a set has too many pairs to be worth costing.
 MAX_LIGHT_SIZE = 256
 # The work in a tile can grow with the square of its sets, however small they are.
-MAX_BLOCK_SETS = 1024
+MIN_BLOCK_SETS, MAX_BLOCK_SETS = 16, 1024
+# A pass over neighbours costs about as much as sending every set to so many tiles.
+PASS_COST = 3
 
 LINKS = "a long, b long, n_shared long"
 
@@ -95,8 +100,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with Scratch(docs.sparkSession) as scratch:
         sets = shingle_sets(docs, similarity.shingle_words, similarity.min_percent, scratch)
         postings = _postings(sets, similarity, scratch)
-        unlinked = _leaders(postings, scratch).withColumn("label", F.col("node"))
-        links = _scan(postings, unlinked, sets, similarity, scratch, every_link=True).distinct()
+        unlinked = _leaders(postings, scratch).withColumns({"label": F.col("node"), "home": F.col("leader")})
+        links = _Camps(postings, unlinked, similarity, scratch).scan(sets, every_link=True).distinct()
         for end in "ab":
             links = links.join(sets.select("node", "doc_id", "size").toDF(end, f"id_{end}", f"size_{end}"), end)
         return stage_result(
@@ -113,10 +118,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each distinct text its `digest` and `size`, and its component's `least_id` with that id's `first_digest`."""
     with Scratch(docs.sparkSession) as scratch:
         sets = shingle_sets(docs, similarity.shingle_words, similarity.min_percent, scratch)
-        postings = _postings(sets, similarity, scratch)
-        labels = scratch.stage(_link_to_leaders(_leaders(postings, scratch), sets, similarity))
-        others = _scan(postings, labels, sets, similarity, scratch, every_link=False)
-        named = connected_components(labels.select("node", "label").union(others.select("a", "b")).toDF("a", "b"))
+        named = _connect(sets, _postings(sets, similarity, scratch), similarity, scratch)
 
         nodes = sets.drop("tokens").join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
         nodes, count = scratch.stage_and_sum(nodes, F.lit(1))
@@ -209,51 +211,117 @@ def _leaders(postings: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _link_to_leaders(leaders: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add a `label`: the leader if the set links with it, else the set itself. Sets of one label are connected."""
+def _connect(sets: DataFrame, postings: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The `component` of each `node` but those that name one.
+
+    On the way, sets of one `label` are known to be connected, and `home` is the label of those that follow a leader.
+    """
+    checked = _check(_leaders(postings, scratch), "leader", sets, similarity)
+    label = F.when(F.col("linked"), F.col("leader")).otherwise(F.col("node"))
+    labels = scratch.stage(checked.withColumns({"label": label, "home": F.col("leader")}).drop("linked"))
+    known, camps = labels.select("node", "label"), _Camps(postings, labels, similarity, scratch)
+
+    n_passes, cost_before = 0, math.inf
+    # Go on while there is more to save than a pass costs, and the last one has paid off.
+    while PASS_COST * camps.n_members < min(camps.n_copies, cost_before - camps.n_copies):
+        found = _check(camps.neighbours(n_passes, scratch), "neighbour", sets, similarity).where("linked")
+        known = connected_components(known.union(found.select("node", "neighbour")).toDF("a", "b"))
+        for name in ("label", "home"):
+            joined = lookup_join(labels, known.toDF(name, "component"), [name], "node")
+            labels = scratch.stage(joined.withColumn(name, F.coalesce("component", name)).drop("component"))
+        n_passes, cost_before = n_passes + 1, camps.n_copies
+        camps = _Camps(postings, labels, similarity, scratch)
+    return connected_components(known.union(camps.scan(sets, every_link=False).select("a", "b")).toDF("a", "b"))
+
+
+def _check(pairs: DataFrame, partner: str, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add whether each `node` is `linked` with the set in the column `partner`, which many nodes may share."""
     members = sets.where(F.size("tokens") > 0).select("node", "size", "tokens")
-    led = lookup_join(leaders, members.toDF("leader", "leader_size", "leader_tokens"), ["leader"], "node", "inner")
-    n_shared = F.size(F.array_intersect("tokens", "leader_tokens")).cast("bigint")
-    label = F.when(similarity.links(n_shared, F.col("size"), F.col("leader_size")), F.col("leader"))
-    return led.join(members, "node").select("node", "leader", "rank", F.coalesce(label, "node").alias("label"))
+    met = lookup_join(pairs, members.toDF(partner, "other_size", "other_tokens"), [partner], "node", "inner")
+    n_shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint")
+    linked = similarity.links(n_shared, F.col("size"), F.col("other_size"))
+    return met.join(members, "node").select(*pairs.columns, linked.alias("linked"))
 
 
-def _scan(
-    postings: DataFrame, labels: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch, every_link: bool
-) -> DataFrame:
-    """Links between sets of different labels: all of them, or enough to connect what all of them would.
+class _Camps:
+    """The open lists, those with sets of different labels.
 
     A list goes to the `camp` of the best leader among its sets, so a set is sent to few places however many lists it is
-    in. A camp's sets are dealt into blocks, and each pair of blocks is a tile. The sets that bear the camp's own label
-    get blocks of their own, which need no tiles among themselves.
+    in. A camp's sets are dealt into blocks, and each pair of blocks is a tile. The sets that follow the camp's leader
+    get blocks of their own, which need no tiles among themselves; the others are `loose`. With the largest blocks, the
+    tiles hold `n_copies` of the `n_members`.
     """
-    labelled, count = scratch.stage_and_sum(postings.drop("pivot", "rank").join(labels, "node"), F.lit(1))
-    lists = labelled.groupBy("signature").agg(
-        (F.min("label") != F.max("label")).alias("mixed"), F.max_by("leader", "rank").alias("camp")
-    )
-    unsettled = lookup_join(labelled, scratch.stage(lists.where("mixed")), ["signature"], "node", "inner", count)
-    entries = F.collect_list(F.struct("signature", "reach")).alias("entries")
-    members, count = scratch.stage_and_sum(unsettled.groupBy("camp", "node", "size", "label").agg(entries), F.lit(1))
-
-    loose = F.col("label") != F.col("camp")
-
-    def blocks_for(wanted: Column) -> Column:
-        share = F.greatest(F.col("size") / similarity.block_tokens, F.lit(1 / MAX_BLOCK_SETS))
-        return F.ceil(F.sum(F.when(wanted, F.least(share, F.lit(1.0)))))
-
-    camps = members.groupBy("camp").agg(blocks_for(loose).alias("n_loose"), blocks_for(~loose).alias("n_own")).fillna(0)
-    draw, n_loose, n_own = F.xxhash64("node"), F.col("n_loose"), F.col("n_own")
-    dealt = lookup_join(members, camps, ["camp"], "node", "inner", count).select(
-        *members.columns,
-        F.when(loose, F.pmod(draw, n_loose)).otherwise(n_loose + F.pmod(draw, n_own)).alias("block"),
-        (n_loose + F.when(loose, n_own).otherwise(0)).alias("n_partners"),
-    )
-    loaded = dealt.join(sets.where(F.size("tokens") > 0).select("node", "tokens"), "node")
-    tiles = loaded.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    )
-    by_tile = tiles.repartition("camp", "low", "high").groupBy("camp", "low", "high")
-    return by_tile.applyInArrow(lambda tile: _links(tile, similarity, every_link), LINKS)
+
+    def __init__(self, postings: DataFrame, labels: DataFrame, similarity: Similarity, scratch: Scratch):
+        self._similarity = similarity
+        labelled, self._n_entries = scratch.stage_and_sum(postings.drop("rank").join(labels, "node"), F.lit(1))
+        lists = labelled.groupBy("signature").agg(
+            (F.min("label") != F.max("label")).alias("mixed"),
+            F.max_by("leader", "rank").alias("camp"),
+            F.max_by("home", "rank").alias("camp_label"),
+        )
+        open_lists = scratch.stage(lists.where("mixed"))
+        self._entries = lookup_join(labelled, open_lists, ["signature"], "node", "inner", self._n_entries)
+
+        loose = (F.col("label") != F.col("camp_label")).alias("loose")
+        entries = F.collect_list(F.struct("signature", "reach")).alias("entries")
+        members = self._entries.groupBy("camp", "node", "size", "label", loose).agg(entries)
+        self._members, self.n_members = scratch.stage_and_sum(members, F.lit(1))
+
+        n_loose, n_own, loose_blocks, own_blocks = map(F.col, ("n_loose", "n_own", "loose_blocks", "own_blocks"))
+        costs = n_loose * (loose_blocks + own_blocks) + n_own * loose_blocks, n_loose * (n_loose / 2 + n_own)
+        totals = self._blocks(MAX_BLOCK_SETS).agg(*(F.zeroifnull(F.sum(cost)) for cost in (*costs, n_loose)))
+        self.n_copies, self._n_pairs, self._n_loose = totals.first()
+
+    def _blocks(self, block_sets: int) -> DataFrame:
+        """How many sets and blocks of either kind each camp has, if a block holds about `block_sets` at most."""
+        loose = F.col("loose")
+        share = F.least(F.greatest(F.col("size") / self._similarity.block_tokens, F.lit(1 / block_sets)), F.lit(1.0))
+        camps = self._members.groupBy("camp").agg(
+            F.count_if(loose).alias("n_loose"),
+            F.count_if(~loose).alias("n_own"),
+            F.ceil(F.sum(F.when(loose, share))).alias("loose_blocks"),
+            F.ceil(F.sum(F.when(~loose, share))).alias("own_blocks"),
+        )
+        return camps.fillna(0)
+
+    def neighbours(self, seed: int, scratch: Scratch) -> DataFrame:
+        """Pairs of a loose `node` and a `neighbour` of another label that one of its shortest lists puts forward.
+
+        A list puts forward one set: its pivot for the seed 0, and else one that is drawn by the seed. There are no more
+        pairs than members, so the fewer sets are loose, the more tries each gets.
+        """
+        lot = F.xxhash64("signature", "node", F.lit(seed)) if seed else F.col("node") == F.col("pivot")
+        offers = self._entries.groupBy("signature").agg(
+            F.count("*").alias("length"),
+            F.max_by("node", lot).alias("neighbour"),
+            F.max_by("label", lot).alias("its_label"),
+        )
+        offered = lookup_join(self._entries, scratch.stage(offers), ["signature"], "node", "inner", self._n_entries)
+        untried = offered.where("label != camp_label AND label != its_label AND neighbour != leader")
+        nearest = F.array_distinct(F.sort_array(F.collect_list(F.struct("length", "neighbour")))["neighbour"])
+        chosen = untried.groupBy("node").agg(F.slice(nearest, 1, self.n_members // self._n_loose).alias("nearest"))
+        return scratch.stage(chosen.select("node", F.explode("nearest").alias("neighbour")))
+
+    def scan(self, sets: DataFrame, every_link: bool) -> DataFrame:
+        """Links between sets of different labels: all of them, or enough to connect what all of them would.
+
+        Blocks are sized so that no tile has much more than one task's share of all pairs.
+        """
+        similarity, n_tasks = self._similarity, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block_sets = min(max(math.sqrt(self._n_pairs / n_tasks), MIN_BLOCK_SETS), MAX_BLOCK_SETS)
+        draw, loose, n_loose, n_own = F.xxhash64("node"), F.col("loose"), F.col("loose_blocks"), F.col("own_blocks")
+        dealt = lookup_join(self._members, self._blocks(block_sets), ["camp"], "node", "inner", self.n_members).select(
+            *self._members.columns,
+            F.when(loose, F.pmod(draw, n_loose)).otherwise(n_loose + F.pmod(draw, n_own)).alias("block"),
+            (n_loose + F.when(loose, n_own).otherwise(0)).alias("n_partners"),
+        )
+        loaded = dealt.join(sets.where(F.size("tokens") > 0).select("node", "tokens"), "node")
+        tiles = loaded.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).withColumns(
+            {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+        )
+        by_tile = tiles.repartition("camp", "low", "high").groupBy("camp", "low", "high")
+        return by_tile.applyInArrow(lambda tile: _links(tile, similarity, every_link), LINKS)
 
 
 def _links(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:

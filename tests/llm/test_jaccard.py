@@ -1,6 +1,7 @@
 import re
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -111,3 +112,22 @@ def test_exactly_one_row_of_each_component_stays(spark):
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [None, 1, 2, 3, 7, 7, 8]
+
+
+def test_a_drifting_family_is_contracted_before_it_is_cut_into_tiles(spark):
+    random = Random(4)
+    family = [corpus.words(random, 100)]
+    for _ in range(799):
+        family.append(corpus.edited(random, random.choice(family), 2, 1000))
+    docs, similarity, made = list(enumerate(map(" ".join, family))), Similarity(block_tokens=1500), []
+
+    class NotedCamps(jaccard._Camps):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            made.append(self)
+
+    with patch.object(jaccard, "_Camps", NotedCamps):
+        found = jaccard.components(corpus.frame(spark, docs), similarity)
+    assert values(found, "doc_id", "n_shingles", "component_id") == all_components(docs, similarity)
+    copies = [camps.n_copies for camps in made]
+    assert copies[0] > 10 * len(docs) and copies[-1] < copies[0] / 5
