@@ -1,13 +1,17 @@
 """Finding benchmark text in a corpus, through a positional inverted index. It runs on built-in functions alone.
 
-A phrase is looked up by its rarest words. Their posting lists, shifted by the words' offsets in the phrase, are
-intersected, and the few places that remain are checked against the words of the document itself. So the long lists of
-common words are never shuffled, and the index can name terms and documents by hashes without ever being wrong.
+A phrase is looked up by its rarest words, which a table of counts names. Their posting lists, shifted by the words'
+offsets in the phrase, are intersected, and the few places that remain are checked against the words of the document
+itself. So the scan skips the long lists of common words, and the index can name terms and documents by hashes without
+ever being wrong.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from heapq import nlargest
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenebook.functions.columns import let
@@ -21,6 +25,10 @@ WINDOW_WORDS = 10
 INTERSECTED_LISTS = 2
 MAX_BROADCAST_ROWS = 100_000
 
+# To plan a scan, the 32-bit terms are gathered in 2 ** CELL_BITS cells. Its filter names the largest unwanted gaps.
+CELL_BITS = 13
+MAX_SKIPS = 48
+
 
 def words() -> Column:
     """The words of `text`: runs of ASCII digits and letters, lower-cased, and of all that is not ASCII."""
@@ -41,9 +49,39 @@ def postings(docs: DataFrame) -> DataFrame:
     return exploded.select(F.hash("word").alias("term"), "doc_hash", "position").sortWithinPartitions("term")
 
 
-def write_index(docs: DataFrame, path: str) -> DataFrame:
-    """Store the `postings` in a new folder and give them. Pass them as `index` to search the same documents often."""
-    return write_table(postings(docs), path)
+@dataclass(frozen=True)
+class Index:
+    """The stored `postings` of some documents, and the `count` of each `term` in them."""
+
+    postings: DataFrame
+    counts: DataFrame
+
+    def around(self, terms: DataFrame) -> DataFrame:
+        """The postings of each wanted `term` and some others. The scan skips the pages in the largest gaps between."""
+        shift = 32 - CELL_BITS
+        marked = self.counts.withColumn("wanted", F.lit(False)).union(terms.select("term", F.lit(0), F.lit(True)))
+        by_cell = marked.groupBy(F.shiftright("term", shift).alias("number"))
+        cells = sorted(by_cell.agg(F.sum("count").alias("size"), F.max("wanted").alias("wanted")).collect())
+        gaps = [list(run) for wanted, run in groupby(cells, lambda cell: cell.wanted) if not wanted]
+        skips = (
+            f"(term < {gap[0].number << shift} OR term > {(gap[-1].number + 1 << shift) - 1})"
+            for gap in nlargest(MAX_SKIPS, gaps, key=lambda gap: sum(cell.size for cell in gap))
+        )
+        return self.postings.where(" AND ".join(skips) or "true")
+
+
+def _term_counts(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("term").count()
+
+
+def write_index(docs: DataFrame, path: str) -> Index:
+    """Store the index in a new folder. Pass it as `index` to search the same documents often."""
+    stored = write_table(postings(docs), f"{path}/postings")
+    return Index(stored, write_table(_term_counts(stored), f"{path}/counts"))
+
+
+def read_index(spark: SparkSession, path: str) -> Index:
+    return Index(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/counts"))
 
 
 def windows(items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -56,18 +94,18 @@ def windows(items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     return items.select("item_id", F.explode(let(words(), runs)).alias("phrase")).where(F.size("phrase") > 0)
 
 
-def find_phrases(docs: DataFrame, phrases: DataFrame, slop: int = 0, index: DataFrame | None = None) -> DataFrame:
+def find_phrases(docs: DataFrame, phrases: DataFrame, slop: int = 0, index: Index | None = None) -> DataFrame:
     """Each match of each distinct `phrase`, an array of words: `doc` (`doc_id`, `text_hash`), `phrase` and `start`.
 
     The phrase's first word stands at `start`, counted from 0, and each other word at most `slop` places from where the
-    exact phrase would have it. `index` holds the postings of `docs`; without it they are built for this search.
+    exact phrase would have it. `index` is that of `docs`; without it one is built for this search.
     """
     with Scratch(docs.sparkSession) as scratch:
         return stage_result(_matches(docs, phrases, slop, index, scratch))
 
 
 def contamination(
-    docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, slop: int = 0, index: DataFrame | None = None
+    docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, slop: int = 0, index: Index | None = None
 ) -> DataFrame:
     """Add how much of each document is covered by `windows` of the benchmark `items` (`item_id`, `text`).
 
@@ -87,14 +125,14 @@ def contamination(
 
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, slop: int = 0, index: DataFrame | None = None
+    docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, slop: int = 0, index: Index | None = None
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that `contamination` does not mark."""
     joined, found = attach(docs, document_key(), *_hits(docs, items, width, slop, index))
     return joined.where(F.col(found).isNull()).drop(found)
 
 
-def _hits(docs: DataFrame, items: DataFrame, width: int, slop: int, index: DataFrame | None) -> tuple[DataFrame, bool]:
+def _hits(docs: DataFrame, items: DataFrame, width: int, slop: int, index: Index | None) -> tuple[DataFrame, bool]:
     """`n_hit` and `item_ids` for each `doc` that has a match, and whether these are few enough to broadcast."""
 
     def cover(so_far: Column, span: Column) -> Column:
@@ -125,11 +163,13 @@ class _CountedSide:
         return lookup_join(large, self.rows, keys, spread_by, "inner")
 
 
-def _matches(docs: DataFrame, phrases: DataFrame, slop: int, index: DataFrame | None, scratch: Scratch) -> DataFrame:
-    index = scratch.stage(postings(docs)) if index is None else index
+def _matches(docs: DataFrame, phrases: DataFrame, slop: int, index: Index | None, scratch: Scratch) -> DataFrame:
+    if index is None:
+        stored = scratch.stage(postings(docs))
+        index = Index(stored, scratch.stage(_term_counts(stored)))
     plans = _CountedSide(_plan_lookups(phrases.select("phrase").distinct(), index, scratch), scratch)
     places = scratch.stage(_intersect(plans.rows.select("probe").distinct(), index, slop, scratch))
-    scratch.release(index)
+    scratch.release(index.postings, index.counts)
 
     radius = (plans.rows.agg(F.max(F.size("phrase"))).first()[0] or 0) + 2 * slop
     by_doc = places.groupBy("doc_hash").agg(F.collect_set(F.struct("position", "probe_id")).alias("places"))
@@ -158,7 +198,7 @@ def _shifts(most: int) -> Column:
     return F.sequence(F.lit(-most), F.lit(most))
 
 
-def _plan_lookups(phrases: DataFrame, index: DataFrame, scratch: Scratch) -> DataFrame:
+def _plan_lookups(phrases: DataFrame, index: Index, scratch: Scratch) -> DataFrame:
     """Give each phrase a `probe`: its rarest terms, each with its `distance` from the rarest, which is at `offset`.
 
     Overlapping windows mostly share a probe. Phrases with a word that no document has are left out.
@@ -166,7 +206,7 @@ def _plan_lookups(phrases: DataFrame, index: DataFrame, scratch: Scratch) -> Dat
     words_of = phrases.select("phrase", F.posexplode("phrase").alias("offset", "word"))
     terms = scratch.stage(words_of.select("phrase", "offset", F.hash("word").alias("term")))
     vocabulary = _CountedSide(terms.select("term").distinct(), scratch)
-    frequencies = vocabulary.join_to(index, ["term"]).groupBy("term").count()
+    frequencies = vocabulary.join_to(index.counts, ["term"], "term")
     counted = _CountedSide(frequencies, scratch).join_to(terms, ["term"], "phrase")
 
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms")
@@ -179,10 +219,10 @@ def _plan_lookups(phrases: DataFrame, index: DataFrame, scratch: Scratch) -> Dat
     return possible.select("phrase", offset.alias("offset"), probe.alias("probe"), F.xxhash64(probe).alias("probe_id"))
 
 
-def _intersect(probes: DataFrame, index: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
+def _intersect(probes: DataFrame, index: Index, slop: int, scratch: Scratch) -> DataFrame:
     """The `doc_hash` and `position` of each probe's rarest term wherever its other terms are at their distance."""
     terms = _CountedSide(probes.select(F.explode("probe.term").alias("term")).distinct(), scratch)
-    lists = scratch.stage(terms.join_to(index, ["term"]))
+    lists = scratch.stage(terms.join_to(index.around(terms.rows), ["term"]))
     places = _CountedSide(probes.withColumn("term", F.col("probe")[0]["term"]), scratch).join_to(lists, ["term"])
 
     # Both words may be off by `slop`, in opposite directions.

@@ -3,10 +3,12 @@ from random import Random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from scenebook.llm import decontamination
+from scenebook.sinks.scratch import Scratch
 from tests.llm import corpus
-from tests.support import rows, values, written_plans
+from tests.support import rows, table_scans, values, written_plans
 
 ITEM = ("item_id", "text")
 
@@ -79,3 +81,23 @@ def test_an_empty_benchmark_removes_nothing_and_no_python_runs_on_executors(spar
         kept = decontamination.decontaminate(corpus.frame(spark, [(1, "a"), (1, "a")]), corpus.frame(spark, [], ITEM))
     assert values(kept, "doc_id", "text") == [(1, "a"), (1, "a")]
     assert plans and not re.search("Python|InArrow|Pandas", "".join(plans))
+
+
+def test_a_search_of_a_stored_index_skips_the_lists_of_common_words(spark, out):
+    n_docs, common = 2000, " ".join(f"w{number % 20}" for number in range(1000))
+    text = F.format_string(f"{common} rare%d odd%d", "id", "id")
+    docs = spark.range(n_docs, numPartitions=2).select(F.col("id").alias("doc_id"), text.alias("text"))
+    decontamination.write_index(docs, out)
+    wanted = spark.createDataFrame([(["w19", "rare7", "odd7"],)], "phrase array<string>")
+
+    scans, stage = [], Scratch.stage
+
+    def measure_and_stage(scratch, table):
+        scans.extend(table_scans(table, "/postings"))
+        return stage(scratch, table)
+
+    with patch.object(Scratch, "stage", measure_and_stage):
+        found = decontamination.find_phrases(docs, wanted, index=decontamination.read_index(spark, out))
+    assert values(found, "doc.doc_id", "start") == [(7, 999)]
+    [scan] = scans
+    assert 0 < scan.rows <= n_docs * 1000 / 20
