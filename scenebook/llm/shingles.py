@@ -35,6 +35,8 @@ from scenebook.sinks.scratch import Scratch
 HASH_BITS = 58
 MAX_MAGNITUDE = 31
 TEXT_BYTES_PER_COUNTER = 16 << 20
+# Hashing takes some forty times the size of its texts in working memory, so a chunk is hashed in parts of this size.
+HASHED_TOGETHER = 1 << 20
 
 TEXTS = "digest binary, doc_id long, text string, chunk long"
 COUNTS = "counter int, chunk long, prints binary, counts binary"
@@ -78,10 +80,18 @@ def _in_chunks(batches: Batches) -> Batches:
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles in ascending order, and their bounds."""
+    parts = [_hash_part(texts[part], width) for part in chunk_slices(texts, HASHED_TOGETHER)]
+    # A worker outlives its task, and Arrow's allocator would keep all that it ever needed.
+    pa.default_memory_pool().release_unused()
+    hashes, sizes = map(np.concatenate, zip(*parts, strict=True))
+    return hashes, bounds_of(sizes)
+
+
+def _hash_part(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, bounds = Words.split(pc.ascii_lower(texts)).window_hashes(width)
     hashes = _sort_each((hashes >> np.uint64(64 - HASH_BITS)).view(np.int64), bounds)
     distinct = first_of_runs(hashes) | first_of_runs(owners(bounds))
-    return hashes[distinct], bounds_of(run_sums(distinct, bounds))
+    return hashes[distinct], run_sums(distinct, bounds)
 
 
 def _sort_each(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
