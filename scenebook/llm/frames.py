@@ -17,6 +17,7 @@ from scenebook.functions.columns import unused_name
 from scenebook.llm.batches import CHUNK_BYTES, chunk_slices
 
 WHITE_SPACE = r"\x20\x09-\x0D"
+HASHED_ROWS_PER_TASK = 250_000
 
 Batches = Iterator[pa.RecordBatch]
 Fields = Mapping[str, pa.Array | np.ndarray | list]
@@ -80,6 +81,17 @@ def unpack(rows: DataFrame, packed: str) -> DataFrame:
     return rows.drop(*rows.schema[packed].dataType.names).select("*", f"{packed}.*").drop(packed)
 
 
+def hash_join(rows: DataFrame, results: DataFrame, key: str) -> DataFrame:
+    """Left-join staged `results`, in which `key` is unique, without sorting the wide `rows`.
+
+    A task's hash table cannot spill. So the results are counted, and get more tasks than a shuffle has if need be.
+    """
+    n_tasks = -(-results.count() // HASHED_ROWS_PER_TASK)
+    if n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows, results = rows.repartition(n_tasks, key), results.repartition(n_tasks, key)
+    return rows.join(results.hint("shuffle_hash"), key, "left")
+
+
 def attach(rows: DataFrame, key: Column, results: DataFrame, small: bool = False) -> tuple[DataFrame, str]:
     """Left-join `results`, whose first column is a unique key, as one struct column. Also give that column's name.
 
@@ -88,8 +100,9 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, small: bool = False
     key_name, packed = unused_name("_key", rows), unused_name("_result", rows)
     first, *others = results.columns
     answers = results.select(F.col(first).alias(key_name), F.struct(*others).alias(packed))
-    hashed = answers.hint("broadcast" if small else "shuffle_hash")
-    return rows.withColumn(key_name, key).join(hashed, key_name, "left").drop(key_name), packed
+    keyed = rows.withColumn(key_name, key)
+    joined = keyed.join(F.broadcast(answers), key_name, "left") if small else hash_join(keyed, answers, key_name)
+    return joined.drop(key_name), packed
 
 
 def annotate(

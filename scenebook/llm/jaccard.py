@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from scenebook.functions.columns import unused_name
 from scenebook.llm.batches import bounds_of, flat, owners, ranges, run_sums
-from scenebook.llm.frames import whole_text
+from scenebook.llm.frames import hash_join, whole_text
 from scenebook.llm.shingles import HASH_BITS, shingle_sets, text_digest
 from scenebook.operators.graphs import connected_components
 from scenebook.operators.skew import first_per, lookup_join
@@ -87,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     chosen = firsts.select(F.struct("digest", F.col("least_id").alias("doc_id")).alias("key"), "size")
     # With the id in the key, the copies of a text do not meet in one task.
     key = F.struct(text_digest().alias("digest"), F.col("doc_id").cast("bigint").alias("doc_id"))
-    joined = docs.select(key.alias("key"), F.struct("*").alias("row")).join(chosen.hint("shuffle_hash"), "key", "left")
+    joined = hash_join(docs.select(key.alias("key"), F.struct("*").alias("row")), chosen, "key")
     kept = joined.where(F.col("size").isNotNull() | ~whole_text("row.text").rlike(r"[^\x20\x09-\x0D]"))
     return first_per(kept, ["key"], ["key"]).select("row.*")
 

@@ -3,11 +3,12 @@ from itertools import combinations
 from random import Random
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from scenebook.llm import jaccard
 from scenebook.llm.jaccard import Similarity
-from scenebook.llm.shingles import shingle_sets
+from scenebook.llm.shingles import _distinct_shingles, shingle_sets
 from scenebook.sinks.scratch import Scratch
 from tests.llm import corpus
 from tests.support import rows, values
@@ -131,3 +132,10 @@ def test_a_drifting_family_is_contracted_before_it_is_cut_into_tiles(spark):
     assert values(found, "doc_id", "n_shingles", "component_id") == all_components(docs, similarity)
     copies = [camps.n_copies for camps in made]
     assert copies[0] > 10 * len(docs) and copies[-1] < copies[0] / 5
+
+
+def test_hashing_a_chunk_in_parts_changes_no_set():
+    texts = pa.array([text or "" for _, text in families(seed=3)])
+    whole = [array.tolist() for array in _distinct_shingles(texts, 5)]
+    with patch("scenebook.llm.shingles.HASHED_TOGETHER", 100):
+        assert [array.tolist() for array in _distinct_shingles(texts, 5)] == whole
