@@ -25,14 +25,15 @@ class Journal:
     A batch of decisions is stored first, and each output is derived from the stored batch under the same number. A
     job that stopped half way therefore finishes with the decisions it began with, even if its input has changed.
 
-    `stages` names the output tables and says how to derive each. A stage is complete before the next begins.
+    `stages` names the output tables and says how to derive each. A stage is complete before the next begins. A
+    job whose decisions are themselves its output gives that table as `log`.
     """
 
-    def __init__(self, out: Folder, job: str, stages: Sequence[Outputs]):
+    def __init__(self, out: Folder, job: str, stages: Sequence[Outputs], log: BatchLog | None = None):
         self.out = out
         self.job = job
         self.stages = stages
-        self.log = BatchLog(out / journal_name(job), job)
+        self.log = log or BatchLog(out / journal_name(job), job)
         self.stream_folder = out / f"{CHECKPOINTS}/{job}"
 
     def output(self, name: str) -> BatchLog:

@@ -20,12 +20,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return str(_files(spark, path).agg(F.sum(F.xxhash64("*").cast("decimal(38)"))).first()[0])
 
 
-def new_files(path: str, memory: Folder) -> DataFrame:
-    """The files at or under `path` that no row under `memory` names. Both have the columns of `FILE`."""
-    files = _files(memory.spark, path)
-    if not memory.names():
+def new_files(path: str, memory: Folder, *more: Folder) -> DataFrame:
+    """The files at or under `path` that no row under `memory` or `more` names. All have the columns of `FILE`."""
+    files, filled = _files(memory.spark, path), [folder.path for folder in (memory, *more) if folder.names()]
+    if not filled:
         return files
-    known = memory.spark.read.schema(FILE).option("recursiveFileLookup", True).parquet(memory.path)
+    known = memory.spark.read.schema(FILE).option("recursiveFileLookup", True).parquet(*filled)
     return files.join(known, files.columns, "left_anti")
 
 

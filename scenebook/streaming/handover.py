@@ -1,13 +1,17 @@
 """Streams that handle each key once, and take up a journal wherever batch runs or other streams have left it.
 
-Spark's state remembers the keys, but a checkpoint can neither start from anything nor change its number of partitions.
-So a job's stream lives in *terms*, each with a checkpoint of its own. A term begins by reading the keys of all earlier
-batches from the journal into its state, and then reads the input from the start.
+Spark's state remembers the keys, but a checkpoint can neither start from anything, nor change its source or its number
+of partitions. So a job's stream lives in *terms*, each with a checkpoint of its own. A term begins by reading the keys
+of all earlier batches from the journal into its state.
+
+A replay then passes over the files of the terms that handled all they had planned, so a resize does not read the
+history again. The files of a term that was cut short do come again, as does all of a watched folder.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,11 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.journal import Journal
 from scenebook.streaming.repeats import earliest_deliveries, first_deliveries
-from scenebook.streaming.runner import PARTITIONS, Runner
+from scenebook.streaming.runner import PARTITIONS, Pace, Runner, planned_batches
 
 TERM_FILE = "term.json"
 KNOWN_KEYS = "known_keys"
 
+# Marks a term whose first batch may hold nothing but the known keys.
+BEGAN_IDLE = "began_idle"
+
 # Opens the input as a stream, with the runner of the current term.
 Source = Callable[[Runner], DataFrame]
 
@@ -29,6 +36,12 @@ class Term:
     folder: Folder
     first_batch: int
     partitions: int
+    takes_whole_files: bool = True
+
+    def is_finished(self, next_batch: int) -> bool:
+        """Whether the journal's batches before `next_batch` include all that the term has planned."""
+        n_handled = next_batch - self.first_batch - self.folder.has(BEGAN_IDLE)
+        return not self.takes_whole_files and n_handled >= planned_batches(self.folder)
 
 
 def terms(journal: Journal) -> list[Term]:
@@ -37,16 +50,19 @@ def terms(journal: Journal) -> list[Term]:
     return [Term(folder, **json.loads(folder.read_text(TERM_FILE))) for folder in folders]
 
 
-def _current_term(journal: Journal, keys: Sequence[str], partitions: int | None) -> Term:
-    """The last term, or a new one if there is none or another number of `partitions` is asked for."""
-    if (earlier := terms(journal)) and partitions in (None, earlier[-1].partitions):
-        return earlier[-1]
-    first_batch, partitions = journal.finish(), partitions or int(journal.out.spark.conf.get(PARTITIONS))
+def _through_current_term(journal: Journal, keys: Sequence[str], pace: Pace) -> list[Term]:
+    """The terms so far, and a new one unless the last has the partitions and the kind of source of `pace`."""
+    earlier = terms(journal)
+    usual = earlier[-1].partitions if earlier else int(journal.out.spark.conf.get(PARTITIONS))
+    shape = {"partitions": pace.partitions or usual, "takes_whole_files": pace.takes_whole_files}
+    if earlier and earlier[-1] == replace(earlier[-1], **shape):
+        return earlier
+    first_batch = journal.finish()
     with journal.stream_folder.drafting_next_version() as draft:
         if first_batch:
             draft.publish(KNOWN_KEYS, journal.log.read().select(*keys))
-        draft.write_text(TERM_FILE, json.dumps({"first_batch": first_batch, "partitions": partitions}))
-    return terms(journal)[-1]
+        draft.write_text(TERM_FILE, json.dumps({"first_batch": first_batch, **shape}))
+    return terms(journal)
 
 
 def start_once_per_key(
@@ -58,10 +74,14 @@ def start_once_per_key(
     order: Sequence[str] = (),
 ) -> StreamingQuery:
     """Call `commit` with the journal's next number and the rows of new `keys`; within a batch, the first by `order`."""
-    term = _current_term(journal, keys, runner.pace.partitions)
-    runner = Runner(runner.out, replace(runner.pace, partitions=term.partitions), home=term.folder)
+    history = _through_current_term(journal, keys, runner.pace)
+    term, finished = history[-1], [old.folder for old, new in pairwise(history) if old.is_finished(new.first_batch)]
+    pace = replace(runner.pace, partitions=term.partitions)
+    runner = Runner(runner.out, pace, home=term.folder, copies=history[0].folder, finished_homes=finished)
     rows = source(runner)
     if term.first_batch:
+        if not (term.folder.has(BEGAN_IDLE) or planned_batches(term.folder)):
+            term.folder.write_text(BEGAN_IDLE, "")
         # This source has no limit, so all of it is in the term's first batch.
         known = runner.spark.readStream.schema(term.folder.schema(KNOWN_KEYS)).parquet((term.folder / KNOWN_KEYS).path)
         rows = rows.unionByName(known, allowMissingColumns=True)

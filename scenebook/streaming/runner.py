@@ -14,7 +14,7 @@ from scenebook.sinks.journal import CHECKPOINTS
 from scenebook.sources import event_feed, file_systems
 from scenebook.sources.arrivals import Arrivals
 from scenebook.sources.tables import SCHEMAS, table_path
-from scenebook.streaming.replay import SLICE, Replay, batch_size
+from scenebook.streaming.replay import BATCH_FILES, SLICE, Replay, batch_size
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -38,8 +38,8 @@ class Pace:
     table is a folder to which files are added: a run takes the new ones whole, up to `bytes_per_batch` at a time but at
     least one, and ends. With `continuous` it does not end, but looks for new files after each `interval`.
 
-    A job's state has `partitions`, by default as many as a shuffle had in its first run. Intake, monitoring and
-    requeueing can resume with another number; the other jobs keep their first.
+    A job's state has `partitions`, by default as many as a shuffle had in its first run. Intake, monitoring,
+    requeueing and the event archive can resume with another number; the other jobs keep their first.
     """
 
     watch: bool = False
@@ -50,30 +50,49 @@ class Pace:
     replay_batches: int = 3
     partitions: int | None = None
 
+    @property
+    def takes_whole_files(self) -> bool:
+        return self.watch or self.continuous
+
 
 REPLAY = Pace()
 
 
+def planned_batches(home: Folder) -> int:
+    """How many batches the replays of the runners with this `home` have planned."""
+    return len(home.find(f"replay/*/batches/v*/{BATCH_FILES}"))
+
+
 class Runner:
     """Runs queries whose checkpoints lie with their outputs in `out`, so that the two are kept or lost together.
 
-    `home` is the folder in `out` for checkpoints and planned batches, if it is not `out` itself.
+    `home` is the folder in `out` for checkpoints and planned batches, if it is not `out` itself. Copies of the input
+    lie there too, unless several homes share them in `copies`. A replay leaves out what `finished_homes` have planned.
     """
 
-    def __init__(self, out: Folder, pace: Pace = REPLAY, home: Folder | None = None):
+    def __init__(
+        self,
+        out: Folder,
+        pace: Pace = REPLAY,
+        home: Folder | None = None,
+        copies: Folder | None = None,
+        finished_homes: Sequence[Folder] = (),
+    ):
         self.spark = out.spark
         self.out = out
         self.pace = pace
         self._home = home or out
+        self._copies = copies or self._home
+        self._finished_homes = finished_homes
 
     def read_table(self, data_dir: str, table: str, order: Sequence[str] = ()) -> DataFrame:
         """An input table as a stream, oldest files first. A replay with an `order` has to read a sorted copy.
 
         On a file system that only Spark can open, a replay takes whole files, as from a watched folder.
         """
-        if self.pace.watch or self.pace.continuous:
+        if self.pace.takes_whole_files:
             return self.read_folder(Folder(self.spark, table_path(data_dir, table)), SCHEMAS[table])
-        own = self._home / f"replay/{table}"
+        own = self._copies / f"replay/{table}"
         parent, name, file_order = Folder(self.spark, data_dir), f"{table}.parquet", ["modified_ms", "file"]
         if order:
             parent, name, file_order = own, "sorted", ["file"]
@@ -82,8 +101,9 @@ class Runner:
         if (store := file_systems.for_tasks(parent)) is None:
             # As a pattern, the path may also be that of a single file.
             return self.read_folder(parent / f"{{{name}}}", SCHEMAS[table])
-        replay = Replay(parent, name, store, own / "batches")
-        replay.plan_new_files(self.pace.rows_per_batch, self.pace.replay_batches, file_order)
+        plan, *finished = (home / f"replay/{table}/batches" for home in (self._home, *self._finished_homes))
+        replay = Replay(parent, name, store, plan)
+        replay.plan_new_files(self.pace.rows_per_batch, self.pace.replay_batches, file_order, finished)
         slices = self._reader(maxFilesPerTrigger=1).schema(SLICE).parquet(replay.plan.path)
         return replay.rows(slices, SCHEMAS[table])
 
@@ -91,7 +111,7 @@ class Runner:
         """The lines of the JSON event feed in `feed_dir` as a stream, or else the event table replayed in that form."""
         if feed_dir:
             return self._reader(maxBytesPerTrigger=self.pace.bytes_per_batch).text(feed_dir)
-        feed = self._home / "replay/job_events/feed"
+        feed = self._copies / "replay/job_events/feed"
         self._copy_new_rows(data_dir, "job_events", feed, event_feed.writer)
         limit = batch_size(feed.size(), self.pace.bytes_per_batch, self.pace.replay_batches)
         return self._reader(maxBytesPerTrigger=limit).text(feed.path)

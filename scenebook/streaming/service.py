@@ -11,11 +11,11 @@ from scenebook.operators import landings, monitoring, queues
 from scenebook.settings import Settings
 from scenebook.sinks import outputs
 from scenebook.sinks.gate import Gate
+from scenebook.sinks.journal import Journal
 from scenebook.sinks.slots import Slots
 from scenebook.sinks.tables import BatchLog
 from scenebook.sources import event_feed
 from scenebook.streaming.handover import Source, start_once_per_key
-from scenebook.streaming.repeats import first_deliveries
 from scenebook.streaming.runner import Runner
 
 EVENT_ARCHIVE = "event_archive"
@@ -65,8 +65,14 @@ def start_requeue(runner: Runner, messages: Source, settings: Settings) -> Strea
     return start_once_per_key(runner, journal, messages, ["message_id"], submit)
 
 
-def start_archive(runner: Runner, events: DataFrame) -> StreamingQuery:
-    """Append the first delivery of each event to an archive that is partitioned by day."""
-    dated = first_deliveries(events, ["event_id"]).withColumn("event_day", utc.day("event_time"))
-    path = (runner.out / EVENT_ARCHIVE).path
-    return runner.start("archive", dated.writeStream.format("parquet").partitionBy("event_day").option("path", path))
+def start_archive(runner: Runner, events: Source) -> StreamingQuery:
+    """Append the first delivery of each event to an archive whose batches are partitioned by day."""
+    archive = BatchLog(runner.out / EVENT_ARCHIVE, "archive", ["event_day"])
+    if archive.folder.has("_spark_metadata"):
+        raise ValueError(f"{archive.folder.path} belongs to a file sink, whose readers would not see new batches")
+    archive.folder.create()
+
+    def append(number: int, firsts: DataFrame) -> None:
+        archive.append(number, firsts.withColumn("event_day", utc.day("event_time")))
+
+    return start_once_per_key(runner, Journal(runner.out, "archive", [], archive), events, ["event_id"], append)

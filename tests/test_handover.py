@@ -8,11 +8,11 @@ from scenebook.plans.handover import service_handover
 from scenebook.plans.intake import job_intake
 from scenebook.plans.monitor import job_monitor
 from scenebook.plans.requeue import job_requeue
-from scenebook.plans.streams import stream_requeue
+from scenebook.plans.streams import stream_dedupe_deliveries, stream_requeue
 from scenebook.streaming.runner import Pace
 from tests import builders as make
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, rows, stop_before_writing, values, write_tables
+from tests.support import assert_same_rows, rows, ruin_unnoticed, stop_before_writing, values, write_tables
 
 OUTPUTS = (
     "submissions",
@@ -51,3 +51,44 @@ def test_a_stop_within_the_first_batch_after_a_takeover_repeats_nothing(spark, d
     with stop_before_writing(table):
         stream_requeue(spark, tables, out, pace=pace)
     assert values(stream_requeue(spark, tables, out), "message_id") == ["m0", "m1", "m2", "m3"]
+
+
+def archive_after(spark, data, out, event_ids, **pace):
+    if event_ids:
+        write_tables(data, job_events=[make.event(event_id) for event_id in event_ids])
+    archive = stream_dedupe_deliveries(spark, str(data), out, pace=Pace(**{"replay_batches": 1} | pace))
+    return "".join(values(archive, "event_id"))
+
+
+def test_a_resized_archive_drops_old_repeats_without_reading_its_old_input(spark, data, out):
+    assert archive_after(spark, data, out, "aba", partitions=2) == "ab"
+    ruin_unnoticed(data / "job_events.parquet/part-1.parquet")
+    assert archive_after(spark, data, out, "bca", partitions=3, replay_batches=2) == "abc"
+    assert len(list(Path(out).glob("checkpoints/archive/v*1/checkpoints/archive/state/0/[0-9]*"))) == 3
+
+
+def test_a_term_that_began_idle_and_stopped_before_its_last_batch_is_read_again(spark, data, out):
+    archive_after(spark, data, out, "a", partitions=1)
+    assert archive_after(spark, data, out, "", partitions=2) == "a"
+    with stop_before_writing("event_archive", after=1):
+        archive_after(spark, data, out, "bc", replay_batches=2)
+    ruin_unnoticed(data / "job_events.parquet/part-1.parquet")
+    assert archive_after(spark, data, out, "", partitions=1) == "abc"
+
+
+def test_a_replay_that_was_cut_short_goes_on_as_a_watch(spark, data, out):
+    with stop_before_writing("event_archive", after=1):
+        archive_after(spark, data, out, "ab", partitions=2, replay_batches=2)
+    assert archive_after(spark, data, out, "ac", watch=True) == "abc"
+    assert len(list(Path(out).glob("checkpoints/archive/v*1/checkpoints/archive/state/0/[0-9]*"))) == 2
+
+
+def test_no_events_give_an_empty_archive(spark, data, out):
+    write_tables(data, job_events=[])
+    assert archive_after(spark, data, out, "") == ""
+
+
+def test_the_archive_refuses_the_folder_of_a_file_sink(spark, data, out):
+    Path(out, "event_archive/_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="file sink"):
+        archive_after(spark, data, out, "a")

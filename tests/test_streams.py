@@ -65,7 +65,7 @@ def test_a_replay_submits_only_the_new_rows_of_a_table_that_is_one_rewritten_fil
 
 def test_a_small_first_run_does_not_shrink_the_state_to_one_partition(spark, data, out):
     streams.stream_dedupe_deliveries(spark, write_tables(data, job_events=[make.event("a")]), out)
-    partitions = list(Path(out).glob("checkpoints/archive/state/0/[0-9]*"))
+    partitions = list(Path(out).glob("checkpoints/archive/v*/checkpoints/archive/state/0/[0-9]*"))
     assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
