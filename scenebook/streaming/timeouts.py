@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scenebook.functions import utc
-from scenebook.operators import puts
+from scenebook.operators import puts, skew
 from scenebook.sinks.bucketed import Layout
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import DELETED, KeyedTable
@@ -71,7 +71,8 @@ def start_alerts(runner: Runner, put_stream: DataFrame, timeout: timedelta) -> S
         submissions = replayed.where(F.col("state") == SUBMITTED)
         if not seen.is_new():
             # The open submissions of untouched pairs fall due through the passing of time alone.
-            not_yet_due = seen.unsettled(utc.shifted(clock.time(), -timeout)).join(replayed, "put_id", "left_anti")
+            touched = skew.sized(replayed.select("put_id"), replayed.count())
+            not_yet_due = seen.unsettled(utc.shifted(clock.time(), -timeout)).join(touched, "put_id", "left_anti")
             submissions = submissions.unionByName(not_yet_due, allowMissingColumns=True)
         clock.advance(batch)
         changes = _alert_changes(submissions, deadline, clock.time())

@@ -46,3 +46,10 @@ def test_a_change_that_a_read_does_not_want_still_hides_the_row_that_it_replaced
     assert values(table.read(F.col("wanted")), "id") == [3, 6]
     table.fold()
     assert_same_rows(table.read(), [{"id": number, "wanted": number in (3, 6)} for number in range(1, 7)])
+
+
+def test_timeout_alerts_broadcast_no_large_batch(spark, late_puts, large_batches):
+    with written_plans() as plans:
+        alerts = streams.stream_submission_timeouts(spark, late_puts, pace=TWO_BATCHES)
+    assert_same_rows(alerts, stated(late_puts, "stream_submission_timeouts"))
+    assert not broadcasting(plans)
