@@ -67,17 +67,17 @@ def start_alerts(runner: Runner, put_stream: DataFrame, timeout: timedelta) -> S
     def update(number: int, batch: DataFrame) -> None:
         if seen.includes(number):
             return
-        replayed = seen.replay(_submissions_and_answers(batch))
-        submissions = replayed.where(F.col("state") == SUBMITTED)
-        if not seen.is_new():
-            # The open submissions of untouched pairs fall due through the passing of time alone.
-            touched = skew.sized(replayed.select("put_id"), replayed.count())
-            not_yet_due = seen.unsettled(utc.shifted(clock.time(), -timeout)).join(touched, "put_id", "left_anti")
-            submissions = submissions.unionByName(not_yet_due, allowMissingColumns=True)
-        clock.advance(batch)
-        changes = _alert_changes(submissions, deadline, clock.time())
-        table.apply(number, changes.withColumn(MONTH, utc.month("deadline")))
-        clock.save()
-        seen.remember(number, replayed)
+        with seen.replaying(_submissions_and_answers(batch)) as replayed:
+            submissions = replayed.where(F.col("state") == SUBMITTED)
+            if not seen.is_new():
+                # The open submissions of untouched pairs fall due through the passing of time alone.
+                touched = skew.sized(replayed.select("put_id"), replayed.count())
+                not_yet_due = seen.unsettled(utc.shifted(clock.time(), -timeout)).join(touched, "put_id", "left_anti")
+                submissions = submissions.unionByName(not_yet_due, allowMissingColumns=True)
+            clock.advance(batch)
+            changes = _alert_changes(submissions, deadline, clock.time())
+            table.apply(number, changes.withColumn(MONTH, utc.month("deadline")))
+            clock.save()
+            seen.remember(number, replayed)
 
     return runner.for_each_batch("timeout_alerts", puts.valid(put_stream), update)
