@@ -10,7 +10,8 @@ from scenebook.plans import streams
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import KeyedTable
 from scenebook.streaming.runner import Pace
-from tests.support import assert_same_rows, stated, values, write_tables, written_plans
+from tests import builders as make
+from tests.support import assert_same_rows, physical_plan, stated, values, write_tables, written_plans
 from tests.test_ledger import random_puts
 
 TWO_BATCHES = Pace(replay_batches=2)
@@ -53,3 +54,13 @@ def test_timeout_alerts_broadcast_no_large_batch(spark, late_puts, large_batches
         alerts = streams.stream_submission_timeouts(spark, late_puts, pace=TWO_BATCHES)
     assert_same_rows(alerts, stated(late_puts, "stream_submission_timeouts"))
     assert not broadcasting(plans)
+
+
+def test_live_lookups_broadcast_neither_a_large_batch_nor_many_requests(spark, data, late_puts, large_batches):
+    pair = {"granule_id": make.granule("T0"), "source_granule_id": make.source("T0")}
+    requests = [{"request_id": attempt, **pair, "attempt": attempt} for attempt in range(5)]
+    write_tables(data, ledger_objects=[make.stored("FAILURE_RETRYABLE", 3, "T0")], lookup_requests=requests)
+    with written_plans() as plans:
+        answers = streams.live_ledger_lookup(spark, late_puts, pace=Pace(replay_batches=1))
+    assert not broadcasting([*plans, physical_plan(answers)])
+    assert_same_rows(answers, stated(late_puts, "live_ledger_lookup"))
