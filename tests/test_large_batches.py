@@ -1,12 +1,16 @@
 """What a batch broadcasts, shuffles and leaves on disk when it is too large for one process to hold."""
 
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from scenebook.operators import skew
 from scenebook.plans import streams
+from scenebook.plans.ledger import ledger_store_sync
+from scenebook.session import with_options
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import KeyedTable
 from scenebook.streaming.runner import Pace
@@ -64,3 +68,14 @@ def test_live_lookups_broadcast_neither_a_large_batch_nor_many_requests(spark, d
         answers = streams.live_ledger_lookup(spark, late_puts, pace=Pace(replay_batches=1))
     assert not broadcasting([*plans, physical_plan(answers)])
     assert_same_rows(answers, stated(late_puts, "live_ledger_lookup"))
+
+
+def test_a_sync_has_more_tasks_the_more_puts_there_are(spark, data, out, late_puts, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 30, raising=False)
+    one_task = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with with_options(spark, one_task):
+        requests = ledger_store_sync(spark, write_tables(data, ledger_objects=[]), out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert_same_rows(requests, stated(late_puts, "ledger_store_sync"))
+    by_task = [pq.read_metadata(file).num_rows for file in Path(out).glob("store_mirror/changes/*/*.parquet")]
+    assert max(by_task) < sum(by_task) / 3
