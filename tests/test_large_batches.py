@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scenebook.functions import utc
 from scenebook.operators import skew
 from scenebook.plans import streams
 from scenebook.plans.ledger import ledger_store_sync
@@ -14,9 +15,11 @@ from scenebook.session import with_options
 from scenebook.sinks.folders import Folder
 from scenebook.sinks.tables import KeyedTable
 from scenebook.streaming.runner import Pace
+from scenebook.streaming.seen_puts import SeenPuts
 from tests import builders as make
 from tests.support import assert_same_rows, physical_plan, stated, values, write_tables, written_plans
 from tests.test_ledger import random_puts
+from tests.test_ledger_layout import NO_BROADCASTS, numbered_puts
 
 TWO_BATCHES = Pace(replay_batches=2)
 
@@ -79,3 +82,20 @@ def test_a_sync_has_more_tasks_the_more_puts_there_are(spark, data, out, late_pu
     assert_same_rows(requests, stated(late_puts, "ledger_store_sync"))
     by_task = [pq.read_metadata(file).num_rows for file in Path(out).glob("store_mirror/changes/*/*.parquet")]
     assert max(by_task) < sum(by_task) / 3
+
+
+def shuffled_rows(step) -> int:
+    """The rows that the exchanges of an executed plan have written."""
+    own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(step.children().apply(place)) for place in range(step.children().size()))
+
+
+def test_a_merge_shuffles_neither_settled_puts_nor_a_pair_for_every_salt(spark, out):
+    seen, pairs = SeenPuts(Folder(spark, out)), 1000
+    seen.remember(0, seen.replay(numbered_puts(spark, range(pairs), "'SUBMITTED'")))
+    seen.remember(1, seen.replay(numbered_puts(spark, range(pairs, 5 * pairs), "'SUCCESS'")))
+    batch = numbered_puts(spark, range(pairs), "'SUCCESS'", first_id=6 * pairs)
+    with with_options(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        affected = seen.affected_by(batch, pairs, utc.instant(make.at(100)))
+        assert sorted(entry.put_id for entry in affected.collect()) == list(range(pairs))
+    assert shuffled_rows(affected._jdf.queryExecution().executedPlan()) <= pairs
