@@ -41,6 +41,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 N_SHARDS = 16
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,9 +119,12 @@ def balanced_shards(spark: SparkSession, data_dir: str, maps_dir: str | None = N
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once every occurrence of a repeated string of 400 bytes is removed."""
+    """What is left of each document once every occurrence of a repeated string of 400 bytes is removed.
+
+    `n_passage_words` counts its words in repeated passages of over 50 words, also in those too short to be removed.
+    """
     docs = read_table(spark, data_dir, "documents")
-    return suffix_dedup.remove_repeats(docs, suffix_dedup.Repeats(keep_first=False)).select(
+    return suffix_dedup.remove_repeats(docs, suffix_dedup.Repeats(keep_first=False), PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -128,6 +132,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         (F.col("n_removed") > 0).alias("has_repeats"),
         F.col("kept_text").alias("text"),
+        "n_passage_words",
     )
 
 

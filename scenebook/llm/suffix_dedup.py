@@ -10,24 +10,26 @@ One suffix array of a corpus fits no machine, so the suffixes are dealt out by c
    and next smaller position in that order.
 4. A key with too many different segments, as at the edge of a very common passage, is refined instead. Its segments
    are split by offset, which lengthens the core that their windows have in common, and return to step 2.
+
+Repeated passages of words are found by the same steps, with each word read as a hash of fixed width.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenebook.llm.batches import binaries, bounds_of, byte_view, first_of_runs, flat, lists, owners, run_sums
-from scenebook.llm.frames import Batches, Fields, annotate, attach, document_key, map_chunks, text_bytes
+from scenebook.llm.batches import Words, binaries, bounds_of, byte_view, first_of_runs, flat, lists, owners, run_sums
+from scenebook.llm.frames import Batches, Fields, annotate, attach, document_key, map_chunks, text_bytes, whole_text
 from scenebook.llm.suffix_arrays import previous_factors, suffix_arrays
 from scenebook.operators import skew
-from scenebook.sinks.scratch import Scratch, stage_result
+from scenebook.sinks.scratch import Scratch, for_results, stage_result
 
 SPLIT_WAYS = 7
 # Sizes at which numpy's arrays stay in the processor's cache.
@@ -38,6 +40,7 @@ CUT_CHUNK_BYTES = 1 << 20
 MIN_PERIODS = 4
 # Up to so many rows of one key may always meet in a task.
 COMMON_KEY_ROWS = 256
+WORD_HASH_BYTES = 8
 
 DOC = "doc struct<doc_id: long, text_hash: long>"
 # A segment lies in the piece of `doc` that begins at `origin`. Its windows begin at `start`, `lead` before the anchor.
@@ -45,6 +48,9 @@ PLACE = f"{DOC}, start int, origin int, lead int, n_windows int"
 SPANS = f"{DOC}, start int, end int"
 RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: int, end: int>>, kept binary"
 
+# Gives the bytes to search in some texts, and their bounds.
+View = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -68,39 +74,78 @@ class Repeats:
         return self.min_length - self.gram_length + 1
 
 
-def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats(), passage_words: int | None = None) -> DataFrame:
     """Remove from each text's UTF-8 bytes all that a repeated string covers.
 
     Adds `n_bytes`, `n_removed`, the maximal `removed_spans` (`start`, `end`), the remaining bytes `kept`, and those as
     `kept_text`, in which the rest of a character that was cut is U+FFFD. Strings never cross documents, may overlap
     themselves, and are judged on the input. First means the least `doc_id`, and then the least offset. A null or short
     text loses nothing. Repeated rows are one document, not copies of each other.
+
+    A passage of short words, or one that is wrapped anew, can repeat without `min_length` equal bytes, and then stays.
+    With `passage_words`, a second search adds `n_passage_words`: how many words of the input lie in a repeated run of
+    at least so many words, whatever ASCII white space parts them. Words are compared by 64-bit hashes.
     """
-    joined, found = attach(docs, document_key(), _repeated_spans(docs, repeats))
-    cleaned = annotate(joined, [text_bytes(), F.col(found)["spans"]], _remove, RESULT).drop(found)
-    return cleaned.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string")))
+    if passage_words:
+        with Scratch(docs.sparkSession) as scratch:
+            counts = _passage_counts(docs, passage_words, repeats, scratch)
+            results = stage_result(_repeated_spans(docs, text_bytes(), repeats, scratch).join(counts, "doc", "full"))
+    else:
+        results = _repeated_spans(docs, text_bytes(), repeats, for_results(docs.sparkSession))
+    joined, found = attach(docs, document_key(), results)
+    cleaned = annotate(joined, [text_bytes(), F.col(found)["spans"]], _remove, RESULT)
+    if passage_words:
+        cleaned = cleaned.withColumn("n_passage_words", F.coalesce(F.col(found)["n_words"], F.lit(0)))
+    return cleaned.drop(found).withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string")))
+
+
+def _passage_counts(docs: DataFrame, passage_words: int, repeats: Repeats, scratch: Scratch) -> DataFrame:
+    """For each `doc` with repeated runs of `passage_words` words, the `n_words` that they cover."""
+    of_words = replace(repeats, min_length=passage_words * WORD_HASH_BYTES)
+    found = _repeated_spans(docs, whole_text(), of_words, scratch, _word_hashes)
+    return found.select("doc", _covered_words(F.col("spans")).alias("n_words"))
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes hardly compress, so each task makes those that it needs, and those of whole texts are never stored."""
+    hashes, bounds = Words.split(texts).window_hashes(1)
+    return hashes.view(np.uint8), bounds * WORD_HASH_BYTES
+
+
+def _covered_words(spans: Column) -> Column:
+    """How many word hashes lie in `spans`. A span may reach into the next hash by chance, so only whole ones count."""
+
+    def add(covered: Column, span: Column) -> Column:
+        start = F.greatest(F.ceil(span["start"] / WORD_HASH_BYTES), covered["end"])
+        end = F.greatest(F.floor(span["end"] / WORD_HASH_BYTES), start)
+        return F.struct(end.alias("end"), (covered["n_words"] + end - start).alias("n_words"))
+
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(F.sort_array(spans), F.struct(zero.alias("end"), zero.alias("n_words")), add)["n_words"]
 
 
-def _repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    """For each `doc` with repeats, the `spans` to remove. They may overlap."""
-    pieces = docs.select(document_key().alias("doc"), F.lit(0).alias("origin"), text_bytes().alias("data"))
+def _repeated_spans(
+    docs: DataFrame, text: Column, repeats: Repeats, results: Scratch, view: View = byte_view
+) -> DataFrame:
+    """Stage in `results`, for each `doc` with repeats in the `view` of its `text`, their `spans`. They may overlap."""
+    pieces = docs.select(document_key().alias("doc"), F.lit(0).alias("origin"), text.alias("data"))
     width, spans = repeats.n_offsets, []
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with Scratch(docs.sparkSession) as scratch:
         while True:
-            describe = partial(_segments, repeats=repeats, width=width)
+            describe = partial(_segments, repeats=repeats, width=width, view=view)
             segments = scratch.stage(map_chunks(pieces, "data", describe, f"{PLACE}, key long, digest binary"))
             copied, contested = _first_copies(segments, repeats, scratch)
-            cut, n_cut = scratch.stage_and_sum(_with_bytes(contested, pieces, repeats), F.lit(1))
+            cut, n_cut = scratch.stage_and_sum(_with_bytes(contested, pieces, repeats, view), F.lit(1))
             crowded = F.col("variants") > min(repeats.max_group, max(n_cut // n_tasks, COMMON_KEY_ROWS))
             by_key = cut.where(~crowded).repartition("key").sortWithinPartitions("key", F.xxhash64("doc", "start"))
             spans += [copied, by_key.mapInArrow(partial(_match_in_groups, repeats=repeats), SPANS)]
             if not cut.where(crowded).count():
                 break
             pieces = cut.where(crowded).select("doc", F.col("start").alias("origin"), "data")
-            width = -(-width // SPLIT_WAYS)
+            width, view = -(-width // SPLIT_WAYS), byte_view
         by_doc = reduce(DataFrame.union, spans).groupBy("doc")
-        return stage_result(by_doc.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+        return results.stage(by_doc.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
 def _anchors(data: np.ndarray, repeats: Repeats) -> np.ndarray:
@@ -130,13 +175,13 @@ def _echoes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.nda
     return echoes
 
 
-def _segments(pieces: pa.RecordBatch, repeats: Repeats, width: int) -> Fields:
+def _segments(pieces: pa.RecordBatch, repeats: Repeats, width: int, view: View = byte_view) -> Fields:
     """The runs of windows that have one anchor, at offsets within one band of `width`.
 
     The key hashes the core that any window of the band must contain, and the digest all of the segment. Consecutive
     echoes become one segment with the digest of each. It is never a first copy, so its bytes are never asked for.
     """
-    data, bounds = byte_view(pieces["data"])
+    data, bounds = view(pieces["data"])
     anchors = _anchors(data, repeats)
     bands = (anchors - np.arange(len(anchors))) // width
     last_windows = bounds[1:] - repeats.min_length
@@ -200,12 +245,12 @@ def _join_back(rows: DataFrame, groups: DataFrame, key: str, scratch: Scratch) -
     return rows.join(large, key).unionByName(rows.join(large, key, "left_anti").join(groups, key))
 
 
-def _with_bytes(segments: DataFrame, pieces: DataFrame, repeats: Repeats) -> DataFrame:
+def _with_bytes(segments: DataFrame, pieces: DataFrame, repeats: Repeats, view: View) -> DataFrame:
     """Cut the `data` of each segment from its piece, once even if rows repeat."""
     wanted = F.collect_list(F.struct("key", "variants", "start", "lead", "n_windows")).alias("segments")
 
     def cut(chunk: pa.RecordBatch) -> Fields:
-        data, bounds = byte_view(chunk["data"])
+        data, bounds = view(chunk["data"])
         listed, list_bounds = flat(chunk["segments"])
         fields, rows = dict(zip(listed.type.names, listed.flatten())), owners(list_bounds)
         starts = fields["start"].to_numpy() + (bounds[:-1] - chunk["origin"].to_numpy())[rows]

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from scenebook.llm import queries, statements
 from scenebook.llm.suffix_dedup import Repeats
 from tests.llm import corpus
-from tests.llm.test_suffix_dedup import by_every_window
+from tests.llm.test_suffix_dedup import by_every_passage, by_every_window
 from tests.support import assert_same_rows, physical_plan, values, written_plans
 
 STATEMENTS = {
@@ -53,10 +53,21 @@ def test_repeated_passages_are_reported_as_a_table_of_all_windows_finds_them(spa
         (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest(), bool(spans), kept.decode())
         for doc_id, n_bytes, n_removed, spans, kept in sorted(by_every_window(DOCS, Repeats(keep_first=False)))
     ]
+    expected = [(*row, count) for row, count in zip(expected, by_every_passage(DOCS, 51, keep_first=False))]
     result = queries.repeated_passages(spark, small_tables)
     assert values(result, *result.columns) == expected
 
 
+def test_shared_passages_of_over_50_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, just_50, long = corpus.prose(1, 51), corpus.prose(2, 50), corpus.prose(3, 100)
+    texts = [f"<{n} {passage} {n}>" for n, passage in enumerate([over, over, just_50, just_50, long, long])]
+    texts += [over.replace(" ", "\n"), corpus.prose(4, 100)]
+    corpus.frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(0, 51), (0, 51), (0, 0), (0, 0), (len(long) + 2, 100), (len(long) + 2, 100), (0, 51), (0, 0)]
+    assert [row[1:] for row in values(result, "doc_id", "n_removed", "n_passage_words")] == expected
+
+
 def test_the_token_dataset_is_reported_as_the_tokenizer_encodes_it(spark, small_tables):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_TOKENIZER))
     encoded = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in DOCS]

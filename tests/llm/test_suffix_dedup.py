@@ -58,6 +58,19 @@ def by_every_window(docs, repeats):
     return corpus.by_document(map(result, docs))
 
 
+def by_every_passage(docs, passage_words, keep_first):
+    """How many words of each document lie in a repeated passage, from a table of all windows of words."""
+    places, repeated = defaultdict(list), {doc: set() for doc in docs}
+    for doc in sorted(repeated, key=lambda doc: (doc[0] is not None, doc[0] or 0)):
+        words = (doc[1] or "").encode().split()
+        for at in range(len(words) - passage_words + 1):
+            places[tuple(words[at : at + passage_words])].append((doc, at))
+    for copies in places.values():
+        for doc, at in copies[keep_first:] if len(copies) > 1 else []:
+            repeated[doc].update(range(at, at + passage_words))
+    return [len(repeated[doc]) for doc in docs]
+
+
 def found(spark, docs, repeats):
     cleaned = rows(remove_repeats(corpus.with_clashing_columns(corpus.frame(spark, docs), "kept", "spans"), repeats))
     corpus.assert_passed_through(cleaned[0])
@@ -117,3 +130,27 @@ def test_runs_with_flaws_and_large_groups_lose_exactly_their_repeats(spark, keep
     repeats = Repeats(24, keep_first)
     with patch.object(suffix_dedup, "COMMON_KEY_ROWS", 3), patch.object(skew, "MAX_BROADCAST_ROWS", broadcast_rows):
         assert found(spark, docs, repeats) == by_every_window(docs, repeats)
+
+
+@pytest.mark.parametrize(("repeats", "passage_words"), [(Repeats(24, True), 7), (Repeats(40, False, max_group=3), 9)])
+def test_the_words_of_repeated_passages_are_counted_exactly_and_change_no_removal(spark, repeats, passage_words):
+    random = Random(7)
+    passages = [corpus.words(random, 25) for _ in range(4)] + [["again"] * 30]
+
+    def text():
+        own, shared = corpus.words(random, random.randrange(30), 600), random.choice(passages)
+        at = random.randrange(len(own) + 1)
+        own[at:at] = shared[random.randrange(15) : random.randrange(15, 31)] * random.randint(1, 2)
+        return "".join(word + random.choice([" ", " ", "\n", " \t"]) for word in own)
+
+    docs = list(enumerate(corpus.ODD_TEXTS + [text() for _ in range(150)]))
+    docs += [*docs[:40], (None, text()), (500, corpus.prose(5)), (500, corpus.prose(5))]
+    clashing = corpus.with_clashing_columns(corpus.frame(spark, docs), "spans", "n_passage_words")
+    cleaned = rows(remove_repeats(clashing, repeats, passage_words))
+    corpus.assert_passed_through(cleaned[0])
+
+    counts = by_every_passage(docs, passage_words, repeats.keep_first)
+    expected = corpus.by_document((doc_id, count) for (doc_id, _), count in zip(docs, counts))
+    assert corpus.by_document((r["doc_id"], r["n_passage_words"]) for r in cleaned) == expected
+    kept = corpus.by_document((doc_id, kept) for doc_id, *_, kept in by_every_window(docs, repeats))
+    assert corpus.by_document((r["doc_id"], r["kept"]) for r in cleaned) == kept
